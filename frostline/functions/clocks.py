@@ -48,6 +48,11 @@ def in_utc(instant: Column) -> Column:
     return _epoch() + F.expr("INTERVAL '0.000001' SECOND") * F.unix_micros(instant)
 
 
+def as_instant(timestamp: Column) -> Column:
+    """A zoneless UTC timestamp, rounded down to the second, as a timestamp with a zone."""
+    return F.timestamp_seconds(to_epoch(timestamp))
+
+
 def floor_to(value: Column, size: int, offset: int = 0) -> Column:
     """The greatest ``offset + k * size`` that is at most the value."""
     return value - F.pmod(value - offset, F.lit(size))

@@ -1,9 +1,11 @@
 """Which readings a job can use, and how readings and alerts are written as text."""
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from frostline.functions.clocks import from_epoch, is_event_time
+from frostline.functions.clocks import from_epoch, is_event_time, moment
 from frostline.functions.numbers import double_text
 from frostline.functions.temperatures import is_finite
 
@@ -19,6 +21,9 @@ WATCHED_PREFIX = "sensor_1"
 # What a working probe can measure, in degrees Fahrenheit.
 PLAUSIBLE_RANGE = (-100.0, 300.0)
 
+# By default, models learn from the readings received before this moment and judge the rest.
+TRAINING_END = datetime(2025, 3, 12)
+
 
 def is_complete() -> Column:
     """Sensor, time and temperature are all there; the temperature may be NaN."""
@@ -44,6 +49,10 @@ def is_watched(prefix: str = WATCHED_PREFIX) -> Column:
     return F.col("sensor_id").startswith(prefix)
 
 
+def received_before(end: datetime) -> Column:
+    return F.col("received_at") < moment(end)
+
+
 def event_time() -> Column:
     """``ts`` as a zoneless UTC timestamp; null if the sensor's clock is at fault."""
     return F.when(is_event_time(F.col("ts")), from_epoch(F.col("ts")))
@@ -71,6 +80,11 @@ def rise_message() -> Column:
     return filled_in(RISE_MESSAGE_FORMAT, F.col("sensor_id"))
 
 
+def tuple_text(*values: Column) -> Column:
+    """The values as ``(first,second)``."""
+    return filled_in(f"({','.join('{}' for _ in values)})", *values)
+
+
 def filled_in(template: str, *values: Column) -> Column:
     """The template with one value for each ``{}``, as a plain concatenation."""
     opening, *rest = template.split("{}")

@@ -15,6 +15,6 @@ def line_words(line: Column) -> Column:
     return F.when(is_blank, F.array().cast("array<string>")).otherwise(F.split(kept, " "))
 
 
-def solid_words(text: Column, separators: str = " ") -> Column:
-    """The non-empty runs of text between matches of the ``separators`` pattern."""
-    return F.array_remove(F.split(text, separators), "")
+def solid_words(text: Column) -> Column:
+    """The non-empty runs of text between spaces."""
+    return F.array_remove(F.split(text, " "), "")

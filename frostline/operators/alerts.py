@@ -1,13 +1,13 @@
 """The rules that compare a reading with the sensor's one before: jumps and continuous rises."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
 
 from frostline.functions.clocks import seconds
 from frostline.functions.temperatures import is_above
+from frostline.operators.scans import previous
 from frostline.operators.timeline import Timeline
-from frostline.operators.timers import set_timers
+from frostline.operators.timers import run_timers
 
 # How long a temperature must go without falling before the rise alert fires.
 RISE_SECONDS = 10
@@ -16,43 +16,47 @@ RISE_SECONDS = 10
 def with_last_temperature(
     timeline: Timeline, *, unset: float | None = None, forget_after: int | None = None
 ) -> Timeline:
-    """Add ``last_temperature``, that of the sensor's previous reading.
+    """Add ``last_temperature`` and ``last_received_at``, those of the sensor's previous reading.
 
-    It is ``unset`` for a first reading, and for one received ``forget_after`` seconds or more after
-    the previous.
+    The temperature is ``unset`` for a first reading, and for one received ``forget_after`` seconds
+    or more after the previous.
     """
-    if forget_after is None:
-        timeline = timeline.previous(_last="temperature")
-        remembered = F.col("_last")
-    else:
-        timeline = timeline.previous(_last=F.struct("received_at", "temperature"))
-        is_recent = F.col("received_at") < F.col("_last.received_at") + seconds(forget_after)
-        remembered = F.when(is_recent, F.col("_last.temperature"))
-    last = F.coalesce(remembered, F.lit(unset).cast("double"))
-    return timeline.with_columns(last_temperature=last).drop("_last")
+    timeline = timeline.scan(
+        last_temperature=previous("temperature"), last_received_at=previous("received_at")
+    )
+    last = F.col("last_temperature")
+    if forget_after is not None:
+        forgotten_at = F.col("last_received_at") + seconds(forget_after)
+        last = F.when(F.col("received_at") >= forgotten_at, None).otherwise(last)
+    return timeline.with_columns(last_temperature=F.coalesce(last, F.lit(unset).cast("double")))
+
+
+def starts_rise() -> Column:
+    """Whether a reading is above the last one, which is 0.0 at first."""
+    return is_above(F.col("temperature"), _last_or_zero())
+
+
+def ends_rise() -> Column:
+    """Whether a reading is below the last one or follows exactly 0.0. Equal values and NaN don't."""
+    return is_above(_last_or_zero(), F.col("temperature")) | (_last_or_zero() == 0.0)
 
 
 def with_rise_timers(timeline: Timeline, clock: str, hold_seconds: int = RISE_SECONDS) -> DataFrame:
     """Add ``last_temperature``, and ``due`` on readings that set a timer which nothing cancels.
 
-    A reading above the last one, which is 0.0 at first, sets the timer if none is running. Failing
-    that, a reading below the last, or any reading after exactly 0.0, cancels it. Equal values and
-    NaN leave it alone.
+    A reading that starts a rise sets the timer if none is running. Failing that, a reading that
+    ends a rise cancels it.
 
-    To go on from an earlier run, put each sensor's last reading and the one with a running timer
-    first on the timeline, with ``timer_running`` saying which is which. It is null on new readings.
+    On a resumed timeline, carry over each sensor's last reading and the one whose timer is still
+    running, with its ``due``.
     """
-    in_seconds = isinstance(timeline.rows.schema[clock].dataType, LongType)
-    due = F.col(clock) + (hold_seconds if in_seconds else seconds(hold_seconds))
-    resumed = "timer_running" in timeline.rows.columns
-    restored = F.col("timer_running") if resumed else F.lit(None).cast("boolean")
-
-    temperature, last = F.col("temperature"), F.coalesce("last_temperature", F.lit(0.0))
-    starts = F.coalesce(restored, is_above(temperature, last))
-    stops = restored.isNull() & (is_above(last, temperature) | (last == 0.0))
-
-    timeline = with_last_temperature(timeline).following(_stopped=F.when(stops, F.col(clock)))
-    timeline = timeline.with_columns(_lasts=F.isnull("_stopped") | (F.col("_stopped") >= due))
-    timers = set_timers(timeline.drop("_stopped"), clock, hold_seconds, starts=starts, stops=stops)
-    lasting = F.when(F.col("sets_timer") & F.col("_lasts"), due)
-    return timers.withColumn("due", lasting).drop("sets_timer", "_lasts", "timer_running")
+    starts, stops = starts_rise(), ends_rise()
+    if "is_new" in timeline.order:
+        starts = F.when(F.col("is_new"), starts).otherwise(F.isnotnull("due"))
+        stops = F.col("is_new") & stops
+    timeline = timeline.scan(last_temperature=previous("temperature"))
+    return run_timers(timeline, clock, hold_seconds, starts=starts, stops=stops)
+
+
+def _last_or_zero() -> Column:
+    return F.coalesce("last_temperature", F.lit(0.0))

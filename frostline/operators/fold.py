@@ -53,7 +53,7 @@ def run_fold(timeline: Timeline, fold: Fold) -> DataFrame:
     if "state" not in timeline.rows.columns:
         timeline = timeline.with_columns(state=F.lit(None).cast(state_type))
     timeline = timeline.with_columns(_opens=timeline.opens_piece, _closes=timeline.closes_piece)
-    if timeline.cuts:
+    if timeline.is_split:
         timeline = timeline.with_piece_values(_settle(timeline, fold))
     else:
         timeline = timeline.with_columns(_inherited=F.lit(None).cast(state_type))

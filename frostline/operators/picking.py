@@ -1,19 +1,54 @@
-"""Picking the latest or the best rows of each group. Map tasks pick first, so hot groups shrink."""
+"""Picking the first, latest or best rows of each group.
 
-from collections.abc import Sequence
+Map tasks pick before anything is shuffled, so a hot group shrinks like any other.
+"""
+
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def aggregate_sorted(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Group and aggregate where Spark will sort the rows, as for the minimum of a struct.
+
+    Sorting compares the first eight bytes first, and sensor ids mostly share those. Grouping by a
+    hash as well gives it something to tell them apart by.
+    """
+    groups = rows.groupBy(F.xxhash64(*keys).alias("_hash"), *keys)
+    return groups.agg(*aggregates).drop("_hash")
+
+
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Each key's row that comes first in the given order."""
+    return _pick(rows, keys, order, F.min)
+
+
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's row that comes last in the given order."""
-    rest = [name for name in rows.columns if name not in (*keys, *order)]
-    latest = rows.groupBy(*keys).agg(F.max(F.struct(*order, *rest)).alias("_latest"))
-    return latest.select(*keys, "_latest.*").select(*rows.columns)
+    return _pick(rows, keys, order, F.max)
 
 
 def top_per_group(rows: DataFrame, group: str, ranking: Sequence[Column], places: int) -> DataFrame:
     """The first ``places`` rows of each group, with their ``place`` from 1."""
     place = F.row_number().over(Window.partitionBy(group).orderBy(*ranking))
     return rows.withColumn("place", place).where(F.col("place") <= places)
+
+
+def upsert(table: DataFrame, updates: DataFrame, *keys: str) -> DataFrame:
+    """The table with the updates in place of its rows that have the same key."""
+    return table.join(updates, list(keys), "left_anti").unionByName(updates.select(table.columns))
+
+
+def greatest_value(rows: DataFrame, column: str) -> Column:
+    """The column's greatest value, computed now, as a literal; null if there is none."""
+    text = rows.agg(F.max(column).cast("string")).first()[0]
+    return F.lit(text).cast(rows.schema[column].dataType)
+
+
+def _pick(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], extreme: Callable[[Column], Column]
+) -> DataFrame:
+    rest = [name for name in rows.columns if name not in (*keys, *order)]
+    picked = aggregate_sorted(rows, keys, extreme(F.struct(*order, *rest)).alias("_picked"))
+    return picked.select(*keys, "_picked.*").select(rows.columns)

@@ -15,10 +15,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from frostline.session import shuffle_partitions
+from frostline.storage import cached
+
 MIN_PIECE_ROWS_SETTING = "spark.frostline.minPieceRows"
 MIN_PIECE_ROWS = 50_000
 MAX_PIECE_ROWS = 4_000_000
-PIECES_PER_PARTITION = 8
+PIECES_PER_PARTITION = 16
+
+# Cuts lie this many sampled rows apart, so every piece but a key's last has at least as many rows.
 SAMPLES_PER_PIECE = 16
 
 # Bounds the cuts, and so every table with a row per piece, whatever the size of the input.
@@ -42,8 +47,13 @@ class Cuts:
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add each row's piece, found by binary search among the cuts of its key."""
-        rows = self._attached_to(rows).withColumns(
-            {"_position": F.struct(*self.order), "_passed": F.lit(0)}
+        hot_names = {key: f"_hot_{key}" for key in self.keys}
+        same_key = reduce(and_, (F.col(a).eqNullSafe(F.col(b)) for a, b in hot_names.items()))
+        rows = (
+            rows.join(F.broadcast(self.table.withColumnsRenamed(hot_names)), same_key, "left")
+            .drop(*hot_names.values())
+            .fillna(0, [FIRST_PIECE, LAST_PIECE])
+            .withColumns({"_position": F.struct(*self.order), "_passed": F.lit(0)})
         )
         passed = F.col("_passed")
         for bit in reversed(range(self.most_per_key.bit_length())):
@@ -53,72 +63,46 @@ class Cuts:
         piece = F.explode(F.array(F.col(FIRST_PIECE) + passed))
         return rows.drop("_cuts", "_position").withColumn(PIECE, piece).drop("_passed")
 
-    def spread(self, per_key: DataFrame) -> DataFrame:
-        """Repeat each row of a table once for every piece of its key."""
-        pieces = F.explode(F.sequence(FIRST_PIECE, LAST_PIECE)).alias(PIECE)
-        return self._attached_to(per_key).select(*per_key.columns, pieces)
 
-    def _attached_to(self, rows: DataFrame) -> DataFrame:
-        hot_names = {key: f"_hot_{key}" for key in self.keys}
-        same_key = reduce(and_, (F.col(a).eqNullSafe(F.col(b)) for a, b in hot_names.items()))
-        return (
-            rows.join(F.broadcast(self.table.withColumnsRenamed(hot_names)), same_key, "left")
-            .drop(*hot_names.values())
-            .fillna(0, [FIRST_PIECE, LAST_PIECE])
-        )
-
-
-def find_cuts(
-    rows: DataFrame, keys: tuple[str, ...], order: tuple[str, ...], min_rows: int = 1
-) -> Cuts | None:
+def find_cuts(rows: DataFrame, keys: tuple[str, ...], order: tuple[str, ...]) -> Cuts | None:
     """Cuts for the keys too large for one task, or None if there is no such key.
 
-    Takes one scan of the key and order columns. No piece is empty, and all but a key's last hold
-    at least ``min_rows`` rows.
+    Takes one scan of the key and order columns.
     """
-    conf = rows.sparkSession.conf
-    smallest = max(int(conf.get(MIN_PIECE_ROWS_SETTING, str(MIN_PIECE_ROWS))), min_rows)
-    stride = min(max(SAMPLES_PER_PIECE, min_rows), smallest)
-    rate = stride / smallest
-    sample = rows.select(*keys, *order).sample(rate, seed=1).persist()
-    try:
-        sampled, heaviest = sample.groupBy(*keys).count().agg(F.sum("count"), F.max("count")).first()
-        if not sampled:
+    spark = rows.sparkSession
+    smallest = int(spark.conf.get(MIN_PIECE_ROWS_SETTING, str(MIN_PIECE_ROWS)))
+    smallest = max(smallest, SAMPLES_PER_PIECE)
+    rate = SAMPLES_PER_PIECE / smallest
+    with cached(rows.select(*keys, *order).sample(rate, seed=1)) as sample:
+        sizes = sample.groupBy(*keys).agg((F.count("*") / rate).alias("rows"))
+        total, heaviest = sizes.agg(F.sum("rows"), F.max("rows")).first()
+        if not total:
             return None
-        total = sampled / rate
-        even_share = total / (PIECES_PER_PARTITION * int(conf.get("spark.sql.shuffle.partitions")))
-        piece_rows = max(smallest, min(even_share, MAX_PIECE_ROWS), total / MAX_CUTS)
-        if heaviest / rate <= 2 * piece_rows:
+        even_share = total / shuffle_partitions(spark)
+        piece_rows = max(
+            smallest, min(even_share / PIECES_PER_PARTITION, MAX_PIECE_ROWS), total / MAX_CUTS
+        )
+        if heaviest <= max(2 * piece_rows, min(even_share, MAX_PIECE_ROWS)):
             return None
-        return _cut_every(stride, sample.sample(smallest / piece_rows, seed=2**20), keys, order)
-    finally:
-        sample.unpersist()
+        return _cut(sample.sample(smallest / piece_rows, seed=2**20), keys, order)
 
 
-def _cut_every(
-    stride: int, sample: DataFrame, keys: tuple[str, ...], order: tuple[str, ...]
-) -> Cuts | None:
+def _cut(sample: DataFrame, keys: tuple[str, ...], order: tuple[str, ...]) -> Cuts | None:
     earlier = F.row_number().over(Window.partitionBy(*keys).orderBy(*order)) - 1
-    # Fetching the cuts fixes them, so a task that runs again puts each row in the same piece.
-    found = (
-        sample.withColumn("_is_cut", (earlier > 0) & (earlier % stride == 0))
+    cuts = (
+        sample.withColumn("_is_cut", (earlier > 0) & (earlier % SAMPLES_PER_PIECE == 0))
         .where("_is_cut")
         .groupBy(*keys)
         .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("_cuts"))
-        .toArrow()
     )
+    # Fetching the cuts fixes them, so a task that runs again puts each row in the same piece.
+    found = cuts.toArrow()
     counts = pc.list_value_length(found["_cuts"]).to_pylist()
     if not counts:
         return None
     last = list(accumulate(count + 1 for count in counts))
     first = [end - count for end, count in zip(last, counts, strict=True)]
-    numbered = found.append_column(FIRST_PIECE, pa.array(first, pa.int32())).append_column(
-        LAST_PIECE, pa.array(last, pa.int32())
-    )
-    schema = sample.select(
-        *keys,
-        F.array(F.struct(*order)).alias("_cuts"),
-        F.lit(0).alias(FIRST_PIECE),
-        F.lit(0).alias(LAST_PIECE),
-    ).schema
-    return Cuts(keys, order, sample.sparkSession.createDataFrame(numbered, schema), max(counts))
+    found = found.append_column(FIRST_PIECE, pa.array(first, pa.int32()))
+    found = found.append_column(LAST_PIECE, pa.array(last, pa.int32()))
+    schema = cuts.schema.toNullable().add(FIRST_PIECE, "integer").add(LAST_PIECE, "integer")
+    return Cuts(keys, order, sample.sparkSession.createDataFrame(found, schema), max(counts))

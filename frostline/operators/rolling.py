@@ -5,6 +5,14 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from frostline.operators.scans import (
+    first_value,
+    following,
+    previous,
+    row_count,
+    running_sum,
+    total,
+)
 from frostline.operators.timeline import Timeline
 
 # The offsetting reduce adds these to the last result's time and to each new temperature.
@@ -14,30 +22,39 @@ REDUCE_DEGREES = 10.0
 
 def offsetting_reduce(
     timeline: Timeline, seconds: int = REDUCE_SECONDS, degrees: float = REDUCE_DEGREES
-) -> DataFrame:
+) -> Timeline:
     """Reduce each sensor's readings pairwise, emitting every step.
 
     The first reading passes unchanged. Each later result has the last result's ``ts`` plus
     ``seconds`` (null beyond 64 bits) and the new reading's temperature plus ``degrees``.
     """
-    counted = timeline.with_columns(_first=timeline.is_first).running_sum(
-        _steps=(~F.col("_first")).cast("int"), _first_ts=F.when(F.col("_first"), F.col("ts"))
-    )
-    temperature = F.col("temperature")
-    reduced = {
-        "ts": F.try_add("_first_ts", F.col("_steps") * seconds),
-        "temperature": F.when(F.col("_first"), temperature).otherwise(temperature + degrees),
-    }
-    return counted.to_frame().withColumns(reduced).drop("_first", "_steps", "_first_ts")
-
-
-def number_runs(timeline: Timeline, label: str) -> Timeline:
-    """Add ``run_no``, which counts a key's maximal runs of equal labels, and ``opens_run``."""
-    return (
-        timeline.previous(_label_before=F.struct(label))
-        .with_columns(opens_run=~F.struct(label).eqNullSafe(F.col("_label_before")))
-        .running_sum(run_no=F.col("opens_run").cast("int"))
-        .drop("_label_before")
+    counted = timeline.scan(_no=row_count(), _first_ts=first_value("ts"))
+    steps, temperature = F.col("_no") - 1, F.col("temperature")
+    return counted.with_columns(
+        ts=F.try_add("_first_ts", steps * seconds),
+        temperature=F.when(steps == 0, temperature).otherwise(temperature + degrees),
+    ).drop("_no", "_first_ts")
+
+
+def runs(timeline: Timeline, label: str, clock: str = "received_at") -> DataFrame:
+    """The first row of each maximal run of equal labels, which must not be null.
+
+    Adds the ``run_no`` within its key, its ``reading_count``, and the clock on its last row
+    (``ended_at``) and on the row after that (``next_started_at``).
+    """
+    value = F.col(label)
+    opens, closes = ~value.eqNullSafe(F.col("_before")), ~value.eqNullSafe(F.col("_after"))
+    ending = F.when(closes, F.struct("_no", F.col(clock).alias("ended_at"), "_next_at"))
+    marked = timeline.scan(
+        _no=row_count(), _before=previous(label), _after=following(label), _next_at=following(clock)
+    ).scan(run_no=running_sum(opens.cast("int")), _ending=following(ending))
+    end = F.coalesce(ending, "_ending")
+    return marked.rows.where(opens).select(
+        *timeline.to_frame().columns,
+        "run_no",
+        (end["_no"] - F.col("_no") + 1).alias("reading_count"),
+        end["ended_at"].alias("ended_at"),
+        end["_next_at"].alias("next_started_at"),
     )
 
 
@@ -50,8 +67,8 @@ def exact_quantiles(
     rows: DataFrame, key: str, value: str, row_id: str, **shares: Fraction
 ) -> DataFrame:
     """Per key, ``value_count`` and for each ``name=share`` the ceil(share * count)-th least value."""
-    ranked = Timeline.of(rows.select(key, value, row_id), [key], [value, row_id])
-    ranked = ranked.numbered("_rank").total(_count=F.lit(1)).to_frame()
+    by_value = Timeline.of(rows.select(key, value, row_id), [key], [value, row_id])
+    ranked = by_value.scan(_rank=row_count(), _count=total(F.lit(1))).to_frame()
 
     def quantile(share: Fraction) -> Column:
         reached = F.col("_rank") * share.denominator >= F.col("_count") * share.numerator

@@ -32,7 +32,7 @@ def smooth(timeline: Timeline, value: str, weight: float) -> DataFrame:
         _term=F.col(value) * F.when(timeline.is_first, 1.0).otherwise(weight),
     )
     inherited = F.lit(0.0)
-    if timeline.cuts:
+    if timeline.is_split:
         timeline = timeline.with_piece_values(_start_values(timeline, decay))
         inherited = F.coalesce("_start", inherited)
     steps = timeline.sorted_pieces().select(

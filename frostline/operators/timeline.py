@@ -14,14 +14,12 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from frostline.operators.pieces import FIRST_PIECE, LAST_PIECE, PIECE, Cuts, find_cuts
+from frostline.operators.pieces import FIRST_PIECE, LAST_PIECE, PIECE, SAMPLES_PER_PIECE, find_cuts
+from frostline.operators.scans import Scan
 
-Value = Column | str
+ARRIVAL = ("received_at", "reading_id")
 
 _WHOLE_STREAM = "_whole_stream"
-_EARLIER = (Window.unboundedPreceding, -1)
-_SO_FAR = (Window.unboundedPreceding, Window.currentRow)
-_ALL = (Window.unboundedPreceding, Window.unboundedFollowing)
 
 
 @dataclass(frozen=True)
@@ -34,28 +32,22 @@ class Timeline:
     rows: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    cuts: Cuts | None
-    reach: int
+    is_split: bool
 
     @classmethod
-    def of(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], *, reach: int = 1
-    ) -> Self:
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
         """Sample the rows and split their hot keys. With no keys, all rows form one timeline.
 
-        ``rows`` is read more than once, so store it first if it is costly to compute. ``reach`` is
-        the farthest that :meth:`nearby` will look.
+        ``rows`` is read more than once, so store it first if it is costly to compute.
         """
         if not keys:
-            # A literal key would be folded away, and with it the equi-joins on the key.
+            # A literal key would be folded away, and with it the equi-join on the key.
             rows, keys = rows.withColumn(_WHOLE_STREAM, F.isnotnull(order[-1])), [_WHOLE_STREAM]
         keys, order = tuple(keys), tuple(order)
-        cuts = find_cuts(rows, keys, order, min_rows=reach)
-        if cuts:
-            rows = cuts.assign(rows)
-        else:
-            rows = rows.withColumns(dict.fromkeys((FIRST_PIECE, LAST_PIECE, PIECE), F.lit(0)))
-        return cls(rows, keys, order, cuts, reach)
+        if cuts := find_cuts(rows, keys, order):
+            return cls(cuts.assign(rows), keys, order, is_split=True)
+        whole = dict.fromkeys((FIRST_PIECE, LAST_PIECE, PIECE), F.lit(0))
+        return cls(rows.withColumns(whole), keys, order, is_split=False)
 
     def to_frame(self) -> DataFrame:
         """The rows without the columns that track pieces."""
@@ -63,14 +55,13 @@ class Timeline:
 
     def sorted_pieces(self) -> DataFrame:
         """The rows with each piece whole and in order within a partition, for a sequential pass."""
-        return self.rows.repartition(*self._grouping).sortWithinPartitions(
-            *self._grouping, *self.order
-        )
+        grouped = self.rows.repartition(*self._grouping)
+        return grouped.sortWithinPartitions(*self._grouping, *self.order)
 
     @property
     def hot_rows(self) -> DataFrame:
         """Rows of the keys that were split."""
-        return self.rows.where(F.col(FIRST_PIECE) > 0)
+        return self.rows.where((F.col(FIRST_PIECE) > 0) & (F.col(PIECE) > 0))
 
     @property
     def ordinary_rows(self) -> DataFrame:
@@ -79,7 +70,7 @@ class Timeline:
 
     @property
     def opens_piece(self) -> Column:
-        return F.row_number().over(self._window) == 1
+        return F.lag(F.lit(False), 1, True).over(self._window)
 
     @property
     def closes_piece(self) -> Column:
@@ -101,67 +92,50 @@ class Timeline:
     def drop(self, *names: str) -> Self:
         return replace(self, rows=self.rows.drop(*names))
 
-    def previous(self, **values: Value) -> Self:
-        """The value on the nearest earlier row that has one."""
-        return self._nearest(values, "lag", F.max_by)
-
-    def following(self, **values: Value) -> Self:
-        """The value on the nearest later row that has one."""
-        return self._nearest(values, "lead", F.min_by)
-
-    def earlier_max(self, **values: Value) -> Self:
-        """The greatest value on earlier rows."""
-        greatest = _framed(F.max, _EARLIER)
-        return self._scan(values, greatest, F.max, greatest, F.greatest)
-
-    def running_sum(self, **values: Value) -> Self:
-        """The sum up to and including each row."""
-        return self._scan(
-            values,
-            _framed(F.sum, _SO_FAR),
-            F.sum,
-            _framed(F.sum, _EARLIER),
-            lambda inside, outside: F.coalesce(outside + inside, inside, outside),
-        )
+    def scan(self, **scans: Scan) -> Self:
+        """Add window functions from :mod:`frostline.operators.scans`.
+
+        Each call reads the hot keys once more, so ask for independent columns together.
+        """
+        values = {
+            name: F.col(scan.value) if isinstance(scan.value, str) else scan.value
+            for name, scan in scans.items()
+        }
+        source, window = self.with_columns(**values), self._window
+        inside = source.with_columns(**{n: scan.within(n, window) for n, scan in scans.items()})
+        if not self.is_split:
+            return inside
 
-    def numbered(self, name: str) -> Self:
-        """Each row's number within its key, from 1, as a bigint."""
-        return self.running_sum(**{name: F.lit(1)})
-
-    def total(self, **values: Value) -> Self:
-        """The sum over all rows of the key."""
-        everything = _framed(F.sum, _ALL)
-        return self._scan(
-            values,
-            everything,
-            F.sum,
-            everything,
-            lambda inside, outside: F.coalesce(outside, inside),
+        outside = {name: f"_outside_{name}" for name in scans}
+        position, pieces = F.struct(*self.order), Window.partitionBy(FIRST_PIECE).orderBy(PIECE)
+        per_piece = (
+            source.hot_rows.groupBy(PIECE)
+            .agg(
+                F.min(FIRST_PIECE).alias(FIRST_PIECE),
+                *(scan.summary(name, position).alias(name) for name, scan in scans.items()),
+            )
+            .select(PIECE, *(scan.across(n, pieces).alias(outside[n]) for n, scan in scans.items()))
         )
+        combined = {n: scan.combine(F.col(n), F.col(outside[n])) for n, scan in scans.items()}
+        return inside.with_piece_values(per_piece).with_columns(**combined).drop(*outside.values())
 
     def nearby(
         self, columns: Callable[[WindowSpec], dict[str, Column]], *, before: int = 0, after: int = 0
     ) -> Self:
-        """Any window columns that look at most ``before`` rows back and ``after`` rows ahead.
+        """Add any window columns that look at most ``before`` rows back and ``after`` rows ahead.
 
         Each piece borrows that many rows from its neighbours while the columns are computed.
         """
-        if max(before, after) > self.reach:
-            raise ValueError(f"this timeline reaches only {self.reach} rows; pass a greater reach")
+        if max(before, after) > SAMPLES_PER_PIECE:
+            raise ValueError(f"a piece can borrow at most {SAMPLES_PER_PIECE} rows")
         rows = self.rows.withColumn("_borrowed", F.lit(False))
-        if self.cuts and before:
+        if self.is_split and before:
             rows = rows.unionByName(self._lend(before, F.desc, 1))
-        if self.cuts and after:
+        if self.is_split and after:
             rows = rows.unionByName(self._lend(after, F.asc, -1))
         rows = rows.withColumns(columns(self._window)).where(~F.col("_borrowed"))
         return replace(self, rows=rows.drop("_borrowed"))
 
-    def lookup(self, per_key: DataFrame) -> Self:
-        """Left-join a table with one row per key, using the pieces as salt."""
-        if self.cuts:
-            per_key = self.cuts.spread(per_key)
-        return replace(self, rows=self.rows.join(per_key, list(self._grouping), "left"))
-
     def with_piece_values(self, per_piece: DataFrame) -> Self:
         """Left-join a table with one row per piece, which ``MAX_CUTS`` keeps fit to broadcast."""
         added = [name for name in per_piece.columns if name != PIECE]
@@ -170,46 +144,12 @@ class Timeline:
 
     @property
     def _grouping(self) -> tuple[str, ...]:
-        return (*self.keys, PIECE) if self.cuts else self.keys
+        return (PIECE, *self.keys) if self.is_split else self.keys
 
     @property
     def _window(self) -> WindowSpec:
         return Window.partitionBy(*self._grouping).orderBy(*self.order)
 
-    def _nearest(self, values: dict[str, Value], shift: str, pick: Callable[..., Column]) -> Self:
-        def neighbour(name: str, window: WindowSpec) -> Column:
-            return F.expr(f"{shift}(`{name}`) IGNORE NULLS").over(window)
-
-        def at_edge(name: str) -> Column:
-            return pick(name, F.when(F.isnotnull(name), F.struct(*self.order)))
-
-        return self._scan(values, neighbour, at_edge, neighbour, F.coalesce)
-
-    def _scan(
-        self,
-        values: dict[str, Value],
-        within_piece: Callable[[str, WindowSpec], Column],
-        summarize: Callable[[str], Column],
-        across_pieces: Callable[[str, WindowSpec], Column],
-        combine: Callable[[Column, Column], Column],
-    ) -> Self:
-        source = self.with_columns(
-            **{name: F.col(v) if isinstance(v, str) else v for name, v in values.items()}
-        )
-        inside = source.with_columns(**{name: within_piece(name, self._window) for name in values})
-        if not self.cuts:
-            return inside
-
-        outside = {name: f"_outside_{name}" for name in values}
-        pieces = Window.partitionBy(FIRST_PIECE).orderBy(PIECE)
-        per_piece = (
-            source.hot_rows.groupBy(PIECE, FIRST_PIECE)
-            .agg(*(summarize(name).alias(name) for name in values))
-            .select(PIECE, *(across_pieces(name, pieces).alias(outside[name]) for name in values))
-        )
-        combined = {name: combine(F.col(name), F.col(outside[name])) for name in values}
-        return inside.with_piece_values(per_piece).with_columns(**combined).drop(*outside.values())
-
     def _lend(self, count: int, from_edge: Callable[[str], Column], towards: int) -> DataFrame:
         edge = Window.partitionBy(PIECE).orderBy(*map(from_edge, self.order))
         return (
@@ -220,6 +160,17 @@ class Timeline:
         )
 
 
-def by_arrival(readings: DataFrame, id_column: str = "reading_id", *, reach: int = 1) -> Timeline:
+def by_arrival(readings: DataFrame) -> Timeline:
     """Each sensor's readings in the order they arrived."""
-    return Timeline.of(readings, ["sensor_id"], ["received_at", id_column], reach=reach)
+    return Timeline.of(readings, ["sensor_id"], ARRIVAL)
+
+
+def resumed(carried: DataFrame, readings: DataFrame) -> Timeline:
+    """Each sensor's rows carried over from earlier batches, then its new readings as they arrived.
+
+    ``is_new`` tells them apart, and a column that only one side has is null on the other.
+    """
+    rows = carried.withColumn("is_new", F.lit(False)).unionByName(
+        readings.withColumn("is_new", F.lit(True)), allowMissingColumns=True
+    )
+    return Timeline.of(rows, ["sensor_id"], ["is_new", *ARRIVAL])

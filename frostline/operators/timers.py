@@ -15,7 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from frostline.operators.pieces import FIRST_PIECE, LAST_PIECE, PIECE
+from frostline.functions.clocks import seconds
+from frostline.operators.pieces import FIRST_PIECE, PIECE
+from frostline.operators.scans import following
 from frostline.operators.timeline import Timeline
 from frostline.session import ship_with_tasks
 
@@ -27,28 +29,43 @@ _NEVER = 2**63 - 1
 _CONTROLS = ["_starts", "_stops", "_opens", "_inherited"]
 
 
-def set_timers(
-    timeline: Timeline, clock: str, hold_seconds: int, *, starts: Column, stops: Column
+def run_timers(
+    timeline: Timeline,
+    clock: str,
+    hold_seconds: int,
+    *,
+    starts: Column,
+    stops: Column | None = None,
 ) -> DataFrame:
-    """Add ``sets_timer``: whether the row sets its key's timer, due ``hold_seconds`` later.
+    """Add ``due`` to each row that sets its key's timer, unless a later row cancels it in time.
 
-    A timer due at or before a row's clock has run out by then. A ``starts`` row sets the timer if
-    none is running; failing that, a ``stops`` row cancels it. ``clock`` names a timestamp or epoch
-    seconds that do not decrease along the timeline.
+    A timer is due ``hold_seconds`` after it is set, and one due at or before a row's clock has run
+    out by then. A ``starts`` row sets the timer if none is running; failing that, a ``stops`` row
+    cancels it. ``clock`` names a timestamp or epoch seconds that never go back along the timeline.
     """
     if hold_seconds <= 0:
         raise ValueError("a timer must run for at least a second")
     in_seconds = isinstance(timeline.rows.schema[clock].dataType, LongType)
-    hold = hold_seconds if in_seconds else hold_seconds * 1_000_000
-    result = timeline.to_frame().withColumn("sets_timer", F.lit(True))
+    ticks = hold_seconds if in_seconds else hold_seconds * 1_000_000
+    due = F.col(clock) + (hold_seconds if in_seconds else seconds(hold_seconds))
 
-    timeline = timeline.with_columns(_starts=starts, _stops=stops, _opens=timeline.opens_piece)
-    if timeline.cuts:
-        timeline = timeline.with_piece_values(_inherited_timers(timeline, clock, hold))
-    else:
+    timeline = timeline.with_columns(
+        _starts=starts, _stops=F.lit(False) if stops is None else stops, _opens=timeline.opens_piece
+    )
+    inherited = _inherited_timers(timeline, clock, ticks) if timeline.is_split else None
+    if stops is not None:
+        timeline = timeline.scan(_stopped_at=following(F.when(F.col("_stops"), F.col(clock))))
+        due = F.when(F.col("_stopped_at") < due, None).otherwise(due)
+    timeline = timeline.with_columns(due=due).drop("_stopped_at")
+    if inherited is None:
         timeline = timeline.with_columns(_inherited=F.lit(None).cast("bigint"))
-    events = timeline.sorted_pieces().select(*result.columns[:-1], *_CONTROLS)
-    return events.mapInArrow(partial(_follow, clock=clock, hold=hold), result.schema.toNullable())
+    else:
+        timeline = timeline.with_piece_values(inherited)
+
+    events = timeline.sorted_pieces().select(timeline.to_frame().columns)
+    schema = events.drop(*_CONTROLS).schema.toNullable().add("_sets_timer", "boolean")
+    followed = events.mapInArrow(partial(_follow, clock=clock, hold=ticks), schema)
+    return followed.withColumn("due", F.when(F.col("_sets_timer"), F.col("due"))).drop("_sets_timer")
 
 
 def _inherited_timers(timeline: Timeline, clock: str, hold: int) -> DataFrame:
@@ -100,7 +117,7 @@ def _follow(batches: Iterator[pa.RecordBatch], clock: str, hold: int) -> Iterato
                 due, sets_timer[row] = now + hold, True
             elif stops:
                 due = _IDLE
-        yield batch.drop_columns(_CONTROLS).append_column("sets_timer", pa.array(sets_timer))
+        yield batch.drop_columns(_CONTROLS).append_column("_sets_timer", pa.array(sets_timer))
 
 
 def _outcomes(

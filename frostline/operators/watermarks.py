@@ -8,29 +8,25 @@ run dropped.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from frostline.operators.timeline import Timeline
+from frostline.operators.scans import earlier_max
+from frostline.operators.timeline import ARRIVAL, Timeline
 
 # Seconds of disorder that the event-time jobs tolerate by default.
 WATERMARK_DELAY = 1
 
 
 def with_watermark(
-    readings: DataFrame,
-    delay: int = WATERMARK_DELAY,
-    *,
-    id_column: str = "reading_id",
-    greatest_before: Column | None = None,
+    readings: DataFrame, delay: int = WATERMARK_DELAY, at_least: Column | None = None
 ) -> DataFrame:
     """Add ``watermark``: the greatest ``ts`` of all earlier arrivals, less the delay.
 
-    It is shared by all sensors, and null for the very first reading. ``greatest_before`` is the
-    greatest ``ts`` that arrived ahead of these readings.
+    It is shared by all sensors, and null for the very first reading. ``at_least`` is where it stood
+    before these readings came.
     """
-    stream = Timeline.of(readings, [], ["received_at", id_column]).earlier_max(watermark="ts")
-    greatest = F.col("watermark")
-    if greatest_before is not None:
-        greatest = F.greatest(greatest, greatest_before)
-    return stream.to_frame().withColumn("watermark", greatest - delay)
+    stream = Timeline.of(readings, [], ARRIVAL).scan(watermark=earlier_max(F.col("ts") - delay))
+    if at_least is not None:
+        stream = stream.with_columns(watermark=F.greatest("watermark", at_least))
+    return stream.to_frame()
 
 
 def has_closed(window_end: Column, watermark: Column) -> Column:

@@ -1,4 +1,8 @@
-"""Time, session and count windows over readings."""
+"""Time, session and count windows over readings.
+
+Each takes earlier results for windows that the new readings may add to, so the same code serves a
+table and the successive batches of a stream.
+"""
 
 from dataclasses import dataclass
 
@@ -7,7 +11,6 @@ from pyspark.sql import functions as F
 
 from frostline.functions.clocks import floor_to
 from frostline.functions.temperatures import lowest
-from frostline.operators.rolling import value_where
 
 
 @dataclass(frozen=True)
@@ -25,76 +28,67 @@ class Windows:
         if not 0 < self.slide <= self.size:
             raise ValueError("a window's slide must be above 0 and at most its size")
 
-    def starts(self, point: Column) -> Column:
-        """The starts of all windows that hold a point, as an array."""
-        first = floor_to(point - self.size, self.slide, self.offset) + self.slide
-        last = floor_to(point, self.slide, self.offset)
-        return F.sequence(first, last, F.lit(self.slide).cast("bigint"))
+    @property
+    def end(self) -> Column:
+        return F.col("window_start") + self.size
 
     def assign(self, rows: DataFrame, point: Column) -> DataFrame:
         """Repeat each row for every window that holds its point, adding ``window_start``."""
         if self.size == self.slide:
-            return rows.withColumn("window_start", floor_to(point, self.size, self.offset))
-        return rows.withColumn("window_start", F.explode(self.starts(point)))
+            return rows.withColumn("window_start", self._last_start(point))
+        starts = F.sequence(self._first_start(point), self._last_start(point), F.lit(self.slide))
+        return rows.withColumn("window_start", F.explode(starts))
 
-    @property
-    def end(self) -> Column:
-        return F.col("window_start") + self.size
+    def count_ended(self, point: Column, by: Column) -> Column:
+        """How many of the windows that hold a point end at or before ``by``; null if none does."""
+        first, latest_ended = self._first_start(point), by - self.size
+        count = F.floor((F.least(latest_ended, point) - first) / self.slide) + 1
+        return F.when(first <= latest_ended, count.cast("int"))
 
+    def _last_start(self, point: Column) -> Column:
+        return floor_to(point, self.slide, self.offset)
 
-# The windows of the standing minimum reports.
-TEN_SECONDS = Windows(size=10, slide=10)
-FIFTEEN_SECONDS_EVERY_FIVE = Windows(size=15, slide=5)
+    def _first_start(self, point: Column) -> Column:
+        return self._last_start(point - self.size) + self.slide
+
+
+# The windows of the standing minimum reports, in seconds.
+TUMBLING = Windows(size=10, slide=10)
+SLIDING = Windows(size=15, slide=5)
 
 
 def window_minima(
-    assigned: DataFrame, windows: Windows, unfinished: DataFrame | None = None
+    assigned: DataFrame, windows: Windows, earlier: DataFrame | None = None
 ) -> DataFrame:
-    """Per sensor and window: its bounds, ``min_temperature`` and ``reading_count``.
-
-    ``unfinished`` holds earlier results for windows that the new readings may add to.
-    """
-    parts = assigned.select("sensor_id", "window_start", *_as_summary())
-    if unfinished is not None:
-        parts = parts.unionByName(unfinished.select(*parts.columns))
+    """Per sensor and window: its bounds, ``reading_count`` and ``min_temperature``."""
+    parts = _with_earlier(assigned.select("sensor_id", "window_start", *_as_summary()), earlier)
     merged = parts.groupBy("sensor_id", "window_start").agg(*_merged_summaries())
-    return merged.select(
-        "sensor_id",
-        "window_start",
-        windows.end.alias("window_end"),
-        "min_temperature",
-        "reading_count",
-    )
+    return merged.withColumn("window_end", windows.end)
+
 
+def sessions(readings: DataFrame, gap: int, earlier: DataFrame | None = None) -> DataFrame:
+    """Each sensor's bursts of readings at most ``gap`` seconds apart; a burst ends one gap later.
 
-def sessions(readings: DataFrame, gap: int) -> DataFrame:
-    """Each sensor's bursts of readings at most ``gap`` seconds apart; a burst ends one gap later."""
+    Whatever starts within the same gap-long stretch belongs together. Aggregating those first
+    leaves the window function one row per stretch, however many readings a sensor sends.
+    """
     singles = readings.select(
         "sensor_id",
         F.col("ts").alias("session_start"),
         (F.col("ts") + gap).alias("session_end"),
         *_as_summary(),
     )
-    return merge_sessions(singles, gap)
-
-
-def merge_sessions(parts: DataFrame, gap: int) -> DataFrame:
-    """Join the sessions of a sensor that overlap or touch.
-
-    Sessions that start within the same gap-long stretch always join. Aggregating those first leaves
-    one row per stretch for the window function, however many readings a sensor sends.
-    """
     merged = [
         F.min("session_start").alias("session_start"),
         F.max("session_end").alias("session_end"),
-        *reversed(_merged_summaries()),
+        *_merged_summaries(),
     ]
-    stretch = floor_to(F.col("session_start"), gap).alias("_stretch")
     in_time = Window.partitionBy("sensor_id").orderBy("session_start")
     reached = F.max("session_end").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     breaks_so_far = F.count_if("_is_break").over(in_time.rowsBetween(Window.unboundedPreceding, 0))
     return (
-        parts.groupBy("sensor_id", stretch)
+        _with_earlier(singles, earlier)
+        .groupBy("sensor_id", floor_to(F.col("session_start"), gap).alias("_stretch"))
         .agg(*merged)
         .withColumn("_is_break", F.col("session_start") > reached)
         .withColumn("_session", breaks_so_far)
@@ -104,36 +98,40 @@ def merge_sessions(parts: DataFrame, gap: int) -> DataFrame:
     )
 
 
-def count_window_minima(numbered: DataFrame, size: int, slide: int, may_close: Column) -> DataFrame:
+def count_window_minima(
+    numbered: DataFrame, size: int, slide: int, earlier: DataFrame | None = None
+) -> DataFrame:
     """The minimum of a sensor's last ``size`` readings, after every ``slide``-th of them.
 
-    ``numbered`` has each reading's ``reading_no`` from 1. Window k ends at number k * slide and is
-    reported if that reading is there and meets ``may_close``.
+    ``numbered`` has each reading's ``reading_no`` from 1. Window k ends at number k * slide, and
+    has a null ``last_reading_id`` until that reading has come.
     """
     windows = Windows(size, slide, offset=1 - size)
-    number = F.col("reading_no")
-    is_first = number == F.greatest("window_start", F.lit(1))
-    is_last = (number == windows.end - 1) & may_close
-    return (
-        windows.assign(numbered, number)
-        .groupBy("sensor_id", F.expr(f"(window_start + {size - 1}) DIV {slide}").alias("window_no"))
-        .agg(
-            value_where(is_first, "reading_id").alias("first_reading_id"),
-            value_where(is_last, "reading_id").alias("last_reading_id"),
-            F.count("*").alias("reading_count"),
-            lowest("temperature").alias("min_temperature"),
-        )
-        .where(F.isnotnull("last_reading_id"))
+    number, reading_id = F.col("reading_no"), F.col("reading_id")
+    first_no, last_no = F.greatest("window_start", F.lit(1)), windows.end - 1
+    singles = windows.assign(numbered, number).select(
+        "sensor_id",
+        F.floor(last_no / slide).alias("window_no"),
+        F.when(number == first_no, reading_id).alias("first_reading_id"),
+        F.when(number == last_no, reading_id).alias("last_reading_id"),
+        *_as_summary(),
     )
+    edges = [F.max(name).alias(name) for name in ("first_reading_id", "last_reading_id")]
+    parts = _with_earlier(singles, earlier)
+    return parts.groupBy("sensor_id", "window_no").agg(*edges, *_merged_summaries())
+
+
+def _with_earlier(parts: DataFrame, earlier: DataFrame | None) -> DataFrame:
+    return parts if earlier is None else parts.unionByName(earlier.select(parts.columns))
 
 
 def _as_summary() -> list[Column]:
     one = F.lit(1).cast("bigint")
-    return [F.col("temperature").alias("min_temperature"), one.alias("reading_count")]
+    return [one.alias("reading_count"), F.col("temperature").alias("min_temperature")]
 
 
 def _merged_summaries() -> list[Column]:
     return [
-        lowest("min_temperature").alias("min_temperature"),
         F.sum("reading_count").alias("reading_count"),
+        lowest("min_temperature").alias("min_temperature"),
     ]

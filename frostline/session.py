@@ -1,10 +1,11 @@
-"""Spark sessions and the settings that the jobs run under."""
+"""Spark sessions, their settings, and running work on them."""
 
 import sys
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
-from pyspark import cloudpickle
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
@@ -25,6 +26,10 @@ def build_session(
     return SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
     """Apply session settings for the length of a block, then put back what was there."""
@@ -41,6 +46,16 @@ def overridden(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[
                 spark.conf.set(name, value)
 
 
+def run_together(spark: SparkSession, actions: Sequence[Callable[[], object]]) -> None:
+    """Run the first action, which fills any cache they share, then the others side by side."""
+    first, *others = actions
+    first()
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in others]
+    for action in running:
+        action.result()
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with the tasks that use them.
 

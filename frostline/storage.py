@@ -1,37 +1,38 @@
-"""Paths on the cluster's shared file system, and scratch tables that cut lineage."""
+"""Paths on the cluster's shared file system, and keeping results that are used more than once."""
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR_SETTING = "spark.checkpoint.dir"
 
+_scoped_folders: ContextVar[list["SharedPath"]] = ContextVar("scoped_folders")
+
 
 class SharedPath:
     """A file or folder on any file system that Spark can reach."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._spark = spark
-        self._location = location
+        self.location = location
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
-    def is_file(self) -> bool:
-        return self._files.isFile(self._path)
-
     def size(self) -> int:
         """Bytes held by the file, or by everything below the folder."""
         return self._files.getContentSummary(self._path).getLength()
 
-    def names(self) -> list[str]:
-        """Names of the folder's entries; none if the folder is missing."""
-        if not self.exists():
-            return []
-        return [entry.getPath().getName() for entry in self._files.listStatus(self._path)]
+    def numbered_entries(self, label: str) -> list[int]:
+        """The numbers of the folder's entries named ``label=number``, ascending."""
+        entries = self._files.listStatus(self._path) if self.exists() else []
+        names = (entry.getPath().getName().partition("=") for entry in entries)
+        return sorted(int(number) for prefix, _, number in names if prefix == label)
 
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
@@ -39,40 +40,39 @@ class SharedPath:
     def make_temporary_folder(self) -> None:
         """Create a new folder that goes away when the application ends."""
         if self.exists():
-            raise FileExistsError(self._location)
+            raise FileExistsError(self.location)
         self.make_folder()
         self._files.deleteOnExit(self._path)
 
-    def move_to(self, location: str) -> None:
-        if not self._files.rename(self._path, SharedPath(self._spark, location)._path):
-            raise OSError(f"could not move {self._location} to {location}")
+    def move_to(self, target: "SharedPath") -> None:
+        if not self._files.rename(self._path, target._path):
+            raise OSError(f"could not move {self.location} to {target.location}")
 
     def remove(self) -> None:
         self._files.delete(self._path, True)
-
-    def read_text(self) -> str:
-        stream = self._files.open(self._path)
-        try:
-            return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
-
-    def create_text(self, text: str) -> None:
-        """Create a small file that readers see either whole or not at all."""
-        draft = SharedPath(self._spark, f"{self._location}.{uuid.uuid4().hex}.draft")
-        stream = self._files.create(draft._path, False)
-        try:
-            stream.write(bytearray(text.encode()))
-        finally:
-            stream.close()
-        draft.move_to(self._location)
+        self._files.cancelDeleteOnExit(self._path)
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
-    folder = f"{_scratch_root(spark).rstrip('/')}/frostline-{label}-{uuid.uuid4().hex}"
-    SharedPath(spark, folder).make_temporary_folder()
-    return folder
+    root = _scratch_root(spark).rstrip("/")
+    folder = SharedPath(spark, f"{root}/frostline-{label}-{uuid.uuid4().hex}")
+    folder.make_temporary_folder()
+    _scoped_folders.get([]).append(folder)
+    return folder.location
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Let the scratch folders made within a block go when it ends, as an endless job must."""
+    made: list[SharedPath] = []
+    token = _scoped_folders.set(made)
+    try:
+        yield
+    finally:
+        _scoped_folders.reset(token)
+        for folder in made:
+            folder.remove()
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -83,6 +83,15 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors for the length of a block. Lost parts are computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def _scratch_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_DIR_SETTING, None) or context.getCheckpointDir()
