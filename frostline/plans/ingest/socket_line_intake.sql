@@ -1,0 +1 @@
+SELECT line_id, received_at, file_name, line FROM reading_lines
