@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from frostline.functions.clocks import seconds
 from frostline.functions.temperatures import is_above
-from frostline.operators.scans import previous
 from frostline.operators.timeline import Timeline
 from frostline.operators.timers import run_timers
 
@@ -21,8 +20,8 @@ def with_last_temperature(
     The temperature is ``unset`` for a first reading, and for one received ``forget_after`` seconds
     or more after the previous.
     """
-    timeline = timeline.scan(
-        last_temperature=previous("temperature"), last_received_at=previous("received_at")
+    timeline = timeline.with_previous(
+        last_temperature="temperature", last_received_at="received_at"
     )
     last = F.col("last_temperature")
     if forget_after is not None:
@@ -54,7 +53,7 @@ def with_rise_timers(timeline: Timeline, clock: str, hold_seconds: int = RISE_SE
     if "is_new" in timeline.order:
         starts = F.when(F.col("is_new"), starts).otherwise(F.isnotnull("due"))
         stops = F.col("is_new") & stops
-    timeline = timeline.scan(last_temperature=previous("temperature"))
+    timeline = timeline.with_previous(last_temperature="temperature")
     return run_timers(timeline, clock, hold_seconds, starts=starts, stops=stops)
 
 

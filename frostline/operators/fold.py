@@ -96,7 +96,7 @@ def _settle(timeline: Timeline, fold: Fold) -> DataFrame:
             .sortWithinPartitions(PIECE, *timeline.order)
         )
         states = final_states(_fold_pieces(rows, (PIECE,), fold)).toArrow().to_pylist()
-        return {row[PIECE]: tuple(row["state"].values()) for row in states}
+        return {row[PIECE]: _as_state(row["state"]) for row in states}
 
     key_of = dict(givers.where("_opens").select(PIECE, FIRST_PIECE).collect())
     unsettled, passes = set(key_of), 0
@@ -106,7 +106,8 @@ def _settle(timeline: Timeline, fold: Fold) -> DataFrame:
         leaving = leaving_states(running)
         unsettled -= running
         for piece in running:
-            if inherited.get(piece + 1) != leaving.get(piece):
+            # Comparing the texts makes NaN equal to itself, and 0.0 differ from -0.0.
+            if repr(inherited.get(piece + 1)) != repr(leaving.get(piece)):
                 inherited[piece + 1] = leaving.get(piece)
                 unsettled |= {piece + 1} & key_of.keys()
         passes += 1
@@ -127,15 +128,16 @@ def _fold_pieces(rows: DataFrame, labels: tuple[str, ...], fold: Fold) -> DataFr
         as_row = namedtuple("Row", inputs)
         state = None
         for batch in batches:
-            values = map(as_row, *(batch[name].to_pylist() for name in inputs))
-            controls = [batch[name].to_pylist() for name in ("_opens", "_start", "_skip", "_closes")]
+            values = map(as_row, *(_as_list(batch[name]) for name in inputs))
+            controls = [_as_list(batch[name]) for name in ("_opens", "_skip", "_closes")]
+            starts = iter(batch["_start"].filter(batch["_opens"]).to_pylist())
             results = []
-            for at, (row, opens, start, skip, closes) in enumerate(zip(values, *controls)):
+            for at, (row, opens, skip, closes) in enumerate(zip(values, *controls, strict=True)):
                 if opens:
-                    state = None if start is None else tuple(start.values())
+                    state = _as_state(next(starts))
                 if not skip:
                     outputs, state = step(row, state)
-                    results.extend((at, output, None) for output in outputs)
+                    results += [(at, output, None) for output in outputs]
                 if closes and state is not None:
                     results.append((at, None, state))
             if results:
@@ -154,3 +156,13 @@ def _fold_pieces(rows: DataFrame, labels: tuple[str, ...], fold: Fold) -> DataFr
         F.when(F.col("_opens"), F.coalesce("state", "_inherited")).alias("_start"),
         F.isnotnull("state").alias("_skip"),
     ).mapInArrow(run, schema)
+
+
+def _as_state(fields: dict[str, Any] | None) -> State:
+    return None if fields is None else tuple(fields.values())
+
+
+def _as_list(values: pa.Array) -> list:
+    """Python values, by way of NumPy where that is exact, as it is many times faster."""
+    is_plain = values.type in (pa.bool_(), pa.int64(), pa.float64()) and not values.null_count
+    return values.to_numpy(zero_copy_only=False).tolist() if is_plain else values.to_pylist()

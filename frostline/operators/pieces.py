@@ -19,9 +19,12 @@ from frostline.session import shuffle_partitions
 from frostline.storage import cached
 
 MIN_PIECE_ROWS_SETTING = "spark.frostline.minPieceRows"
-MIN_PIECE_ROWS = 50_000
-MAX_PIECE_ROWS = 4_000_000
-PIECES_PER_PARTITION = 16
+MIN_PIECE_ROWS = 20_000
+MAX_PIECE_ROWS = 1_000_000
+PIECES_PER_PARTITION = 64
+
+# Splitting has a price, so a key must fill this many pieces, and a shuffle partition, to cause it.
+HOT_PIECES = 5
 
 # Cuts lie this many sampled rows apart, so every piece but a key's last has at least as many rows.
 SAMPLES_PER_PIECE = 16
@@ -38,7 +41,7 @@ LAST_PIECE = "_last_piece"
 
 @dataclass(frozen=True)
 class Cuts:
-    """Where the hot keys are cut: for each, the positions at which a new piece begins."""
+    """Where the hot keys are cut: for each, the sampled rows on which its pieces end."""
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
@@ -49,51 +52,60 @@ class Cuts:
         """Add each row's piece, found by binary search among the cuts of its key."""
         hot_names = {key: f"_hot_{key}" for key in self.keys}
         same_key = reduce(and_, (F.col(a).eqNullSafe(F.col(b)) for a, b in hot_names.items()))
+        positions = F.transform(
+            "_cuts", lambda cut: F.struct(*(cut[name].alias(name) for name in self.order))
+        )
+        hot = self.table.withColumn("_cuts", positions).withColumnsRenamed(hot_names)
         rows = (
-            rows.join(F.broadcast(self.table.withColumnsRenamed(hot_names)), same_key, "left")
+            rows.join(F.broadcast(hot), same_key, "left")
             .drop(*hot_names.values())
             .fillna(0, [FIRST_PIECE, LAST_PIECE])
             .withColumns({"_position": F.struct(*self.order), "_passed": F.lit(0)})
         )
         passed = F.col("_passed")
         for bit in reversed(range(self.most_per_key.bit_length())):
-            reached = F.get("_cuts", passed + (2**bit - 1)) <= F.col("_position")
-            rows = rows.withColumn("_passed", passed + F.when(reached, 2**bit).otherwise(0))
+            is_beyond = F.get("_cuts", passed + (2**bit - 1)) < F.col("_position")
+            rows = rows.withColumn("_passed", passed + F.when(is_beyond, 2**bit).otherwise(0))
         # Going through a generator stops the optimizer from inlining the search into later filters.
         piece = F.explode(F.array(F.col(FIRST_PIECE) + passed))
         return rows.drop("_cuts", "_position").withColumn(PIECE, piece).drop("_passed")
 
+    def rows_before_pieces(self) -> DataFrame:
+        """For every piece but a key's first, the row just before it."""
+        cuts = self.table.select(FIRST_PIECE, F.posexplode("_cuts").alias("_number", "_row"))
+        return cuts.select((F.col(FIRST_PIECE) + F.col("_number") + 1).alias(PIECE), "_row.*")
 
-def find_cuts(rows: DataFrame, keys: tuple[str, ...], order: tuple[str, ...]) -> Cuts | None:
-    """Cuts for the keys too large for one task, or None if there is no such key.
 
-    Takes one scan of the key and order columns.
-    """
+def find_cuts(rows: DataFrame, keys: tuple[str, ...], order: tuple[str, ...]) -> Cuts | None:
+    """Cuts for the keys too large for one task, or None if there is no such key. Takes one scan."""
     spark = rows.sparkSession
     smallest = int(spark.conf.get(MIN_PIECE_ROWS_SETTING, str(MIN_PIECE_ROWS)))
     smallest = max(smallest, SAMPLES_PER_PIECE)
     rate = SAMPLES_PER_PIECE / smallest
-    with cached(rows.select(*keys, *order).sample(rate, seed=1)) as sample:
-        sizes = sample.groupBy(*keys).agg((F.count("*") / rate).alias("rows"))
-        total, heaviest = sizes.agg(F.sum("rows"), F.max("rows")).first()
+    with cached(rows.sample(rate, seed=1)) as sample:
+        sizes = sample.groupBy(*keys).agg((F.count("*") / rate).alias("_rows"))
+        total, heaviest = sizes.agg(F.sum("_rows"), F.max("_rows")).first()
         if not total:
             return None
         even_share = total / shuffle_partitions(spark)
         piece_rows = max(
             smallest, min(even_share / PIECES_PER_PARTITION, MAX_PIECE_ROWS), total / MAX_CUTS
         )
-        if heaviest <= max(2 * piece_rows, min(even_share, MAX_PIECE_ROWS)):
+        if heaviest <= max(HOT_PIECES * piece_rows, min(even_share, HOT_PIECES * MAX_PIECE_ROWS)):
             return None
-        return _cut(sample.sample(smallest / piece_rows, seed=2**20), keys, order)
+        return _cut(sample.sample(smallest / piece_rows, seed=2**40), keys, order)
 
 
 def _cut(sample: DataFrame, keys: tuple[str, ...], order: tuple[str, ...]) -> Cuts | None:
-    earlier = F.row_number().over(Window.partitionBy(*keys).orderBy(*order)) - 1
+    in_order = Window.partitionBy(*keys).orderBy(*order)
+    is_spaced = F.row_number().over(in_order) % SAMPLES_PER_PIECE == 0
+    is_followed = F.lead(F.lit(True), 1, False).over(in_order)
+    whole_row = F.struct(*dict.fromkeys([*order, *sample.columns]))
     cuts = (
-        sample.withColumn("_is_cut", (earlier > 0) & (earlier % SAMPLES_PER_PIECE == 0))
+        sample.withColumn("_is_cut", is_spaced & is_followed)
         .where("_is_cut")
         .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("_cuts"))
+        .agg(F.sort_array(F.collect_list(whole_row)).alias("_cuts"))
     )
     # Fetching the cuts fixes them, so a task that runs again puts each row in the same piece.
     found = cuts.toArrow()

@@ -5,14 +5,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from frostline.operators.scans import (
-    first_value,
-    following,
-    previous,
-    row_count,
-    running_sum,
-    total,
-)
+from frostline.operators.scans import first_value, following, row_count, running_sum, total
 from frostline.operators.timeline import Timeline
 
 # The offsetting reduce adds these to the last result's time and to each new temperature.
@@ -45,9 +38,11 @@ def runs(timeline: Timeline, label: str, clock: str = "received_at") -> DataFram
     value = F.col(label)
     opens, closes = ~value.eqNullSafe(F.col("_before")), ~value.eqNullSafe(F.col("_after"))
     ending = F.when(closes, F.struct("_no", F.col(clock).alias("ended_at"), "_next_at"))
-    marked = timeline.scan(
-        _no=row_count(), _before=previous(label), _after=following(label), _next_at=following(clock)
-    ).scan(run_no=running_sum(opens.cast("int")), _ending=following(ending))
+    marked = (
+        timeline.with_previous(_before=label)
+        .scan(_no=row_count(), _after=following(label), _next_at=following(clock))
+        .scan(run_no=running_sum(opens.cast("int")), _ending=following(ending))
+    )
     end = F.coalesce(ending, "_ending")
     return marked.rows.where(opens).select(
         *timeline.to_frame().columns,

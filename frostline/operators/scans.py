@@ -31,14 +31,13 @@ class Scan:
     combine: Callable[[Column, Column], Column]
 
 
-def previous(value: Value) -> Scan:
-    """The value on the nearest earlier row that has one."""
-    return _nearest(value, "lag", F.max_by)
-
-
 def following(value: Value) -> Scan:
     """The value on the nearest later row that has one."""
-    return _nearest(value, "lead", F.min_by)
+
+    def next_one(name: str, window: WindowSpec) -> Column:
+        return F.expr(f"lead(`{name}`) IGNORE NULLS").over(window)
+
+    return Scan(value, next_one, _earliest, next_one, F.coalesce)
 
 
 def first_value(value: Value) -> Scan:
@@ -47,7 +46,7 @@ def first_value(value: Value) -> Scan:
     def first(name: str, window: WindowSpec) -> Column:
         return F.first(name, ignorenulls=True).over(window.rowsBetween(*_SO_FAR))
 
-    return Scan(value, first, _at_edge(F.min_by), first, _prefer_outside)
+    return Scan(value, first, _earliest, first, _prefer_outside)
 
 
 def earlier_max(value: Value) -> Scan:
@@ -79,15 +78,8 @@ def total(value: Value) -> Scan:
     return _aggregate(value, F.sum, _ALL, _ALL, _prefer_outside)
 
 
-def _nearest(value: Value, shift: str, pick: Summary) -> Scan:
-    def neighbour(name: str, window: WindowSpec) -> Column:
-        return F.expr(f"{shift}(`{name}`) IGNORE NULLS").over(window)
-
-    return Scan(value, neighbour, _at_edge(pick), neighbour, F.coalesce)
-
-
-def _at_edge(pick: Summary) -> Summary:
-    return lambda name, position: pick(name, F.when(F.isnotnull(name), position))
+def _earliest(name: str, position: Column) -> Column:
+    return F.min_by(name, F.when(F.isnotnull(name), position))
 
 
 def _prefer_outside(inside: Column, outside: Column) -> Column:

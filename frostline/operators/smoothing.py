@@ -44,7 +44,7 @@ def smooth(timeline: Timeline, value: str, weight: float) -> DataFrame:
 
 
 def _start_values(timeline: Timeline, decay: float) -> DataFrame:
-    piece = Window.partitionBy(*timeline.keys, PIECE)
+    piece = Window.partitionBy(*timeline.grouping)
     rows_after = F.count("*").over(piece) - F.row_number().over(piece.orderBy(*timeline.order))
     whole_decay = F.when(F.col(PIECE) == F.col(FIRST_PIECE), 0.0).otherwise(
         F.pow(F.lit(decay), F.count("*"))

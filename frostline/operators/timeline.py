@@ -14,12 +14,20 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from frostline.operators.pieces import FIRST_PIECE, LAST_PIECE, PIECE, SAMPLES_PER_PIECE, find_cuts
-from frostline.operators.scans import Scan
+from frostline.operators.pieces import (
+    FIRST_PIECE,
+    LAST_PIECE,
+    PIECE,
+    SAMPLES_PER_PIECE,
+    Cuts,
+    find_cuts,
+)
+from frostline.operators.scans import Scan, Value
 
 ARRIVAL = ("received_at", "reading_id")
 
 _WHOLE_STREAM = "_whole_stream"
+_OUTSIDE = "_outside"
 
 
 @dataclass(frozen=True)
@@ -32,7 +40,7 @@ class Timeline:
     rows: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    is_split: bool
+    cuts: Cuts | None
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
@@ -45,9 +53,9 @@ class Timeline:
             rows, keys = rows.withColumn(_WHOLE_STREAM, F.isnotnull(order[-1])), [_WHOLE_STREAM]
         keys, order = tuple(keys), tuple(order)
         if cuts := find_cuts(rows, keys, order):
-            return cls(cuts.assign(rows), keys, order, is_split=True)
+            return cls(cuts.assign(rows), keys, order, cuts)
         whole = dict.fromkeys((FIRST_PIECE, LAST_PIECE, PIECE), F.lit(0))
-        return cls(rows.withColumns(whole), keys, order, is_split=False)
+        return cls(rows.withColumns(whole), keys, order, None)
 
     def to_frame(self) -> DataFrame:
         """The rows without the columns that track pieces."""
@@ -55,8 +63,17 @@ class Timeline:
 
     def sorted_pieces(self) -> DataFrame:
         """The rows with each piece whole and in order within a partition, for a sequential pass."""
-        grouped = self.rows.repartition(*self._grouping)
-        return grouped.sortWithinPartitions(*self._grouping, *self.order)
+        grouped = self.rows.repartition(*self.grouping)
+        return grouped.sortWithinPartitions(*self.grouping, *self.order)
+
+    @property
+    def is_split(self) -> bool:
+        return self.cuts is not None
+
+    @property
+    def grouping(self) -> tuple[str, ...]:
+        """The columns that tell the pieces apart, by which the rows are shuffled."""
+        return (PIECE, *self.keys) if self.is_split else self.keys
 
     @property
     def hot_rows(self) -> DataFrame:
@@ -92,32 +109,41 @@ class Timeline:
     def drop(self, *names: str) -> Self:
         return replace(self, rows=self.rows.drop(*names))
 
+    def with_previous(self, **values: Value) -> Self:
+        """Add values of each row's predecessor, from the columns that the timeline was made of."""
+        inside = {name: F.lag(value).over(self._window) for name, value in values.items()}
+        if self.cuts is None:
+            return self.with_columns(**inside)
+        before = self.cuts.rows_before_pieces().select(PIECE, _packed(values))
+        marked = self.with_columns(**inside, _is_edge=self.opens_piece).with_piece_values(before)
+        chosen = {
+            name: F.when(F.col("_is_edge"), F.col(_OUTSIDE)[name]).otherwise(F.col(name))
+            for name in values
+        }
+        return marked.with_columns(**chosen).drop("_is_edge", _OUTSIDE)
+
     def scan(self, **scans: Scan) -> Self:
         """Add window functions from :mod:`frostline.operators.scans`.
 
         Each call reads the hot keys once more, so ask for independent columns together.
         """
-        values = {
-            name: F.col(scan.value) if isinstance(scan.value, str) else scan.value
-            for name, scan in scans.items()
-        }
-        source, window = self.with_columns(**values), self._window
-        inside = source.with_columns(**{n: scan.within(n, window) for n, scan in scans.items()})
-        if not self.is_split:
+        source = self.with_columns(**{name: _column(s.value) for name, s in scans.items()})
+        # Reading an existing column under its own name saves shuffling a copy of it.
+        inputs = {name: s.value if isinstance(s.value, str) else name for name, s in scans.items()}
+        within = {name: s.within(inputs[name], self._window) for name, s in scans.items()}
+        inside = source.with_columns(**within)
+        if self.cuts is None:
             return inside
 
-        outside = {name: f"_outside_{name}" for name in scans}
         position, pieces = F.struct(*self.order), Window.partitionBy(FIRST_PIECE).orderBy(PIECE)
+        summaries = [s.summary(inputs[name], position).alias(name) for name, s in scans.items()]
         per_piece = (
             source.hot_rows.groupBy(PIECE)
-            .agg(
-                F.min(FIRST_PIECE).alias(FIRST_PIECE),
-                *(scan.summary(name, position).alias(name) for name, scan in scans.items()),
-            )
-            .select(PIECE, *(scan.across(n, pieces).alias(outside[n]) for n, scan in scans.items()))
+            .agg(F.min(FIRST_PIECE).alias(FIRST_PIECE), *summaries)
+            .select(PIECE, _packed({name: s.across(name, pieces) for name, s in scans.items()}))
         )
-        combined = {n: scan.combine(F.col(n), F.col(outside[n])) for n, scan in scans.items()}
-        return inside.with_piece_values(per_piece).with_columns(**combined).drop(*outside.values())
+        combined = {n: s.combine(F.col(n), F.col(_OUTSIDE)[n]) for n, s in scans.items()}
+        return inside.with_piece_values(per_piece).with_columns(**combined).drop(_OUTSIDE)
 
     def nearby(
         self, columns: Callable[[WindowSpec], dict[str, Column]], *, before: int = 0, after: int = 0
@@ -142,13 +168,9 @@ class Timeline:
         rows = self.rows.join(F.broadcast(per_piece), PIECE, "left")
         return replace(self, rows=rows.select(*self.rows.columns, *added))
 
-    @property
-    def _grouping(self) -> tuple[str, ...]:
-        return (PIECE, *self.keys) if self.is_split else self.keys
-
     @property
     def _window(self) -> WindowSpec:
-        return Window.partitionBy(*self._grouping).orderBy(*self.order)
+        return Window.partitionBy(*self.grouping).orderBy(*self.order)
 
     def _lend(self, count: int, from_edge: Callable[[str], Column], towards: int) -> DataFrame:
         edge = Window.partitionBy(PIECE).orderBy(*map(from_edge, self.order))
@@ -169,8 +191,18 @@ def resumed(carried: DataFrame, readings: DataFrame) -> Timeline:
     """Each sensor's rows carried over from earlier batches, then its new readings as they arrived.
 
     ``is_new`` tells them apart, and a column that only one side has is null on the other.
+    ``is_last`` marks each sensor's last row, which is usually the one to carry over next.
     """
     rows = carried.withColumn("is_new", F.lit(False)).unionByName(
         readings.withColumn("is_new", F.lit(True)), allowMissingColumns=True
     )
-    return Timeline.of(rows, ["sensor_id"], ["is_new", *ARRIVAL])
+    timeline = Timeline.of(rows, ["sensor_id"], ["is_new", *ARRIVAL])
+    return timeline.with_columns(is_last=timeline.is_last)
+
+
+def _column(value: Value) -> Column:
+    return F.col(value) if isinstance(value, str) else value
+
+
+def _packed(values: dict[str, Value]) -> Column:
+    return F.struct(*(_column(value).alias(name) for name, value in values.items())).alias(_OUTSIDE)

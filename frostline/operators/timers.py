@@ -84,10 +84,10 @@ def _inherited_timers(timeline: Timeline, clock: str, hold: int) -> DataFrame:
             "leaving", pa.array([leaving])
         )
 
-    needed = dict.fromkeys([FIRST_PIECE, PIECE, *order, clock, "_starts", "_stops"])
+    needed = dict.fromkeys([FIRST_PIECE, *timeline.grouping, *order, clock, "_starts", "_stops"])
     return (
         timeline.hot_rows.select(*needed)
-        .groupBy(PIECE)
+        .groupBy(*timeline.grouping)
         .applyInArrow(
             outcomes,
             f"{FIRST_PIECE} int, {PIECE} int, latest_due array<bigint>, leaving array<bigint>",

@@ -10,8 +10,8 @@ from frostline.functions.temperatures import FREEZING_BELOW, is_freezing, is_jum
 from frostline.operators.picking import greatest_value
 from frostline.operators.rolling import value_where
 from frostline.operators.routing import connect, divert, divert_freezing, union
-from frostline.operators.scans import following, previous, running_sum, total
-from frostline.operators.timeline import resumed
+from frostline.operators.scans import following, running_sum, total
+from frostline.operators.timeline import ARRIVAL, resumed
 from frostline.operators.timers import run_timers
 from frostline.sinks.datasets import Log, Store
 from frostline.sources.tables import READING_LINES, READINGS
@@ -137,13 +137,14 @@ def start_jump_then_freeze(
     """Match each jump with its sensor's next freezing reading, if that comes soon enough."""
 
     def step(job: Job, readings: DataFrame) -> Writes:
-        timeline, is_new = resumed(job.read(WAITING_JUMPS), readings.where(is_measured())), F.col("is_new")
-        freeze = F.when(is_new & is_freezing(), F.struct("reading_id", "received_at", "temperature"))
-        judged = timeline.scan(last_temperature=previous("temperature"), freeze=following(freeze))
-        judged = judged.with_columns(
-            jumped=F.coalesce("is_waiting", is_jump()), is_last=timeline.is_last
+        timeline = resumed(job.read(WAITING_JUMPS), readings.where(is_measured()).drop("ts"))
+        freeze = F.when(F.col("is_new") & is_freezing(), F.struct(*ARRIVAL, "temperature"))
+        judged = (
+            timeline.with_previous(last_temperature="temperature")
+            .scan(freeze=following(freeze))
+            .with_columns(jumped=F.coalesce("is_waiting", is_jump()))
         )
-        notable = job.cache(judged.to_frame().drop("ts").where("jumped OR is_last"))
+        notable = job.cache(judged.to_frame().where("jumped OR is_last"))
 
         deadline = F.col("received_at") + seconds(within_seconds)
         has_time = deadline >= greatest_value(notable, "received_at")
@@ -179,7 +180,8 @@ def _track_episodes(job: Job, readings: DataFrame) -> Writes:
     opens, is_thawed = freezes & ~froze, (~freezes).cast("int")
     episodes = (
         resumed(ongoing, singles)
-        .scan(froze=previous(freezes), thawed=running_sum(is_thawed))
+        .with_previous(froze=freezes)
+        .scan(thawed=running_sum(is_thawed))
         .to_frame()
         .where(freezes | froze)
         .groupBy("sensor_id", (F.col("thawed") - is_thawed).alias("thawed_before"))

@@ -121,9 +121,7 @@ def _find_jumps(
 ) -> Writes:
     timeline = resumed(job.read(LAST_TEMPERATURES), readings.drop("ts"))
     judged = with_last_temperature(timeline, unset=unset, forget_after=forget_after).with_columns(
-        alerts=F.col("is_new") & is_jump(limit),
-        is_first_reading=F.isnull("last_received_at"),
-        is_last=timeline.is_last,
+        alerts=F.col("is_new") & is_jump(limit), is_first_reading=F.isnull("last_received_at")
     )
     notable = job.cache(judged.to_frame().where("alerts OR is_last"))
     remembered = notable.where("is_last")

@@ -55,7 +55,6 @@ def start_rise_alerts(
 
     def step(job: Job, readings: DataFrame) -> Writes:
         timeline = resumed(job.read(RISE_STATE), readings.drop("ts"))
-        timeline = timeline.with_columns(is_last=timeline.is_last)
         timers = with_rise_timers(timeline, "received_at", hold_seconds)
         notable = job.cache(timers.where("due IS NOT NULL OR is_last"))
         is_running = F.col("due") > greatest_value(notable, "received_at")
@@ -107,9 +106,10 @@ def start_rise_watch(
         commands = timer_commands(
             with_last_temperature(timeline), is_new & starts_rise(), is_new & ends_rise()
         )
+        rows = timeline.to_frame().drop("is_last")
         return {
             TIMER_COMMANDS: commands.withColumn("command_no", F.lit(job.next_batch).cast("bigint")),
-            LAST_TEMPERATURES: latest_per_key(timeline.to_frame(), timeline.keys, timeline.order),
+            LAST_TEMPERATURES: latest_per_key(rows, timeline.keys, timeline.order),
             PARSED_READINGS: readings,
         }
 

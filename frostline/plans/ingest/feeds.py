@@ -81,13 +81,13 @@ def start_feed_union(
         return stream.select(F.lit(name).alias("feed"), F.col(clock).alias("arrived_at"), *columns)
 
     def merge(job: Job, rows: DataFrame) -> Writes:
-        others, records = _consume_topic(job, rows)
-        file_lines, typed = divert(others, F.col("feed") == "typed")
-        raw = union(file_lines, records).select("feed", "arrived_at", "line")
-        parsed = job.cache(parse_lines(raw))
+        raw, typed = divert(rows, F.col("feed") == "typed")
+        parsed = job.cache(parse_lines(raw.drop(*READING_FIELDS)))
+        file_lines, records = _consume_topic(job, parsed)
+        once_each = union(file_lines, records)
         return {
-            MERGED_READINGS: connect(typed.where(is_complete()), accepted(parsed)),
-            UNMERGED_LINES: rejected(parsed),
+            UNMERGED_LINES: rejected(once_each),
+            MERGED_READINGS: connect(typed.where(is_complete()), accepted(once_each)),
         } | advance_offsets(job, records)
 
     payload = F.col("payload").alias("line")

@@ -8,7 +8,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from frostline.functions.clocks import moment
 from frostline.functions.readings import record_text
-from frostline.operators.scans import previous
 from frostline.operators.timeline import Timeline
 from frostline.sinks.datasets import Log
 from frostline.sinks.topics import Topic
@@ -94,7 +93,7 @@ def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     in_order = Timeline.of(materialize(positions, "offsets"), ["partition_id"], ["record_offset"])
     skipped = F.coalesce(F.col("record_offset") - F.col("before") - 1, F.lit(0))
     return (
-        in_order.scan(before=previous("record_offset"))
+        in_order.with_previous(before="record_offset")
         .to_frame()
         .groupBy("partition_id")
         .agg(

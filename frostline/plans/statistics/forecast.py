@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from frostline.functions.readings import TRAINING_END, is_plausible, received_before
 from frostline.functions.temperatures import JUMP_ABOVE
 from frostline.functions.weights import clamped, weighted_sum
-from frostline.operators.routing import divert
+from frostline.operators.routing import connect, divert
 from frostline.operators.timeline import by_arrival
 from frostline.sources.tables import READINGS
 from frostline.storage import materialize, scratch_folder
@@ -25,6 +25,8 @@ RECENT_READINGS = 7
 # A small ridge penalty keeps the fit defined when features coincide.
 RIDGE = 1e-3
 
+_TEMPERATURES = ("temperature", "last_temperature", "recent_median", "recent_mean")
+
 
 def with_features(readings: DataFrame) -> DataFrame:
     """The plausible readings that have three before them, with what is known ahead of each."""
@@ -54,12 +56,13 @@ def with_features(readings: DataFrame) -> DataFrame:
 
 def train(examples: DataFrame) -> LinearRegressionModel:
     """Fit the change from the last temperature, in one pass over the examples."""
-    if examples.isEmpty():
-        raise ValueError("there are no readings to learn a forecast from")
     change = F.col("temperature") - F.col("last_temperature")
-    features = array_to_vector(F.array(*_features()))
-    regression = LinearRegression(solver="normal", regParam=RIDGE)
-    return regression.fit(examples.select(features.alias("features"), change.alias("label")))
+    # One example of a steady sensor keeps the fit defined, even without any history.
+    steady = examples.sparkSession.range(1).withColumns(dict.fromkeys(_TEMPERATURES, F.lit(0.0)))
+    labelled = connect(examples, steady).select(
+        array_to_vector(F.array(*_features())).alias("features"), change.alias("label")
+    )
+    return LinearRegression(solver="normal", regParam=RIDGE).fit(labelled)
 
 
 def predict(examples: DataFrame, model: LinearRegressionModel) -> DataFrame:

@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from frostline.functions.readings import TRAINING_END, is_measured, received_before
 from frostline.functions.temperatures import FREEZING_BELOW, is_freezing
 from frostline.functions.weights import clamped, weighted_sum
+from frostline.operators.routing import connect
 from frostline.operators.timeline import by_arrival
 from frostline.sources.tables import READINGS
-from frostline.storage import cached, materialize, scratch_folder
+from frostline.storage import materialize, scratch_folder
 
 HORIZON_READINGS = 10
 TREND_READINGS = 3
@@ -60,19 +61,28 @@ def with_features(readings: DataFrame, training_end: datetime = TRAINING_END) ->
 
 
 def train(examples: DataFrame) -> GeneralizedLinearRegressionModel:
-    """Fit the share of the examples that froze in each cell, weighted by their number."""
-    cells = examples.groupBy("log_margin", "trend").agg(
-        array_to_vector(F.array(*_features())).alias("features"),
-        F.avg(F.col("froze").cast("int")).alias("label"),
-        F.count("*").alias("examples"),
+    """Fit the share of the examples that froze in each cell, weighted by their number.
+
+    Two prior examples, a freeze with no margin and none with the widest, keep the fit defined when
+    the history lacks one of the outcomes.
+    """
+    prior = examples.sparkSession.sql(
+        "VALUES (0D, 0D, true), (ln(1 + :widest), 0D, false) AS prior(log_margin, trend, froze)",
+        args={"widest": MAX_MARGIN},
+    )
+    cells = (
+        connect(examples, prior)
+        .groupBy("log_margin", "trend")
+        .agg(
+            array_to_vector(F.array(*_features())).alias("features"),
+            F.avg(F.col("froze").cast("int")).alias("label"),
+            F.count("*").alias("examples"),
+        )
     )
     regression = GeneralizedLinearRegression(
         family="binomial", weightCol="examples", regParam=RIDGE, tol=1e-3
     )
-    with cached(cells):
-        if cells.isEmpty():
-            raise ValueError("there are no readings to learn the freeze risk from")
-        return regression.fit(cells)
+    return regression.fit(materialize(cells, "cells"))
 
 
 def score(examples: DataFrame, model: GeneralizedLinearRegressionModel) -> DataFrame:

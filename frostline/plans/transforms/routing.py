@@ -19,7 +19,6 @@ from frostline.operators.routing import (
     tag,
     union,
 )
-from frostline.operators.scans import previous
 from frostline.operators.timeline import Timeline, resumed
 from frostline.plans.ingest.lines import QUARANTINE
 from frostline.session import run_together
@@ -110,8 +109,8 @@ def _revise_board(job: Job, readings: DataFrame) -> Writes:
     low, high = divert(readings.where(is_complete()), is_high())
     # A sensor's row on the board stands in for the report that began its current status.
     board = job.read(STATUS_BOARD).withColumnRenamed("status_since", "received_at")
-    reports = resumed(board, status_reports(high, low))
-    reports = reports.with_columns(warns=F.col("status") == "warning", is_last=reports.is_last)
+    is_warning = F.col("status") == "warning"
+    reports = resumed(board, status_reports(high, low)).with_previous(warned=is_warning)
     warns, is_new, is_last = F.col("warns"), F.col("is_new"), F.col("is_last")
     began = F.when(~warns.eqNullSafe(F.col("warned")), F.col("received_at"))
     increments = {
@@ -120,7 +119,7 @@ def _revise_board(job: Job, readings: DataFrame) -> Writes:
         "flips": warns != F.col("warned"),
     }
     revised = (
-        reports.scan(warned=previous("warns"))
+        reports.with_columns(warns=is_warning)
         .to_frame()
         .fillna(0, list(increments))
         .groupBy("sensor_id")

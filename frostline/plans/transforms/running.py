@@ -55,8 +55,7 @@ def start_running_totals(
             running_count=running_sum(F.coalesce("running_count", F.lit(1))),
             running_sum=running_sum(F.coalesce("running_sum", "temperature")),
         )
-        totals = timeline.with_columns(is_last=timeline.is_last).to_frame()
-        return _emit_and_carry(job, totals, RUNNING_TOTALS, LAST_TOTALS)
+        return _emit_and_carry(job, timeline.to_frame(), RUNNING_TOTALS, LAST_TOTALS)
 
     return start_on_readings(spark, source, output, add_up, every)
 
@@ -72,8 +71,7 @@ def start_rolling_reduce(
     """Emit every step of each sensor's offsetting reduce as its lines arrive."""
 
     def reduce_on(job: Job, readings: DataFrame) -> Writes:
-        timeline = offsetting_reduce(resumed(job.read(LAST_REDUCED), readings))
-        reduced = timeline.with_columns(is_last=timeline.is_last).to_frame()
+        reduced = offsetting_reduce(resumed(job.read(LAST_REDUCED), readings)).to_frame()
         return _emit_and_carry(job, reduced, REDUCED_READINGS, LAST_REDUCED)
 
     return start_on_lines(spark, source, output, reduce_on, every)
@@ -98,7 +96,7 @@ def start_smoothing(
     def smooth_on(job: Job, readings: DataFrame) -> Writes:
         carried = job.read(LAST_SMOOTHED).withColumnRenamed("smoothed", "temperature")
         timeline = resumed(carried, readings.where(is_measured()).drop("ts"))
-        smoothed = smooth(timeline.with_columns(is_last=timeline.is_last), "temperature", weight)
+        smoothed = smooth(timeline, "temperature", weight)
         return _emit_and_carry(job, smoothed, SMOOTHED_READINGS, LAST_SMOOTHED)
 
     return start_on_readings(spark, source, output, smooth_on, every)

@@ -8,6 +8,8 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from frostline.session import overridden
+
 CHECKPOINT_DIR_SETTING = "spark.checkpoint.dir"
 
 _scoped_folders: ContextVar[list["SharedPath"]] = ContextVar("scoped_folders")
@@ -86,8 +88,11 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors for the length of a block. Lost parts are computed again."""
+    # Compressing rows that are read only a few times costs more than it saves.
+    with overridden(rows.sparkSession, {"spark.sql.inMemoryColumnarStorage.compressed": False}):
+        rows.persist()
     try:
-        yield rows.persist()
+        yield rows
     finally:
         rows.unpersist()
 

@@ -1,6 +1,5 @@
-"""Comparing a query's result with that of its equivalent SQL."""
+"""Comparing results with expected rows and with those of SQL."""
 
-from collections.abc import Callable
 from pathlib import Path
 
 import duckdb
@@ -8,8 +7,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from frostline.plans.sql import equivalent_sql
-
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """Run a statement in DuckDB, with a view for each table in the folder."""
@@ -20,8 +17,10 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return database.sql(statement).to_arrow_table()
 
 
-def assert_matches_sql(result: DataFrame, query: Callable, data_dir: str) -> None:
-    assert_same_rows(result.toArrow(), run_sql(equivalent_sql(query), data_dir))
+def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
+    """The rows as sorted tuples, of all columns or of the given ones."""
+    chosen = frame.select(*columns) if columns else frame
+    return [tuple(row) for row in chosen.orderBy(*chosen.columns).collect()]
 
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
