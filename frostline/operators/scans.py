@@ -1,7 +1,8 @@
 """The window functions that a timeline can compute piece by piece. All of them skip nulls."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -42,11 +43,8 @@ def following(value: Value) -> Scan:
 
 def first_value(value: Value) -> Scan:
     """The key's first value, from the row that has it onwards."""
-
-    def first(name: str, window: WindowSpec) -> Column:
-        return F.first(name, ignorenulls=True).over(window.rowsBetween(*_SO_FAR))
-
-    return Scan(value, first, _earliest, first, _prefer_outside)
+    first = partial(F.first, ignorenulls=True)
+    return replace(_aggregate(value, first, _SO_FAR, _EARLIER, _prefer_outside), summary=_earliest)
 
 
 def earlier_max(value: Value) -> Scan:
