@@ -36,7 +36,7 @@ def starts_rise() -> Column:
 
 
 def ends_rise() -> Column:
-    """Whether a reading is below the last one or follows exactly 0.0. Equal values and NaN don't."""
+    """Whether a reading is below the last one, or follows exactly 0.0. NaN is below nothing."""
     return is_above(_last_or_zero(), F.col("temperature")) | (_last_or_zero() == 0.0)
 
 

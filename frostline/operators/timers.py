@@ -41,7 +41,7 @@ def run_timers(
 
     A timer is due ``hold_seconds`` after it is set, and one due at or before a row's clock has run
     out by then. A ``starts`` row sets the timer if none is running; failing that, a ``stops`` row
-    cancels it. ``clock`` names a timestamp or epoch seconds that never go back along the timeline.
+    cancels it. ``clock`` names a timestamp or epoch seconds, and never goes back.
     """
     if hold_seconds <= 0:
         raise ValueError("a timer must run for at least a second")

@@ -97,13 +97,17 @@ def start_freeze_throttle(
 
         # However hot a sensor is, it has only one sent alert per quiet period.
         sends = Window.partitionBy("sensor_id").orderBy("received_at")
+        between = F.lag("readings").over(sends) - F.col("readings") - 1
         neighbours = {
-            "held_back": F.coalesce(F.lag("readings").over(sends) - F.col("readings") - 1, F.lit(0)),
+            "held_back": F.coalesce(between, F.lit(0)),
             "is_last": F.lead("readings").over(sends).isNull(),
         }
         sent = job.cache(timers.where(F.isnotnull("due")).withColumns(neighbours))
         alert = {"sent_at": F.col("received_at"), "message": freeze_message()}
-        return {SENT_ALERTS: sent.where("is_new").withColumns(alert), LAST_SENT: sent.where("is_last")}
+        return {
+            SENT_ALERTS: sent.where("is_new").withColumns(alert),
+            LAST_SENT: sent.where("is_last"),
+        }
 
     return start_on_readings(spark, source, output, step, every)
 

@@ -1,5 +1,8 @@
 WITH stored AS (
-    SELECT sensor AS sensor_id, max(temp) AS temp FROM temperatures WHERE isfinite(temp) GROUP BY ALL
+    SELECT sensor AS sensor_id, max(temp) AS temp
+    FROM temperatures
+    WHERE isfinite(temp)
+    GROUP BY sensor
 )
 SELECT
     reading_id,

@@ -29,7 +29,7 @@ MIN_TRAINING_STEPS = 30
 def jump_threshold_backtest(
     spark: SparkSession, data_dir: str, thresholds: tuple[int, ...] = TRIED_THRESHOLDS
 ) -> DataFrame:
-    """For each threshold: the alerts it would have raised, on how many sensors, and on one at most."""
+    """For each threshold: the alerts it would raise, on how many sensors, and on one at most."""
 
     def report(threshold: int) -> Column:
         alerts = F.col(f"above_{threshold}")

@@ -1,9 +1,10 @@
 WITH ticks AS MATERIALIZED (
     SELECT
         *,
-        row_number() OVER (PARTITION BY sensor_id ORDER BY ts, received_at, reading_id) AS reading_no,
+        row_number() OVER in_time AS reading_no,
         ts * 1000000 AS clock
     FROM ${timed_readings}
+    WINDOW in_time AS (PARTITION BY sensor_id ORDER BY ts, received_at, reading_id)
 )
 SELECT
     sensor_id,

@@ -7,5 +7,8 @@ WITH ticks AS MATERIALIZED (
         temperature
     FROM ${line_readings}
 )
-SELECT sensor_id, make_timestamp(due) AS alert_at, 'sensor_' || sensor_id || '温度连续上升' AS message
+SELECT
+    sensor_id,
+    make_timestamp(due) AS alert_at,
+    'sensor_' || sensor_id || '温度连续上升' AS message
 FROM ${rise_timers} JOIN ticks USING (reading_id)

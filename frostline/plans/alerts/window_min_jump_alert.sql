@@ -6,5 +6,6 @@ WITH minima AS (
 )
 SELECT w.sensor_id, w.window_start, earlier.lowest AS previous_min, w.lowest AS min_temperature
 FROM minima w
-JOIN minima earlier ON earlier.sensor_id = w.sensor_id AND earlier.window_start = w.window_start - 10
+JOIN minima earlier
+    ON earlier.sensor_id = w.sensor_id AND earlier.window_start = w.window_start - 10
 WHERE abs(w.lowest - earlier.lowest) > 10

@@ -75,7 +75,7 @@ def start_feed_union(
     *,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Merge the typed, file and topic feeds into one stream of readings. Equal readings all stay."""
+    """Merge the typed, file and topic feeds into one stream of readings, repeats included."""
 
     def feed(stream: DataFrame, name: str, clock: str, *columns: Column | str) -> DataFrame:
         return stream.select(F.lit(name).alias("feed"), F.col(clock).alias("arrived_at"), *columns)

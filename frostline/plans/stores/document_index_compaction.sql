@@ -2,7 +2,9 @@ WITH typed AS (
     SELECT
         doc_id,
         sensor_id,
-        list_transform([regexp_replace(ts, padding, '', 'g')], lambda digits: ${long_value})[1] AS ts,
+        list_transform(
+            [regexp_replace(ts, padding, '', 'g')], lambda digits: ${long_value}
+        )[1] AS ts,
         list_transform(
             [regexp_replace(temperature, padding, '', 'g')], lambda digits: ${double_value}
         )[1] AS temperature

@@ -48,7 +48,7 @@ def document_index_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compact_documents(spark: SparkSession, source: str, output: str) -> DataFrame:
-    """Store the documents as typed readings, one per set of copies, and set the unreadable aside."""
+    """Store the documents as typed readings, one per set of copies; set the unreadable aside."""
     typed = SENSOR_DOCUMENTS.read(spark, source).withColumns(
         {"_ts": parse_long(F.col("ts")), "_temperature": parse_double(F.col("temperature"))}
     )

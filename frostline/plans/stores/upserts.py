@@ -43,7 +43,7 @@ def start_hash_upsert(
     initial: str | None = None,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Keep each sensor's last arrived temperature, as text, in a hash that starts as ``initial``."""
+    """Keep each sensor's last arrived temperature as text in a hash that starts as ``initial``."""
 
     def set_entries(job: Job, readings: DataFrame) -> Writes:
         text = double_text(F.col("temperature")).alias("temperature")

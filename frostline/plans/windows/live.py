@@ -70,7 +70,7 @@ def start_sliding_minima(
 
 
 def sliding_min_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sensor's lowest temperature over 15 seconds, every 5, through to the end of the lines."""
+    """Each sensor's lowest temperature over 15 seconds, every 5, up to the end of the lines."""
     job = replay(spark, start_sliding_minima, data_dir, READING_LINES)
     return finish_windows(spark, job.output).drop("reading_count")
 
@@ -85,7 +85,7 @@ def start_tumbling_minima(
     delay: int = WATERMARK_DELAY,
     every: str | None = None,
 ) -> StreamingQuery:
-    """From readings, emit each sensor's lowest temperature per window of event time as it closes."""
+    """From readings, emit each sensor's lowest temperature per event-time window as it closes."""
     windows = Windows(size, size, offset)
 
     def step(job: Job, readings: DataFrame) -> Writes:

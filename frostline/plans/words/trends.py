@@ -13,7 +13,9 @@ from frostline.streaming.job import Job, Writes
 from frostline.streaming.replay import replay
 from frostline.streaming.windows import aggregate_hourly
 
-TOP_WORDS = Store("top_words", "hour_start timestamp_ntz, place int, word string, word_count bigint")
+TOP_WORDS = Store(
+    "top_words", "hour_start timestamp_ntz, place int, word string, word_count bigint"
+)
 FREQUENT_WORDS = Store("frequent_words", "word string, estimated_count bigint, total_words bigint")
 
 # A frequent-items sketch of this size overestimates a count by at most 0.022% of all words.
@@ -52,9 +54,9 @@ def start_frequent_words(
     """Keep the words that make up a notable share of the stream. The state is one small sketch."""
 
     def report(job: Job, summary: DataFrame) -> Writes:
-        leaders = summary.select(F.inline("leaders").alias("word", "estimated_count"), "total_words")
+        leader = F.inline("leaders").alias("word", "estimated_count")
         is_frequent = F.col("estimated_count") >= FREQUENT_SHARE * F.col("total_words")
-        return {FREQUENT_WORDS: leaders.where(is_frequent)}
+        return {FREQUENT_WORDS: summary.select(leader, "total_words").where(is_frequent)}
 
     summary = _words(spark, source).agg(
         F.expr(f"approx_top_k(word, {MOST_FREQUENT_WORDS}, {TRACKED_WORDS})").alias("leaders"),

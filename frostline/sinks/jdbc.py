@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 @dataclass(frozen=True)
 class JdbcUpsert:
-    """A sink that sets ``value`` in every row with a given ``key``, or inserts a row if none has it.
+    """A sink that sets ``value`` in every row with a ``key``, or inserts a row if none has it.
 
     Executors load the batch, one row per key, into a staging table. The database then applies it
     in one transaction, which changes nothing if it is applied twice. The table needs no key.

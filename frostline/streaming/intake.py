@@ -43,7 +43,7 @@ def start_on_lines(
 def start_on_topic(
     spark: SparkSession, source: str, output: str, step: Step, every: str | None
 ) -> StreamingQuery:
-    """Run a step on the readings parsed from a topic, each once, and quarantine invalid payloads."""
+    """Run a step on the readings parsed from a topic, each once; quarantine invalid payloads."""
     records = stream_records(spark, source)
     return Job(spark, output).start(records, partial(_parse_records, step), every)
 

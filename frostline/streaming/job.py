@@ -98,8 +98,8 @@ class Job:
             .option("checkpointLocation", f"{self.output}/_checkpoint")
             .trigger(**trigger)
         )
-        settings = {name: self.spark.conf.get(name, value) for name, value in STATE_SETTINGS.items()}
-        with overridden(self.spark, {**settings, IDLE_BATCHES_SETTING: run_when_idle}):
+        state = {name: self.spark.conf.get(name, value) for name, value in STATE_SETTINGS.items()}
+        with overridden(self.spark, {**state, IDLE_BATCHES_SETTING: run_when_idle}):
             return writer.start()
 
     def finish(self, writes: Writes) -> None:

@@ -5,7 +5,7 @@ slices in arrival order, and the job is started afresh from its checkpoint as ea
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -37,7 +37,7 @@ def replay(
     return Job(spark, output)
 
 
-def _deliveries(spark: SparkSession, data_dir: str, feeds: tuple[Table, ...]) -> Iterator[list[str]]:
+def _deliveries(spark: SparkSession, data_dir: str, feeds: Sequence[Table]) -> Iterator[list[str]]:
     count = _batch_count(spark, data_dir, feeds)
     if count <= 1:
         yield [feed.path(data_dir) for feed in feeds]
@@ -51,7 +51,7 @@ def _deliveries(spark: SparkSession, data_dir: str, feeds: tuple[Table, ...]) ->
         yield [f"{folder}/landed" for folder in folders]
 
 
-def _batch_count(spark: SparkSession, data_dir: str, feeds: tuple[Table, ...]) -> int:
+def _batch_count(spark: SparkSession, data_dir: str, feeds: Sequence[Table]) -> int:
     if chosen := spark.conf.get(BATCHES_SETTING, None):
         return int(chosen)
     size = sum(SharedPath(spark, feed.path(data_dir)).size() for feed in feeds)

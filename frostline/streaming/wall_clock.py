@@ -30,7 +30,7 @@ def timer_commands(timeline: Timeline, starts: Column, stops: Column) -> DataFra
     """What each sensor's rows do to its timer when no time passes between them.
 
     A ``starts`` row sets the timer if none is running; failing that, a ``stops`` row cancels it.
-    So a row that is only one of the two decides whether a timer runs, and one that is both flips it.
+    So a row that is just one of the two decides whether a timer runs; one that is both flips it.
     """
     decision = F.when(starts != stops, starts)
     is_final = F.isnull("_later_decision")

@@ -39,7 +39,7 @@ def advance_watermark(job: Job, readings: DataFrame, reached: Column) -> tuple[C
 
 
 def close_windows(job: Job, assigned: DataFrame, windows: Windows, watermark: Column) -> Writes:
-    """Add readings to their windows, emit those that the watermark has passed, and keep the rest."""
+    """Add readings to their windows, emit those the watermark has passed, and keep the rest."""
     minima = job.cache(window_minima(assigned, windows, job.read(OPEN_WINDOWS)))
     still_open, closed = divert(minima, has_closed(F.col("window_end"), watermark))
     return {CLOSED_WINDOWS: closed, OPEN_WINDOWS: still_open}
@@ -53,7 +53,7 @@ def finish_windows(spark: SparkSession, output: str) -> DataFrame:
 
 
 def aggregate_hourly(stream: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
-    """Aggregate a stream per key and ``hour_start`` of arrival, releasing the state of old hours."""
+    """Aggregate a stream per key and ``hour_start`` of arrival; old hours' state is released."""
     return (
         stream.withColumn("_arrival", as_instant(F.col("received_at")))
         .withWatermark("_arrival", LANDING_GRACE)

@@ -22,10 +22,11 @@ SPLITTING = {MIN_PIECE_ROWS_SETTING: 16, BATCHES_SETTING: 3}
 
 START = datetime(2025, 3, 11, 21)
 
-ODD_IDS = ["", "SENSOR_17", 'bay "7"\\a', "温度计", "🌡" * 20, "x" * 21, "\ufeffs", " pad", "a,b"]
+ODD_IDS = ["", "SENSOR_17", '"7"\\a', "温度", "🌡" * 20, "x" * 21, "\ufeffs", " pad", "a,b"]
 ODD_TEMPERATURES = [0.0, -0.0, 30.0, 32.0, -999.0, 1.25e7, 5e-4, math.nan, math.inf, -math.inf]
 ODD_CLOCKS = [-1, 0, 3, 2**32, 1_741_700_000_000]
 ODD_NUMBERS = ["7.", ".5", "1e2", "36.5F", "+7d", "0x1p3", "-0x1.8P1f", "2e23", "nan", "inf", "7C"]
+WORDS = ["a", "a", "a", "b", "", "", "A", "é", "e\u0301", "x\ty", "c,", "🌡", "\uffee", "\r\n"]
 ODD_LINES = [
     "",
     "   ",
@@ -95,8 +96,7 @@ def odd_tables(seed: int = 1) -> dict[Table, list[tuple]]:
         (chance.choice([0, 0, 0, 1, 2]), number, arrival, None if number % 50 == 0 else line)
         for number, arrival, _, line in lines
     ]
-    words = ["a", "a", "a", "b", "", "", "A", "é", "e\u0301", "x\ty", "c,", "🌡", "\uffee", "\r\n"]
-    texts = [" ".join(chance.choices(words, k=chance.randrange(7))) for _ in range(400)]
+    texts = [" ".join(chance.choices(WORDS, k=chance.randrange(7))) for _ in range(400)]
     literals = [
         *["1", "2.0", '"String"', '"17"', " 42 ", "-0", "4e2", "92233720368547758080", None, ""],
         *["007", "NaN", '"open', "null", "true", "[3]", "1 2", '"a\\\\b\\t\\u51b7"', '""', "1."],
@@ -106,14 +106,15 @@ def odd_tables(seed: int = 1) -> dict[Table, list[tuple]]:
         tables.READINGS: _readings(chance, 2400),
         tables.READING_LINES: lines,
         tables.TOPIC_RECORDS: records + chance.choices(records, k=60) + [records[0]] * 300,
-        tables.TEXT_LINES: [(n, at(chance.randrange(9) * 900), text) for n, text in enumerate(texts)],
+        tables.TEXT_LINES: [(n, at(n * 7 % 9 * 900), text) for n, text in enumerate(texts)],
         tables.DOCUMENTS: [
             (n, text or None, chance.choice(["en", "EN", None])) for n, text in enumerate(texts)
         ],
         tables.MIXED_ELEMENTS: list(enumerate(literals)),
         tables.TEMPERATURES: [
             *((f"sensor_{n}", 31.0) for n in range(9)),
-            *[("sensor_1", 31.0), ("sensor_2", 90.0), ("sensor_17", -50.0), ("sensor_17", math.nan)],
+            *[("sensor_1", 31.0), ("sensor_2", 90.0)],
+            *[("sensor_17", -50.0), ("sensor_17", math.nan)],
         ],
         tables.SENSOR_TEMPERATURE: [(f"sensor_{n}", text) for n, text in enumerate(stored)]
         + [("retired", "1.0")],

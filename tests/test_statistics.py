@@ -83,7 +83,7 @@ def test_active_sensors_are_counted_within_five_percent(spark, tmp_path, either_
     ]
 
 
-def test_frequent_words_stand_out_from_a_tail_that_overflows_the_sketch(spark, tmp_path, either_way):
+def test_frequent_words_stand_out_when_rare_ones_flood_the_sketch(spark, tmp_path, either_way):
     lines = [f"rare{n} odd{n}  often{n % 100} seldom{n % 300} " for n in range(60_000)]
     folder = write_table(tmp_path, TEXT_LINES, [(n, at(n), line) for n, line in enumerate(lines)])
     counts = Counter(" ".join(lines).split())
@@ -171,10 +171,11 @@ def test_models_judge_exactly_the_readings_they_should(spark, odd_dir, either_wa
         (freeze_risk.train_freeze_risk, GeneralizedLinearRegressionModel, "freeze_risk_model"),
     ],
 )
-def test_saved_models_owe_nothing_to_later_days(spark, small_dir, tmp_path, train, model_class, name):
+def test_saved_models_ignore_later_days(spark, small_dir, tmp_path, train, model_class, name):
     later = ~received_before(TRAINING_END)
     altered = F.when(later, 0.0).otherwise(F.col("temperature"))
-    READINGS.load(spark, small_dir).withColumn("temperature", altered).write.parquet(f"{tmp_path}/in")
+    readings = READINGS.load(spark, small_dir)
+    readings.withColumn("temperature", altered).write.parquet(f"{tmp_path}/in")
     weights = []
     for source in (READINGS.path(small_dir), f"{tmp_path}/in"):
         train(spark, source, f"{tmp_path}/out")

@@ -96,7 +96,7 @@ def test_a_rise_fires_when_another_sensor_moves_the_clock(lines_in):
     assert alerts("other, 0, -5", 10) == [("sensor_1", at(10), "sensor_sensor_1温度连续上升")]
 
 
-def test_wall_clock_timers_fire_in_real_time_unless_a_fall_cancels_them(spark, tmp_path, either_way):
+def test_wall_clock_timers_fire_unless_a_fall_cancels_them(spark, tmp_path, either_way):
     texts = ["up, 0, 1", "down, 0, 5", "again, 0, 5", "up, 0, 2", "again, 0, 4", "cold, 0, -1"]
     texts += ["up, 0, 2", "down, 0, 4", "again, 0, 6"]
     rows = [(n, at(n), "collector.txt", text) for n, text in enumerate(texts)]
