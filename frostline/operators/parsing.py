@@ -1,6 +1,6 @@
 """From ``sensor_id, ts, temperature`` lines to typed readings."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from frostline.functions.numbers import parse_double, parse_long, unpadded
@@ -8,6 +8,14 @@ from frostline.functions.numbers import parse_double, parse_long, unpadded
 READING_FIELDS = ("sensor_id", "ts", "temperature")
 
 
+def fields_once(struct: Column) -> Column:
+    """A struct's fields as columns that are computed once per row.
+
+    Filters are not pushed through a generator, so they cannot make Spark parse a text again.
+    """
+    return F.inline(F.array(struct))
+
+
 def parse_lines(lines: DataFrame, column: str = "line") -> DataFrame:
     """Add the three fields of each line, and a ``reason`` that is null if the line is valid.
 
@@ -27,10 +35,9 @@ def parse_lines(lines: DataFrame, column: str = "line") -> DataFrame:
         .when(F.isnull("ts"), "bad_ts")
         .when(F.isnull("temperature"), "bad_temperature")
     )
-    # Filters are not pushed through a generator, so they cannot make Spark parse a line again.
     return (
         lines.withColumn("_fields", F.split(column, ",", len(READING_FIELDS) + 1))
-        .select(*lines.columns, F.inline(F.array(reading)))
+        .select(*lines.columns, fields_once(reading))
         .withColumns({"reason": reason, column: F.when(reason.isNotNull(), F.col(column))})
         .drop("_is_short")
     )

@@ -61,7 +61,7 @@ def value_where(flag: Column, column: str) -> Column:
 def exact_quantiles(
     rows: DataFrame, key: str, value: str, row_id: str, **shares: Fraction
 ) -> DataFrame:
-    """Per key, its ``value_count`` n and for each ``name=share`` the value of rank ceil(share n)."""
+    """Per key, its ``value_count`` n, and per ``name=share`` the value ranked ceil(share * n)."""
     by_value = Timeline.of(rows.select(key, value, row_id), [key], [value, row_id])
     ranked = by_value.scan(_rank=row_count(), _count=total(F.lit(1))).to_frame()
 

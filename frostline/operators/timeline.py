@@ -46,7 +46,7 @@ class Timeline:
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
         """Sample the rows and split their hot keys. With no keys, all rows form one timeline.
 
-        ``rows`` is read more than once, so store it first if it is costly to compute.
+        ``rows`` is read more than once, so store it first if it is costly or could change.
         """
         if not keys:
             # A literal key would be folded away, and with it the equi-join on the key.

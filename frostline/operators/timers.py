@@ -6,12 +6,13 @@ the one before: it first tabulates how it would end for every timer it might inh
 those tables in turn gives each piece the timer it really inherits.
 """
 
+from collections import deque
 from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
@@ -26,7 +27,7 @@ ship_with_tasks(__name__)
 # The due time that stands for no timer: it has passed whatever the clock shows.
 _IDLE = -(2**63)
 _NEVER = 2**63 - 1
-_CONTROLS = ["_starts", "_stops", "_opens", "_inherited"]
+_CONTROLS = ["_starts", "_stops", "_opens", "_inherited", "_later_stop"]
 
 
 def run_timers(
@@ -48,78 +49,92 @@ def run_timers(
     in_seconds = isinstance(timeline.rows.schema[clock].dataType, LongType)
     ticks = hold_seconds if in_seconds else hold_seconds * 1_000_000
     due = F.col(clock) + (hold_seconds if in_seconds else seconds(hold_seconds))
+    rows = timeline.to_frame().drop("due")
 
     timeline = timeline.with_columns(
         _starts=starts, _stops=F.lit(False) if stops is None else stops, _opens=timeline.opens_piece
     )
-    inherited = _inherited_timers(timeline, clock, ticks) if timeline.is_split else None
-    if stops is not None:
-        timeline = timeline.scan(_stopped_at=following(F.when(F.col("_stops"), F.col(clock))))
-        due = F.when(F.col("_stopped_at") < due, None).otherwise(due)
-    timeline = timeline.with_columns(due=due).drop("_stopped_at")
-    if inherited is None:
-        timeline = timeline.with_columns(_inherited=F.lit(None).cast("bigint"))
-    else:
-        timeline = timeline.with_piece_values(inherited)
-
-    events = timeline.sorted_pieces().select(timeline.to_frame().columns)
-    schema = events.drop(*_CONTROLS).schema.toNullable().add("_sets_timer", "boolean")
+    if timeline.is_split:
+        timeline = timeline.with_piece_values(_surroundings(timeline, clock, ticks))
+    controls = [name for name in _CONTROLS if name in timeline.rows.columns]
+    events = timeline.sorted_pieces().select(*rows.columns, *controls)
+    schema = rows.schema.toNullable().add("_lasts", "boolean")
     followed = events.mapInArrow(partial(_follow, clock=clock, hold=ticks), schema)
-    return followed.withColumn("due", F.when(F.col("_sets_timer"), F.col("due"))).drop("_sets_timer")
+    return followed.withColumn("due", F.when(F.col("_lasts"), due)).drop("_lasts")
 
 
-def _inherited_timers(timeline: Timeline, clock: str, hold: int) -> DataFrame:
+def _follow(batches: Iterator[pa.RecordBatch], clock: str, hold: int) -> Iterator[pa.RecordBatch]:
+    """Mark the rows whose timer lasts. A batch is held back while one of its timers is running."""
+    held: deque[tuple[pa.RecordBatch, list[bool]]] = deque()
+    due, setter_marks, setter = _IDLE, None, 0
+    for batch in batches:
+        marks = [False] * batch.num_rows
+        held.append((batch, marks))
+        columns = [_values(batch, name, 0) for name in (clock, "_starts", "_stops", "_opens")]
+        inherited = _values(batch, "_inherited", _IDLE)
+        events = zip(*(column.tolist() for column in columns), strict=True)
+        for row, (now, starts, stops, opens) in enumerate(events):
+            if opens:
+                due, setter_marks = int(inherited[row]), None
+            if starts and due <= now:
+                due, setter_marks, setter = now + hold, marks, row
+                marks[row] = True
+            elif stops and due > now:
+                if setter_marks:
+                    setter_marks[setter] = False
+                due, setter_marks = _IDLE, None
+        while held and held[0][1] is not setter_marks:
+            yield _marked(*held.popleft(), clock, hold)
+    yield from (_marked(batch, marks, clock, hold) for batch, marks in held)
+
+
+def _marked(batch: pa.RecordBatch, marks: list[bool], clock: str, hold: int) -> pa.RecordBatch:
+    is_spared = _values(batch, clock, 0) + hold <= _values(batch, "_later_stop", _NEVER)
+    rows = batch.select([name for name in batch.schema.names if name not in _CONTROLS])
+    return rows.append_column("_lasts", pa.array(np.array(marks) & is_spared))
+
+
+def _values(rows: pa.RecordBatch | pa.Table, name: str, default: int) -> np.ndarray:
+    """A column as integers, with a default for its nulls, or for every row if it is absent."""
+    if name not in rows.schema.names:
+        return np.full(rows.num_rows, default)
+    return rows[name].cast(pa.int64()).fill_null(default).to_numpy()
+
+
+def _surroundings(timeline: Timeline, clock: str, hold: int) -> DataFrame:
+    """For each piece: the timer it inherits, and when the first ``stops`` row after it comes."""
     order = timeline.order
 
-    def outcomes(piece: pa.Table) -> pa.Table:
+    def tabulate(piece: pa.Table) -> pa.Table:
         piece = piece.sort_by([(name, "ascending") for name in order], null_placement="at_start")
-        latest_due, leaving = _outcomes(
-            np.maximum.accumulate(piece[clock].cast(pa.int64()).to_numpy()),
-            piece["_starts"].to_numpy(),
-            piece["_stops"].to_numpy(),
-            hold,
-        )
-        head = piece.select([FIRST_PIECE, PIECE]).slice(0, 1)
-        return head.append_column("latest_due", pa.array([latest_due])).append_column(
-            "leaving", pa.array([leaving])
+        times = np.maximum.accumulate(_values(piece, clock, 0))
+        starts, stops = (_values(piece, name, 0) == 1 for name in ("_starts", "_stops"))
+        latest_due, leaving = _outcomes(times, starts, stops, hold)
+        return pa.table(
+            {
+                FIRST_PIECE: piece[FIRST_PIECE][:1],
+                PIECE: piece[PIECE][:1],
+                "first_stop": [times[stops].min(initial=_NEVER)],
+                "latest_due": [latest_due],
+                "leaving": [leaving],
+            }
         )
 
+    labels = f"{FIRST_PIECE} int, {PIECE} int, first_stop bigint"
     needed = dict.fromkeys([FIRST_PIECE, *timeline.grouping, *order, clock, "_starts", "_stops"])
+    backwards = Window.partitionBy(FIRST_PIECE).orderBy(F.desc(PIECE))
+    later_stop = F.min("first_stop").over(backwards.rowsBetween(Window.unboundedPreceding, -1))
     return (
         timeline.hot_rows.select(*needed)
         .groupBy(*timeline.grouping)
-        .applyInArrow(
-            outcomes,
-            f"{FIRST_PIECE} int, {PIECE} int, latest_due array<bigint>, leaving array<bigint>",
-        )
+        .applyInArrow(tabulate, f"{labels}, latest_due array<bigint>, leaving array<bigint>")
         .repartition(FIRST_PIECE)
         .sortWithinPartitions(PIECE)
-        .mapInArrow(_hand_over, f"{PIECE} int, _inherited bigint")
+        .mapInArrow(_hand_over, f"{labels}, _inherited bigint")
+        .select(PIECE, "_inherited", later_stop.alias("_later_stop"))
     )
 
 
-def _follow(batches: Iterator[pa.RecordBatch], clock: str, hold: int) -> Iterator[pa.RecordBatch]:
-    due = _IDLE
-    for batch in batches:
-        columns = [
-            batch[clock].cast(pa.int64()),
-            batch["_starts"],
-            batch["_stops"],
-            batch["_opens"],
-            batch["_inherited"].fill_null(_IDLE),
-        ]
-        events = zip(*(c.to_numpy(zero_copy_only=False).tolist() for c in columns), strict=True)
-        sets_timer = np.zeros(batch.num_rows, dtype=bool)
-        for row, (now, starts, stops, opens, inherited) in enumerate(events):
-            if opens:
-                due = inherited
-            if starts and due <= now:
-                due, sets_timer[row] = now + hold, True
-            elif stops:
-                due = _IDLE
-        yield batch.drop_columns(_CONTROLS).append_column("_sets_timer", pa.array(sets_timer))
-
-
 def _outcomes(
     clock: np.ndarray, starts: np.ndarray, stops: np.ndarray, hold: int
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -162,11 +177,12 @@ def _hand_over(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     due = _IDLE
     for batch in batches:
         inherited = []
-        for first_piece, piece, latest_due, leaving in zip(*batch.columns, strict=True):
+        for first_piece, piece, _, latest_due, leaving in zip(*batch.columns, strict=True):
             if piece == first_piece:
                 due = _IDLE
             inherited.append(due)
             step = np.searchsorted(latest_due.values.to_numpy(), due)
             if step < len(leaving):
                 due = leaving.values[step].as_py()
-        yield pa.record_batch({PIECE: batch[PIECE], "_inherited": pa.array(inherited, pa.int64())})
+        labels = batch.drop_columns(["latest_due", "leaving"])
+        yield labels.append_column("_inherited", pa.array(inherited, pa.int64()))

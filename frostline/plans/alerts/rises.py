@@ -131,7 +131,7 @@ def start_rise_alarm(
     SharedPath(spark, folder).make_folder()
     commands = spark.readStream.schema(COMMAND_SCHEMA).parquet(folder, recursiveFileLookup=True)
     alarm = Job(spark, f"{output}/{_ALARM_FOLDER}")
-    return alarm.start(fired_timers(commands, hold_seconds), step, every, run_when_idle=True)
+    return alarm.start(fired_timers(commands, hold_seconds), step, every, has_timers=True)
 
 
 def rise_alert_wall_clock(

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from frostline.functions.elements import typed_element
 from frostline.functions.readings import is_complete, record_text
-from frostline.operators.parsing import READING_FIELDS, accepted, parse_lines, rejected
+from frostline.operators.parsing import READING_FIELDS, accepted, fields_once, parse_lines, rejected
 from frostline.operators.routing import connect, divert, union
 from frostline.sinks.datasets import Log
 from frostline.sources.lines import stream_lines
@@ -108,7 +108,7 @@ def union_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
 def mixed_element_typing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each element's kind (integer, double, string or other) and its value in that type."""
     elements = MIXED_ELEMENTS.load(spark, data_dir)
-    return elements.select("element_id", F.inline(F.array(typed_element(F.col("literal")))))
+    return elements.select("element_id", fields_once(typed_element(F.col("literal"))))
 
 
 def _consume_topic(job: Job, rows: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from frostline.functions.readings import arrival_day, event_time
-from frostline.operators.parsing import accepted, parse_lines, rejected
+from frostline.operators.parsing import parse_lines, parse_or_fail, rejected
 from frostline.sinks.datasets import Log, Report
-from frostline.sources.lines import read_numbered_lines, stream_lines
+from frostline.sources.lines import is_socket, read_numbered_lines, stream_lines
 from frostline.sources.tables import READING_LINES
-from frostline.storage import cached, scratch_folder
+from frostline.storage import scratch_folder
 from frostline.streaming.intake import REJECTED_LINES, start_on_lines, with_line_ids
 from frostline.streaming.job import Job, Writes
 from frostline.streaming.replay import replay
@@ -47,7 +47,8 @@ def start_line_intake(
         numbered, counter = with_line_ids(job, lines)
         return {LANDED_LINES: numbered} | counter
 
-    return Job(spark, output).start(stream_lines(spark, source), land, every)
+    lines = stream_lines(spark, source)
+    return Job(spark, output).start(lines, land, every, replayable=not is_socket(source))
 
 
 def socket_line_intake(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,12 +87,12 @@ def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_clean_files(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Load files all or nothing, and report on each: one bad line fails its whole file."""
-    with cached(parse_lines(read_numbered_lines(spark, source)).drop("line")) as parsed:
-        FILE_CHECKS.replace(_check_files(parsed), output)
-        checks = FILE_CHECKS.read(spark, output)
-        # Against a stored table, adaptive execution can broadcast this join or split a huge file.
-        clean = accepted(parsed).join(checks.where("bad_lines > 0"), "file_name", "left_anti")
-        LOADED_READINGS.replace(clean, output)
+    lines = read_numbered_lines(spark, source)
+    FILE_CHECKS.replace(_check_files(lines), output)
+    checks = FILE_CHECKS.read(spark, output)
+    # Against a stored table, adaptive execution can broadcast this join or split a huge file.
+    clean = lines.join(checks.where("bad_lines > 0"), "file_name", "left_anti")
+    LOADED_READINGS.replace(parse_or_fail(clean), output)
     loaded = LOADED_READINGS.read(spark, output).groupBy("file_name").count()
     loaded_rows = F.coalesce("count", F.lit(0)).alias("loaded_rows")
     return checks.join(loaded, "file_name", "left").select(*checks.columns, loaded_rows)
@@ -102,11 +103,11 @@ def strict_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_clean_files(spark, READING_LINES.path(data_dir), scratch_folder(spark, "load"))
 
 
-def _check_files(parsed: DataFrame) -> DataFrame:
-    sizes = parsed.groupBy("file_name").agg(F.count("*").alias("line_count"))
+def _check_files(lines: DataFrame) -> DataFrame:
+    sizes = lines.groupBy("file_name").agg(F.count("*").alias("line_count"))
     first_bad = F.min_by("line_id", F.struct(*READING_LINES.arrival))
     faults = (
-        rejected(parsed)
+        rejected(parse_lines(lines))
         .groupBy("file_name")
         .agg(F.count("*").alias("bad_lines"), first_bad.alias("first_bad_line_id"))
     )

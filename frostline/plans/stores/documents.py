@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from frostline.functions.numbers import double_text, parse_double, parse_long
-from frostline.operators.parsing import READING_FIELDS
+from frostline.operators.parsing import READING_FIELDS, fields_once
 from frostline.operators.routing import divert
 from frostline.sinks.datasets import Log, Report
 from frostline.sources.tables import READING_LINES, SENSOR_DOCUMENTS
-from frostline.storage import cached, scratch_folder
+from frostline.storage import scratch_folder
 from frostline.streaming.intake import start_on_lines
 from frostline.streaming.job import Job, Writes
 from frostline.streaming.replay import replay
@@ -49,22 +49,24 @@ def document_index_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compact_documents(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Store the documents as typed readings, one per set of copies; set the unreadable aside."""
-    typed = SENSOR_DOCUMENTS.read(spark, source).withColumns(
-        {"_ts": parse_long(F.col("ts")), "_temperature": parse_double(F.col("temperature"))}
+    numbers = F.struct(
+        parse_long(F.col("ts")).alias("_ts"),
+        parse_double(F.col("temperature")).alias("_temperature"),
     )
     reason = (
         F.when(F.isnull("sensor_id"), "no_sensor")
         .when(F.isnull("_ts"), "bad_ts")
         .when(F.isnull("_temperature"), "bad_temperature")
     )
-    with cached(typed.withColumn("reason", reason)) as checked:
-        readable, unreadable = divert(checked, F.isnotnull("reason"))
-        readings = readable.withColumns({"ts": F.col("_ts"), "temperature": F.col("_temperature")})
-        compacted = readings.groupBy(*READING_FIELDS).agg(
-            F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")
-        )
-        COMPACTED.replace(compacted, output)
-        UNREADABLE.replace(unreadable, output)
+    typed = SENSOR_DOCUMENTS.read(spark, source).select("*", fields_once(numbers))
+    readable, unreadable = divert(typed.withColumn("reason", reason), F.isnotnull("reason"))
+    compacted = (
+        readable.withColumns({"ts": F.col("_ts"), "temperature": F.col("_temperature")})
+        .groupBy(*READING_FIELDS)
+        .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
+    )
+    COMPACTED.replace(compacted, output)
+    UNREADABLE.replace(unreadable, output)
     return COMPACTED.read(spark, output)
 
 

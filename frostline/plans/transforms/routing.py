@@ -25,7 +25,7 @@ from frostline.session import run_together
 from frostline.sinks.datasets import Report, Store
 from frostline.sources.lines import read_numbered_lines
 from frostline.sources.tables import READING_LINES, READINGS
-from frostline.storage import cached, scratch_folder
+from frostline.storage import materialize, scratch_folder
 from frostline.streaming.intake import start_on_readings
 from frostline.streaming.job import Job, Writes
 from frostline.streaming.replay import replay
@@ -50,10 +50,10 @@ def fan_out_lines(spark: SparkSession, source: str, output: str) -> DataFrame:
     again. ``status`` connects warnings with health reports, ``prefix`` holds the watched sensors
     and ``reduced`` is the rolling reduce. Returns all of them, told apart by ``branch``.
     """
-    with cached(parse_lines(read_numbered_lines(spark, source))) as parsed:
-        branches = _branches(accepted(parsed))
-        outputs = {QUARANTINE: rejected(parsed)} | branches
-        run_together(spark, [partial(to.replace, rows, output) for to, rows in outputs.items()])
+    parsed = materialize(parse_lines(read_numbered_lines(spark, source)), "parsed")
+    branches = _branches(accepted(parsed))
+    outputs = {QUARANTINE: rejected(parsed)} | branches
+    run_together(spark, [partial(to.replace, rows, output) for to, rows in outputs.items()])
     stored = [to.read(spark, output).select(F.lit(to.name).alias("branch"), "*") for to in branches]
     return connect(*stored)
 

@@ -13,7 +13,7 @@ from frostline.operators.watermarks import WATERMARK_DELAY, has_closed, with_wat
 from frostline.operators.windows import SLIDING, TUMBLING, Windows
 from frostline.sinks.datasets import Log, Report
 from frostline.sources.tables import READINGS
-from frostline.storage import cached, materialize, scratch_folder
+from frostline.storage import materialize, scratch_folder
 from frostline.streaming.intake import start_on_readings
 from frostline.streaming.job import Job, Writes
 from frostline.streaming.replay import replay
@@ -79,10 +79,10 @@ def correct_minima(
             F.count_if(is_dropped).alias("dropped_count"),
         )
     )
-    with cached(both_ways) as minima:
-        streamed = minima.withColumn("min_temperature", streamed_min)
-        STREAMED_MINIMA.replace(streamed.where(streamed_min.isNotNull()), output)
-        CORRECTIONS.replace(minima.where(~streamed_min.eqNullSafe(corrected_min)), output)
+    minima = materialize(both_ways, "minima")
+    streamed = minima.where(streamed_min.isNotNull()).withColumn("min_temperature", streamed_min)
+    STREAMED_MINIMA.replace(streamed, output)
+    CORRECTIONS.replace(minima.where(~streamed_min.eqNullSafe(corrected_min)), output)
     corrections = CORRECTIONS.read(spark, output)
     repairs = corrections.withColumn("min_temperature", corrected_min)
     merged = upsert(STREAMED_MINIMA.read(spark, output), repairs, "sensor_id", "window_start")

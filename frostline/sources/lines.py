@@ -22,6 +22,10 @@ SOCKET_PREFIX = "socket://"
 TEXT_PREFIX = "text:"
 
 
+def is_socket(location: str) -> bool:
+    return location.startswith(SOCKET_PREFIX)
+
+
 def read_lines(spark: SparkSession, location: str, table: Table = READING_LINES) -> DataFrame:
     """The lines that are stored at a location now."""
     if location.startswith(TEXT_PREFIX):
@@ -38,7 +42,7 @@ def read_numbered_lines(spark: SparkSession, location: str) -> DataFrame:
 
 def stream_lines(spark: SparkSession, location: str, table: Table = READING_LINES) -> DataFrame:
     """The lines that reach a location, as a stream."""
-    if location.startswith(SOCKET_PREFIX):
+    if is_socket(location):
         received = spark.readStream.format("socket").options(**socket_options(location)).load()
         return from_socket(received, location)
     if location.startswith(TEXT_PREFIX):

@@ -2,22 +2,18 @@
 
 import json
 from collections.abc import Iterable
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from frostline.functions.clocks import in_utc
-from frostline.sources.tables import MIXED_ELEMENTS
+from frostline.sources.tables import MIXED_ELEMENTS, READINGS
 
 
 def from_readings(spark: SparkSession, readings: Iterable[tuple[str, int, float]]) -> DataFrame:
     """``(sensor_id, ts, temperature)`` tuples as readings that arrive now, in the given order."""
-    rows = [(number, *reading) for number, reading in enumerate(readings, start=1)]
-    schema = "reading_id bigint, sensor_id string, ts bigint, temperature double"
-    now = in_utc(F.current_timestamp()).alias("received_at")
-    return spark.createDataFrame(rows, schema).select(
-        "reading_id", now, "sensor_id", "ts", "temperature"
-    )
+    now = datetime.now(UTC).replace(tzinfo=None)
+    rows = [(number, now, *reading) for number, reading in enumerate(readings, start=1)]
+    return spark.createDataFrame(rows, READINGS.schema)
 
 
 def from_elements(spark: SparkSession, *elements: int | float | str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from frostline.operators.parsing import accepted, parse_lines, rejected
 from frostline.operators.picking import greatest_value
 from frostline.sinks.datasets import Log, Store
-from frostline.sources.lines import is_raw, number_lines, stream_lines
+from frostline.sources.lines import is_raw, is_socket, number_lines, stream_lines
 from frostline.sources.tables import READING_LINES, READINGS, TOPIC_RECORDS
 from frostline.sources.topics import stream_records
 from frostline.streaming.job import Job, Step, Writes
@@ -37,7 +37,8 @@ def start_on_lines(
 
     A line's id becomes its reading's ``reading_id``.
     """
-    return Job(spark, output).start(stream_lines(spark, source), partial(_parse_lines, step), every)
+    lines, on_lines = stream_lines(spark, source), partial(_parse_lines, step)
+    return Job(spark, output).start(lines, on_lines, every, replayable=not is_socket(source))
 
 
 def start_on_topic(

@@ -5,6 +5,8 @@ published, and readers, the next batch included, see published batches only. A j
 between two writes therefore shows neither, and does both when it starts again.
 """
 
+import threading
+import uuid
 from collections import defaultdict, deque
 from collections.abc import Callable
 from contextlib import ExitStack
@@ -37,6 +39,8 @@ STATE_SETTINGS = {
 }
 IDLE_BATCHES_SETTING = "spark.sql.streaming.noDataMicroBatches.enabled"
 
+_STARTING = threading.Lock()
+
 
 class Job:
     """The datasets and the checkpoint of one streaming job, all below its ``output`` folder."""
@@ -82,24 +86,33 @@ class Job:
         every: str | None = None,
         *,
         mode: str = "append",
-        run_when_idle: bool = False,
+        replayable: bool = True,
+        has_timers: bool = False,
     ) -> StreamingQuery:
         """Run ``step`` on each micro-batch, going on from where the job last stopped.
 
         With an interval such as ``"1 minute"`` for ``every``, the job runs until it is stopped.
         Without one it stops when it has caught up.
+
+        A source that is not ``replayable``, such as a socket, has no position to go back to. It
+        gets a new checkpoint with every start, while the job's datasets carry on.
         """
         if self.last_batch == FINAL_BATCH:
             raise ValueError(f"the job in {self.output} has finished and cannot take more input")
+        if not (replayable or every):
+            raise ValueError("a live connection is never caught up with; pass an interval as every")
+        checkpoint, first_batch = f"{self.output}/_checkpoint", 0
+        if not replayable:
+            checkpoint, first_batch = f"{checkpoint}-{uuid.uuid4().hex}", self.next_batch
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = (
             stream.writeStream.outputMode(mode)
-            .foreachBatch(partial(self._run, step))
-            .option("checkpointLocation", f"{self.output}/_checkpoint")
+            .foreachBatch(lambda rows, batch: self._run(step, rows, first_batch + batch))
+            .option("checkpointLocation", checkpoint)
             .trigger(**trigger)
         )
-        state = {name: self.spark.conf.get(name, value) for name, value in STATE_SETTINGS.items()}
-        with overridden(self.spark, {**state, IDLE_BATCHES_SETTING: run_when_idle}):
+        # A query copies the session's settings as it starts, so starts must take turns.
+        with _STARTING, overridden(self.spark, self._query_settings(has_timers)):
             return writer.start()
 
     def finish(self, writes: Writes) -> None:
@@ -107,6 +120,11 @@ class Job:
         if self.last_batch != FINAL_BATCH:
             self._publish(FINAL_BATCH, writes)
 
+    def _query_settings(self, has_timers: bool) -> dict[str, object]:
+        """Timers need RocksDB, and batches that run while no rows arrive."""
+        chosen = {name: self.spark.conf.get(name, value) for name, value in STATE_SETTINGS.items()}
+        return (STATE_SETTINGS if has_timers else chosen) | {IDLE_BATCHES_SETTING: has_timers}
+
     def _run(self, step: Step, rows: DataFrame, batch: int) -> None:
         expected = self.next_batch
         if batch == expected:
