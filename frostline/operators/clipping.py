@@ -18,7 +18,8 @@ def sigma_clip(timeline: Timeline, value: str, sigmas: float, max_passes: int) -
     """Per key: ``value_count``, ``kept_count``, and the ``low``, ``high`` and ``mean`` of the kept.
 
     A pass discards, for good, the values more than ``sigmas`` population standard deviations from
-    the mean of those still kept. ``passes`` counts the passes that discarded something.
+    the mean of those still kept. ``passes`` counts the passes that discarded something. Keys must
+    not be null.
     """
     columns = [*timeline.keys, F.col(value).alias("_kept")]
     ordinary = timeline.ordinary_rows.select(*columns)

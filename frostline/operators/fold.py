@@ -7,7 +7,7 @@ piece to piece: slower, but just as exact, and no task ever holds a whole key.
 """
 
 from collections import namedtuple
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator
 from dataclasses import dataclass
 from typing import Any
 
@@ -82,16 +82,17 @@ def _settle(timeline: Timeline, fold: Fold) -> DataFrame:
     state_type = StructType.fromDDL(fold.state_schema)
     inherited: dict[int, State] = {}
 
-    def inherited_table() -> DataFrame:
-        pieces = pa.array(list(inherited), pa.int32())
-        states = pa.array(list(inherited.values()), to_arrow_type(state_type))
+    def inherited_by(pieces: Collection[int]) -> DataFrame:
+        numbers = pa.array(list(pieces), pa.int32())
+        states = pa.array([inherited.get(piece) for piece in pieces], to_arrow_type(state_type))
         schema = StructType().add(PIECE, "integer").add("_inherited", state_type)
-        return givers.sparkSession.createDataFrame(pa.table([pieces, states], schema.names), schema)
+        table = pa.table([numbers, states], schema.names)
+        return givers.sparkSession.createDataFrame(table, schema)
 
-    def leaving_states(pieces: set[int]) -> dict[int, State]:
+    def leaving_states(pieces: Collection[int]) -> dict[int, State]:
         rows = (
-            givers.where(f"{PIECE} IN ({', '.join(map(str, pieces))})")
-            .join(F.broadcast(inherited_table()), PIECE, "left")
+            givers.where(F.col(PIECE).between(min(pieces), max(pieces)))
+            .join(F.broadcast(inherited_by(pieces)), PIECE)
             .repartition(PIECE)
             .sortWithinPartitions(PIECE, *timeline.order)
         )
@@ -111,7 +112,7 @@ def _settle(timeline: Timeline, fold: Fold) -> DataFrame:
                 inherited[piece + 1] = leaving.get(piece)
                 unsettled |= {piece + 1} & key_of.keys()
         passes += 1
-    return inherited_table()
+    return inherited_by(inherited)
 
 
 def _fold_pieces(rows: DataFrame, labels: tuple[str, ...], fold: Fold) -> DataFrame:

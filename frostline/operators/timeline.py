@@ -187,16 +187,18 @@ def by_arrival(readings: DataFrame) -> Timeline:
     return Timeline.of(readings, ["sensor_id"], ARRIVAL)
 
 
-def resumed(carried: DataFrame, readings: DataFrame) -> Timeline:
-    """Each sensor's rows carried over from earlier batches, then its new readings as they arrived.
+def resumed(
+    carried: DataFrame, new: DataFrame, key: str = "sensor_id", arrival: Sequence[str] = ARRIVAL
+) -> Timeline:
+    """Each key's rows carried over from earlier batches, then its new rows as they arrived.
 
     ``is_new`` tells them apart, and a column that only one side has is null on the other.
-    ``is_last`` marks each sensor's last row, which is usually the one to carry over next.
+    ``is_last`` marks each key's last row, which is usually the one to carry over next.
     """
     rows = carried.withColumn("is_new", F.lit(False)).unionByName(
-        readings.withColumn("is_new", F.lit(True)), allowMissingColumns=True
+        new.withColumn("is_new", F.lit(True)), allowMissingColumns=True
     )
-    timeline = Timeline.of(rows, ["sensor_id"], ["is_new", *ARRIVAL])
+    timeline = Timeline.of(rows, [key], ["is_new", *arrival])
     return timeline.with_columns(is_last=timeline.is_last)
 
 

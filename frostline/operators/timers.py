@@ -18,7 +18,6 @@ from pyspark.sql.types import LongType
 
 from frostline.functions.clocks import seconds
 from frostline.operators.pieces import FIRST_PIECE, PIECE
-from frostline.operators.scans import following
 from frostline.operators.timeline import Timeline
 from frostline.session import ship_with_tasks
 

@@ -3,8 +3,6 @@
 The rule is the same on three clocks: arrival time, the sensors' own, and the cluster's real one.
 """
 
-from datetime import UTC, datetime, timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -25,7 +23,7 @@ from frostline.storage import SharedPath
 from frostline.streaming.intake import PARSED_READINGS, start_on_lines
 from frostline.streaming.job import Job, Writes
 from frostline.streaming.replay import replay
-from frostline.streaming.wall_clock import COMMAND_SCHEMA, fired_timers, timer_commands
+from frostline.streaming.wall_clock import COMMAND_SCHEMA, alarm_job, fired_timers, timer_commands
 
 RISE_ALERTS = Log("alerts", "sensor_id string, alert_at timestamp_ntz, message string")
 # Each sensor's last reading, and the reading whose timer is still running, with its due time.
@@ -37,8 +35,6 @@ RISE_STATE = Store(
 LAST_TEMPERATURES = Store("last_temperatures", "sensor_id string, temperature double")
 TIMER_COMMANDS = Log("timer_commands", COMMAND_SCHEMA)
 
-_ALARM_FOLDER = "alarm"
-
 
 def start_rise_alerts(
     spark: SparkSession,
@@ -124,14 +120,14 @@ def start_rise_alarm(
     Alerts go to ``output/alarm/alerts``, also while no lines arrive at all.
     """
 
-    def step(job: Job, fired: DataFrame) -> Writes:
-        return {RISE_ALERTS: fired.withColumn("message", rise_message())}
+    def step(job: Job, timers: DataFrame) -> Writes:
+        return {RISE_ALERTS: timers.withColumn("message", rise_message())}
 
     folder = TIMER_COMMANDS.folder(output)
     SharedPath(spark, folder).make_folder()
     commands = spark.readStream.schema(COMMAND_SCHEMA).parquet(folder, recursiveFileLookup=True)
-    alarm = Job(spark, f"{output}/{_ALARM_FOLDER}")
-    return alarm.start(fired_timers(commands, hold_seconds), step, every, has_timers=True)
+    fired = fired_timers(commands, hold_seconds)
+    return alarm_job(spark, output).start(fired, step, every, has_timers=True)
 
 
 def rise_alert_wall_clock(
@@ -144,21 +140,23 @@ def rise_alert_wall_clock(
     output = replay(spark, start_rise_watch, data_dir, READING_LINES).output
     alarm = start_rise_alarm(spark, output, hold_seconds=hold_seconds)
     try:
-        _wait_out(alarm, timedelta(seconds=hold_seconds))
+        _wait_for_timers(alarm)
     finally:
         alarm.stop()
-    return Job(spark, f"{output}/{_ALARM_FOLDER}").read(RISE_ALERTS)
+    return alarm_job(spark, output).read(RISE_ALERTS)
 
 
-def _wait_out(alarm: StreamingQuery, hold: timedelta) -> None:
-    """Wait for a batch that begins a full hold after the first, which set every timer."""
-    all_due = None
+def _wait_for_timers(alarm: StreamingQuery) -> None:
+    """Wait until every timer that the query has set is gone again."""
+    added_by_batch = {}
     while not alarm.awaitTermination(0.1):
-        if progress := alarm.lastProgress:
-            all_due = all_due or datetime.now(UTC) + hold
-            is_idle = not progress.stateOperators
-            if is_idle or datetime.fromisoformat(progress.timestamp) > all_due:
-                return
+        reports = alarm.recentProgress
+        for report in reports:
+            for counts in (operator.customMetrics for operator in report.stateOperators):
+                gone = counts["numExpiredTimers"] + counts["numDeletedTimers"]
+                added_by_batch[report.batchId] = counts["numRegisteredTimers"] - gone
+        if reports and not sum(added_by_batch.values()):
+            return
 
 
 def _as_alerts(timers: DataFrame) -> DataFrame:

@@ -81,11 +81,7 @@ def start_table_upsert(
         changes = _last_arrivals(job, fitting).select(
             F.col("sensor_id").alias("sensor"), F.col("temperature").alias("temp")
         )
-        matched = job.read(TABLE).withColumnRenamed("temp", "old").join(changes, "sensor", "full")
-        writes: Writes = {
-            TABLE: matched.withColumn("temp", F.coalesce("temp", "old")),
-            REFUSED_READINGS: refused,
-        }
+        writes: Writes = {TABLE: _applied(job.read(TABLE), changes), REFUSED_READINGS: refused}
         if jdbc_url:
             writes[JdbcUpsert(jdbc_url, TABLE.name, "sensor", "temp")] = changes
         return writes
@@ -155,6 +151,13 @@ def _last_arrivals(job: Job, readings: DataFrame) -> DataFrame:
     return job.cache(latest_per_key(readings, ["sensor_id"], READINGS.arrival))
 
 
+def _applied(table: DataFrame, changes: DataFrame) -> DataFrame:
+    """Two joins instead of a full one, which Spark could not split on a sensor with many rows."""
+    matched = table.withColumnRenamed("temp", "old").join(changes, "sensor", "left")
+    updated = matched.select("sensor", F.coalesce("temp", "old").alias("temp"))
+    return union(updated, changes.join(table.select("sensor").distinct(), "sensor", "left_anti"))
+
+
 def _misfit() -> Column:
     too_long = F.length("sensor_id") > SENSOR_LENGTH
     return F.when(too_long, "id_too_long").when(~is_finite(F.col("temperature")), "not_finite")

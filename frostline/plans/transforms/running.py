@@ -12,7 +12,7 @@ from frostline.operators.timeline import ARRIVAL, Timeline, by_arrival, resumed
 from frostline.sinks.datasets import Log, Store
 from frostline.sources.tables import READING_LINES, READINGS
 from frostline.streaming.intake import start_on_lines, start_on_readings
-from frostline.streaming.job import Job, Writes
+from frostline.streaming.job import Job, Writes, emit_and_carry
 from frostline.streaming.replay import replay
 
 _TOTALS = "reading_id bigint, sensor_id string, running_count bigint, running_sum double"
@@ -55,7 +55,7 @@ def start_running_totals(
             running_count=running_sum(F.coalesce("running_count", F.lit(1))),
             running_sum=running_sum(F.coalesce("running_sum", "temperature")),
         )
-        return _emit_and_carry(job, timeline.to_frame(), RUNNING_TOTALS, LAST_TOTALS)
+        return emit_and_carry(job, timeline.to_frame(), RUNNING_TOTALS, LAST_TOTALS)
 
     return start_on_readings(spark, source, output, add_up, every)
 
@@ -72,7 +72,7 @@ def start_rolling_reduce(
 
     def reduce_on(job: Job, readings: DataFrame) -> Writes:
         reduced = offsetting_reduce(resumed(job.read(LAST_REDUCED), readings)).to_frame()
-        return _emit_and_carry(job, reduced, REDUCED_READINGS, LAST_REDUCED)
+        return emit_and_carry(job, reduced, REDUCED_READINGS, LAST_REDUCED)
 
     return start_on_lines(spark, source, output, reduce_on, every)
 
@@ -97,7 +97,7 @@ def start_smoothing(
         carried = job.read(LAST_SMOOTHED).withColumnRenamed("smoothed", "temperature")
         timeline = resumed(carried, readings.where(is_measured()).drop("ts"))
         smoothed = smooth(timeline, "temperature", weight)
-        return _emit_and_carry(job, smoothed, SMOOTHED_READINGS, LAST_SMOOTHED)
+        return emit_and_carry(job, smoothed, SMOOTHED_READINGS, LAST_SMOOTHED)
 
     return start_on_readings(spark, source, output, smooth_on, every)
 
@@ -105,9 +105,3 @@ def start_smoothing(
 def smoothed_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     """The smoothed temperature that the stream emitted with each reading."""
     return replay(spark, start_smoothing, data_dir, READINGS).read(SMOOTHED_READINGS)
-
-
-def _emit_and_carry(job: Job, results: DataFrame, emitted: Log, carried: Store) -> Writes:
-    """Emit the new results, and keep each sensor's last as the start of the next batch."""
-    results = job.cache(results.select(*emitted.columns, "is_new", "is_last"))
-    return {emitted: results.where("is_new"), carried: results.where("is_last")}

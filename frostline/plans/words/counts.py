@@ -6,16 +6,23 @@ from pyspark.sql.streaming import StreamingQuery
 
 from frostline.functions.readings import tuple_text
 from frostline.functions.words import line_words, solid_words
-from frostline.operators.scans import row_count
-from frostline.operators.timeline import Timeline
-from frostline.sinks.datasets import Log
-from frostline.sources.lines import read_lines, stream_lines
+from frostline.operators.scans import row_count, running_sum
+from frostline.operators.timeline import Timeline, resumed
+from frostline.sinks.datasets import Log, Store
+from frostline.sources.lines import is_socket, read_lines, stream_lines
 from frostline.sources.tables import DOCUMENTS, TEXT_LINES
-from frostline.streaming.job import Job, Writes
+from frostline.streaming.intake import with_line_ids
+from frostline.streaming.job import Job, Writes, emit_and_carry
 from frostline.streaming.replay import replay
 
 COUNT_UPDATES = Log("counts", "word string, word_count bigint")
 COUNT_UPDATE_LINES = Log("count_lines", "line string", format="text")
+RUNNING_COUNTS = Log(
+    "running_counts", "line_id bigint, word_no bigint, word string, running_count bigint"
+)
+LAST_COUNTS = Store("last_counts", "word string, running_count bigint")
+
+_WORD_ORDER = (*TEXT_LINES.arrival, "word_no")
 
 
 def word_counts(lines: DataFrame) -> DataFrame:
@@ -56,12 +63,29 @@ def word_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def running_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every occurrence of a word, how often that word has occurred so far."""
-    words = F.posexplode(line_words(F.col("line"))).alias("word_no", "word")
-    occurrences = TEXT_LINES.load(spark, data_dir).select(*TEXT_LINES.arrival, words)
-    in_order = Timeline.of(occurrences, ["word"], [*TEXT_LINES.arrival, "word_no"])
-    word_no = (F.col("word_no").cast("bigint") + 1).alias("word_no")
-    counted = in_order.scan(running_count=row_count()).to_frame()
-    return counted.select("line_id", word_no, "word", "running_count")
+    in_order = Timeline.of(_occurrences(TEXT_LINES.load(spark, data_dir)), ["word"], _WORD_ORDER)
+    return in_order.scan(running_count=row_count()).to_frame().select(RUNNING_COUNTS.columns)
+
+
+def start_running_word_count(
+    spark: SparkSession, source: str, output: str, *, every: str | None = None
+) -> StreamingQuery:
+    """Emit a word's count with each of its occurrences, instead of once per batch."""
+
+    def count_on(job: Job, lines: DataFrame) -> Writes:
+        lines, counter = with_line_ids(job, lines)
+        ones = _occurrences(lines).withColumn("running_count", F.lit(1))
+        timeline = resumed(job.read(LAST_COUNTS), ones, "word", _WORD_ORDER)
+        counted = timeline.scan(running_count=running_sum("running_count")).to_frame()
+        return emit_and_carry(job, counted, RUNNING_COUNTS, LAST_COUNTS) | counter
+
+    lines = stream_lines(spark, source, TEXT_LINES)
+    return Job(spark, output).start(lines, count_on, every, replayable=not is_socket(source))
+
+
+def running_word_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The count that the stream emitted with each occurrence of a word."""
+    return replay(spark, start_running_word_count, data_dir, TEXT_LINES).read(RUNNING_COUNTS)
 
 
 def corpus_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +93,7 @@ def corpus_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     text = F.col("text")
     for line_break in "\n\r":
         text = F.replace(text, F.lit(line_break), F.lit(" "))
-    documents = DOCUMENTS.load(spark, data_dir).select("lang", solid_words(text).alias("words"))
+    documents = DOCUMENTS.load_spread(spark, data_dir).withColumn("words", solid_words(text))
     # A document's distinct words follow its words, so one aggregation gives both counts.
     both = F.posexplode(F.concat("words", F.array_distinct("words"))).alias("position", "word")
     is_occurrence = F.col("position") < F.col("length")
@@ -82,3 +106,9 @@ def corpus_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count_if(~is_occurrence).alias("doc_count"),
         )
     )
+
+
+def _occurrences(lines: DataFrame) -> DataFrame:
+    words = F.posexplode(line_words(F.col("line"))).alias("word_no", "word")
+    from_zero = lines.select(*TEXT_LINES.arrival, words)
+    return from_zero.withColumn("word_no", F.col("word_no").cast("bigint") + 1)

@@ -13,8 +13,9 @@ class JdbcUpsert:
     """A sink that sets ``value`` in every row with a ``key``, or inserts a row if none has it.
 
     Executors load the batch, one row per key, into a staging table. The database then applies it
-    in one transaction, which changes nothing if it is applied twice. The table needs no key.
-    Names are put into SQL as they are, so they must come from configuration and never from data.
+    in one transaction, which changes nothing if it is applied twice. The table needs no key, but
+    the database must compare texts exactly. Names are put into SQL as they are, so they must come
+    from configuration and never from data.
     """
 
     url: str = field(repr=False)

@@ -4,6 +4,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from frostline.storage import SharedPath
+
+_BYTES_TO_FILL_A_CORE = 16 * 2**20
+
 
 @dataclass(frozen=True)
 class Table:
@@ -21,6 +25,12 @@ class Table:
         """The table from a folder that holds all tables."""
         return self.read(spark, self.path(data_dir))
 
+    def load_spread(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """The table for costly work on each row: dealt out if it is too small to fill all cores."""
+        rows, cores = self.load(spark, data_dir), spark.sparkContext.defaultParallelism
+        is_small = SharedPath(spark, self.path(data_dir)).size() < cores * _BYTES_TO_FILL_A_CORE
+        return rows.repartition(cores) if is_small else rows
+
     def read(self, spark: SparkSession, path: str) -> DataFrame:
         """The rows of a file, or of all files below a folder."""
         return spark.read.schema(self.schema).parquet(path, recursiveFileLookup=True)

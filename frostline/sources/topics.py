@@ -19,16 +19,17 @@ def is_broker(location: str) -> bool:
     return location.startswith(KAFKA_PREFIX)
 
 
-def stream_records(spark: SparkSession, location: str, starting: str = "latest") -> DataFrame:
-    """A topic's records as a stream. ``starting`` is where a broker places a new consumer."""
+def stream_records(spark: SparkSession, location: str) -> DataFrame:
+    """A topic's records as a stream."""
     if not is_broker(location):
         return TOPIC_RECORDS.stream(spark, location)
-    options = consumer_options(location, starting)
-    return from_kafka(spark.readStream.format("kafka").options(**options).load())
+    return from_kafka(spark.readStream.format("kafka").options(**consumer_options(location)).load())
 
 
-def consumer_options(location: str, starting: str = "latest") -> dict[str, str]:
+def consumer_options(location: str) -> dict[str, str]:
+    """A new consumer starts at the latest offsets, unless ``auto.offset.reset`` says otherwise."""
     topic, client = split_location(location)
+    starting = client.pop("kafka.auto.offset.reset", "latest")
     return {**client, "subscribe": topic, "startingOffsets": starting}
 
 

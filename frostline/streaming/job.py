@@ -152,3 +152,9 @@ class Job:
         versions.append(newest)
         if len(versions) > VERSIONS_KEPT:
             SharedPath(self.spark, versions.popleft()).remove()
+
+
+def emit_and_carry(job: Job, results: DataFrame, emitted: Log, carried: Store) -> Writes:
+    """Emit a resumed timeline's new results, and keep each key's last to start the next batch."""
+    results = job.cache(results.select(*emitted.columns, "is_new", "is_last"))
+    return {emitted: results.where("is_new"), carried: results.where("is_last")}

@@ -7,7 +7,7 @@ operator, which sees one row per sensor and batch and leaves the waiting to Spar
 
 from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.streaming.stateful_processor import ExpiredTimerInfo, TimerValues
@@ -17,6 +17,7 @@ from frostline.operators.rolling import value_where
 from frostline.operators.scans import following
 from frostline.operators.timeline import Timeline
 from frostline.session import ship_with_tasks
+from frostline.streaming.job import Job
 
 ship_with_tasks(__name__)
 
@@ -26,6 +27,11 @@ COMMAND_SCHEMA = (
 )
 
 
+def alarm_job(spark: SparkSession, output: str) -> Job:
+    """The job that runs the timers for the job in ``output``, which writes their commands."""
+    return Job(spark, f"{output}/alarm")
+
+
 def timer_commands(timeline: Timeline, starts: Column, stops: Column) -> DataFrame:
     """What each sensor's rows do to its timer when no time passes between them.
 

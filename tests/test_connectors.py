@@ -19,6 +19,7 @@ from frostline.sources import lines, literals, topics
 from frostline.sources.tables import READINGS
 from tests.comparing import rows_of
 from tests.tables import at
+from tests.waiting import rows_taken, running
 
 
 @pytest.fixture
@@ -72,6 +73,8 @@ def test_kafka_locations_become_connector_options():
         "subscribe": "sensor",
         "startingOffsets": "latest",
     }
+    from_start = topics.consumer_options(f"{location}?auto.offset.reset=earliest")
+    assert from_start == servers | {"subscribe": "sensor", "startingOffsets": "earliest"}
     assert Topic(location).options == servers | {"topic": "sensor"}
     with pytest.raises(ValueError, match="topic"):
         topics.consumer_options("kafka://a.invalid:9092")
@@ -117,9 +120,6 @@ def test_tables_and_streams_print_under_their_label(spark, readings_in, capsys):
     console.show(table.select("sensor_id", "ts", "temperature"), "high")
     assert "high> (a,null,1.5)" in capsys.readouterr().out
 
-    query = console.show(READINGS.stream(spark, str(readings_in.source)), "input")
-    try:
+    with running(console.show(READINGS.stream(spark, str(readings_in.source)), "input")) as query:
         query.processAllAvailable()
-        assert sum(progress.numInputRows for progress in query.recentProgress) == 1
-    finally:
-        query.stop()
+        assert rows_taken(query) == 1

@@ -1,6 +1,5 @@
 """The guarantees of a streaming job when it stops, fails and starts again."""
 
-import time
 from pathlib import Path
 
 import pytest
@@ -12,10 +11,11 @@ from frostline.sinks.datasets import Log, Store
 from frostline.sources.tables import READINGS, TEXT_LINES
 from frostline.storage import CHECKPOINT_DIR_SETTING, scratch_folder, scratch_scope
 from frostline.streaming.intake import start_on_readings
-from frostline.streaming.job import VERSIONS_KEPT
+from frostline.streaming.job import VERSIONS_KEPT, Job
 from frostline.streaming.replay import replay
 from tests.comparing import rows_of
-from tests.tables import Landing
+from tests.tables import Landing, at, write_table
+from tests.waiting import running, wait_until
 
 IDS = Log("ids", "reading_id bigint")
 SEEN = Store("seen", "reading_id bigint")
@@ -79,19 +79,29 @@ def test_tasks_that_fail_halfway_double_nothing(readings_in):
 def test_a_running_job_drops_only_its_own_outdated_versions(spark, readings_in):
     readings_in.land((0, "s", 0, 1.0))
     job = readings_in.run(start)
-    query = start(spark, str(readings_in.source), job.output, every="50 milliseconds")
-    try:
+    source = str(readings_in.source)
+    with running(start(spark, source, job.output, every="50 milliseconds")) as query:
         for batch in range(1, VERSIONS_KEPT + 3):
             readings_in.land((batch, "s", 0, 1.0))
-            while query.isActive and job.last_batch < batch:
-                time.sleep(0.05)
-    finally:
-        query.stop()
+            wait_until(lambda batch=batch: job.last_batch == batch)
+        query.processAllAvailable()
     versions = sorted(path.name for path in Path(SEEN.folder(job.output)).iterdir())
     assert versions == ["batch=0", "batch=3", "batch=4", "batch=5"]
     assert job.read(SEEN).count() == 6
 
 
+def test_a_source_that_cannot_replay_starts_afresh_and_adds_to_the_same_datasets(spark, tmp_path):
+    job = Job(spark, str(tmp_path / "output"))
+    for number in (1, 2):
+        folder = write_table(tmp_path / str(number), READINGS, [(number, at(0), "s", 0, 1.0)])
+        connection = READINGS.stream(spark, folder)
+        with running(job.start(connection, record, "50 milliseconds", replayable=False)) as query:
+            query.processAllAvailable()
+    assert contents(job) == ([(1,), (2,)], [(1,), (2,)])
+    with pytest.raises(ValueError, match="pass an interval"):
+        job.start(connection, record, replayable=False)
+
+
 def test_seeding_happens_once_and_finishing_is_final(spark, readings_in):
     job, extra = readings_in.job, spark.range(7, 8).toDF("reading_id")
     assert contents(job) == ([], [])

@@ -12,9 +12,11 @@ from frostline.plans.windows import counted, live
 from frostline.plans.words import counts, trends
 from frostline.sources.tables import READING_LINES, TEMPERATURES, TEXT_LINES, TOPIC_RECORDS
 from frostline.streaming import intake
+from frostline.streaming.wall_clock import alarm_job
 from frostline.streaming.windows import CLOSED_WINDOWS, finish_windows
 from tests.comparing import rows_of
 from tests.tables import Landing, at, write_table
+from tests.waiting import rows_taken, running, wait_until
 
 WINDOW = ("window_start", "sensor_id", "min_temperature")
 
@@ -108,6 +110,23 @@ def test_wall_clock_timers_fire_unless_a_fall_cancels_them(spark, tmp_path, eith
     assert all(began + timedelta(seconds=2) <= alert_at <= ended for _, alert_at in alerts)
 
 
+def test_a_live_timer_survives_a_restart_and_can_be_cancelled_by_a_later_batch(spark, lines_in):
+    output = lines_in.job.output
+    lines_in.land_lines("up, 0, 1", "down, 0, 5")
+    lines_in.run(rises.start_rise_watch)
+    with running(rises.start_rise_alarm(spark, output, hold_seconds=3600)) as alarm:
+        wait_until(lambda: rows_taken(alarm) == 2)
+
+    # Only a sensor whose hour-long timer was cancelled is free to set a short one.
+    for delivery in (["up, 0, 2", "down, 0, 4"], ["up, 0, 3", "down, 0, 6"]):
+        lines_in.land_lines(*delivery)
+        lines_in.run(rises.start_rise_watch)
+    job = alarm_job(spark, output)
+    with running(rises.start_rise_alarm(spark, output, hold_seconds=1)):
+        wait_until(lambda: not job.read(rises.RISE_ALERTS).isEmpty())
+    assert rows_of(job.read(rises.RISE_ALERTS), "sensor_id") == [("down",)]
+
+
 def test_wall_clock_run_ends_when_there_are_no_lines(spark, empty_dir):
     assert rises.rise_alert_wall_clock(spark, empty_dir, 1).collect() == []
 
