@@ -49,6 +49,8 @@ def greatest_value(rows: DataFrame, column: str) -> Column:
 def _pick(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], extreme: Callable[[Column], Column]
 ) -> DataFrame:
-    rest = [name for name in rows.columns if name not in (*keys, *order)]
+    # Grouping turns -0.0 into 0.0, so a floating-point key is taken from the picked row instead.
+    exact = [name for name, kind in rows.dtypes if name in keys and kind != "double"]
+    rest = [name for name in rows.columns if name not in (*exact, *order)]
     picked = aggregate_sorted(rows, keys, extreme(F.struct(*order, *rest)).alias("_picked"))
-    return picked.select(*keys, "_picked.*").select(rows.columns)
+    return picked.select(*exact, "_picked.*").select(rows.columns)

@@ -45,8 +45,8 @@ class Dataset:
         return spark.range(0).select(row.alias("row")).select("row.*").limit(0)
 
     def _save(self, rows: DataFrame, path: str, **options: object) -> None:
-        partitions = list(self.partition_by) or None
-        rows.select(self.columns).write.save(path, self.format, "overwrite", partitions, **options)
+        writer = rows.select(self.columns).write.options(partitionOverwriteMode="static", **options)
+        writer.save(path, self.format, "overwrite", list(self.partition_by) or None)
 
 
 class Report(Dataset):

@@ -12,6 +12,13 @@ from frostline.session import overridden
 
 CHECKPOINT_DIR_SETTING = "spark.checkpoint.dir"
 
+_CACHE_SETTINGS = {
+    # Compressing rows that are read only a few times costs more than it saves.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    # Small shuffle partitions may be merged, or a small batch would write a file for each.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
+
 _scoped_folders: ContextVar[list["SharedPath"]] = ContextVar("scoped_folders")
 
 
@@ -88,8 +95,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors for the length of a block. Lost parts are computed again."""
-    # Compressing rows that are read only a few times costs more than it saves.
-    with overridden(rows.sparkSession, {"spark.sql.inMemoryColumnarStorage.compressed": False}):
+    with overridden(rows.sparkSession, _CACHE_SETTINGS):
         rows.persist()
     try:
         yield rows

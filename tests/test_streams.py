@@ -164,11 +164,12 @@ def test_a_jump_waits_for_its_freeze_across_batches(readings_in):
 
 
 def test_copies_are_recognised_weeks_and_a_restart_later(readings_in):
-    readings_in.land((0, "a", 5, 0.0), (0, "a", -1, math.nan))
+    readings_in.land((0, "a", 5, -0.0), (0, "a", -1, math.nan))
     readings_in.run(resends.start_resend_filter)
-    readings_in.land((10**7, "a", 5, -0.0), (10**7, "a", -1, math.nan), (10**7, "a", 5, 0.1))
+    readings_in.land((10**7, "a", 5, 0.0), (10**7, "a", -1, math.nan), (10**7, "a", 5, 0.1))
     job = readings_in.run(resends.start_resend_filter)
-    assert rows_of(job.read(resends.FIRST_READINGS), "reading_id") == [(1,), (2,), (5,)]
+    kept = rows_of(job.read(resends.FIRST_READINGS), "reading_id", "temperature")
+    assert repr(kept) == "[(1, -0.0), (2, nan), (5, 0.1)]"
 
 
 def test_a_consumer_resumes_from_its_saved_offsets_not_the_latest(topic_in):
