@@ -35,6 +35,7 @@ class Fold:
 
     ``step(row, state)`` gets the ``inputs`` columns as a named tuple, and the state as a tuple, or
     None when unset. It returns any number of output tuples and the new state; None clears it.
+    It may be tried on any row with any state it has returned, so it must have no side effects.
     """
 
     step: Callable[[Any, State], tuple[Iterable[tuple], State]]

@@ -23,8 +23,10 @@ MIN_PIECE_ROWS = 20_000
 MAX_PIECE_ROWS = 1_000_000
 PIECES_PER_PARTITION = 64
 
-# Splitting has a price, so a key must fill this many pieces, and a shuffle partition, to cause it.
+# Splitting has a price. It is paid only if some key fills this many pieces, and has more rows than
+# one core's share of the input or than this many of the largest pieces.
 HOT_PIECES = 5
+FEWEST_CORES = 8
 
 # Cuts lie this many sampled rows apart, so every piece but a key's last has at least as many rows.
 SAMPLES_PER_PIECE = 16
@@ -62,12 +64,11 @@ class Cuts:
             .fillna(0, [FIRST_PIECE, LAST_PIECE])
             .withColumns({"_position": F.struct(*self.order), "_passed": F.lit(0)})
         )
-        passed = F.col("_passed")
         for bit in reversed(range(self.most_per_key.bit_length())):
-            is_beyond = F.get("_cuts", passed + (2**bit - 1)) < F.col("_position")
-            rows = rows.withColumn("_passed", passed + F.when(is_beyond, 2**bit).otherwise(0))
+            is_beyond = f"get(_cuts, _passed + {2**bit - 1}) < _position"
+            rows = rows.withColumn("_passed", F.expr(f"_passed + if({is_beyond}, {2**bit}, 0)"))
         # Going through a generator stops the optimizer from inlining the search into later filters.
-        piece = F.explode(F.array(F.col(FIRST_PIECE) + passed))
+        piece = F.explode(F.array(F.col(FIRST_PIECE) + F.col("_passed")))
         return rows.drop("_cuts", "_position").withColumn(PIECE, piece).drop("_passed")
 
     def rows_before_pieces(self) -> DataFrame:
@@ -87,11 +88,10 @@ def find_cuts(rows: DataFrame, keys: tuple[str, ...], order: tuple[str, ...]) ->
         total, heaviest = sizes.agg(F.sum("_rows"), F.max("_rows")).first()
         if not total:
             return None
-        even_share = total / shuffle_partitions(spark)
-        piece_rows = max(
-            smallest, min(even_share / PIECES_PER_PARTITION, MAX_PIECE_ROWS), total / MAX_CUTS
-        )
-        if heaviest <= max(HOT_PIECES * piece_rows, min(even_share, HOT_PIECES * MAX_PIECE_ROWS)):
+        even_piece = total / (shuffle_partitions(spark) * PIECES_PER_PARTITION)
+        piece_rows = max(smallest, min(even_piece, MAX_PIECE_ROWS), total / MAX_CUTS)
+        per_core = total / max(spark.sparkContext.defaultParallelism, FEWEST_CORES)
+        if heaviest <= max(HOT_PIECES * piece_rows, min(per_core, HOT_PIECES * MAX_PIECE_ROWS)):
             return None
         return _cut(sample.sample(smallest / piece_rows, seed=2**40), keys, order)
 

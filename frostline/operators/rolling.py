@@ -35,21 +35,27 @@ def runs(timeline: Timeline, label: str, clock: str = "received_at") -> DataFram
     Adds the ``run_no`` within its key, its ``reading_count``, and the clock on its last row
     (``ended_at``) and on the row after that (``next_started_at``).
     """
-    value = F.col(label)
-    opens, closes = ~value.eqNullSafe(F.col("_before")), ~value.eqNullSafe(F.col("_after"))
-    ending = F.when(closes, F.struct("_no", F.col(clock).alias("ended_at"), "_next_at"))
+    number, opens, is_last = F.col("_no"), F.col("_opens"), F.col("_is_last")
+    # A run ends just before the row that opens the next one, or else on its key's last row.
+    before_here = _ending(number - 1, F.col("_before_at"), F.col(clock))
+    here = _ending(number, F.col(clock), F.lit(None))
     marked = (
-        timeline.with_previous(_before=label)
-        .scan(_no=row_count(), _after=following(label), _next_at=following(clock))
-        .scan(run_no=running_sum(opens.cast("int")), _ending=following(ending))
+        timeline.with_columns(_is_last=timeline.is_last)
+        .with_previous(_before=label, _before_at=clock)
+        .scan(_no=row_count())
+        .with_columns(_opens=~F.col(label).eqNullSafe(F.col("_before")))
+        .scan(
+            run_no=running_sum(opens.cast("int")),
+            _ending=following(F.when(opens, before_here).when(is_last, here)),
+        )
     )
-    end = F.coalesce(ending, "_ending")
+    ending = F.coalesce("_ending", here)
     return marked.rows.where(opens).select(
         *timeline.to_frame().columns,
         "run_no",
-        (end["_no"] - F.col("_no") + 1).alias("reading_count"),
-        end["ended_at"].alias("ended_at"),
-        end["_next_at"].alias("next_started_at"),
+        (ending["last_no"] - number + 1).alias("reading_count"),
+        ending["last_at"].alias("ended_at"),
+        ending["next_at"].alias("next_started_at"),
     )
 
 
@@ -73,3 +79,7 @@ def exact_quantiles(
         F.count("*").alias("value_count"),
         *(quantile(share).alias(name) for name, share in shares.items()),
     )
+
+
+def _ending(last_no: Column, last_at: Column, next_at: Column) -> Column:
+    return F.struct(last_no.alias("last_no"), last_at.alias("last_at"), next_at.alias("next_at"))
