@@ -21,7 +21,7 @@ WATCHED_PREFIX = "sensor_1"
 # What a working probe can measure, in degrees Fahrenheit.
 PLAUSIBLE_RANGE = (-100.0, 300.0)
 
-# By default, models learn from the readings received before this moment and judge the rest.
+# By default, models learn from the readings received before this moment and score the rest.
 TRAINING_END = datetime(2025, 3, 12)
 
 

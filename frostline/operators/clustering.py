@@ -27,7 +27,18 @@ def cluster(points: DataFrame, key: str, x: str, y: str, clusters: int) -> DataF
     count = points.count()
     if not count:
         return points.withColumns({"cluster_no": F.lit(1), "centre": F.array(x, y)})
-    seeds = _equal_group_means(points, key, x, y, clusters, count)
+    start = _equal_group_means(points, key, x, y, clusters, count)
+    seeds, means = _refine(points, x, y, start, clusters, TOLERATED_STRAYS * count)
+    nearest = _nearest(x, y, seeds)
+    numbers = [sorted(means).index(mean) + 1 for mean in means]
+    centres = F.array(*(F.lit(list(mean)) for mean in means))
+    return points.withColumns({"cluster_no": F.lit(numbers)[nearest], "centre": centres[nearest]})
+
+
+def _refine(
+    points: DataFrame, x: str, y: str, seeds: list[Point], clusters: int, tolerated: float
+) -> tuple[list[Point], list[Point]]:
+    """Lloyd's iteration. Returns the final seeds, and the mean of the points nearest to each."""
     groups = _groups(points, x, y, seeds, seeds)
     while True:
         means = [(group.x, group.y) for group in groups]
@@ -37,15 +48,10 @@ def cluster(points: DataFrame, key: str, x: str, y: str, clusters: int) -> DataF
             continue
         seeds = [seeds[group.number] for group in groups]
         regrouped = _groups(points, x, y, means, seeds)
-        if sum(group.newcomers for group in regrouped) <= TOLERATED_STRAYS * count:
-            break
+        if sum(group.newcomers for group in regrouped) <= tolerated:
+            return seeds, means
         seeds, groups = means, regrouped
 
-    nearest = _nearest(x, y, seeds)
-    numbers = [sorted(means).index(mean) + 1 for mean in means]
-    centres = F.array(*(F.lit(list(mean)) for mean in means))
-    return points.withColumns({"cluster_no": F.lit(numbers)[nearest], "centre": centres[nearest]})
-
 
 def _equal_group_means(
     points: DataFrame, key: str, x: str, y: str, clusters: int, count: int
@@ -68,8 +74,8 @@ def _groups(
         points.withColumn("number", _nearest(x, y, seeds))
         .groupBy("number")
         .agg(
-            F.avg(x).alias("x"),
-            F.avg(y).alias("y"),
+            _mean(x).alias("x"),
+            _mean(y).alias("y"),
             F.count_if(is_newcomer).alias("newcomers"),
             ((F.min(x) < F.max(x)) | (F.min(y) < F.max(y))).alias("is_mixed"),
         )
@@ -77,6 +83,11 @@ def _groups(
     return sorted(groups.collect())
 
 
+def _mean(column: str) -> Column:
+    """Aggregate: the mean, kept within the values' range so that equal values give it exactly."""
+    return F.least(F.greatest(F.avg(column), F.min(column)), F.max(column))
+
+
 def _farthest(
     points: DataFrame, x: str, y: str, seeds: Sequence[Point], groups: Sequence[Row]
 ) -> Point | None:

@@ -18,13 +18,14 @@ from pyspark.sql import functions as F
 from frostline.session import shuffle_partitions
 from frostline.storage import cached
 
+# Many pieces per shuffle partition let hashing even out the load.
 MIN_PIECE_ROWS_SETTING = "spark.frostline.minPieceRows"
 MIN_PIECE_ROWS = 20_000
 MAX_PIECE_ROWS = 1_000_000
 PIECES_PER_PARTITION = 64
 
-# Splitting has a price. It is paid only if some key fills this many pieces, and has more rows than
-# one core's share of the input or than this many of the largest pieces.
+# Splitting has a price, so it takes a key that fills this many pieces and would also keep the other
+# cores waiting. An application that has only just started may report fewer cores than it will get.
 HOT_PIECES = 5
 FEWEST_CORES = 8
 

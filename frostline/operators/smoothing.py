@@ -44,6 +44,7 @@ def smooth(timeline: Timeline, value: str, weight: float) -> DataFrame:
 
 
 def _start_values(timeline: Timeline, decay: float) -> DataFrame:
+    """For each piece of a hot key, the smoothed value at the end of the piece before."""
     piece = Window.partitionBy(*timeline.grouping)
     rows_after = F.count("*").over(piece) - F.row_number().over(piece.orderBy(*timeline.order))
     whole_decay = F.when(F.col(PIECE) == F.col(FIRST_PIECE), 0.0).otherwise(
@@ -65,6 +66,7 @@ def _solve(steps: DataFrame) -> DataFrame:
 
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compose each row's map with ever longer spans of earlier ones, a whole batch at a time."""
     carried = 0.0
     for batch in batches:
         factor, term = np.array(batch["_factor"]), np.array(batch["_term"])

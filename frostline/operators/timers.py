@@ -88,6 +88,7 @@ def _follow(batches: Iterator[pa.RecordBatch], clock: str, hold: int) -> Iterato
 
 
 def _marked(batch: pa.RecordBatch, marks: list[bool], clock: str, hold: int) -> pa.RecordBatch:
+    """The batch with its marks, less those of timers that a later piece cancels."""
     is_spared = _values(batch, clock, 0) + hold <= _values(batch, "_later_stop", _NEVER)
     rows = batch.select([name for name in batch.schema.names if name not in _CONTROLS])
     return rows.append_column("_lasts", pa.array(np.array(marks) & is_spared))
@@ -142,16 +143,20 @@ def _outcomes(
     The first ``latest_due`` at or after the inherited due time selects the timer ``leaving`` the
     piece. A timer due later than all of them runs through the piece untouched.
     """
+    # Two positions past the last row stand for "no row sets the timer again": because no row
+    # starts one after it is free, or because it is still running when the piece ends.
     count = len(clock)
     ends_idle, outlasts = count, count + 1
 
     def first_from(flags: np.ndarray) -> np.ndarray:
+        """For every position, the first flagged row at or after it."""
         marked = np.append(np.where(flags, np.arange(count), count), count)
         return np.minimum.accumulate(marked[::-1])[::-1]
 
     next_start, next_stop = np.append(first_from(starts), outlasts), first_from(stops)
 
     def next_setter(first_row: np.ndarray | int, due: np.ndarray) -> np.ndarray:
+        """The row that sets the next timer, once one running at ``first_row`` is out of the way."""
         expiry = np.searchsorted(clock, due)
         free = np.minimum(np.where(expiry < count, expiry, outlasts), next_stop[first_row] + 1)
         return next_start[free]
@@ -173,6 +178,7 @@ def _outcomes(
 
 
 def _hand_over(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Go through each key's pieces in order, looking up the timer that one leaves to the next."""
     due = _IDLE
     for batch in batches:
         inherited = []

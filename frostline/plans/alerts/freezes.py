@@ -90,6 +90,8 @@ def start_freeze_throttle(
     def step(job: Job, readings: DataFrame) -> Writes:
         freezing = readings.where(is_complete() & is_freezing()).drop("ts", "temperature")
         timeline = resumed(job.read(LAST_SENT), freezing.withColumn("readings", F.lit(1)))
+        # Counting each sensor's readings down to its last gives the gaps between sent alerts, and
+        # leaves on the last one what the next batch must know.
         counted = timeline.scan(through=running_sum("readings"), overall=total("readings"))
         from_here_on = F.col("overall") - F.col("through") + F.col("readings")
         counted = counted.with_columns(readings=from_here_on).drop("through", "overall")
@@ -143,12 +145,12 @@ def start_jump_then_freeze(
     def step(job: Job, readings: DataFrame) -> Writes:
         timeline = resumed(job.read(WAITING_JUMPS), readings.where(is_measured()).drop("ts"))
         freeze = F.when(F.col("is_new") & is_freezing(), F.struct(*ARRIVAL, "temperature"))
-        judged = (
+        marked = (
             timeline.with_previous(last_temperature="temperature")
             .scan(freeze=following(freeze))
             .with_columns(jumped=F.coalesce("is_waiting", is_jump()))
         )
-        notable = job.cache(judged.to_frame().where("jumped OR is_last"))
+        notable = job.cache(marked.to_frame().where("jumped OR is_last"))
 
         deadline = F.col("received_at") + seconds(within_seconds)
         has_time = deadline >= greatest_value(notable, "received_at")

@@ -69,8 +69,8 @@ def learn_jump_limits(
     JUMP_LIMITS.replace(sensors.withColumns({"jump_limit": limit, "learned": learned}), output)
 
     # Between two stored tables, adaptive execution can broadcast this join or split a hot sensor.
-    judged = later.join(JUMP_LIMITS.read(spark, output), "sensor_id")
-    alerts = judged.where(F.col("step") > F.col("jump_limit"))
+    marked = later.join(JUMP_LIMITS.read(spark, output), "sensor_id")
+    alerts = marked.where(F.col("step") > F.col("jump_limit"))
     return alerts.select("reading_id", "sensor_id", "step", "jump_limit", "learned")
 
 

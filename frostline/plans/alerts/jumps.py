@@ -120,10 +120,10 @@ def _find_jumps(
     job: Job, readings: DataFrame, limit: float, unset: float | None, forget_after: int | None
 ) -> Writes:
     timeline = resumed(job.read(LAST_TEMPERATURES), readings.drop("ts"))
-    judged = with_last_temperature(timeline, unset=unset, forget_after=forget_after).with_columns(
+    marked = with_last_temperature(timeline, unset=unset, forget_after=forget_after).with_columns(
         alerts=F.col("is_new") & is_jump(limit), is_first_reading=F.isnull("last_received_at")
     )
-    notable = job.cache(judged.to_frame().where("alerts OR is_last"))
+    notable = job.cache(marked.to_frame().where("alerts OR is_last"))
     remembered = notable.where("is_last")
     if forget_after is not None:
         cutoff = greatest_value(remembered, "received_at") - seconds(forget_after)

@@ -21,7 +21,7 @@ ship_with_tasks(__name__)
 
 
 def classify_jump(reading: Any, state: State) -> tuple[list[tuple], State]:
-    """Judge a jump by the reading after it: a ``spike`` if that comes back, else a ``shift``.
+    """Classify a jump by the reading after it: a ``spike`` if that comes back, else a ``shift``.
 
     A reading that is not finite is a ``fault``. It clears the state and leaves a jump just before
     it ``unresolved``.

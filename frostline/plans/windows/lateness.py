@@ -50,9 +50,9 @@ def start_late_readings(
     def divert_late(job: Job, readings: DataFrame) -> Writes:
         readings = readings.where(is_timed())
         missed = windows.count_ended(F.col("ts"), by=F.col("watermark"))
-        judged = under_watermark(job, readings, delay).withColumn("missed_windows", missed)
+        marked = under_watermark(job, readings, delay).withColumn("missed_windows", missed)
         _, saved = advance_watermark(job, readings, F.col("ts") - delay)
-        return {LATE_READINGS: judged.where("missed_windows > 0")} | saved
+        return {LATE_READINGS: marked.where("missed_windows > 0")} | saved
 
     return start_on_readings(spark, source, output, divert_late, every)
 

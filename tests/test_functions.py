@@ -76,8 +76,8 @@ def test_clocks_ignore_the_sessions_daylight_saving(assert_maps):
 def test_limits_are_strict_and_nan_meets_none(spark):
     values = [(1, 30.0, 20.0), (2, 32.0, 21.9), (3, math.nan, 0.0), (4, math.inf, math.inf)]
     readings = spark.createDataFrame(values, "n int, temperature double, last_temperature double")
-    judged = readings.withColumns({"high": is_high(), "cold": is_freezing(), "jump": is_jump()})
-    assert rows_of(judged, "n", "high", "cold", "jump") == [
+    marked = readings.withColumns({"high": is_high(), "cold": is_freezing(), "jump": is_jump()})
+    assert rows_of(marked, "n", "high", "cold", "jump") == [
         (1, False, True, False),
         (2, True, False, True),
         (3, False, False, False),

@@ -1,5 +1,6 @@
 """Estimates against their error bounds, iterations against NumPy, and models on held-out days."""
 
+import statistics
 from collections import Counter
 
 import numpy as np
@@ -38,7 +39,7 @@ def area_under_roc(scores: pd.Series, outcomes: pd.Series) -> float:
 
 def assert_good_clusters(result: pd.DataFrame) -> None:
     points = result[["low", "high"]]
-    centres = points.groupby(result.cluster_no).mean()
+    centres = points.groupby(result.cluster_no).agg(statistics.mean)
     assert list(centres.index) == list(range(1, min(4, len(points.drop_duplicates())) + 1))
     assert centres.to_numpy().tolist() == sorted(centres.to_numpy().tolist())
     own = result[["centre_low", "centre_high"]].to_numpy()
@@ -130,6 +131,15 @@ def test_no_cluster_is_empty_or_missing_when_profiles_repeat(spark, tmp_path, le
     assert_good_clusters(profiles.sensor_profile_clusters(spark, folder).toPandas())
 
 
+def test_centres_that_tie_in_their_low_are_ordered_by_their_high(spark, tmp_path):
+    highs = [0.7] * 3 + [0.8] + [0.9] * 7 + [np.nextafter(0.9, 1)] * 30
+    values = [(f"s{n}", value) for n, high in enumerate(highs) for value in (0.1, high)]
+    rows = [(n, at(0), sensor, 0, value) for n, (sensor, value) in enumerate(values)]
+    result = profiles.sensor_profile_clusters(spark, write_table(tmp_path, READINGS, rows))
+    numbered = rows_of(result.select("cluster_no", "centre_high").distinct())
+    assert numbered == list(enumerate(sorted(set(highs)), start=1))
+
+
 def test_forecast_beats_the_last_value_on_later_days(spark, medium_dir):
     result = forecast.next_temperature_forecast(spark, medium_dir).toPandas()
     errors = result[["predicted", "last_temperature"]].sub(result.temperature, axis=0)
@@ -145,22 +155,22 @@ def test_freeze_risk_ranks_like_coldness_and_beats_any_constant(spark, medium_di
     assert ((result.risk - result.froze) ** 2).mean() < 0.9 * result.froze.var(ddof=0)
 
 
-def test_models_judge_exactly_the_readings_they_should(spark, odd_dir, either_way):
+def test_models_score_exactly_the_readings_they_should(spark, odd_dir, either_way):
     order = ["received_at", "reading_id"]
     plausible = readings_where("temperature BETWEEN -100 AND 300", odd_dir).sort_values(order)
     sensors = plausible.groupby("sensor_id").temperature
-    is_judged = (sensors.cumcount() >= 3) & (plausible.received_at >= TRAINING_END)
-    expected = zip(plausible.reading_id[is_judged], sensors.shift()[is_judged], strict=True)
+    is_scored = (sensors.cumcount() >= 3) & (plausible.received_at >= TRAINING_END)
+    expected = zip(plausible.reading_id[is_scored], sensors.shift()[is_scored], strict=True)
     predicted = forecast.next_temperature_forecast(spark, odd_dir)
     assert rows_of(predicted, "reading_id", "last_temperature") == sorted(expected)
 
     finite = readings_where("isfinite(temperature)", odd_dir).sort_values(order)
     ahead = finite.groupby("sensor_id").temperature.shift(list(range(-10, 0)))
-    is_judged = ahead.notna().all(axis=1) & (finite.temperature >= 32)
-    is_judged &= finite.received_at >= TRAINING_END
-    expected = zip(finite.reading_id[is_judged], (ahead < 32).any(axis=1)[is_judged], strict=True)
+    is_scored = ahead.notna().all(axis=1) & (finite.temperature >= 32)
+    is_scored &= finite.received_at >= TRAINING_END
+    expected = zip(finite.reading_id[is_scored], (ahead < 32).any(axis=1)[is_scored], strict=True)
     scored = freeze_risk.freeze_risk_model(spark, odd_dir)
-    assert is_judged.any()
+    assert is_scored.any()
     assert rows_of(scored, "reading_id", "froze") == sorted(expected)
 
 
