@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from frostline.functions.clocks import in_utc
 from frostline.operators.scans import row_count
 from frostline.operators.timeline import Timeline
-from frostline.sources.tables import READING_LINES, Table
+from frostline.sources.tables import READING_LINES, Table, landing_files
 from frostline.storage import materialize
 
 SOCKET_PREFIX = "socket://"
@@ -47,7 +47,7 @@ def stream_lines(spark: SparkSession, location: str, table: Table = READING_LINE
         return from_socket(received, location)
     if location.startswith(TEXT_PREFIX):
         path = location.removeprefix(TEXT_PREFIX)
-        return _from_files(spark.readStream.text(path, recursiveFileLookup=True))
+        return _from_files(landing_files(spark).text(path))
     return table.stream(spark, location)
 
 

@@ -3,12 +3,22 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from frostline.storage import SharedPath
 
+MAX_BATCH_BYTES_SETTING = "spark.frostline.maxBatchBytes"
+
 _BYTES_TO_FILL_A_CORE = 16 * 2**20
 
 
+def landing_files(spark: SparkSession) -> DataStreamReader:
+    """A reader of the files below a folder that takes a backlog in batches of the set size."""
+    reader = spark.readStream.option("recursiveFileLookup", True)
+    limit = spark.conf.get(MAX_BATCH_BYTES_SETTING, None)
+    return reader.option("maxBytesPerTrigger", limit) if limit else reader
+
+
 @dataclass(frozen=True)
 class Table:
     """A table's name and schema and, for a feed, the columns that give its arrival order."""
@@ -37,7 +47,7 @@ class Table:
 
     def stream(self, spark: SparkSession, path: str) -> DataFrame:
         """The rows of files as they land below a folder."""
-        return spark.readStream.schema(self.schema).parquet(path, recursiveFileLookup=True)
+        return landing_files(spark).schema(self.schema).parquet(path)
 
 
 READINGS = Table(

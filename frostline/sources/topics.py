@@ -1,7 +1,7 @@
 """Topic records from ``kafka://host:port[,host:port]/topic`` or from a stored log in Parquet.
 
-A Kafka location may end in client settings, as in ``?group.id=alerts``, and needs Spark's Kafka
-connector on the class path.
+A Kafka location needs Spark's Kafka connector on the class path. It may end in client settings and
+connector options, as in ``?group.id=alerts&maxOffsetsPerTrigger=1000000``.
 """
 
 from urllib.parse import parse_qsl, urlsplit
@@ -40,7 +40,7 @@ def split_location(location: str) -> tuple[str, dict[str, str]]:
     if not (is_broker(location) and address.netloc and topic):
         raise ValueError(f"expected {KAFKA_PREFIX}host:port/topic, got {location!r}")
     settings = {"bootstrap.servers": address.netloc, **dict(parse_qsl(address.query))}
-    return topic, {f"kafka.{name}": value for name, value in settings.items()}
+    return topic, {f"kafka.{k}" if "." in k else k: value for k, value in settings.items()}
 
 
 def from_kafka(fetched: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from frostline.session import overridden, run_together
 from frostline.sinks.datasets import BATCH, Log, Sink, Store
 from frostline.storage import SharedPath, cached, scratch_scope
+from frostline.streaming.state_store import state_store_settings
 
 Writes = dict[Sink, DataFrame]
 Step = Callable[["Job", DataFrame], Writes]
@@ -29,16 +30,6 @@ FINAL_BATCH = 10**12
 # A reader of a store can go on with its version until this many newer ones are published.
 VERSIONS_KEPT = 3
 
-# State of Spark's own operators goes on disk rather than on the heap, unless the session disagrees.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-IDLE_BATCHES_SETTING = "spark.sql.streaming.noDataMicroBatches.enabled"
-
 _STARTING = threading.Lock()
 
 
@@ -97,13 +88,9 @@ class Job:
         A source that is not ``replayable``, such as a socket, has no position to go back to. It
         gets a new checkpoint with every start, while the job's datasets carry on.
         """
-        if self.last_batch == FINAL_BATCH:
-            raise ValueError(f"the job in {self.output} has finished and cannot take more input")
         if not (replayable or every):
             raise ValueError("a live connection is never caught up with; pass an interval as every")
-        checkpoint, first_batch = f"{self.output}/_checkpoint", 0
-        if not replayable:
-            checkpoint, first_batch = f"{checkpoint}-{uuid.uuid4().hex}", self.next_batch
+        checkpoint, first_batch = self._checkpoint(replayable)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = (
             stream.writeStream.outputMode(mode)
@@ -111,19 +98,28 @@ class Job:
             .option("checkpointLocation", checkpoint)
             .trigger(**trigger)
         )
+        is_stateful = has_timers or mode != "append"
         # A query copies the session's settings as it starts, so starts must take turns.
-        with _STARTING, overridden(self.spark, self._query_settings(has_timers)):
-            return writer.start()
+        with _STARTING:
+            settings = state_store_settings(self.spark, has_timers) if is_stateful else {}
+            with overridden(self.spark, settings):
+                return writer.start()
 
     def finish(self, writes: Writes) -> None:
         """Publish what a stopped job still holds back, now that its input has ended for good."""
         if self.last_batch != FINAL_BATCH:
             self._publish(FINAL_BATCH, writes)
 
-    def _query_settings(self, has_timers: bool) -> dict[str, object]:
-        """Timers need RocksDB, and batches that run while no rows arrive."""
-        chosen = {name: self.spark.conf.get(name, value) for name, value in STATE_SETTINGS.items()}
-        return (STATE_SETTINGS if has_timers else chosen) | {IDLE_BATCHES_SETTING: has_timers}
+    def _checkpoint(self, replayable: bool) -> tuple[str, int]:
+        """The checkpoint to run from, and the job's number for that checkpoint's first batch."""
+        if self.last_batch == FINAL_BATCH:
+            raise ValueError(f"the job in {self.output} has finished and cannot take more input")
+        checkpoint = f"{self.output}/_checkpoint"
+        if not replayable:
+            return f"{checkpoint}-{uuid.uuid4().hex}", self.next_batch
+        if self.next_batch and not SharedPath(self.spark, checkpoint).exists():
+            raise ValueError(f"the job in {self.output} has lost its checkpoint")
+        return checkpoint, 0
 
     def _run(self, step: Step, rows: DataFrame, batch: int) -> None:
         expected = self.next_batch

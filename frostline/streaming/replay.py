@@ -11,8 +11,8 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from frostline.session import shuffle_partitions
-from frostline.sources.tables import Table
+from frostline.session import overridden, shuffle_partitions
+from frostline.sources.tables import MAX_BATCH_BYTES_SETTING, Table
 from frostline.storage import SharedPath, scratch_folder
 from frostline.streaming.job import Job
 
@@ -33,7 +33,10 @@ def replay(
     """Feed whole tables to ``start(spark, *sources, output, **options)`` and wait for the end."""
     output = output or scratch_folder(spark, "job")
     for sources in _deliveries(spark, data_dir, feeds):
-        start(spark, *sources, output, **options).awaitTermination()
+        # The files of one delivery are in no order, so they must go into the same batch.
+        with overridden(spark, {MAX_BATCH_BYTES_SETTING: ""}):
+            query = start(spark, *sources, output, **options)
+        query.awaitTermination()
     return Job(spark, output)
 
 

@@ -68,7 +68,8 @@ def test_socket_lines_of_one_instant_keep_their_order(spark):
 def test_kafka_locations_become_connector_options():
     servers = {"kafka.bootstrap.servers": "a.invalid:9092,b.invalid:9092"}
     location = "kafka://a.invalid:9092,b.invalid:9092/sensor"
-    assert topics.consumer_options(f"{location}?group.id=alerts") == servers | {
+    assert topics.consumer_options(f"{location}?group.id=alerts&minPartitions=9") == servers | {
+        "minPartitions": "9",
         "kafka.group.id": "alerts",
         "subscribe": "sensor",
         "startingOffsets": "latest",

@@ -7,8 +7,9 @@ from pyspark import TaskContext
 from pyspark.errors import StreamingQueryException
 
 from frostline.plans.words.counts import COUNT_UPDATES, start_word_count
+from frostline.session import overridden
 from frostline.sinks.datasets import Log, Store
-from frostline.sources.tables import READINGS, TEXT_LINES
+from frostline.sources.tables import MAX_BATCH_BYTES_SETTING, READINGS, TEXT_LINES
 from frostline.storage import CHECKPOINT_DIR_SETTING, scratch_folder, scratch_scope
 from frostline.streaming.intake import start_on_readings
 from frostline.streaming.job import VERSIONS_KEPT, Job
@@ -61,6 +62,14 @@ def test_a_batch_published_just_before_a_crash_is_not_counted_again(spark, tmp_p
     assert rows_of(job.read(COUNT_UPDATES)) == [("a", 2), ("a", 3), ("b", 1)]
 
 
+def test_a_job_does_not_go_on_without_its_checkpoint(readings_in):
+    readings_in.land((0, "s", 0, 1.0))
+    checkpoint = Path(readings_in.run(start).output, "_checkpoint")
+    checkpoint.rename(checkpoint.with_name("_elsewhere"))
+    with pytest.raises(ValueError, match="lost its checkpoint"):
+        readings_in.run(start)
+
+
 def test_tasks_that_fail_halfway_double_nothing(readings_in):
     def fail_first_attempts(batches):
         for batch in batches:
@@ -115,6 +124,14 @@ def test_seeding_happens_once_and_finishing_is_final(spark, readings_in):
         readings_in.run(start)
 
 
+def test_a_backlog_is_taken_in_batches_of_the_set_size(spark, readings_in):
+    for seconds in range(3):
+        readings_in.land((seconds, "s", 0, 1.0))
+    with overridden(spark, {MAX_BATCH_BYTES_SETTING: 1}):
+        job = readings_in.run(start)
+    assert (job.next_batch, job.read(SEEN).count()) == (3, 3)
+
+
 def test_a_replay_delivers_every_row_once_in_arrival_order(spark, odd_dir, splitting):
     batches = []
 
@@ -122,7 +139,8 @@ def test_a_replay_delivers_every_row_once_in_arrival_order(spark, odd_dir, split
         batches.append(rows_of(rows, *READINGS.arrival))
         return record(job, rows)
 
-    replay(spark, start, odd_dir, READINGS, step=remember)
+    with overridden(spark, {MAX_BATCH_BYTES_SETTING: 1}):
+        replay(spark, start, odd_dir, READINGS, step=remember)
     assert len(batches) == 3
     assert sum(batches, []) == rows_of(READINGS.load(spark, odd_dir), *READINGS.arrival)
 
