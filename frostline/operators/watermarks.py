@@ -8,12 +8,17 @@ run dropped.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from frostline.operators.scans import earlier_max
+from frostline.operators.scans import earlier_max, running_min
 from frostline.operators.timeline import ARRIVAL, Timeline
+from frostline.operators.windows import Windows
+from frostline.storage import materialize
 
 # Seconds of disorder that the event-time jobs tolerate by default.
 WATERMARK_DELAY = 1
 
+# About two months of windows five seconds apart. More are joined by a shuffle.
+MAX_BROADCAST_WINDOWS = 1_000_000
+
 
 def with_watermark(
     readings: DataFrame, delay: int = WATERMARK_DELAY, at_least: Column | None = None
@@ -29,6 +34,38 @@ def with_watermark(
     return stream.to_frame()
 
 
+def assign_with_lateness(
+    readings: DataFrame, windows: Windows, delay: int = WATERMARK_DELAY
+) -> DataFrame:
+    """Assign readings to their windows; ``is_late`` says if the window had closed on arrival.
+
+    All that this takes from the watermark is the arrival that closed each window. That is one row
+    per window, whatever the number of sensors, so the readings are never put in arrival order.
+    """
+    closers = materialize(_first_closers(readings, windows, delay), "closers")
+    # Whatever closes a window closes all earlier ones too.
+    backwards = Timeline.of(closers.withColumn("_age", -F.col("window_start")), [], ["_age"])
+    closings = backwards.scan(_closed_by=running_min("_closer")).rows
+    closings = closings.select("window_start", "_closed_by")
+    if closers.count() <= MAX_BROADCAST_WINDOWS:
+        closings = F.broadcast(closings)
+    is_late = F.coalesce(F.col("_closed_by") < F.struct(*ARRIVAL), F.lit(False))
+    assigned = windows.assign(readings, F.col("ts")).join(closings, "window_start", "left")
+    return assigned.withColumn("is_late", is_late).drop("_closed_by")
+
+
 def has_closed(window_end: Column, watermark: Column) -> Column:
     """Whether a window ends at or before the watermark; false while there is no watermark."""
     return F.coalesce(window_end <= watermark, F.lit(False))
+
+
+def _first_closers(readings: DataFrame, windows: Windows, delay: int) -> DataFrame:
+    """Every window that matters, with the first arrival that closes it but no later one."""
+    reaches = readings.groupBy(windows.last_ended(F.col("ts") - delay).alias("_closes")).agg(
+        F.min(F.struct(*ARRIVAL)).alias("_first"),
+        windows.starts(F.min("ts"), F.max("ts")).alias("_enters"),
+    )
+    involved = F.explode(F.array_append("_enters", F.col("_closes")))
+    closer = F.when(F.col("window_start") == F.col("_closes"), F.col("_first"))
+    by_window = reaches.withColumn("window_start", involved).groupBy("window_start")
+    return by_window.agg(F.min(closer).alias("_closer"))

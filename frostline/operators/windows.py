@@ -36,8 +36,15 @@ class Windows:
         """Repeat each row for every window that holds its point, adding ``window_start``."""
         if self.size == self.slide:
             return rows.withColumn("window_start", self._last_start(point))
-        starts = F.sequence(self._first_start(point), self._last_start(point), F.lit(self.slide))
-        return rows.withColumn("window_start", F.explode(starts))
+        return rows.withColumn("window_start", F.explode(self.starts(point, point)))
+
+    def starts(self, low: Column, high: Column) -> Column:
+        """The starts of all windows that hold a point from ``low`` to ``high``, as an array."""
+        return F.sequence(self._first_start(low), self._last_start(high), F.lit(self.slide))
+
+    def last_ended(self, by: Column) -> Column:
+        """The start of the last window that ends at or before ``by``."""
+        return self._last_start(by - self.size)
 
     def count_ended(self, point: Column, by: Column) -> Column:
         """How many of the windows that hold a point end at or before ``by``; null if none does."""
@@ -49,7 +56,7 @@ class Windows:
         return floor_to(point, self.slide, self.offset)
 
     def _first_start(self, point: Column) -> Column:
-        return self._last_start(point - self.size) + self.slide
+        return self.last_ended(point) + self.slide
 
 
 # The windows of the standing minimum reports, in seconds.

@@ -9,7 +9,12 @@ from frostline.functions.readings import is_measured, is_timed
 from frostline.operators.picking import upsert
 from frostline.operators.scans import earlier_max, running_min
 from frostline.operators.timeline import ARRIVAL, Timeline, by_arrival
-from frostline.operators.watermarks import WATERMARK_DELAY, has_closed, with_watermark
+from frostline.operators.watermarks import (
+    WATERMARK_DELAY,
+    assign_with_lateness,
+    has_closed,
+    with_watermark,
+)
 from frostline.operators.windows import SLIDING, TUMBLING, Windows
 from frostline.sinks.datasets import Log, Report
 from frostline.sources.tables import READINGS
@@ -17,7 +22,7 @@ from frostline.storage import materialize, scratch_folder
 from frostline.streaming.intake import start_on_readings
 from frostline.streaming.job import Job, Writes
 from frostline.streaming.replay import replay
-from frostline.streaming.windows import advance_watermark, under_watermark
+from frostline.streaming.windows import advance_watermark, saved_watermark
 
 LATE_READINGS = Log("late_readings", f"{READINGS.schema}, watermark bigint, missed_windows int")
 STREAMED_MINIMA = Report(
@@ -50,9 +55,10 @@ def start_late_readings(
     def divert_late(job: Job, readings: DataFrame) -> Writes:
         readings = readings.where(is_timed())
         missed = windows.count_ended(F.col("ts"), by=F.col("watermark"))
-        marked = under_watermark(job, readings, delay).withColumn("missed_windows", missed)
+        marked = with_watermark(readings, delay, at_least=saved_watermark(job))
+        late = marked.withColumn("missed_windows", missed).where("missed_windows > 0")
         _, saved = advance_watermark(job, readings, F.col("ts") - delay)
-        return {LATE_READINGS: marked.where("missed_windows > 0")} | saved
+        return {LATE_READINGS: late} | saved
 
     return start_on_readings(spark, source, output, divert_late, every)
 
@@ -68,10 +74,10 @@ def correct_minima(
 ) -> DataFrame:
     """Store the 10-second minima as streamed, their corrections, and the two merged."""
     readings = READINGS.read(spark, source).where(is_timed() & is_measured())
-    is_dropped = has_closed(TUMBLING.end, F.col("watermark"))
+    is_dropped = F.col("is_late")
     streamed_min, corrected_min = F.col("streamed_min"), F.col("corrected_min")
     both_ways = (
-        TUMBLING.assign(with_watermark(readings, delay), F.col("ts"))
+        assign_with_lateness(readings, TUMBLING, delay)
         .groupBy("sensor_id", "window_start")
         .agg(
             F.min(F.when(~is_dropped, F.col("temperature"))).alias("streamed_min"),

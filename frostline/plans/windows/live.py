@@ -8,7 +8,7 @@ from frostline.functions.clocks import MINUTE, from_epoch, to_epoch
 from frostline.functions.readings import is_complete, is_measured, is_timed
 from frostline.operators.picking import upsert
 from frostline.operators.routing import divert
-from frostline.operators.watermarks import WATERMARK_DELAY, has_closed
+from frostline.operators.watermarks import WATERMARK_DELAY, assign_with_lateness, has_closed
 from frostline.operators.windows import SLIDING, TUMBLING, Windows, sessions
 from frostline.sinks.datasets import Store
 from frostline.sources.tables import READING_LINES, READINGS
@@ -22,11 +22,10 @@ from frostline.streaming.job import Job, Writes
 from frostline.streaming.replay import replay
 from frostline.streaming.windows import (
     CLOSED_WINDOWS,
-    WATERMARK,
     advance_watermark,
     close_windows,
     finish_windows,
-    under_watermark,
+    saved_watermark,
 )
 
 SESSIONS = Store(
@@ -116,7 +115,7 @@ def start_processing_time_minima(
     def step(job: Job, readings: DataFrame) -> Writes:
         readings, arrival = readings.where(is_complete()), to_epoch(F.col("received_at"))
         now, saved = advance_watermark(job, readings, arrival)
-        clocked = readings.withColumn("clock", F.greatest(arrival, job.read(WATERMARK).scalar()))
+        clocked = readings.withColumn("clock", F.greatest(arrival, saved_watermark(job)))
         return close_windows(job, windows.assign(clocked, F.col("clock")), windows, now) | saved
 
     return start_on_readings(spark, source, output, step, every)
@@ -175,7 +174,7 @@ def global_window_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _event_time_minima(job: Job, readings: DataFrame, windows: Windows, delay: int) -> Writes:
-    assigned = windows.assign(under_watermark(job, readings, delay), F.col("ts"))
-    in_time = assigned.where(~has_closed(windows.end, F.col("watermark")))
+    assigned = assign_with_lateness(readings, windows, delay)
+    in_time = assigned.where(~F.col("is_late") & ~has_closed(windows.end, saved_watermark(job)))
     watermark, saved = advance_watermark(job, readings, F.col("ts") - delay)
     return close_windows(job, in_time, windows, watermark) | saved

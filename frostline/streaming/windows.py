@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from frostline.functions.clocks import as_instant, in_utc
 from frostline.operators.picking import greatest_value
 from frostline.operators.routing import divert
-from frostline.operators.watermarks import has_closed, with_watermark
+from frostline.operators.watermarks import has_closed
 from frostline.operators.windows import Windows, window_minima
 from frostline.sinks.datasets import Log, Store
 from frostline.streaming.job import Job, Writes
@@ -25,9 +25,9 @@ WATERMARK = Store("watermark", "watermark bigint")
 LANDING_GRACE = "1 day"
 
 
-def under_watermark(job: Job, readings: DataFrame, delay: int) -> DataFrame:
-    """Add the ``watermark`` that each reading meets, going on from the job's saved one."""
-    return with_watermark(readings, delay, at_least=job.read(WATERMARK).scalar())
+def saved_watermark(job: Job) -> Column:
+    """Where the watermark stood after the last batch; null before the first."""
+    return job.read(WATERMARK).scalar()
 
 
 def advance_watermark(job: Job, readings: DataFrame, reached: Column) -> tuple[Column, Writes]:
