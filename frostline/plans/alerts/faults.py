@@ -1,16 +1,15 @@
 """Sensors that have gone silent or keep sending the same value."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from frostline.functions.clocks import MINUTE, seconds
+from frostline.functions.clocks import MINUTE, floor_to, seconds, to_epoch
 from frostline.functions.readings import is_complete, is_measured
-from frostline.operators.picking import greatest_value
+from frostline.operators.picking import aggregate_sorted, greatest_value
 from frostline.operators.rolling import runs
-from frostline.operators.routing import divert
-from frostline.operators.scans import following
-from frostline.operators.timeline import by_arrival, resumed
+from frostline.operators.routing import divert, union
+from frostline.operators.timeline import ARRIVAL, by_arrival
 from frostline.sinks.datasets import Log, Store
 from frostline.sources.tables import READINGS
 from frostline.streaming.intake import start_on_readings
@@ -46,8 +45,8 @@ def start_silence_alerts(
 
     def step(job: Job, readings: DataFrame) -> Writes:
         due = F.col("received_at") + seconds(silence_seconds)
-        timeline = resumed(job.read(RUNNING_TIMERS), readings.where(is_complete()).drop("ts"))
-        paced = timeline.scan(next_at=following("received_at")).to_frame()
+        heard = union(job.read(RUNNING_TIMERS), readings.where(is_complete()).drop("ts"))
+        paced = _last_of_each_stretch(heard, silence_seconds)
         not_reset = job.cache(paced.where(F.isnull("next_at") | (F.col("next_at") >= due)))
         running, fired = divert(not_reset, due <= greatest_value(not_reset, "received_at"))
         alerts = fired.withColumn("alert_at", due).withColumnsRenamed(
@@ -77,3 +76,19 @@ def stuck_sensor_runs(
         F.col("received_at").alias("started_at"),
         "ended_at",
     )
+
+
+def _last_of_each_stretch(readings: DataFrame, length: int) -> DataFrame:
+    """Each sensor's last reading per stretch of time, with ``next_at``, when it was next heard.
+
+    No silence as long as a stretch fits inside one, so no other reading can begin it. That leaves
+    the window function one row per stretch, however many readings a sensor sends.
+    """
+    stretches = aggregate_sorted(
+        readings.withColumn("stretch", floor_to(to_epoch(F.col("received_at")), length)),
+        ["sensor_id", "stretch"],
+        F.min("received_at").alias("first_at"),
+        F.max(F.struct(*ARRIVAL, "temperature")).alias("last"),
+    )
+    next_at = F.lead("first_at").over(Window.partitionBy("sensor_id").orderBy("stretch"))
+    return stretches.select("sensor_id", "last.*", next_at.alias("next_at"))

@@ -2,11 +2,11 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from frostline.functions.clocks import moment
+from frostline.functions.clocks import floor_to, moment
 from frostline.functions.readings import record_text
 from frostline.operators.timeline import Timeline
 from frostline.sinks.datasets import Log
@@ -89,21 +89,41 @@ def topic_ingest_from_latest(
 
 def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each topic partition: what was delivered again, what is missing, and where to resume."""
-    positions = TOPIC_RECORDS.load(spark, data_dir).groupBy("partition_id", "record_offset").count()
-    in_order = Timeline.of(materialize(positions, "offsets"), ["partition_id"], ["record_offset"])
-    skipped = F.coalesce(F.col("record_offset") - F.col("before") - 1, F.lit(0))
+    offset = F.col("record_offset")
+    # Sixty-four neighbouring offsets and all their deliveries shrink to one row before the shuffle.
+    blocks = (
+        TOPIC_RECORDS.load(spark, data_dir)
+        .groupBy("partition_id", floor_to(offset, 64).alias("block"))
+        .agg(
+            F.bit_or(F.expr("shiftleft(1L, int(pmod(record_offset, 64)))")).alias("present"),
+            F.count("*").alias("deliveries"),
+            F.min(offset).alias("first"),
+            F.max(offset).alias("last"),
+        )
+    )
+    in_order = Timeline.of(materialize(blocks, "offsets"), ["partition_id"], ["block"])
+    records, next_offset = F.sum(F.bit_count("present")), F.max("last") + 1
     return (
-        in_order.with_previous(before="record_offset")
+        in_order.with_previous(before="last")
         .to_frame()
+        .withColumn("gaps", _gap_lengths())
         .groupBy("partition_id")
         .agg(
-            F.sum("count").alias("deliveries"),
-            F.count("*").alias("records"),
-            (F.sum("count") - F.count("*")).alias("redeliveries"),
-            F.min("record_offset").alias("first_offset"),
-            (F.max("record_offset") + 1).alias("next_offset"),
-            F.count_if(skipped > 0).alias("gaps"),
-            F.sum(skipped).alias("missing_offsets"),
-            F.max(skipped).alias("longest_gap"),
+            F.sum("deliveries").alias("deliveries"),
+            records.alias("records"),
+            (F.sum("deliveries") - records).alias("redeliveries"),
+            F.min("first").alias("first_offset"),
+            next_offset.alias("next_offset"),
+            F.sum(F.size("gaps")).alias("gaps"),
+            (next_offset - F.min("first") - records).alias("missing_offsets"),
+            F.coalesce(F.max(F.array_max("gaps")), F.lit(0)).alias("longest_gap"),
         )
     )
+
+
+def _gap_lengths() -> Column:
+    """The gaps that end in a block: the runs of zeros between its bits, and the one leading in."""
+    zero_runs = F.split(F.btrim(F.bin("present"), F.lit("0")), "1+")
+    inside = F.transform(zero_runs, lambda run: F.length(run).cast("bigint"))
+    leading_in = F.coalesce(F.col("first") - F.col("before") - 1, F.lit(0))
+    return F.array_remove(F.array_append(inside, leading_in), 0)

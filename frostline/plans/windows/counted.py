@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from frostline.functions.readings import is_complete
-from frostline.operators.routing import divert
+from frostline.operators.routing import connect, divert
 from frostline.operators.scans import row_count, running_sum
 from frostline.operators.timeline import by_arrival, resumed
 from frostline.operators.windows import count_window_minima
@@ -41,11 +41,13 @@ def start_count_windows(
 
     def fill(job: Job, readings: DataFrame) -> Writes:
         singles = readings.where(is_complete()).withColumn("readings", F.lit(1))
-        timeline = resumed(job.read(READING_COUNTS), singles)
-        numbered = timeline.scan(reading_no=running_sum("readings")).to_frame().where("is_new")
+        earlier = job.read(READING_COUNTS)
+        timeline = resumed(earlier, singles).scan(reading_no=running_sum("readings"))
+        numbered = timeline.to_frame().where("is_new")
         minima = job.cache(count_window_minima(numbered, size, slide, job.read(FILLING_WINDOWS)))
         filling, full = divert(minima, F.isnotnull("last_reading_id"))
-        counts = timeline.to_frame().groupBy("sensor_id").agg(F.sum("readings").alias("readings"))
+        sensors = connect(earlier, singles).groupBy("sensor_id")
+        counts = sensors.agg(F.sum("readings").alias("readings"))
         return {FULL_WINDOWS: full, FILLING_WINDOWS: filling, READING_COUNTS: counts}
 
     return start_on_readings(spark, source, output, fill, every)

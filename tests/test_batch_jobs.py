@@ -1,18 +1,20 @@
 """What the batch jobs leave in their output folders. The corrupted lines are made up."""
 
 import math
+import random
+from itertools import accumulate
 
 from pyspark.sql import functions as F
 
 from frostline.operators.parsing import READING_FIELDS, parse_or_fail
 from frostline.plans.alerts import jump_limits
-from frostline.plans.ingest import export, lines
+from frostline.plans.ingest import export, lines, topics
 from frostline.plans.stores import audits, documents
 from frostline.plans.transforms import routing
 from frostline.plans.windows import history, lateness
 from frostline.plans.words.counts import count_words
 from frostline.sources.lines import read_lines
-from frostline.sources.tables import READINGS, SENSOR_DOCUMENTS
+from frostline.sources.tables import READINGS, SENSOR_DOCUMENTS, TOPIC_RECORDS
 from tests.comparing import rows_of
 from tests.tables import at, write_table
 
@@ -117,6 +119,17 @@ def test_history_answers_for_any_past_moment(spark, tmp_path):
     assert found == [[], [(1.0,)], [(3.0,)]]
 
 
+def test_the_offset_audit_finds_gaps_within_and_across_blocks(spark, tmp_path, either_way):
+    chance = random.Random(3)
+    steps = chance.choices([0, 1, 2, 63, 64, 65, 1000], [5, 70, 10, 3, 3, 3, 3], k=3000)
+    offsets = list(accumulate(steps, initial=-70))
+    folder = write_table(tmp_path, TOPIC_RECORDS, [(0, offset, at(0), None) for offset in offsets])
+    gaps, records = [step - 1 for step in steps if step > 1], len(set(offsets))
+    assert rows_of(topics.topic_offset_audit(spark, folder)) == [
+        (0, 3001, records, 3001 - records, -70, offsets[-1] + 1, len(gaps), sum(gaps), max(gaps))
+    ]
+
+
 def test_compaction_accounts_for_every_document(spark, odd_dir, tmp_path):
     compacted = documents.compact_documents(spark, SENSOR_DOCUMENTS.path(odd_dir), str(tmp_path))
     unreadable = documents.UNREADABLE.read(spark, str(tmp_path)).count()
