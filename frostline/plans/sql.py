@@ -13,8 +13,10 @@ _FRAGMENT = re.compile(r"\$\{(\w+)\}")
 
 def equivalent_sql(query: Callable) -> str | None:
     """The statement for a query function, or None if SQL cannot state its result."""
-    statement = files(query.__module__.rpartition(".")[0]) / f"{query.__name__}.sql"
-    return _expanded(statement.read_text("utf-8")) if statement.is_file() else None
+    package = query.__module__.rpartition(".")[0]
+    if package and (statement := files(package) / f"{query.__name__}.sql").is_file():
+        return _expanded(statement.read_text("utf-8"))
+    return None
 
 
 def _expanded(text: str) -> str:

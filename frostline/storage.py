@@ -37,10 +37,14 @@ class SharedPath:
         """Bytes held by the file, or by everything below the folder."""
         return self._files.getContentSummary(self._path).getLength()
 
+    def entries(self) -> list[str]:
+        """The names of what the folder holds, and none if it does not exist."""
+        found = self._files.listStatus(self._path) if self.exists() else []
+        return [entry.getPath().getName() for entry in found]
+
     def numbered_entries(self, label: str) -> list[int]:
         """The numbers of the folder's entries named ``label=number``, ascending."""
-        entries = self._files.listStatus(self._path) if self.exists() else []
-        names = (entry.getPath().getName().partition("=") for entry in entries)
+        names = (name.partition("=") for name in self.entries())
         return sorted(int(number) for prefix, _, number in names if prefix == label)
 
     def make_folder(self) -> None:
