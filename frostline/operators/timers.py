@@ -64,34 +64,73 @@ def run_timers(
 
 def _follow(batches: Iterator[pa.RecordBatch], clock: str, hold: int) -> Iterator[pa.RecordBatch]:
     """Mark the rows whose timer lasts. A batch is held back while one of its timers is running."""
-    held: deque[tuple[pa.RecordBatch, list[bool]]] = deque()
+    held: deque[tuple[pa.RecordBatch, np.ndarray]] = deque()
     due, setter_marks, setter = _IDLE, None, 0
-    for batch in batches:
-        marks = [False] * batch.num_rows
-        held.append((batch, marks))
-        columns = [_values(batch, name, 0) for name in (clock, "_starts", "_stops", "_opens")]
-        inherited = _values(batch, "_inherited", _IDLE)
-        events = zip(*(column.tolist() for column in columns), strict=True)
-        for row, (now, starts, stops, opens) in enumerate(events):
-            if opens:
-                due, setter_marks = int(inherited[row]), None
-            if starts and due <= now:
-                due, setter_marks, setter = now + hold, marks, row
-                marks[row] = True
-            elif stops and due > now:
-                if setter_marks:
-                    setter_marks[setter] = False
-                due, setter_marks = _IDLE, None
+    for batch in filter(len, batches):
+        chains = _Chains(batch, clock, hold, carried=due)
+        if setter_marks is not None and chains.cancels_carried:
+            setter_marks[setter] = False
+        if not chains.keeps_carried:
+            due, setter = chains.leaving, chains.running_setter
+            setter_marks = None if setter is None else chains.marks
+        held.append((batch, chains.marks))
         while held and held[0][1] is not setter_marks:
             yield _marked(*held.popleft(), clock, hold)
     yield from (_marked(batch, marks, clock, hold) for batch, marks in held)
 
 
-def _marked(batch: pa.RecordBatch, marks: list[bool], clock: str, hold: int) -> pa.RecordBatch:
+class _Chains:
+    """The rows of one Arrow batch that set a timer, found for all its pieces at once.
+
+    Every row gets the successor that it would have as a setter. Pointer doubling then marks what
+    can be reached from the first setter of each piece.
+    """
+
+    def __init__(self, batch: pa.RecordBatch, clock: str, hold: int, carried: int):
+        count, times = len(batch), _values(batch, clock, 0)
+        starts, stops, opens = (_values(batch, name, 0) == 1 for name in _CONTROLS[:3])
+        is_continued, opens[0] = not opens[0], True
+        firsts, piece, rows = np.flatnonzero(opens), np.cumsum(opens) - 1, np.arange(count)
+        inherited = _values(batch, "_inherited", _IDLE)[firsts]
+        if is_continued:
+            inherited[0] = carried
+
+        # The timers: one for each row, as if it set one, and then those that the pieces inherit.
+        due, owner = np.append(times + hold, inherited), np.append(piece, piece[firsts])
+        next_row, end = np.append(rows + 1, firsts), np.append(firsts[1:], count)[owner]
+        instants = np.sort(times)
+        axis = np.maximum.accumulate(piece * (count + 1) + np.searchsorted(instants, times))
+        expiry = np.searchsorted(axis, owner * (count + 1) + np.searchsorted(instants, due))
+        expiry, stop = np.maximum(expiry, next_row), _first_from(stops)[next_row]
+        is_cancelled = stop < expiry
+        successor = _first_from(starts)[np.minimum(expiry, stop + 1)]
+
+        timers = np.arange(len(due))
+        jump, is_set = np.where(successor < end, successor, timers), timers >= count
+        while not is_set[jump[is_set]].all():
+            is_set[jump[is_set]] = True
+            jump = jump[jump]
+
+        last = np.append(timers[-1], rows[is_set[:count] & (piece == piece[-1])])[-1]
+        is_running = expiry[last] == count and not is_cancelled[last]
+        self.marks = (is_set & ~is_cancelled)[:count]
+        self.leaving = due[last] if is_running else _IDLE
+        self.running_setter = last if is_running and last < count else None
+        self.cancels_carried = is_continued and is_cancelled[count]
+        self.keeps_carried = is_continued and is_running and last == count
+
+
+def _first_from(flags: np.ndarray) -> np.ndarray:
+    """For every position up to the end, the first flagged row at or after it, or else the end."""
+    marked = np.append(np.where(flags, np.arange(len(flags)), len(flags)), len(flags))
+    return np.minimum.accumulate(marked[::-1])[::-1]
+
+
+def _marked(batch: pa.RecordBatch, marks: np.ndarray, clock: str, hold: int) -> pa.RecordBatch:
     """The batch with its marks, less those of timers that a later piece cancels."""
     is_spared = _values(batch, clock, 0) + hold <= _values(batch, "_later_stop", _NEVER)
     rows = batch.select([name for name in batch.schema.names if name not in _CONTROLS])
-    return rows.append_column("_lasts", pa.array(np.array(marks) & is_spared))
+    return rows.append_column("_lasts", pa.array(marks & is_spared))
 
 
 def _values(rows: pa.RecordBatch | pa.Table, name: str, default: int) -> np.ndarray:
@@ -147,13 +186,7 @@ def _outcomes(
     # starts one after it is free, or because it is still running when the piece ends.
     count = len(clock)
     ends_idle, outlasts = count, count + 1
-
-    def first_from(flags: np.ndarray) -> np.ndarray:
-        """For every position, the first flagged row at or after it."""
-        marked = np.append(np.where(flags, np.arange(count), count), count)
-        return np.minimum.accumulate(marked[::-1])[::-1]
-
-    next_start, next_stop = np.append(first_from(starts), outlasts), first_from(stops)
+    next_start, next_stop = np.append(_first_from(starts), outlasts), _first_from(stops)
 
     def next_setter(first_row: np.ndarray | int, due: np.ndarray) -> np.ndarray:
         """The row that sets the next timer, once one running at ``first_row`` is out of the way."""

@@ -4,6 +4,7 @@ import random
 from itertools import accumulate, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -47,6 +48,26 @@ def test_a_piece_knows_how_it_ends_for_any_inherited_timer(steps, hold, set_befo
     assert (actual if actual > clock[-1] else None) == expected
 
 
+@settings(max_examples=500, deadline=None, database=None)
+@given(
+    keys=st.lists(st.lists(st.tuples(st.integers(0, 4), st.booleans(), st.booleans()), min_size=1)),
+    hold=st.integers(1, 12),
+    batch_rows=st.integers(1, 30),
+)
+def test_chains_of_timers_are_followed_wherever_the_batches_end(keys, hold, batch_rows):
+    rows, expected = [], []
+    for steps in keys:
+        pauses, *flags = zip(*steps, strict=True)
+        events = list(zip(accumulate(pauses), *flags, strict=True))
+        fired, running = walk(events, hold)
+        expected += [due for due in [*fired, running] if due is not None]
+        names = "clock", "_starts", "_stops", "_opens"
+        rows += [dict(zip(names, (*event, not n), strict=True)) for n, event in enumerate(events)]
+    followed = timers._follow(pa.Table.from_pylist(rows).to_batches(batch_rows), "clock", hold)
+    marked = [row for batch in followed for row in batch.to_pylist()]
+    assert [row["clock"] + hold for row in marked if row["_lasts"]] == expected
+
+
 @pytest.mark.parametrize(("hold", "stop_share"), [(3, 0.3), (100, 0.005), (40, 0.0)])
 def test_timers_equal_a_walk_even_when_they_span_many_pieces(spark, either_way, hold, stop_share):
     chance = random.Random(hold)
