@@ -12,7 +12,7 @@ from operator import and_
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from frostline.session import shuffle_partitions
@@ -32,9 +32,10 @@ FEWEST_CORES = 8
 # Cuts lie this many sampled rows apart, so every piece but a key's last has at least as many rows.
 SAMPLES_PER_PIECE = 16
 
-# Bounds the cuts, and so every table with a row per piece, whatever the size of the input.
-# Beyond it pieces grow instead of multiplying.
+# These bound the cuts, and so every table with a row per piece, whatever the size of the input.
+# Beyond either bound pieces grow instead of multiplying.
 MAX_CUTS = 2**18
+MAX_CUT_BYTES = 32 * 2**20
 
 # Pieces are numbered from 1 across all hot keys. Rows of any other key have 0 in all three columns.
 PIECE = "_piece"
@@ -85,18 +86,27 @@ def find_cuts(rows: DataFrame, keys: tuple[str, ...], order: tuple[str, ...]) ->
     smallest = max(smallest, SAMPLES_PER_PIECE)
     rate = SAMPLES_PER_PIECE / smallest
     with cached(rows.sample(rate, seed=1)) as sample:
-        sizes = sample.groupBy(*keys).agg((F.count("*") / rate).alias("_rows"))
-        total, heaviest = sizes.agg(F.sum("_rows"), F.max("_rows")).first()
+        sizes = sample.groupBy(*keys).agg(
+            (F.count("*") / rate).alias("_rows"), (F.sum(_row_bytes(rows)) / rate).alias("_bytes")
+        )
+        total, heaviest, volume = sizes.agg(F.sum("_rows"), F.max("_rows"), F.sum("_bytes")).first()
         if not total:
             return None
         even_piece = total / (shuffle_partitions(spark) * PIECES_PER_PARTITION)
-        piece_rows = max(smallest, min(even_piece, MAX_PIECE_ROWS), total / MAX_CUTS)
+        within_bounds = max(total / MAX_CUTS, volume / MAX_CUT_BYTES)
+        piece_rows = max(smallest, min(even_piece, MAX_PIECE_ROWS), within_bounds)
         per_core = total / max(spark.sparkContext.defaultParallelism, FEWEST_CORES)
         if heaviest <= max(HOT_PIECES * piece_rows, min(per_core, HOT_PIECES * MAX_PIECE_ROWS)):
             return None
         return _cut(sample.sample(smallest / piece_rows, seed=2**40), keys, order)
 
 
+def _row_bytes(rows: DataFrame) -> Column:
+    texts = (name for name, kind in rows.dtypes if kind in ("string", "binary"))
+    lengths = (F.coalesce(F.octet_length(name), F.lit(0)) for name in texts)
+    return sum(lengths, F.lit(8 * len(rows.columns)))
+
+
 def _cut(sample: DataFrame, keys: tuple[str, ...], order: tuple[str, ...]) -> Cuts | None:
     in_order = Window.partitionBy(*keys).orderBy(*order)
     is_spaced = F.row_number().over(in_order) % SAMPLES_PER_PIECE == 0

@@ -43,16 +43,19 @@ class Timeline:
     cuts: Cuts | None
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
+    def of(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], payload: Sequence[str] = ()
+    ) -> Self:
         """Sample the rows and split their hot keys. With no keys, all rows form one timeline.
 
         ``rows`` is read more than once, so store it first if it is costly or could change.
+        ``payload`` names bulky columns that only ride along; they are left out of the sample.
         """
         if not keys:
             # A literal key would be folded away, and with it the equi-join on the key.
             rows, keys = rows.withColumn(_WHOLE_STREAM, F.isnotnull(order[-1])), [_WHOLE_STREAM]
         keys, order = tuple(keys), tuple(order)
-        if cuts := find_cuts(rows, keys, order):
+        if cuts := find_cuts(rows.drop(*payload), keys, order):
             return cls(cuts.assign(rows), keys, order, cuts)
         whole = dict.fromkeys((FIRST_PIECE, LAST_PIECE, PIECE), F.lit(0))
         return cls(rows.withColumns(whole), keys, order, None)

@@ -77,6 +77,14 @@ def test_pieces_grow_rather_than_exceed_the_broadcast_bound(rows, splitting, mon
     assert 10 <= cuts.rows_before_pieces().count() <= 25
 
 
+def test_cuts_are_bounded_in_bytes_and_leave_out_the_payload(rows, splitting, monkeypatch):
+    monkeypatch.setattr(pieces, "MAX_CUT_BYTES", 20_000)
+    wide = rows.withColumn("line", F.repeat(F.lit("x"), 1000))
+    assert 10 <= Timeline.of(wide, [], ["id"]).cuts.rows_before_pieces().count() <= 25
+    lean = Timeline.of(wide, [], ["id"], payload=["line"]).cuts.rows_before_pieces()
+    assert "line" not in lean.columns and lean.count() > 90
+
+
 def test_a_rule_with_timers_takes_one_shuffle_and_one_sort(spark, small_dir, capsys):
     rise_alert_event_time(spark, small_dir).explain("formatted")
     tree, _, details = capsys.readouterr().out.partition("\n\n")
