@@ -52,6 +52,11 @@ def earlier_max(value: Value) -> Scan:
     return _aggregate(value, F.max, _EARLIER, _EARLIER, F.greatest)
 
 
+def running_max(value: Value) -> Scan:
+    """The greatest value up to and including each row."""
+    return _aggregate(value, F.max, _SO_FAR, _EARLIER, F.greatest)
+
+
 def running_min(value: Value) -> Scan:
     """The least value up to and including each row."""
     return _aggregate(value, F.min, _SO_FAR, _EARLIER, F.least)

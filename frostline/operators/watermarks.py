@@ -8,7 +8,9 @@ run dropped.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from frostline.operators.scans import earlier_max, running_min
+from frostline.functions.clocks import to_epoch
+from frostline.operators.routing import connect, divert
+from frostline.operators.scans import earlier_max, running_max, running_min
 from frostline.operators.timeline import ARRIVAL, Timeline
 from frostline.operators.windows import Windows
 from frostline.storage import materialize
@@ -21,17 +23,39 @@ MAX_BROADCAST_WINDOWS = 1_000_000
 
 
 def with_watermark(
-    readings: DataFrame, delay: int = WATERMARK_DELAY, at_least: Column | None = None
+    readings: DataFrame,
+    delay: int = WATERMARK_DELAY,
+    at_least: Column | None = None,
+    matters: Column | None = None,
 ) -> DataFrame:
     """Add ``watermark``: the greatest ``ts`` of all earlier arrivals, less the delay.
 
     It is shared by all sensors, and null for the very first reading. ``at_least`` is where it stood
     before these readings came.
+
+    ``matters`` is a condition on the watermark that stays true as that grows. A reading for which
+    it is false even at the end of its second of arrival gets a null instead. Only the others are
+    put in arrival order, together with the first arrival of each ``ts``.
     """
-    stream = Timeline.of(readings, [], ARRIVAL).scan(watermark=earlier_max(F.col("ts") - delay))
-    if at_least is not None:
-        stream = stream.with_columns(watermark=F.greatest("watermark", at_least))
-    return stream.to_frame()
+    second, arrival = to_epoch(F.col("received_at")).alias("_second"), F.struct(*ARRIVAL)
+    floor, reached = F.lit(at_least).cast("bigint"), (F.col("ts") - delay).alias("_reached")
+    steps = readings.groupBy(second, reached).agg(F.min(arrival).alias("_first"))
+    steps = materialize(steps, "steps")
+    tops = steps.groupBy("_second").agg(F.max("_reached").alias("watermark"))
+    ceilings = Timeline.of(tops, [], ["_second"]).scan(watermark=running_max("watermark"))
+    ceilings = ceilings.with_columns(watermark=F.greatest("watermark", floor)).to_frame()
+    ceilings = materialize(ceilings, "ceilings")
+    bounded = readings.select("*", second).join(ceilings, "_second").drop("_second")
+    safe, suspect = divert(bounded, F.lit(True) if matters is None else matters)
+
+    raisers = steps.groupBy("_reached").agg(F.min("_first").alias("_first"))
+    raisers = raisers.select("_first.*", "_reached", F.lit(True).alias("_raises"))
+    both = materialize(connect(suspect.withColumn("_raises", F.lit(False)), raisers), "suspects")
+    in_order = Timeline.of(both, [], [*ARRIVAL, "_raises"]).scan(watermark=earlier_max("_reached"))
+    exact = in_order.rows.where("NOT _raises").select(
+        *readings.columns, F.greatest("watermark", floor).alias("watermark")
+    )
+    return connect(exact, safe.drop("watermark"))
 
 
 def assign_with_lateness(

@@ -55,7 +55,7 @@ def start_late_readings(
     def divert_late(job: Job, readings: DataFrame) -> Writes:
         readings = readings.where(is_timed())
         missed = windows.count_ended(F.col("ts"), by=F.col("watermark"))
-        marked = with_watermark(readings, delay, at_least=saved_watermark(job))
+        marked = with_watermark(readings, delay, saved_watermark(job), matters=missed > 0)
         late = marked.withColumn("missed_windows", missed).where("missed_windows > 0")
         _, saved = advance_watermark(job, readings, F.col("ts") - delay)
         return {LATE_READINGS: late} | saved
@@ -126,8 +126,9 @@ def watermark_delay_loss(
         )
 
     readings = READINGS.load(spark, data_dir).where(is_timed())
+    marked = with_watermark(readings, delay=0, matters=F.col("ts") < F.col("watermark"))
     per_window = (
-        TUMBLING.assign(with_watermark(readings, delay=0), F.col("ts"))
+        TUMBLING.assign(marked, F.col("ts"))
         .groupBy("sensor_id", "window_start")
         .agg(F.count("*").alias("readings"), *(loss for delay in delays for loss in losses(delay)))
     )

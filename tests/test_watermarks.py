@@ -4,6 +4,7 @@ import random
 from itertools import accumulate
 
 import pytest
+from pyspark.sql import functions as F
 
 from frostline.operators import watermarks
 from frostline.operators.windows import Windows
@@ -33,6 +34,14 @@ def test_each_reading_meets_the_greatest_earlier_clock_less_the_delay(readings,
     assert rows_of(marked, "reading_id", "watermark") == list(enumerate(expected))
 
 
+def test_only_readings_for_which_it_can_matter_are_given_the_watermark(readings, clocks):
+    marked = watermarks.with_watermark(readings, 0, matters=F.col("ts") + 5 < F.col("watermark"))
+    found = dict(rows_of(marked.dropna(subset="watermark"), "reading_id", "watermark"))
+    late = {n for n in range(1, len(clocks)) if clocks[n] + 5 < max(clocks[:n])}
+    assert found == {n: max(clocks[:n]) for n in found.keys() | late}
+    assert len(found) < len(clocks) / 2 < marked.count() == len(clocks)
+
+
 @pytest.mark.parametrize(
     ("windows", "delay"), [(Windows(15, 5), 1), (Windows(10, 10), 0), (Windows(7, 3, -8), 60)]
 )
