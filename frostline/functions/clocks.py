@@ -49,8 +49,8 @@ def in_utc(instant: Column) -> Column:
 
 
 def as_instant(timestamp: Column) -> Column:
-    """A zoneless UTC timestamp, rounded down to the second, as a timestamp with a zone."""
-    return F.timestamp_seconds(to_epoch(timestamp))
+    """A zoneless UTC timestamp as a timestamp with a zone."""
+    return F.timestamp_seconds((timestamp - _epoch()).cast("decimal(18, 6)"))
 
 
 def floor_to(value: Column, size: int, offset: int = 0) -> Column:

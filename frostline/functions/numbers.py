@@ -14,6 +14,12 @@ _DOUBLE = rf"[+-]?(?:(?:{_DECIMAL}|{_HEXADECIMAL})[fFdD]?|NaN|Infinity)"
 # Before Java 19 a cast prints needless digits for some values (2e23 as 1.9999999999999998E23).
 # This formatter comes with Spark and prints the shortest form on every Java version.
 _SHORTEST_FORMATTER = "com.fasterxml.jackson.core.io.NumberOutput"
+# No two decimals of up to 15 digits read back as the same normal double, so a cast that gives no
+# more than those and a point has found the shortest form.
+_SURELY_SHORTEST = 16
+_SMALLEST_NORMAL = 2.0**-1022
+
+_SIGN_BIT = -(2**63)
 
 
 def unpadded(text: Column) -> Column:
@@ -37,7 +43,15 @@ def parse_double(text: Column) -> Column:
 def double_text(value: Column) -> Column:
     """The shortest decimal that reads back as the value: ``31.0``, ``1.25E7``, ``-Infinity``."""
     shortest = F.java_method(F.lit(_SHORTEST_FORMATTER), F.lit("toString"), value, F.lit(True))
-    return F.when(value.isNotNull(), shortest)
+    text, is_subnormal = value.cast("string"), (value != 0) & (F.abs(value) < _SMALLEST_NORMAL)
+    return F.when((F.length(text) > _SURELY_SHORTEST) | is_subnormal, shortest).otherwise(text)
+
+
+def wrapping_add(left: Column, right: Column) -> Column:
+    """The sum of two bigints, wrapping around instead of overflowing."""
+    # A sum overflows only if the signs agree. Flipping both then moves it by exactly 2**64.
+    flipped = (side.cast("bigint").bitwiseXOR(_SIGN_BIT) for side in (left, right))
+    return F.coalesce(F.try_add(left, right), F.try_add(*flipped))
 
 
 def _is_padded(text: Column, pattern: str) -> Column:

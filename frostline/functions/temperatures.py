@@ -43,5 +43,8 @@ def is_jump(limit: Column | float = JUMP_ABOVE) -> Column:
 
 
 def lowest(column: str) -> Column:
-    """Aggregate: the minimum, or NaN if any value is NaN."""
-    return F.when(F.bool_or(F.isnan(column)), math.nan).otherwise(F.min(column))
+    """Aggregate: the minimum, or NaN if any value is NaN. Negative zero is below zero."""
+    value, least = F.col(column), F.min(column)
+    has_negative_zero = F.bool_or((value == 0) & (F.pow(value, -1) < 0))
+    unordered = F.when(F.bool_or(F.isnan(value)), math.nan)
+    return unordered.when((least == 0) & has_negative_zero, -F.abs(least)).otherwise(least)

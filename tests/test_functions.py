@@ -2,8 +2,11 @@
 
 import math
 from datetime import datetime
+from decimal import Decimal
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -47,6 +50,17 @@ def test_doubles_print_in_shortest_java_notation(assert_maps):
     assert_maps(double_text, "double", plain | scientific | special)
 
 
+@settings(max_examples=10, deadline=None, database=None)
+@given(st.lists(st.floats(-1e308, 1e308, allow_subnormal=False)), st.randoms())
+def test_doubles_are_written_with_the_fewest_digits_that_read_back(spark, values, chance):
+    digits = chance.randrange(1, 10 ** chance.randint(1, 17))
+    values = [*values, *(float(f"{digits}e{n}") for n in range(-300, 290))]
+    values += [2.0**n for n in range(-1022, 1024)]
+    numbers = spark.createDataFrame(zip(values), "value double")
+    for value, text in numbers.select("value", double_text(F.col("value"))).collect():
+        assert Decimal(text) == Decimal(repr(value))
+
+
 def test_only_trailing_empty_words_are_dropped(assert_maps):
     cases = {"": [""], "   ": [], "a  b ": ["a", "", "b"], " a": ["", "a"], "a\t": ["a\t"]}
     assert_maps(line_words, "string", cases)
