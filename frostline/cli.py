@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from frostline.plans.catalog import entry_points
-from frostline.session import build_session
+from frostline.session import build_session, overridden
+from frostline.sinks.console import PRINT_SETTING
+from frostline.streaming.job import Running
 
 _CONVERTERS = {str: str, int: int, float: float, datetime: datetime.fromisoformat}
 
@@ -20,13 +22,15 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Wait for a streaming job to stop; show a result's first rows, or save it whole."""
     options = vars(_parser().parse_args(arguments))
     name, save = options.pop("name"), options.pop("save", None)
-    result = entry_points()[name](build_session(f"frostline {name}"), **options)
-    if isinstance(result, StreamingQuery):
-        result.awaitTermination()
-    elif save:
-        result.write.parquet(save)
-    elif result is not None:
-        result.show(truncate=False)
+    spark, printed = build_session(f"frostline {name}"), options.pop("print", None)
+    with overridden(spark, {PRINT_SETTING: ",".join(printed)} if printed else {}):
+        result = entry_points()[name](spark, **options)
+        if isinstance(result, Running):
+            result.awaitTermination()
+        elif save:
+            result.write.parquet(save)
+        elif result is not None:
+            result.show(truncate=False)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -54,3 +58,7 @@ def _add_options(command: argparse.ArgumentParser, function: Callable) -> None:
             )
     if signature.return_annotation is DataFrame:
         command.add_argument("--save", help="a new folder for the whole result, in Parquet")
+    if signature.return_annotation in (StreamingQuery, Running):
+        command.add_argument(
+            "--print", action="append", metavar="DATASET[=LABEL]", help="print an output's rows too"
+        )

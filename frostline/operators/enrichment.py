@@ -1,29 +1,40 @@
 """A caller's own mapping that needs a resource, such as a connection or a calibration model."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import AbstractContextManager
-from typing import TypeVar
+from dataclasses import dataclass, field
+from typing import Any
 
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-Resource = TypeVar("Resource")
 
+@dataclass(frozen=True)
+class RichMap:
+    """A function of batches of rows, with what it needs set up before use and closed afterwards.
 
-def map_with_resource(
-    rows: DataFrame,
-    open_resource: Callable[[], AbstractContextManager[Resource]],
-    transform: Callable[[Resource, pd.DataFrame], pd.DataFrame],
-    schema: str,
-) -> DataFrame:
-    """Transform batches of rows into any number of rows, on a table or a stream.
+    ``set_up(task, **parameters)`` gets Spark's task context and returns a context manager, whose
+    exit is the closing. ``transform(resource, rows)`` gets what that yields and a pandas frame, and
+    returns any number of rows in the ``output_schema``.
+    """
+
+    set_up: Callable[..., AbstractContextManager]
+    transform: Callable[[Any, pd.DataFrame], pd.DataFrame]
+    output_schema: str
+    parameters: Mapping[str, Any] = field(default_factory=dict)
+
+
+def map_with_resource(rows: DataFrame, mapping: RichMap) -> DataFrame:
+    """Apply a mapping to a table or a stream.
 
-    The resource is opened once for each task and closed when the task ends or fails.
+    It is set up once for each task, before its first row, and closed when the task ends or fails.
     """
+    set_up, transform, parameters = mapping.set_up, mapping.transform, dict(mapping.parameters)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        with open_resource() as resource:
+        with set_up(TaskContext.get(), **parameters) as resource:
             for batch in batches:
                 yield transform(resource, batch)
 
-    return rows.mapInPandas(run, schema)
+    return rows.mapInPandas(run, mapping.output_schema)

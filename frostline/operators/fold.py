@@ -1,14 +1,16 @@
 """A caller's own stateful function, run over each key's rows in order.
 
-Nothing is known about the function, so the pieces of a hot key are first run side by side from a
-guessed state, and only those whose guess proves wrong run again. Most sensor rules forget their
-past within a piece and settle in two passes. One that never forgets has its state handed from
-piece to piece: slower, but just as exact, and no task ever holds a whole key.
+A function about which nothing more is known is sequential by nature. It gets each key's rows in one
+sorted pass, streamed so that no task holds a key in memory, and only ever that key's true state.
+A function whose states can be merged has its hot keys cut into pieces that run side by side.
 """
 
 from collections import namedtuple
-from collections.abc import Callable, Collection, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
+from itertools import groupby, islice
+from operator import itemgetter
 from typing import Any
 
 import pyarrow as pa
@@ -18,146 +20,139 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from frostline.operators.pieces import FIRST_PIECE, LAST_PIECE, PIECE
-from frostline.operators.timeline import Timeline
+from frostline.operators.routing import connect
+from frostline.operators.timeline import ARRIVAL, Timeline
 from frostline.session import ship_with_tasks
-from frostline.storage import materialize
 
 ship_with_tasks(__name__)
 
 State = tuple | None
 
-PARALLEL_PASSES = 3
+_ROWS_PER_BATCH = 10_000
 
 
 @dataclass(frozen=True)
 class Fold:
-    """A pure function of a row and its key's state, with the schemas of what it returns.
+    """A function of a row and its key's state, with the schemas of what it returns.
 
     ``step(row, state)`` gets the ``inputs`` columns as a named tuple, and the state as a tuple, or
     None when unset. It returns any number of output tuples and the new state; None clears it.
-    It may be tried on any row with any state it has returned, so it must have no side effects.
+
+    With a ``merge``, the caller also lets ``step`` run from an unset state over any stretch of at
+    least 16 rows, its outputs unused. ``merge(before, alone)`` then gives the true state after that
+    stretch from the true state before it and the one that the stretch reached alone.
     """
 
     step: Callable[[Any, State], tuple[Iterable[tuple], State]]
     inputs: tuple[str, ...]
     output_schema: str
     state_schema: str
+    merge: Callable[[State, State], State] | None = None
+
 
+def forgetting(before: State, alone: State) -> State:
+    """The ``merge`` of a fold whose state depends on its last 16 rows at most."""
+    return alone
 
-def run_fold(timeline: Timeline, fold: Fold) -> DataFrame:
-    """Keys with either an emitted ``output`` or the key's final ``state``, both as structs.
 
-    To go on from an earlier run, put its final states first on the timeline: a row with a ``state``
-    restores it and is not shown to the function.
+def run_fold(
+    rows: DataFrame,
+    fold: Fold,
+    saved: DataFrame | None = None,
+    key: str = "sensor_id",
+    order: Sequence[str] = ARRIVAL,
+) -> DataFrame:
+    """Rows of the key and an emitted ``output``, and one per key with only its final ``state``.
+
+    ``saved`` has the key and the ``state`` from which it goes on. Keys without rows give nothing.
     """
     state_type = StructType.fromDDL(fold.state_schema)
-    if "state" not in timeline.rows.columns:
-        timeline = timeline.with_columns(state=F.lit(None).cast(state_type))
-    timeline = timeline.with_columns(_opens=timeline.opens_piece, _closes=timeline.closes_piece)
-    if timeline.is_split:
-        timeline = timeline.with_piece_values(_settle(timeline, fold))
+    rows = rows.select(*dict.fromkeys([key, *order, *fold.inputs]))
+    if saved is None:
+        saved = rows.select(key, F.lit(None).cast(state_type).alias("state")).limit(0)
+    seeds = saved.select(key, F.lit(0).alias(PIECE), F.col("state").alias("_seed"))
+    if fold.merge and (timeline := Timeline.of(rows, [key], order)).is_split:
+        rows, seeds = timeline.rows, _seeds_of_pieces(timeline, seeds, fold)
     else:
-        timeline = timeline.with_columns(_inherited=F.lit(None).cast(state_type))
-    timeline = timeline.with_columns(_closes=F.col("_closes") & (F.col(PIECE) == F.col(LAST_PIECE)))
-    return _fold_pieces(timeline.sorted_pieces(), timeline.keys, fold)
+        rows = rows.withColumns(dict.fromkeys((PIECE, LAST_PIECE), F.lit(0)))
+    rows = rows.withColumn("_reports", F.col(PIECE) == F.col(LAST_PIECE))
+    return _fold_pieces(connect(seeds, rows), key, order, fold).drop(PIECE)
 
 
 def emitted(folded: DataFrame) -> DataFrame:
-    """The rows that the function emitted, after their keys."""
-    keys = folded.drop("output", "state").columns
-    return folded.where(F.isnotnull("output")).select(*keys, "output.*")
+    """The rows that the function emitted, after their key."""
+    return folded.where(F.isnotnull("output")).select(folded.columns[0], "output.*")
 
 
 def final_states(folded: DataFrame) -> DataFrame:
-    """The keys whose state is set at the end, with that ``state``."""
-    return folded.where(F.isnotnull("state")).drop("output")
+    """Each key that had rows, with its ``state`` at the end, null if that is unset."""
+    return folded.where(F.isnull("output")).drop("output")
+
+
+def _seeds_of_pieces(timeline: Timeline, seeds: DataFrame, fold: Fold) -> DataFrame:
+    """Add the true state before each piece of a hot key, merged from what pieces reach alone."""
+    (key,), hot = timeline.keys, timeline.hot_rows
+    givers = hot.where(F.col(PIECE) < F.col(LAST_PIECE)).withColumn("_reports", F.lit(True))
+    alone = final_states(_fold_pieces(connect(seeds.limit(0), givers), key, timeline.order, fold))
+    firsts = timeline.cuts.table.select(F.col(key).alias("_hot"), FIRST_PIECE)
+    placed = seeds.join(firsts, F.col(key).eqNullSafe(F.col("_hot")), "left")
+    placed = placed.select(key, F.coalesce(FIRST_PIECE, PIECE).alias(PIECE), "_seed")
+    links = connect(
+        placed.where(F.col(PIECE) > 0).withColumn("_is_saved", F.lit(True)),
+        alone.select(key, (F.col(PIECE) + 1).alias(PIECE), F.col("state").alias("_seed")),
+    )
+    in_order = links.repartition(key).sortWithinPartitions(key, PIECE)
+    merged = _map_rows(in_order, partial(_merge_states, fold.merge), placed.schema)
+    return placed.where(F.col(PIECE) == 0).unionByName(merged)
 
 
-def _settle(timeline: Timeline, fold: Fold) -> DataFrame:
-    """The state that each piece of a hot key inherits. One state per piece is fetched."""
-    needed = [FIRST_PIECE, LAST_PIECE, PIECE, "state", "_opens", "_closes"]
-    givers = timeline.hot_rows.where(F.col(PIECE) < F.col(LAST_PIECE))
-    givers = materialize(
-        givers.select(*dict.fromkeys([*needed, *timeline.order, *fold.inputs])), "fold"
-    )
-    state_type = StructType.fromDDL(fold.state_schema)
-    inherited: dict[int, State] = {}
-
-    def inherited_by(pieces: Collection[int]) -> DataFrame:
-        numbers = pa.array(list(pieces), pa.int32())
-        states = pa.array([inherited.get(piece) for piece in pieces], to_arrow_type(state_type))
-        schema = StructType().add(PIECE, "integer").add("_inherited", state_type)
-        table = pa.table([numbers, states], schema.names)
-        return givers.sparkSession.createDataFrame(table, schema)
-
-    def leaving_states(pieces: Collection[int]) -> dict[int, State]:
-        rows = (
-            givers.where(F.col(PIECE).between(min(pieces), max(pieces)))
-            .join(F.broadcast(inherited_by(pieces)), PIECE)
-            .repartition(PIECE)
-            .sortWithinPartitions(PIECE, *timeline.order)
-        )
-        states = final_states(_fold_pieces(rows, (PIECE,), fold)).toArrow().to_pylist()
-        return {row[PIECE]: _as_state(row["state"]) for row in states}
-
-    key_of = dict(givers.where("_opens").select(PIECE, FIRST_PIECE).collect())
-    unsettled, passes = set(key_of), 0
-    while unsettled:
-        earliest = {key_of[piece]: piece for piece in sorted(unsettled, reverse=True)}
-        running = set(unsettled if passes < PARALLEL_PASSES else earliest.values())
-        leaving = leaving_states(running)
-        unsettled -= running
-        for piece in running:
-            # Comparing the texts makes NaN equal to itself, and 0.0 differ from -0.0.
-            if repr(inherited.get(piece + 1)) != repr(leaving.get(piece)):
-                inherited[piece + 1] = leaving.get(piece)
-                unsettled |= {piece + 1} & key_of.keys()
-        passes += 1
-    return inherited_by(inherited)
-
-
-def _fold_pieces(rows: DataFrame, labels: tuple[str, ...], fold: Fold) -> DataFrame:
+def _merge_states(merge: Callable, links: Iterator[tuple]) -> Iterator[tuple]:
+    for key, pieces in groupby(links, itemgetter(0)):
+        state = None
+        for _, piece, reached, is_saved in pieces:
+            state = _as_state(reached) if is_saved else merge(state, _as_state(reached))
+            yield key, piece, state
+
+
+def _fold_pieces(rows: DataFrame, key: str, order: Sequence[str], fold: Fold) -> DataFrame:
+    """Fold each piece from its ``_seed`` row, on which ``_reports`` is null, so it sorts first."""
     schema = (
-        StructType([rows.schema[label] for label in labels])
+        StructType([rows.schema[key], rows.schema[PIECE]])
         .add("output", StructType.fromDDL(fold.output_schema))
         .add("state", StructType.fromDDL(fold.state_schema))
-        .toNullable()
     )
-    output_type, state_type = (to_arrow_type(schema[name].dataType) for name in ("output", "state"))
-    step, inputs = fold.step, fold.inputs
+    inputs = (F.col(name).alias(f"_input_{name}") for name in fold.inputs)
+    in_order = rows.repartition(PIECE, key).sortWithinPartitions(key, PIECE, "_reports", *order)
+    needed = in_order.select(key, PIECE, "_reports", "_seed", *inputs)
+    return _map_rows(needed, partial(_fold_rows, fold.step, fold.inputs), schema)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        as_row = namedtuple("Row", inputs)
+
+def _fold_rows(step: Callable, inputs: tuple[str, ...], rows: Iterator[tuple]) -> Iterator[tuple]:
+    as_row = namedtuple("Row", inputs)._make
+    for label, piece in groupby(rows, itemgetter(0, 1)):
         state = None
-        for batch in batches:
-            values = map(as_row, *(_as_list(batch[name]) for name in inputs))
-            controls = [_as_list(batch[name]) for name in ("_opens", "_skip", "_closes")]
-            starts = iter(batch["_start"].filter(batch["_opens"]).to_pylist())
-            results = []
-            for at, (row, opens, skip, closes) in enumerate(zip(values, *controls, strict=True)):
-                if opens:
-                    state = _as_state(next(starts))
-                if not skip:
-                    outputs, state = step(row, state)
-                    results += [(at, output, None) for output in outputs]
-                if closes and state is not None:
-                    results.append((at, None, state))
-            if results:
-                sources, outputs, states = zip(*results, strict=True)
-                yield (
-                    batch.select(list(labels))
-                    .take(pa.array(sources))
-                    .append_column("output", pa.array(outputs, output_type))
-                    .append_column("state", pa.array(states, state_type))
-                )
-
-    return rows.select(
-        *dict.fromkeys([*labels, *inputs]),
-        "_opens",
-        "_closes",
-        F.when(F.col("_opens"), F.coalesce("state", "_inherited")).alias("_start"),
-        F.isnotnull("state").alias("_skip"),
-    ).mapInArrow(run, schema)
+        for _, _, reports, seed, *values in piece:
+            if reports is None:
+                state = _as_state(seed)
+                continue
+            outputs, state = step(as_row(values), state)
+            for output in outputs:
+                yield *label, output, None
+        if reports:
+            yield *label, None, state
+
+
+def _map_rows(rows: DataFrame, function: Callable, schema: StructType) -> DataFrame:
+    """Stream each partition through a generator of tuples, in Arrow batches both ways."""
+    schema = schema.toNullable()
+    kind = to_arrow_type(schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        results = function(row for batch in batches for row in zip(*map(_as_list, batch.columns)))
+        while some := list(islice(results, _ROWS_PER_BATCH)):
+            yield pa.RecordBatch.from_struct_array(pa.array(some, kind))
+
+    return rows.mapInArrow(run, schema)
 
 
 def _as_state(fields: dict[str, Any] | None) -> State:
@@ -166,5 +161,8 @@ def _as_state(fields: dict[str, Any] | None) -> State:
 
 def _as_list(values: pa.Array) -> list:
     """Python values, by way of NumPy where that is exact, as it is many times faster."""
-    is_plain = values.type in (pa.bool_(), pa.int64(), pa.float64()) and not values.null_count
+    if values.null_count == len(values):
+        return [None] * len(values)
+    plain_types = (pa.bool_(), pa.int32(), pa.int64(), pa.float64(), pa.string())
+    is_plain = values.type in plain_types and not values.null_count
     return values.to_numpy(zero_copy_only=False).tolist() if is_plain else values.to_pylist()

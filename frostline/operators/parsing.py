@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from frostline.functions.numbers import parse_double, parse_long, unpadded
+from frostline.functions.readings import RECORD_FORMAT
 
 READING_FIELDS = ("sensor_id", "ts", "temperature")
 
@@ -43,6 +44,16 @@ def parse_lines(lines: DataFrame, column: str = "line") -> DataFrame:
     )
 
 
+def parse_records(records: DataFrame, column: str) -> DataFrame:
+    """Like :func:`parse_lines`, for the texts in which readings are published."""
+    opening, *_, closing = RECORD_FORMAT.split("{}")
+    text = F.col(column)
+    inside = F.substring(text, len(opening) + 1, F.length(text) - len(opening + closing))
+    framed = F.when(text.startswith(opening) & text.endswith(closing), inside)
+    parsed = parse_lines(records.withColumn("_line", framed), "_line").drop("_line")
+    return parsed.withColumn(column, F.when(F.isnotnull("reason"), text))
+
+
 def accepted(parsed: DataFrame, column: str = "line") -> DataFrame:
     """The valid lines, as readings."""
     return parsed.where(F.isnull("reason")).drop("reason", column)

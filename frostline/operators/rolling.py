@@ -5,6 +5,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from frostline.functions.numbers import wrapping_add
 from frostline.operators.scans import first_value, following, row_count, running_sum, total
 from frostline.operators.timeline import Timeline
 
@@ -19,12 +20,12 @@ def offsetting_reduce(
     """Reduce each sensor's readings pairwise, emitting every step.
 
     The first reading passes unchanged. Each later result has the last result's ``ts`` plus
-    ``seconds`` (null beyond 64 bits) and the new reading's temperature plus ``degrees``.
+    ``seconds``, wrapping around in 64 bits, and the new reading's temperature plus ``degrees``.
     """
     counted = timeline.scan(_no=row_count(), _first_ts=first_value("ts"))
     steps, temperature = F.col("_no") - 1, F.col("temperature")
     return counted.with_columns(
-        ts=F.try_add("_first_ts", steps * seconds),
+        ts=wrapping_add(F.col("_first_ts"), steps * seconds),
         temperature=F.when(steps == 0, temperature).otherwise(temperature + degrees),
     ).drop("_no", "_first_ts")
 

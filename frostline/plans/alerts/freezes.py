@@ -13,7 +13,7 @@ from frostline.operators.routing import connect, divert, divert_freezing, union
 from frostline.operators.scans import following, running_sum, total
 from frostline.operators.timeline import ARRIVAL, resumed
 from frostline.operators.timers import run_timers
-from frostline.sinks.datasets import Log, Store
+from frostline.sinks.datasets import KeyedStore, Log, Store
 from frostline.sources.tables import READING_LINES, READINGS
 from frostline.streaming.intake import start_on_lines, start_on_readings
 from frostline.streaming.job import Job, Writes
@@ -27,7 +27,7 @@ SENT_ALERTS = Log(
     "reading_id bigint, sensor_id string, sent_at timestamp_ntz, message string, held_back bigint",
 )
 # Each sensor's last sent alert, and its freezing readings from that one on.
-LAST_SENT = Store("last_sent", "sensor_id string, received_at timestamp_ntz, readings bigint")
+LAST_SENT = KeyedStore("last_sent", "sensor_id string, received_at timestamp_ntz, readings bigint")
 
 _EPISODE = (
     "first_reading_id bigint, sensor_id string, started_at timestamp_ntz,"
@@ -89,7 +89,8 @@ def start_freeze_throttle(
 
     def step(job: Job, readings: DataFrame) -> Writes:
         freezing = readings.where(is_complete() & is_freezing()).drop("ts", "temperature")
-        timeline = resumed(job.read(LAST_SENT), freezing.withColumn("readings", F.lit(1)))
+        singles = freezing.withColumn("readings", F.lit(1))
+        timeline = resumed(job.look_up(LAST_SENT, singles), singles)
         # Counting each sensor's readings down to its last gives the gaps between sent alerts, and
         # leaves on the last one what the next batch must know.
         counted = timeline.scan(through=running_sum("readings"), overall=total("readings"))

@@ -14,7 +14,7 @@ from frostline.operators.alerts import with_last_temperature
 from frostline.operators.picking import greatest_value
 from frostline.operators.timeline import resumed
 from frostline.operators.windows import TUMBLING, Windows
-from frostline.sinks.datasets import Log, Store
+from frostline.sinks.datasets import REMOVED, KeyedStore, Log
 from frostline.sources.tables import READING_LINES, READINGS, TEMPERATURES
 from frostline.streaming.intake import PARSED_READINGS, start_on_lines, start_on_readings
 from frostline.streaming.job import Job, Writes
@@ -25,7 +25,7 @@ JUMP_ALERTS = Log(
     "reading_id bigint, sensor_id string, last_temperature double, temperature double,"
     " is_first_reading boolean",
 )
-LAST_TEMPERATURES = Store(
+LAST_TEMPERATURES = KeyedStore(
     "last_temperatures", "sensor_id string, received_at timestamp_ntz, temperature double"
 )
 
@@ -119,15 +119,18 @@ def window_min_jump_alert(
 def _find_jumps(
     job: Job, readings: DataFrame, limit: float, unset: float | None, forget_after: int | None
 ) -> Writes:
-    timeline = resumed(job.read(LAST_TEMPERATURES), readings.drop("ts"))
+    # State that expires stays small, and its silent sensors must be looked at to be released.
+    expires = forget_after is not None
+    carried = job.read(LAST_TEMPERATURES) if expires else job.look_up(LAST_TEMPERATURES, readings)
+    timeline = resumed(carried, readings.drop("ts"))
     marked = with_last_temperature(timeline, unset=unset, forget_after=forget_after).with_columns(
         alerts=F.col("is_new") & is_jump(limit), is_first_reading=F.isnull("last_received_at")
     )
     notable = job.cache(marked.to_frame().where("alerts OR is_last"))
     remembered = notable.where("is_last")
-    if forget_after is not None:
+    if expires:
         cutoff = greatest_value(remembered, "received_at") - seconds(forget_after)
-        remembered = remembered.where(F.isnull("received_at") | (F.col("received_at") > cutoff))
+        remembered = remembered.withColumn(REMOVED, F.col("received_at") <= cutoff)
     return {JUMP_ALERTS: notable.where("alerts"), LAST_TEMPERATURES: remembered}
 
 

@@ -3,6 +3,9 @@
 The rule is the same on three clocks: arrival time, the sensors' own, and the cluster's real one.
 """
 
+from datetime import UTC, datetime, timedelta
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -17,9 +20,9 @@ from frostline.operators.alerts import (
 )
 from frostline.operators.picking import greatest_value, latest_per_key
 from frostline.operators.timeline import ARRIVAL, Timeline, resumed
-from frostline.sinks.datasets import Log, Store
+from frostline.sinks.datasets import KeyedStore, Log, Store
 from frostline.sources.tables import READING_LINES, READINGS
-from frostline.storage import SharedPath
+from frostline.storage import SharedPath, scratch_folder
 from frostline.streaming.intake import PARSED_READINGS, start_on_lines
 from frostline.streaming.job import Job, Writes
 from frostline.streaming.replay import replay
@@ -32,7 +35,7 @@ RISE_STATE = Store(
     "sensor_id string, received_at timestamp_ntz, reading_id bigint, temperature double,"
     " due timestamp_ntz",
 )
-LAST_TEMPERATURES = Store("last_temperatures", "sensor_id string, temperature double")
+LAST_TEMPERATURES = KeyedStore("last_temperatures", "sensor_id string, temperature double")
 TIMER_COMMANDS = Log("timer_commands", COMMAND_SCHEMA)
 
 
@@ -67,7 +70,7 @@ def start_rise_alerts(
 def finish_rise_alerts(spark: SparkSession, output: str) -> DataFrame:
     """End a rise job's input, which fires the timers still running, and return all alerts."""
     job = Job(spark, output)
-    job.finish({RISE_ALERTS: _as_alerts(job.read(RISE_STATE).where(F.isnotnull("due")))})
+    job.finish(lambda: {RISE_ALERTS: _as_alerts(job.read(RISE_STATE).where(F.isnotnull("due")))})
     return job.read(RISE_ALERTS)
 
 
@@ -98,7 +101,8 @@ def start_rise_watch(
     """First half of the live alert: condense each batch of lines into a command per sensor."""
 
     def step(job: Job, readings: DataFrame) -> Writes:
-        timeline, is_new = resumed(job.read(LAST_TEMPERATURES), readings), F.col("is_new")
+        timeline = resumed(job.look_up(LAST_TEMPERATURES, readings), readings)
+        is_new = F.col("is_new")
         commands = timer_commands(
             with_last_temperature(timeline), is_new & starts_rise(), is_new & ends_rise()
         )
@@ -131,32 +135,36 @@ def start_rise_alarm(
 
 
 def rise_alert_wall_clock(
-    spark: SparkSession, data_dir: str, hold_seconds: int = RISE_SECONDS
+    spark: SparkSession,
+    data_dir: str,
+    hold_seconds: int = RISE_SECONDS,
+    batches: int = 3,
+    pause_seconds: float = RISE_SECONDS / 2,
 ) -> DataFrame:
-    """The live alerts when the lines come in at full speed and the timers then run out.
+    """The live alerts when the lines come in several deliveries while the timers are running.
 
-    A rise counts only if it lasts in real time, so the result depends on the speed of the run.
+    A rise counts only if it lasts in real time, so the result depends on the pace of the run.
     """
-    output = replay(spark, start_rise_watch, data_dir, READING_LINES).output
+    output = scratch_folder(spark, "watch")
     alarm = start_rise_alarm(spark, output, hold_seconds=hold_seconds)
+    pace = {"batches": batches, "after_each": partial(alarm.awaitTermination, pause_seconds)}
     try:
-        _wait_for_timers(alarm)
+        watch = replay(spark, start_rise_watch, data_dir, READING_LINES, output=output, **pace)
+        if watch.next_batch:
+            all_set_at = _wait_for_trigger(alarm, datetime.now(UTC))
+            _wait_for_trigger(alarm, all_set_at + timedelta(seconds=hold_seconds))
     finally:
         alarm.stop()
     return alarm_job(spark, output).read(RISE_ALERTS)
 
 
-def _wait_for_timers(alarm: StreamingQuery) -> None:
-    """Wait until every timer that the query has set is gone again."""
-    added_by_batch = {}
-    while not alarm.awaitTermination(0.1):
-        reports = alarm.recentProgress
-        for report in reports:
-            for counts in (operator.customMetrics for operator in report.stateOperators):
-                gone = counts["numExpiredTimers"] + counts["numDeletedTimers"]
-                added_by_batch[report.batchId] = counts["numRegisteredTimers"] - gone
-        if reports and not sum(added_by_batch.values()):
-            return
+def _wait_for_trigger(query: StreamingQuery, moment: datetime) -> datetime:
+    """Wait for the end of a trigger that began after a moment, and say when it began."""
+    while not query.awaitTermination(0.1):
+        report = query.lastProgress
+        if report and (began := datetime.fromisoformat(report.timestamp)) > moment:
+            return began
+    raise RuntimeError("the alarm was stopped before its timers ran out")
 
 
 def _as_alerts(timers: DataFrame) -> DataFrame:

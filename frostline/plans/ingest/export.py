@@ -19,6 +19,7 @@ LINES_PER_FILE = 1_000_000
 
 # Lines have no quoting, so an id cannot hold a separator, and padding around it would be trimmed.
 _UNWRITABLE_ID = r"[,\r\n]|\A[\x00-\x20]|[\x00-\x20]\z"
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 def export_readings(spark: SparkSession, source: str, output: str) -> DataFrame:
@@ -28,10 +29,15 @@ def export_readings(spark: SparkSession, source: str, output: str) -> DataFrame:
     """
     readings = READINGS.read(spark, source).withColumn("reason", _refusal())
     writable, refused = divert(readings, F.isnotnull("reason"))
-    lines = writable.withColumns({"arrival_day": arrival_day(), "line": line_text()})
+    # Readers take a byte order mark off the start of a file. Behind padding, an id keeps its own.
+    padding = F.when(F.col("sensor_id").startswith(_BYTE_ORDER_MARK), " ").otherwise("")
+    line = F.concat(padding, line_text())
+    lines = writable.withColumns({"arrival_day": arrival_day(), "line": line})
     EXPORTED_LINES.replace(lines, output, maxRecordsPerFile=LINES_PER_FILE)
     UNEXPORTED_READINGS.replace(refused, output)
-    return _read_back(spark, output)
+    if not SharedPath(spark, EXPORTED_LINES.folder(output)).entries():
+        return EXPORTED_LINES.empty(spark)
+    return EXPORTED_LINES.read(spark, output).withColumn("line", F.ltrim("line"))
 
 
 def reading_text_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,13 +48,3 @@ def reading_text_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def _refusal() -> Column:
     is_unwritable = F.col("sensor_id").rlike(_UNWRITABLE_ID)
     return F.when(~is_complete(), "incomplete").when(is_unwritable, "unwritable_id")
-
-
-def _read_back(spark: SparkSession, output: str) -> DataFrame:
-    folder = EXPORTED_LINES.folder(output)
-    if not SharedPath(spark, folder).size():
-        return EXPORTED_LINES.empty(spark)
-    # Reading line by line would take a byte order mark off an id that happens to open a file.
-    files = spark.read.schema(EXPORTED_LINES.schema).text(folder, wholetext=True)
-    lines = files.select("arrival_day", F.explode(F.split("line", "\n")).alias("line"))
-    return lines.where(F.col("line") != "")

@@ -12,8 +12,8 @@ from frostline.sinks.datasets import Log
 from frostline.sources.lines import stream_lines
 from frostline.sources.tables import MIXED_ELEMENTS, READING_LINES, READINGS, TOPIC_RECORDS
 from frostline.sources.topics import stream_records
-from frostline.streaming.intake import advance_offsets, unseen_records
-from frostline.streaming.job import Job, Writes
+from frostline.streaming.intake import mark_consumed, start_after_landing, unseen_records
+from frostline.streaming.job import Job, Running, Writes
 from frostline.streaming.replay import replay
 
 LABELLED_ELEMENTS = Log("elements", "source string, content string")
@@ -37,7 +37,7 @@ def start_source_fan_in(
     output: str,
     *,
     every: str | None = None,
-) -> StreamingQuery:
+) -> Running:
     """Emit every element of four sources as text under its source's label, without parsing any."""
 
     def labelled(stream: DataFrame, label: str, *columns: Column | str) -> DataFrame:
@@ -49,15 +49,19 @@ def start_source_fan_in(
         content = F.when(typed, record_text()).otherwise(texts)
         present = union(others, records).where(is_complete() | texts.isNotNull())
         elements = present.withColumn("content", content)
-        return {LABELLED_ELEMENTS: elements} | advance_offsets(job, records)
+        return {LABELLED_ELEMENTS: elements} | mark_consumed(job, records)
 
     sources = connect(
         labelled(READINGS.stream(spark, readings), "collection", *READING_FIELDS),
         labelled(MIXED_ELEMENTS.stream(spark, elements), "element", F.col("literal").alias("text")),
-        labelled(stream_lines(spark, lines), "file", F.col("line").alias("text")),
         labelled(stream_records(spark, topic), "topic", F.col("payload").alias("text"), *_POSITION),
     )
-    return Job(spark, output).start(sources, emit, every)
+
+    def start(stored: str) -> StreamingQuery:
+        files = labelled(stream_lines(spark, stored), "file", F.col("line").alias("text"))
+        return Job(spark, output).start(connect(sources, files), emit, every)
+
+    return start_after_landing(spark, lines, output, every, start)
 
 
 def source_fan_in(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +78,7 @@ def start_feed_union(
     output: str,
     *,
     every: str | None = None,
-) -> StreamingQuery:
+) -> Running:
     """Merge the typed, file and topic feeds into one stream of readings, repeats included."""
 
     def feed(stream: DataFrame, name: str, clock: str, *columns: Column | str) -> DataFrame:
@@ -88,15 +92,19 @@ def start_feed_union(
         return {
             UNMERGED_LINES: rejected(once_each),
             MERGED_READINGS: connect(typed.where(is_complete()), accepted(once_each)),
-        } | advance_offsets(job, records)
+        } | mark_consumed(job, records)
 
     payload = F.col("payload").alias("line")
     feeds = connect(
         feed(READINGS.stream(spark, readings), "typed", "received_at", *READING_FIELDS),
-        feed(stream_lines(spark, lines), "file", "received_at", "line"),
         feed(stream_records(spark, topic), "topic", "appended_at", payload, *_POSITION),
     )
-    return Job(spark, output).start(feeds, merge, every)
+
+    def start(stored: str) -> StreamingQuery:
+        files = feed(stream_lines(spark, stored), "file", "received_at", "line")
+        return Job(spark, output).start(connect(feeds, files), merge, every)
+
+    return start_after_landing(spark, lines, output, every, start)
 
 
 def union_feeds(spark: SparkSession, data_dir: str) -> DataFrame:

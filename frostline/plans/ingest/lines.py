@@ -7,14 +7,13 @@ from pyspark.sql.streaming import StreamingQuery
 from frostline.functions.readings import arrival_day, event_time
 from frostline.operators.parsing import parse_lines, parse_or_fail, rejected
 from frostline.sinks.datasets import Log, Report
-from frostline.sources.lines import is_socket, read_numbered_lines, stream_lines
+from frostline.sources.lines import RECORDED_PREFIX, read_numbered_lines
 from frostline.sources.tables import READING_LINES
 from frostline.storage import scratch_folder
-from frostline.streaming.intake import REJECTED_LINES, start_on_lines, with_line_ids
+from frostline.streaming.intake import LANDED_LINES, REJECTED_LINES, start_landing, start_on_lines
 from frostline.streaming.job import Job, Writes
 from frostline.streaming.replay import replay
 
-LANDED_LINES = Log("lines", READING_LINES.schema)
 TYPED_READINGS = Log(
     "typed_readings",
     "line_id bigint, sensor_id string, ts bigint, temperature double, event_time timestamp_ntz,"
@@ -42,18 +41,13 @@ def start_line_intake(
     A socket cannot send a line twice, so jobs that must survive a restart read the landed files.
     Lines are kept untouched, with their arrival time and an id that gives their order.
     """
-
-    def land(job: Job, lines: DataFrame) -> Writes:
-        numbered, counter = with_line_ids(job, lines)
-        return {LANDED_LINES: numbered} | counter
-
-    lines = stream_lines(spark, source)
-    return Job(spark, output).start(lines, land, every, replayable=not is_socket(source))
+    return start_landing(spark, source, output, every)
 
 
 def socket_line_intake(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The files that the intake lands when the recorded lines stand in for the connection."""
-    return replay(spark, start_line_intake, data_dir, READING_LINES).read(LANDED_LINES)
+    """The lines as the intake numbers and lands them, when it gets only their text and time."""
+    job = replay(spark, start_line_intake, data_dir, READING_LINES, prefix=RECORDED_PREFIX)
+    return job.read(LANDED_LINES).drop("file_name")
 
 
 def start_ingest(

@@ -1,22 +1,24 @@
 """Dropping the readings that sensors and collectors send again."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from frostline.functions.clocks import DAY, HOUR, floor_to, is_event_time
+from frostline.functions.clocks import HOUR, floor_to, is_event_time
 from frostline.functions.readings import is_complete
 from frostline.operators.parsing import READING_FIELDS
 from frostline.operators.picking import first_per_key
-from frostline.sinks.datasets import Log
+from frostline.sinks.datasets import SlottedLog
 from frostline.sources.tables import READINGS
 from frostline.streaming.intake import start_on_readings
 from frostline.streaming.job import Job, Writes
 from frostline.streaming.replay import replay
 
-FIRST_READINGS = Log(
-    "readings", f"{READINGS.schema}, day_start bigint", partition_by=("day_start",)
-)
+# A reading's slot is the start of its hour of event time.
+FIRST_READINGS = SlottedLog("readings", f"{READINGS.schema}, slot bigint", partition_by=("slot",))
+
+# Readings whose clock is at fault are spread over this many slots with negative numbers.
+FAULT_SLOTS = 16
 
 
 def start_resend_filter(
@@ -25,7 +27,7 @@ def start_resend_filter(
     """Pass on only the first of the readings that are equal in sensor, ``ts`` and temperature.
 
     A copy is recognised however late it comes, because the output itself is the memory. Copies
-    share their ``ts``, so a batch is checked only against the days and hours that it touches.
+    share their ``ts``, so a batch opens only the folders of the hours that it touches.
     """
     return start_on_readings(spark, source, output, _keep_firsts, every)
 
@@ -33,17 +35,18 @@ def start_resend_filter(
 def drop_resent_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first arrival of every measurement, unchanged."""
     job = replay(spark, start_resend_filter, data_dir, READINGS)
-    return job.read(FIRST_READINGS).drop("day_start")
+    return job.read(FIRST_READINGS).drop("slot")
 
 
 def _keep_firsts(job: Job, readings: DataFrame) -> Writes:
-    # Faulty clocks share one hour, so there are at most 2**32 / 3600 hours to broadcast.
-    clock = F.when(is_event_time(F.col("ts")), F.col("ts")).otherwise(0)
-    hour = floor_to(clock, HOUR).alias("hour_start")
     readings = readings.where(is_complete())
-    hours = readings.select(floor_to(clock, DAY).alias("day_start"), hour).distinct()
-    earlier = job.read(FIRST_READINGS).select(*READING_FIELDS, "day_start", hour)
-    nearby = earlier.join(F.broadcast(hours), hours.columns, "left_semi")
+    earlier = FIRST_READINGS.read_slots(job.output, readings.withColumn("slot", _slot()))
     firsts = first_per_key(readings, READING_FIELDS, READINGS.arrival)
-    unseen = firsts.join(nearby, list(READING_FIELDS), "left_anti")
-    return {FIRST_READINGS: unseen.withColumn("day_start", floor_to(clock, DAY))}
+    unseen = firsts.join(earlier, list(READING_FIELDS), "left_anti")
+    return {FIRST_READINGS: unseen.withColumn("slot", _slot())}
+
+
+def _slot() -> Column:
+    """One of at most 2**32 / 3600 hours, or of the slots for faulty clocks."""
+    fault = -1 - F.pmod(F.xxhash64("sensor_id"), F.lit(FAULT_SLOTS))
+    return F.when(is_event_time(F.col("ts")), floor_to(F.col("ts"), HOUR)).otherwise(fault)

@@ -8,13 +8,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from frostline.functions.clocks import floor_to, moment
 from frostline.functions.readings import record_text
+from frostline.functions.temperatures import lowest
+from frostline.operators.parsing import accepted, parse_records, rejected
+from frostline.operators.routing import union
 from frostline.operators.timeline import Timeline
-from frostline.sinks.datasets import Log
+from frostline.sinks.datasets import KeyedStore, Log
 from frostline.sinks.topics import Topic
-from frostline.sources.tables import TOPIC_RECORDS
+from frostline.sources.tables import TOPIC_RECORDS, Table
 from frostline.sources.topics import is_broker
-from frostline.storage import materialize, scratch_folder
-from frostline.streaming.intake import advance_offsets, start_on_topic
+from frostline.storage import SharedPath, materialize, scratch_folder
+from frostline.streaming.intake import JOIN_OFFSETS, start_on_topic
 from frostline.streaming.job import Job, Writes
 from frostline.streaming.replay import replay
 
@@ -23,6 +26,10 @@ CONSUMED_READINGS = Log(
     "consumed_readings",
     "partition_id bigint, record_offset bigint, sensor_id string, ts bigint, temperature double",
 )
+UNREADABLE_MESSAGES = Log("unreadable_messages", f"{RELAYED_MESSAGES.schema}, reason string")
+SENSOR_TOTALS = KeyedStore(
+    "sensor_totals", "sensor_id string, reading_count bigint, max_ts bigint, min_temperature double"
+)
 
 # When the replayed consumer first joins the topic.
 JOINED_AT = datetime(2025, 3, 11)
@@ -53,6 +60,30 @@ def topic_relay(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(spark, start_topic_relay, data_dir, TOPIC_RECORDS).read(RELAYED_MESSAGES)
 
 
+def start_relay_consumer(
+    spark: SparkSession, source: str, output: str, *, every: str | None = None
+) -> StreamingQuery:
+    """Decode the messages that a relay publishes in the folder ``source`` into totals per sensor.
+
+    It can start before the relay, and either may stop or crash without the other.
+    """
+    SharedPath(spark, source).make_folder()
+    messages = Table(RELAYED_MESSAGES.name, RELAYED_MESSAGES.schema).stream(spark, source)
+    return Job(spark, output).start(messages, _add_to_totals, every)
+
+
+def relay_consumer_chain(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
+    """Each sensor's totals at a consumer that catches up after each batch of the relay."""
+    relay, consumer = scratch_folder(spark, "relay"), scratch_folder(spark, "consumer")
+
+    def consume() -> None:
+        start_relay_consumer(spark, RELAYED_MESSAGES.folder(relay), consumer).awaitTermination()
+
+    delivery = {"batches": batches, "output": relay, "after_each": consume}
+    replay(spark, start_topic_relay, data_dir, TOPIC_RECORDS, **delivery)
+    return Job(spark, consumer).read(SENSOR_TOTALS)
+
+
 def join_topic(spark: SparkSession, log: str, output: str, at: datetime | None = None) -> None:
     """Place a new consumer after the records that a stored log holds now, or held at a moment.
 
@@ -61,7 +92,8 @@ def join_topic(spark: SparkSession, log: str, output: str, at: datetime | None =
     job, passed = Job(spark, output), TOPIC_RECORDS.read(spark, log)
     if at:
         passed = passed.where(F.col("appended_at") < moment(at))
-    job.seed(lambda: advance_offsets(job, passed))
+    reached = passed.groupBy("partition_id").agg(F.max("record_offset").alias("last_offset"))
+    job.seed(lambda: {JOIN_OFFSETS: reached})
 
 
 def start_topic_ingest(
@@ -121,6 +153,23 @@ def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _add_to_totals(job: Job, messages: DataFrame) -> Writes:
+    parsed = job.cache(parse_records(messages, "message"))
+    singles = accepted(parsed, "message").select(
+        "sensor_id",
+        F.lit(1).alias("reading_count"),
+        F.col("ts").alias("max_ts"),
+        F.col("temperature").alias("min_temperature"),
+    )
+    sensors = union(job.look_up(SENSOR_TOTALS, singles), singles).groupBy("sensor_id")
+    totals = sensors.agg(
+        F.sum("reading_count").alias("reading_count"),
+        F.max("max_ts").alias("max_ts"),
+        lowest("min_temperature").alias("min_temperature"),
+    )
+    return {SENSOR_TOTALS: totals, UNREADABLE_MESSAGES: rejected(parsed)}
+
+
 def _gap_lengths() -> Column:
     """The gaps that end in a block: the runs of zeros between its bits, and the one leading in."""
     zero_runs = F.split(F.btrim(F.bin("present"), F.lit("0")), "1+")

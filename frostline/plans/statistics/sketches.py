@@ -6,15 +6,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from frostline.functions.clocks import HOUR, period_start, to_epoch
 from frostline.functions.readings import is_complete, is_measured, is_timed
-from frostline.operators.picking import aggregate_sorted, upsert
-from frostline.sinks.datasets import Store
+from frostline.operators.picking import aggregate_sorted
+from frostline.operators.routing import connect
+from frostline.sinks.datasets import KeyedStore
 from frostline.sources.tables import READINGS
+from frostline.streaming.intake import start_on_readings
 from frostline.streaming.job import Job, Writes
 from frostline.streaming.replay import replay
-from frostline.streaming.windows import aggregate_hourly
 
-ACTIVE_SENSORS = Store(
-    "active_sensors", "hour_start timestamp_ntz, reading_count bigint, active_sensors bigint"
+ACTIVE_SENSORS = KeyedStore(
+    "active_sensors",
+    "hour_start timestamp_ntz, reading_count bigint, active_sensors bigint, sketch binary",
+    keys=("hour_start",),
 )
 
 # A HyperLogLog sketch with 2**14 registers has a standard error below 1%.
@@ -28,25 +31,17 @@ DELAY_ACCURACY = 5_000
 def start_active_sensors(
     spark: SparkSession, source: str, output: str, *, every: str | None = None
 ) -> StreamingQuery:
-    """Keep an estimate of how many different sensors report in each hour of arrival."""
+    """Keep an estimate of how many different sensors report in each hour of arrival.
 
-    def revise(job: Job, changed: DataFrame) -> Writes:
-        return {ACTIVE_SENSORS: upsert(job.read(ACTIVE_SENSORS), job.cache(changed), "hour_start")}
-
-    # The sketch passes over empty strings, but the empty id is a sensor like any other.
-    sketch = F.hll_sketch_agg(F.xxhash64("sensor_id"), REGISTER_BITS)
-    hours = aggregate_hourly(
-        READINGS.stream(spark, source).where(is_complete()),
-        [],
-        F.count("*").alias("reading_count"),
-        F.hll_sketch_estimate(sketch).alias("active_sensors"),
-    )
-    return Job(spark, output).start(hours, revise, every, mode="update")
+    Each hour's sketch is stored, so a reading counts in its hour however late its file lands.
+    """
+    return start_on_readings(spark, source, output, _revise_hours, every)
 
 
 def active_sensors_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each hour: its readings, and about how many sensors sent them."""
-    return replay(spark, start_active_sensors, data_dir, READINGS).read(ACTIVE_SENSORS)
+    job = replay(spark, start_active_sensors, data_dir, READINGS)
+    return job.read(ACTIVE_SENSORS).drop("sketch")
 
 
 def temperature_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,6 +69,23 @@ def arrival_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _revise_hours(job: Job, readings: DataFrame) -> Writes:
+    hour = period_start(F.col("received_at"), HOUR).alias("hour_start")
+    # The sketch passes over empty strings, but the empty id is a sensor like any other.
+    sketch = F.hll_sketch_agg(F.xxhash64("sensor_id"), REGISTER_BITS).alias("sketch")
+    hours = readings.where(is_complete()).groupBy(hour)
+    added = job.cache(hours.agg(F.count("*").alias("reading_count"), sketch))
+    merged = (
+        connect(job.look_up(ACTIVE_SENSORS, added), added)
+        .groupBy("hour_start")
+        .agg(
+            F.sum("reading_count").alias("reading_count"),
+            F.hll_union_agg("sketch").alias("sketch"),
+        )
+    )
+    return {ACTIVE_SENSORS: merged.withColumn("active_sensors", F.hll_sketch_estimate("sketch"))}
+
+
 def _quantiles(value: Column, percents: tuple[int, ...], accuracy: int) -> list[Column]:
     """Aggregates named like ``p05``, all read from one sketch."""
     estimates = F.percentile_approx(value, [percent / 100 for percent in percents], accuracy)

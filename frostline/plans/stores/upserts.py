@@ -1,6 +1,7 @@
 """Stores that hold one current temperature per sensor.
 
-Each micro-batch is first reduced to one row per sensor, so a hot sensor costs one update.
+Each micro-batch is first reduced to one row per sensor, so a hot sensor costs one update. The
+reading that set a value is remembered, so a file that lands late never brings an older one back.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,9 +11,9 @@ from pyspark.sql.streaming import StreamingQuery
 from frostline.functions.numbers import double_text
 from frostline.functions.readings import freeze_message, is_complete, is_measured, is_timed
 from frostline.functions.temperatures import is_finite, is_freezing
-from frostline.operators.picking import latest_per_key, upsert
+from frostline.operators.picking import latest_per_key
 from frostline.operators.routing import divert, union
-from frostline.sinks.datasets import Log, Store
+from frostline.sinks.datasets import KeyedStore, Log
 from frostline.sinks.jdbc import JdbcUpsert
 from frostline.sources.tables import READING_LINES, READINGS, SENSOR_TEMPERATURE, TEMPERATURES
 from frostline.streaming.intake import (
@@ -24,11 +25,11 @@ from frostline.streaming.intake import (
 from frostline.streaming.job import Job, Writes
 from frostline.streaming.replay import replay
 
-HASH = Store(SENSOR_TEMPERATURE.name, SENSOR_TEMPERATURE.schema)
-TABLE = Store(TEMPERATURES.name, TEMPERATURES.schema)
-NEWEST_READINGS = Store("newest_readings", READINGS.schema)
+HASH = KeyedStore(SENSOR_TEMPERATURE.name, SENSOR_TEMPERATURE.schema)
+TABLE = KeyedStore(TEMPERATURES.name, TEMPERATURES.schema, keys=("sensor",))
+NEWEST_READINGS = KeyedStore("newest_readings", READINGS.schema)
 ARCHIVE = Log("archive", READINGS.schema)
-LATEST_READINGS = Store("latest_readings", READINGS.schema)
+LATEST_READINGS = KeyedStore("latest_readings", READINGS.schema)
 FREEZE_LOG = Log("freeze_alerts", f"{READINGS.schema}, message string")
 
 # The relational table declares its sensor column as varchar(20).
@@ -46,9 +47,9 @@ def start_hash_upsert(
     """Keep each sensor's last arrived temperature as text in a hash that starts as ``initial``."""
 
     def set_entries(job: Job, readings: DataFrame) -> Writes:
-        text = double_text(F.col("temperature")).alias("temperature")
-        entries = _last_arrivals(job, readings).select("sensor_id", text)
-        return {HASH: upsert(job.read(HASH), entries, "sensor_id"), PARSED_READINGS: readings}
+        latest = _last_arrivals(job, readings)
+        entries = latest.withColumn("temperature", double_text(F.col("temperature")))
+        return {HASH: entries, LATEST_READINGS: latest, PARSED_READINGS: readings}
 
     if initial:
         Job(spark, output).seed(lambda: {HASH: SENSOR_TEMPERATURE.read(spark, initial)})
@@ -78,10 +79,11 @@ def start_table_upsert(
 
     def update_or_insert(job: Job, readings: DataFrame) -> Writes:
         fitting, refused = divert(readings.withColumn("reason", _misfit()), F.isnotnull("reason"))
-        changes = _last_arrivals(job, fitting).select(
-            F.col("sensor_id").alias("sensor"), F.col("temperature").alias("temp")
-        )
-        writes: Writes = {TABLE: _applied(job.read(TABLE), changes), REFUSED_READINGS: refused}
+        latest = _last_arrivals(job, fitting.drop("reason"))
+        changes = latest.select("sensor_id", "temperature").toDF(*TABLE.columns)
+        # A sensor keeps as many rows as it has, and gets one if it has none.
+        rows = changes.join(job.look_up(TABLE, changes).select("sensor"), "sensor", "left")
+        writes: Writes = {TABLE: rows, LATEST_READINGS: latest, REFUSED_READINGS: refused}
         if jdbc_url:
             writes[JdbcUpsert(jdbc_url, TABLE.name, "sensor", "temp")] = changes
         return writes
@@ -103,7 +105,8 @@ def start_newest_reading_upsert(
     """Keep each sensor's newest measurement, which a late arrival never overwrites."""
 
     def merge(job: Job, readings: DataFrame) -> Writes:
-        contenders = union(job.read(NEWEST_READINGS), readings.where(is_timed() & is_measured()))
+        readings = readings.where(is_timed() & is_measured())
+        contenders = union(job.look_up(NEWEST_READINGS, readings), readings)
         newest = latest_per_key(contenders, ["sensor_id"], ["ts", *READINGS.arrival])
         return {NEWEST_READINGS: newest}
 
@@ -123,9 +126,8 @@ def start_multi_sink_fan_out(
 
     def fan_out(job: Job, readings: DataFrame) -> Writes:
         readings = readings.where(is_complete())
-        latest = upsert(job.read(LATEST_READINGS), _last_arrivals(job, readings), "sensor_id")
         return {
-            LATEST_READINGS: latest,
+            LATEST_READINGS: _last_arrivals(job, readings),
             ARCHIVE: readings,
             FREEZE_LOG: readings.where(is_freezing()).withColumn("message", freeze_message()),
         }
@@ -148,14 +150,12 @@ def multi_sink_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _last_arrivals(job: Job, readings: DataFrame) -> DataFrame:
-    return job.cache(latest_per_key(readings, ["sensor_id"], READINGS.arrival))
-
-
-def _applied(table: DataFrame, changes: DataFrame) -> DataFrame:
-    """Two joins instead of a full one, which Spark could not split on a sensor with many rows."""
-    matched = table.withColumnRenamed("temp", "old").join(changes, "sensor", "left")
-    updated = matched.select("sensor", F.coalesce("temp", "old").alias("temp"))
-    return union(updated, changes.join(table.select("sensor").distinct(), "sensor", "left_anti"))
+    """Each sensor's last reading of the batch, unless an earlier batch had a later one."""
+    contenders = union(
+        job.look_up(LATEST_READINGS, readings).withColumn("is_new", F.lit(False)),
+        readings.withColumn("is_new", F.lit(True)),
+    )
+    return job.cache(latest_per_key(contenders, ["sensor_id"], READINGS.arrival).where("is_new"))
 
 
 def _misfit() -> Column:

@@ -1,21 +1,28 @@
-"""Running a rule written as a plain Python function, with one such rule as the default."""
+"""Running rules that are written as plain Python functions, with examples as the defaults."""
 
 import math
+from contextlib import AbstractContextManager, nullcontext
 from typing import Any
 
+import pandas as pd
+import pyarrow as pa
+from pandas.arrays import ArrowExtensionArray
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from frostline.functions.readings import is_complete
 from frostline.functions.temperatures import JUMP_ABOVE
-from frostline.operators.fold import Fold, State, emitted, final_states, run_fold
-from frostline.operators.timeline import by_arrival, resumed
+from frostline.operators.enrichment import RichMap, map_with_resource
+from frostline.operators.fold import Fold, State, emitted, final_states, forgetting, run_fold
 from frostline.session import ship_with_tasks
-from frostline.sinks.datasets import Log, Store
+from frostline.sinks.datasets import REMOVED, KeyedStore, Log
 from frostline.sources.tables import READINGS
 from frostline.streaming.intake import start_on_readings
 from frostline.streaming.job import Job, Writes
+from frostline.streaming.replay import replay
 
 ship_with_tasks(__name__)
 
@@ -38,17 +45,52 @@ def classify_jump(reading: Any, state: State) -> tuple[list[tuple], State]:
     return verdicts, (last, reading.temperature, reading.reading_id)
 
 
+def track_drift(reading: Any, state: State) -> tuple[list[tuple], State]:
+    """``open`` a level at a finite reading, and ``close`` it at the first that is not near it."""
+    if state and abs(reading.temperature - state[0]) <= JUMP_ABOVE:
+        return [], (state[0], state[1] + 1)
+    opened = (reading.temperature, 1) if math.isfinite(reading.temperature) else None
+    events = (("close", state), ("open", opened))
+    return [(reading.reading_id, event, *level) for event, level in events if level], opened
+
+
+def load_scale(task: TaskContext, freezing_point: float, divisor: float) -> AbstractContextManager:
+    """Set up a task's conversion of temperatures. It holds nothing that would need closing."""
+    if not divisor:
+        raise ValueError(f"task {task.partitionId()} cannot convert with a divisor of zero")
+    return nullcontext(lambda degrees: (degrees - freezing_point) / divisor)
+
+
+def add_celsius(convert: Any, readings: pd.DataFrame) -> pd.DataFrame:
+    """Convert with the task's scale. NaN is stored in Arrow, or pandas would pass it on as null."""
+    celsius = pa.array(convert(readings["temperature"].to_numpy()), from_pandas=False)
+    return readings[["reading_id", "sensor_id", "ts"]].assign(celsius=ArrowExtensionArray(celsius))
+
+
 JUMP_VERDICTS = Fold(
     classify_jump,
     inputs=("reading_id", "temperature"),
     output_schema="reading_id bigint, verdict string",
     state_schema="before double, last double, last_id bigint",
+    merge=forgetting,
+)
+DRIFT_EVENTS = Fold(
+    track_drift,
+    inputs=("reading_id", "temperature"),
+    output_schema="reading_id bigint, event string, level double, reading_count bigint",
+    state_schema="level double, reading_count bigint",
+)
+TO_CELSIUS = RichMap(
+    load_scale,
+    add_celsius,
+    output_schema="reading_id bigint, sensor_id string, ts bigint, celsius double",
+    parameters={"freezing_point": 32.0, "divisor": 1.8},
 )
 
 
 def fold_readings(readings: DataFrame, fold: Fold) -> DataFrame:
     """What a fold emits over each sensor's complete readings in arrival order."""
-    return emitted(run_fold(by_arrival(readings.where(is_complete())), fold))
+    return emitted(run_fold(readings.where(is_complete()), fold))
 
 
 def custom_keyed_fold(spark: SparkSession, data_dir: str, fold: Fold = JUMP_VERDICTS) -> DataFrame:
@@ -71,10 +113,26 @@ def start_fold(
 ) -> StreamingQuery:
     """Run a fold over a stream of readings. Its state is saved with every batch."""
     state_type = StructType.fromDDL(fold.state_schema).simpleString()
-    states = Store("states", f"sensor_id string, state {state_type}")
+    states = KeyedStore("states", f"sensor_id string, state {state_type}")
 
     def fold_on(job: Job, readings: DataFrame) -> Writes:
-        folded = job.cache(run_fold(resumed(job.read(states), readings.where(is_complete())), fold))
-        return {fold_output(fold): emitted(folded), states: final_states(folded)}
+        readings = readings.where(is_complete())
+        folded = job.cache(run_fold(readings, fold, job.look_up(states, readings)))
+        changed = final_states(folded).withColumn(REMOVED, F.isnull("state"))
+        return {fold_output(fold): emitted(folded), states: changed}
 
     return start_on_readings(spark, source, output, fold_on, every)
+
+
+def custom_keyed_fold_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The levels that each sensor opens and closes as it drifts, from a fold on the stream."""
+    job = replay(spark, start_fold, data_dir, READINGS, fold=DRIFT_EVENTS)
+    events = job.read(fold_output(DRIFT_EVENTS))
+    return events.select("reading_id", "event", "sensor_id", "level", "reading_count")
+
+
+def rich_map_lifecycle(
+    spark: SparkSession, data_dir: str, mapping: RichMap = TO_CELSIUS
+) -> DataFrame:
+    """Every complete reading through a mapping that is set up per task; by default, to Celsius."""
+    return map_with_resource(READINGS.load(spark, data_dir).where(is_complete()), mapping)

@@ -1,7 +1,7 @@
 SELECT
     line_id,
     sensor_id,
-    try_cast(first_value(ts::HUGEINT) OVER in_order + count(*) OVER in_order - 1 AS BIGINT) AS ts,
+    ${reduced_ts} AS ts,
     if(row_number() OVER in_order = 1, temperature, temperature + 10) AS temperature
 FROM ${line_readings}
 WINDOW in_order AS (PARTITION BY sensor_id ORDER BY received_at, line_id)

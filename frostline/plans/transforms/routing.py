@@ -22,19 +22,26 @@ from frostline.operators.routing import (
 from frostline.operators.timeline import Timeline, resumed
 from frostline.plans.ingest.lines import QUARANTINE
 from frostline.session import run_together
-from frostline.sinks.datasets import Report, Store
+from frostline.sinks.datasets import KeyedStore, Log, Report
 from frostline.sources.lines import read_numbered_lines
 from frostline.sources.tables import READING_LINES, READINGS
 from frostline.storage import materialize, scratch_folder
-from frostline.streaming.intake import start_on_readings
-from frostline.streaming.job import Job, Writes
+from frostline.streaming.intake import start_on_lines, start_on_readings
+from frostline.streaming.job import Job, Writes, emit_and_carry
 from frostline.streaming.replay import replay
 
 _LINE_READING = "line_id bigint, sensor_id string, ts bigint, temperature double"
 _LINE_STATUS = "line_id bigint, sensor_id string, temperature double, status string"
-
+_BRANCH_SCHEMAS = {
+    **dict.fromkeys(["reduced", "high", "low", "all", "union", "prefix"], _LINE_READING),
+    "status": _LINE_STATUS,
+}
+
+BRANCH_REPORTS = {name: Report(name, schema) for name, schema in _BRANCH_SCHEMAS.items()}
+BRANCH_LOGS = {name: Log(name, schema) for name, schema in _BRANCH_SCHEMAS.items()}
+LAST_REDUCED = KeyedStore("last_reduced", _LINE_READING)
 TAGGED_READINGS = Report("tagged", f"{READINGS.schema}, tag string", partition_by=("tag",))
-STATUS_BOARD = Store(
+STATUS_BOARD = KeyedStore(
     "status_board",
     "sensor_id string, status string, temperature double, status_since timestamp_ntz,"
     " warning_count bigint, health_count bigint, flips bigint",
@@ -51,11 +58,12 @@ def fan_out_lines(spark: SparkSession, source: str, output: str) -> DataFrame:
     and ``reduced`` is the rolling reduce. Returns all of them, told apart by ``branch``.
     """
     parsed = materialize(parse_lines(read_numbered_lines(spark, source)), "parsed")
-    branches = _branches(accepted(parsed))
-    outputs = {QUARANTINE: rejected(parsed)} | branches
+    readings = accepted(parsed)
+    reduced = offsetting_reduce(Timeline.of(readings, ["sensor_id"], READING_LINES.arrival))
+    branches = {"reduced": reduced.to_frame(), **_stateless_branches(readings)}
+    outputs = {QUARANTINE: rejected(parsed)} | {BRANCH_REPORTS[n]: b for n, b in branches.items()}
     run_together(spark, [partial(to.replace, rows, output) for to, rows in outputs.items()])
-    stored = [to.read(spark, output).select(F.lit(to.name).alias("branch"), "*") for to in branches]
-    return connect(*stored)
+    return _by_branch({name: to.read(spark, output) for name, to in BRANCH_REPORTS.items()})
 
 
 def transform_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,6 +71,27 @@ def transform_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
     return fan_out_lines(spark, READING_LINES.path(data_dir), scratch_folder(spark, "branches"))
 
 
+def start_fan_out(
+    spark: SparkSession, source: str, output: str, *, every: str | None = None
+) -> StreamingQuery:
+    """Feed the seven branches of ``fan_out_lines`` while lines arrive, exactly once in each."""
+
+    def fan_out(job: Job, readings: DataFrame) -> Writes:
+        readings = readings.withColumnRenamed("reading_id", "line_id")
+        carried = job.look_up(LAST_REDUCED, readings)
+        reduced = offsetting_reduce(resumed(carried, readings, arrival=READING_LINES.arrival))
+        writes = emit_and_carry(job, reduced.to_frame(), BRANCH_LOGS["reduced"], LAST_REDUCED)
+        return writes | {BRANCH_LOGS[n]: rows for n, rows in _stateless_branches(readings).items()}
+
+    return start_on_lines(spark, source, output, fan_out, every)
+
+
+def transform_fan_out_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A row for each valid line and each of the seven branches that the stream sent it down."""
+    job = replay(spark, start_fan_out, data_dir, READING_LINES)
+    return _by_branch({name: job.read(log) for name, log in BRANCH_LOGS.items()})
+
+
 def route_by_tags(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Write a folder per tag with every reading that carries it, and return the tagged readings."""
     rules = {**level_rules(), "freezing": is_freezing(), "watched": is_watched()}
@@ -90,25 +119,27 @@ def warning_health_board(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(spark, start_status_board, data_dir, READINGS).read(STATUS_BOARD)
 
 
-def _branches(readings: DataFrame) -> dict[Report, DataFrame]:
+def _stateless_branches(readings: DataFrame) -> dict[str, DataFrame]:
     tagged = tag(readings, level_rules())
     high, low = select_tagged(tagged, "high"), select_tagged(tagged, "low")
-    reduced = offsetting_reduce(Timeline.of(readings, ["sensor_id"], READING_LINES.arrival))
     return {
-        Report("reduced", _LINE_READING): reduced.to_frame(),
-        Report("high", _LINE_READING): high,
-        Report("low", _LINE_READING): low,
-        Report("all", _LINE_READING): select_tagged(tagged, "high", "low"),
-        Report("union", _LINE_READING): union(high, low),
-        Report("prefix", _LINE_READING): readings.where(is_watched()),
-        Report("status", _LINE_STATUS): status_reports(high, low),
+        "high": high,
+        "low": low,
+        "all": select_tagged(tagged, "high", "low"),
+        "union": union(high, low),
+        "prefix": readings.where(is_watched()),
+        "status": status_reports(high, low),
     }
 
 
+def _by_branch(branches: dict[str, DataFrame]) -> DataFrame:
+    return connect(*(rows.select(F.lit(n).alias("branch"), "*") for n, rows in branches.items()))
+
+
 def _revise_board(job: Job, readings: DataFrame) -> Writes:
     low, high = divert(readings.where(is_complete()), is_high())
     # A sensor's row on the board stands in for the report that began its current status.
-    board = job.read(STATUS_BOARD).withColumnRenamed("status_since", "received_at")
+    board = job.look_up(STATUS_BOARD, readings).withColumnRenamed("status_since", "received_at")
     is_warning = F.col("status") == "warning"
     reports = resumed(board, status_reports(high, low)).with_previous(warned=is_warning)
     warns, is_new, is_last = F.col("warns"), F.col("is_new"), F.col("is_last")

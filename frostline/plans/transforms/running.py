@@ -9,8 +9,9 @@ from frostline.operators.rolling import offsetting_reduce
 from frostline.operators.scans import row_count, running_sum
 from frostline.operators.smoothing import smooth
 from frostline.operators.timeline import ARRIVAL, Timeline, by_arrival, resumed
-from frostline.sinks.datasets import Log, Store
+from frostline.sinks.datasets import KeyedStore, Log
 from frostline.sources.tables import READING_LINES, READINGS
+from frostline.storage import materialize
 from frostline.streaming.intake import start_on_lines, start_on_readings
 from frostline.streaming.job import Job, Writes, emit_and_carry
 from frostline.streaming.replay import replay
@@ -20,11 +21,11 @@ _REDUCED = "reading_id bigint, sensor_id string, ts bigint, temperature double"
 _SMOOTHED = "reading_id bigint, sensor_id string, smoothed double"
 
 RUNNING_TOTALS = Log("running_totals", _TOTALS)
-LAST_TOTALS = Store("last_totals", _TOTALS)
+LAST_TOTALS = KeyedStore("last_totals", _TOTALS)
 REDUCED_READINGS = Log("reduced", _REDUCED)
-LAST_REDUCED = Store("last_reduced", _REDUCED)
+LAST_REDUCED = KeyedStore("last_reduced", _REDUCED)
 SMOOTHED_READINGS = Log("smoothed", _SMOOTHED)
-LAST_SMOOTHED = Store("last_smoothed", _SMOOTHED)
+LAST_SMOOTHED = KeyedStore("last_smoothed", _SMOOTHED)
 
 # How much a new temperature counts against the smoothed one so far.
 SMOOTHING_WEIGHT = 0.2
@@ -41,6 +42,8 @@ def running_reading_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading with its number among its sensor's readings and among all readings."""
     readings = READINGS.load(spark, data_dir).where(is_complete())
     overall = Timeline.of(readings, [], ARRIVAL).scan(total_count=row_count()).to_frame()
+    # Stored, as the second timeline reads its rows more than once.
+    overall = materialize(overall.select(*ARRIVAL, "sensor_id", "total_count"), "numbered")
     numbered = by_arrival(overall).scan(sensor_count=row_count()).to_frame()
     return numbered.select("reading_id", "sensor_id", "sensor_count", "total_count")
 
@@ -51,7 +54,7 @@ def start_running_totals(
     """Emit with every finite reading its sensor's count and sum of temperatures so far."""
 
     def add_up(job: Job, readings: DataFrame) -> Writes:
-        timeline = resumed(job.read(LAST_TOTALS), readings.where(is_measured())).scan(
+        timeline = resumed(job.look_up(LAST_TOTALS, readings), readings.where(is_measured())).scan(
             running_count=running_sum(F.coalesce("running_count", F.lit(1))),
             running_sum=running_sum(F.coalesce("running_sum", "temperature")),
         )
@@ -71,8 +74,8 @@ def start_rolling_reduce(
     """Emit every step of each sensor's offsetting reduce as its lines arrive."""
 
     def reduce_on(job: Job, readings: DataFrame) -> Writes:
-        reduced = offsetting_reduce(resumed(job.read(LAST_REDUCED), readings)).to_frame()
-        return emit_and_carry(job, reduced, REDUCED_READINGS, LAST_REDUCED)
+        reduced = offsetting_reduce(resumed(job.look_up(LAST_REDUCED, readings), readings))
+        return emit_and_carry(job, reduced.to_frame(), REDUCED_READINGS, LAST_REDUCED)
 
     return start_on_lines(spark, source, output, reduce_on, every)
 
@@ -94,7 +97,7 @@ def start_smoothing(
     """Emit with every finite reading its sensor's exponentially smoothed temperature."""
 
     def smooth_on(job: Job, readings: DataFrame) -> Writes:
-        carried = job.read(LAST_SMOOTHED).withColumnRenamed("smoothed", "temperature")
+        carried = job.look_up(LAST_SMOOTHED, readings).withColumnRenamed("smoothed", "temperature")
         timeline = resumed(carried, readings.where(is_measured()).drop("ts"))
         smoothed = smooth(timeline, "temperature", weight)
         return emit_and_carry(job, smoothed, SMOOTHED_READINGS, LAST_SMOOTHED)

@@ -9,7 +9,7 @@ from frostline.operators.routing import connect, divert
 from frostline.operators.scans import row_count, running_sum
 from frostline.operators.timeline import by_arrival, resumed
 from frostline.operators.windows import count_window_minima
-from frostline.sinks.datasets import Log, Store
+from frostline.sinks.datasets import REMOVED, KeyedStore, Log
 from frostline.sources.tables import READINGS
 from frostline.streaming.intake import start_on_readings
 from frostline.streaming.job import Job, Writes
@@ -20,8 +20,8 @@ _MINIMA = (
     " reading_count bigint, min_temperature double"
 )
 FULL_WINDOWS = Log("windows", _MINIMA)
-FILLING_WINDOWS = Store("filling_windows", _MINIMA)
-READING_COUNTS = Store("reading_counts", "sensor_id string, readings bigint")
+FILLING_WINDOWS = KeyedStore("filling_windows", _MINIMA)
+READING_COUNTS = KeyedStore("reading_counts", "sensor_id string, readings bigint")
 
 # A window is reported after this many readings; a sliding one looks back over three times as many.
 SLIDE_READINGS = 5
@@ -41,11 +41,13 @@ def start_count_windows(
 
     def fill(job: Job, readings: DataFrame) -> Writes:
         singles = readings.where(is_complete()).withColumn("readings", F.lit(1))
-        earlier = job.read(READING_COUNTS)
+        earlier = job.look_up(READING_COUNTS, singles)
         timeline = resumed(earlier, singles).scan(reading_no=running_sum("readings"))
         numbered = timeline.to_frame().where("is_new")
-        minima = job.cache(count_window_minima(numbered, size, slide, job.read(FILLING_WINDOWS)))
+        begun = job.look_up(FILLING_WINDOWS, singles)
+        minima = job.cache(count_window_minima(numbered, size, slide, begun))
         filling, full = divert(minima, F.isnotnull("last_reading_id"))
+        filling = connect(filling, begun.withColumn(REMOVED, F.lit(True)))
         sensors = connect(earlier, singles).groupBy("sensor_id")
         counts = sensors.agg(F.sum("readings").alias("readings"))
         return {FULL_WINDOWS: full, FILLING_WINDOWS: filling, READING_COUNTS: counts}
@@ -59,6 +61,12 @@ def count_window_tumbling(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.read(FULL_WINDOWS).drop("reading_count")
 
 
+def count_window_sliding_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """After every fifth reading of a sensor on the stream, the lowest of its last fifteen."""
+    job = replay(spark, start_count_windows, data_dir, READINGS, size=SLIDING_READINGS)
+    return job.read(FULL_WINDOWS).drop("first_reading_id")
+
+
 def count_window_sliding(spark: SparkSession, data_dir: str) -> DataFrame:
     """After every fifth reading of a sensor, the lowest temperature of its last fifteen."""
     readings = READINGS.load(spark, data_dir).where(is_complete())

@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from frostline.functions.clocks import MINUTE, from_epoch, to_epoch
-from frostline.functions.readings import is_complete, is_measured, is_timed
-from frostline.operators.picking import upsert
-from frostline.operators.routing import divert
+from frostline.functions.clocks import HOUR, MINUTE, from_epoch, to_epoch
+from frostline.functions.numbers import double_text
+from frostline.functions.readings import is_complete, is_measured, is_timed, record_text, tuple_text
+from frostline.operators.routing import connect, divert, union
 from frostline.operators.watermarks import WATERMARK_DELAY, assign_with_lateness, has_closed
-from frostline.operators.windows import SLIDING, TUMBLING, Windows, sessions
-from frostline.sinks.datasets import Store
+from frostline.operators.windows import SLIDING, TUMBLING, Windows, sessions, window_minima
+from frostline.sinks.console import Console, labelled
+from frostline.sinks.datasets import REMOVED, KeyedStore, Log
 from frostline.sources.tables import READING_LINES, READINGS
 from frostline.streaming.intake import (
     PARSED_READINGS,
@@ -22,18 +23,23 @@ from frostline.streaming.job import Job, Writes
 from frostline.streaming.replay import replay
 from frostline.streaming.windows import (
     CLOSED_WINDOWS,
+    OPEN_WINDOWS,
     advance_watermark,
     close_windows,
     finish_windows,
     saved_watermark,
 )
 
-SESSIONS = Store(
+ARRIVAL_WINDOWS = KeyedStore("windows", CLOSED_WINDOWS.schema, keys=("sensor_id", "window_start"))
+# Stands in for the console. It is JSON text, so that a line break within an id ends no record.
+PRINTED_RECORDS = Log("printed", "label string, line string", format="json")
+SESSIONS = KeyedStore(
     "sessions",
     "sensor_id string, session_start bigint, session_end bigint, reading_count bigint,"
     " min_temperature double",
+    keys=("sensor_id", "session_start"),
 )
-TOTALS = Store(
+TOTALS = KeyedStore(
     "totals",
     "sensor_id string, reading_count bigint, min_temperature double, max_temperature double,"
     " mean_temperature double, first_seen timestamp_ntz, last_seen timestamp_ntz",
@@ -74,18 +80,22 @@ def sliding_min_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return finish_windows(spark, job.output).drop("reading_count")
 
 
-def start_tumbling_minima(
+def start_shifted_minima(
     spark: SparkSession,
     source: str,
     output: str,
     *,
-    size: int = TUMBLING.size,
+    size: int = SLIDING.size,
+    slide: int = SLIDING.slide,
     offset: int = 0,
     delay: int = WATERMARK_DELAY,
     every: str | None = None,
 ) -> StreamingQuery:
-    """From readings, emit each sensor's lowest temperature per event-time window as it closes."""
-    windows = Windows(size, size, offset)
+    """From readings, emit minima for windows that start at ``offset`` plus any number of slides.
+
+    The offset may be negative or longer than the slide.
+    """
+    windows = Windows(size, slide, offset)
 
     def step(job: Job, readings: DataFrame) -> Writes:
         return _event_time_minima(job, readings.where(is_timed()), windows, delay)
@@ -93,6 +103,74 @@ def start_tumbling_minima(
     return start_on_readings(spark, source, output, step, every)
 
 
+def sliding_min_offset(
+    spark: SparkSession, data_dir: str, offset: int = -(8 * HOUR + 2)
+) -> DataFrame:
+    """Each sensor's sliding minima from the stream, in windows shifted off the slide's grid."""
+    job = replay(spark, start_shifted_minima, data_dir, READINGS, offset=offset)
+    return finish_windows(spark, job.output)
+
+
+def start_printed_minima(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    *,
+    print_to: str = "console",
+    limit: int | None = None,
+    every: str | None = None,
+) -> StreamingQuery:
+    """Print each reading as it arrives and each sliding minimum as it closes, under their labels.
+
+    They go to the ``console``, or with ``files`` to ``output/printed``. Every record is printed,
+    unless there is a ``limit`` per batch.
+    """
+
+    def step(job: Job, readings: DataFrame) -> Writes:
+        readings = readings.where(is_timed())
+        writes = _event_time_minima(job, readings, SLIDING, WATERMARK_DELAY)
+        inputs = labelled(readings.select(record_text().alias("text")), "input data")
+        return writes | _printing(union(inputs, _as_lines(writes[CLOSED_WINDOWS])), print_to, limit)
+
+    return start_on_readings(spark, source, output, step, every)
+
+
+def finish_printed_minima(
+    spark: SparkSession, output: str, *, print_to: str = "console", limit: int | None = None
+) -> DataFrame:
+    """End a printing job's input, print the windows still open, and return what went to files."""
+    job = Job(spark, output)
+
+    def remainder() -> Writes:
+        still_open = job.read(OPEN_WINDOWS)
+        return {CLOSED_WINDOWS: still_open} | _printing(_as_lines(still_open), print_to, limit)
+
+    job.finish(remainder)
+    return job.read(PRINTED_RECORDS)
+
+
+def labelled_print_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record that the sliding-minimum job prints: its input readings and its results."""
+    job = replay(spark, start_printed_minima, data_dir, READINGS, print_to="files")
+    return finish_printed_minima(spark, job.output, print_to="files")
+
+
+def start_tumbling_minima(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    *,
+    size: int = TUMBLING.size,
+    offset: int = 0,
+    delay: int = WATERMARK_DELAY,
+    every: str | None = None,
+) -> StreamingQuery:
+    """From readings, emit each sensor's lowest temperature per event-time window as it closes."""
+    return start_shifted_minima(
+        spark, source, output, size=size, slide=size, offset=offset, delay=delay, every=every
+    )
+
+
 def tumbling_min_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 10-second windows that have closed so far on a stream that is still open."""
     return replay(spark, start_tumbling_minima, data_dir, READINGS).read(CLOSED_WINDOWS)
@@ -106,17 +184,16 @@ def start_processing_time_minima(
     size: int = TUMBLING.size,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Emit each sensor's lowest temperature per window of arrival time, in which nothing is late.
+    """Keep each sensor's lowest temperature per window of arrival time, in which nothing is late.
 
-    The clock never goes back, so a file that lands out of order counts in the current window.
+    A file that lands out of order revises the windows in which its readings were received.
     """
     windows = Windows(size, size)
 
     def step(job: Job, readings: DataFrame) -> Writes:
-        readings, arrival = readings.where(is_complete()), to_epoch(F.col("received_at"))
-        now, saved = advance_watermark(job, readings, arrival)
-        clocked = readings.withColumn("clock", F.greatest(arrival, saved_watermark(job)))
-        return close_windows(job, windows.assign(clocked, F.col("clock")), windows, now) | saved
+        assigned = windows.assign(readings.where(is_complete()), to_epoch(F.col("received_at")))
+        earlier = job.look_up(ARRIVAL_WINDOWS, assigned)
+        return {ARRIVAL_WINDOWS: window_minima(assigned, windows, earlier)}
 
     return start_on_readings(spark, source, output, step, every)
 
@@ -124,17 +201,27 @@ def start_processing_time_minima(
 def processing_time_min(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's lowest temperature per 10 seconds of arrival, whatever its own clock says."""
     job = replay(spark, start_processing_time_minima, data_dir, READINGS)
-    minima = finish_windows(spark, job.output).drop("window_end")
+    minima = job.read(ARRIVAL_WINDOWS).drop("window_end")
     return minima.withColumn("window_start", from_epoch(F.col("window_start")))
 
 
 def start_sessions(
     spark: SparkSession, source: str, output: str, *, gap: int = MINUTE, every: str | None = None
 ) -> StreamingQuery:
-    """Keep each sensor's bursts of activity. A late reading can extend one or join two."""
+    """Keep each sensor's bursts of activity. A late reading can extend one or join two.
+
+    A batch revises only the sessions within one gap of the times that it has for their sensor.
+    """
 
     def revise(job: Job, readings: DataFrame) -> Writes:
-        return {SESSIONS: sessions(readings.where(is_timed()), gap, job.read(SESSIONS))}
+        readings = readings.where(is_timed())
+        spans = readings.groupBy(F.col("sensor_id").alias("sensor")).agg(
+            F.min("ts").alias("earliest"), (F.max("ts") + gap).alias("reach")
+        )
+        is_near = "sensor_id = sensor AND session_end >= earliest AND session_start <= reach"
+        nearby = job.read(SESSIONS).join(spans, F.expr(is_near), "left_semi")
+        replaced = nearby.withColumn(REMOVED, F.lit(True))
+        return {SESSIONS: connect(sessions(readings, gap, nearby), replaced)}
 
     return start_on_readings(spark, source, output, revise, every)
 
@@ -150,7 +237,7 @@ def start_totals(
     """Keep all-time figures for each sensor, in one window that never closes."""
 
     def revise(job: Job, changed: DataFrame) -> Writes:
-        return {TOTALS: upsert(job.read(TOTALS), job.cache(changed), "sensor_id")}
+        return {TOTALS: changed}
 
     totals = (
         READINGS.stream(spark, source)
@@ -173,6 +260,18 @@ def global_window_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(spark, start_totals, data_dir, READINGS).read(TOTALS)
 
 
+def _as_lines(minima: DataFrame) -> DataFrame:
+    text = tuple_text(F.col("sensor_id"), double_text(F.col("min_temperature")))
+    return labelled(minima.select(text.alias("text")), "min temp")
+
+
+def _printing(lines: DataFrame, print_to: str, limit: int | None) -> Writes:
+    targets = {"console": Console(), "files": PRINTED_RECORDS}
+    if print_to not in targets:
+        raise ValueError(f"print_to must be one of {', '.join(targets)}, not {print_to!r}")
+    return {targets[print_to]: lines if limit is None else lines.limit(limit)}
+
+
 def _event_time_minima(job: Job, readings: DataFrame, windows: Windows, delay: int) -> Writes:
     assigned = assign_with_lateness(readings, windows, delay)
     in_time = assigned.where(~F.col("is_late") & ~has_closed(windows.end, saved_watermark(job)))

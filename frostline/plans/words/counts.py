@@ -1,6 +1,6 @@
 """Exact word counts: once, continuously, for every occurrence, and per language."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -8,19 +8,20 @@ from frostline.functions.readings import tuple_text
 from frostline.functions.words import line_words, solid_words
 from frostline.operators.scans import row_count, running_sum
 from frostline.operators.timeline import Timeline, resumed
-from frostline.sinks.datasets import Log, Store
-from frostline.sources.lines import is_socket, read_lines, stream_lines
+from frostline.sinks.datasets import KeyedStore, Log
+from frostline.sources.lines import RECORDED_PREFIX, is_socket, read_lines, stream_lines
 from frostline.sources.tables import DOCUMENTS, TEXT_LINES
-from frostline.streaming.intake import with_line_ids
-from frostline.streaming.job import Job, Writes, emit_and_carry
+from frostline.streaming.intake import start_after_landing, with_line_ids
+from frostline.streaming.job import Job, Running, Writes, emit_and_carry
 from frostline.streaming.replay import replay
 
 COUNT_UPDATES = Log("counts", "word string, word_count bigint")
 COUNT_UPDATE_LINES = Log("count_lines", "line string", format="text")
+LINE_COUNT_UPDATES = Log("counts", "word string, word_count bigint, line_count bigint")
 RUNNING_COUNTS = Log(
     "running_counts", "line_id bigint, word_no bigint, word string, running_count bigint"
 )
-LAST_COUNTS = Store("last_counts", "word string, running_count bigint")
+LAST_COUNTS = KeyedStore("last_counts", "word string, running_count bigint", keys=("word",))
 
 _WORD_ORDER = (*TEXT_LINES.arrival, "word_no")
 
@@ -43,7 +44,7 @@ def word_count_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def start_word_count(
     spark: SparkSession, source: str, output: str, *, every: str | None = None
-) -> StreamingQuery:
+) -> Running:
     """Emit the new count of every word in each batch, as rows and as ``(word,count)`` lines."""
 
     def emit(job: Job, changed: DataFrame) -> Writes:
@@ -51,8 +52,11 @@ def start_word_count(
         line = tuple_text(F.col("word"), F.col("word_count"))
         return {COUNT_UPDATES: changed, COUNT_UPDATE_LINES: changed.withColumn("line", line)}
 
-    counts = word_counts(stream_lines(spark, source, TEXT_LINES))
-    return Job(spark, output).start(counts, emit, every, mode="update")
+    def start(stored: str) -> StreamingQuery:
+        counts = word_counts(stream_lines(spark, stored, TEXT_LINES))
+        return Job(spark, output).start(counts, emit, every, mode="update")
+
+    return start_after_landing(spark, source, output, every, start)
 
 
 def word_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,6 +65,34 @@ def word_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return updates.groupBy("word").agg(F.max("word_count").alias("word_count"))
 
 
+def start_socket_word_count(
+    spark: SparkSession, source: str, output: str, *, every: str | None = None
+) -> Running:
+    """Count the words from ``socket://host:port``, and the lines that hold each, across restarts.
+
+    One query numbers and stores the lines as they are received. A second counts the stored lines,
+    each exactly once, and emits the new counts of every word in a batch.
+    """
+
+    def emit(job: Job, changed: DataFrame) -> Writes:
+        return {LINE_COUNT_UPDATES: changed}
+
+    def start(stored: str) -> StreamingQuery:
+        lines = stream_lines(spark, stored, TEXT_LINES)
+        counts = _counts_with_holders(lines, line_words(F.col("line")), "line_count")
+        return Job(spark, output).start(counts, emit, every, mode="update")
+
+    return start_after_landing(spark, source, output, every, start)
+
+
+def socket_word_count(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
+    """The last counts emitted for each word, with the text lines standing in for the socket."""
+    delivery = {"batches": batches, "prefix": RECORDED_PREFIX}
+    job = replay(spark, start_socket_word_count, data_dir, TEXT_LINES, **delivery)
+    last = (F.max(name).alias(name) for name in ("word_count", "line_count"))
+    return job.read(LINE_COUNT_UPDATES).groupBy("word").agg(*last)
+
+
 def running_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every occurrence of a word, how often that word has occurred so far."""
     in_order = Timeline.of(_occurrences(TEXT_LINES.load(spark, data_dir)), ["word"], _WORD_ORDER)
@@ -75,7 +107,7 @@ def start_running_word_count(
     def count_on(job: Job, lines: DataFrame) -> Writes:
         lines, counter = with_line_ids(job, lines)
         ones = _occurrences(lines).withColumn("running_count", F.lit(1))
-        timeline = resumed(job.read(LAST_COUNTS), ones, "word", _WORD_ORDER)
+        timeline = resumed(job.look_up(LAST_COUNTS, ones), ones, "word", _WORD_ORDER)
         counted = timeline.scan(running_count=running_sum("running_count")).to_frame()
         return emit_and_carry(job, counted, RUNNING_COUNTS, LAST_COUNTS) | counter
 
@@ -93,17 +125,23 @@ def corpus_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     text = F.col("text")
     for line_break in "\n\r":
         text = F.replace(text, F.lit(line_break), F.lit(" "))
-    documents = DOCUMENTS.load_spread(spark, data_dir).withColumn("words", solid_words(text))
-    # A document's distinct words follow its words, so one aggregation gives both counts.
+    documents = DOCUMENTS.load_spread(spark, data_dir)
+    return _counts_with_holders(documents, solid_words(text), "doc_count", "lang")
+
+
+def _counts_with_holders(rows: DataFrame, words: Column, holders: str, *keys: str) -> DataFrame:
+    """Per key and word: its ``word_count``, and as ``holders`` the rows that have it."""
+    # A row's distinct words follow its words, so one aggregation gives both counts.
     both = F.posexplode(F.concat("words", F.array_distinct("words"))).alias("position", "word")
     is_occurrence = F.col("position") < F.col("length")
     return (
-        documents.select("lang", F.size("words").alias("length"), "words")
-        .select("lang", "length", both)
-        .groupBy("lang", "word")
+        rows.select(*keys, words.alias("words"))
+        .withColumn("length", F.size("words"))
+        .select(*keys, "length", both)
+        .groupBy(*keys, "word")
         .agg(
             F.count_if(is_occurrence).alias("word_count"),
-            F.count_if(~is_occurrence).alias("doc_count"),
+            F.count_if(~is_occurrence).alias(holders),
         )
     )
 

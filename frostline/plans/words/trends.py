@@ -1,26 +1,42 @@
-"""The most frequent words of a stream, with state that does not grow for ever."""
+"""The most frequent words of a stream: exactly for each hour, and estimated over all time."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
+from frostline.functions.clocks import HOUR, period_start
 from frostline.functions.words import solid_words
 from frostline.operators.picking import top_per_group, upsert
-from frostline.sinks.datasets import Store
+from frostline.operators.routing import union
+from frostline.sinks.datasets import KeyedStore, Store
 from frostline.sources.lines import stream_lines
 from frostline.sources.tables import TEXT_LINES
-from frostline.streaming.job import Job, Writes
+from frostline.streaming.intake import start_after_landing
+from frostline.streaming.job import Job, Running, Step, Writes
 from frostline.streaming.replay import replay
-from frostline.streaming.windows import aggregate_hourly
 
-TOP_WORDS = Store(
-    "top_words", "hour_start timestamp_ntz, place int, word string, word_count bigint"
+HOURLY_COUNTS = KeyedStore(
+    "hourly_counts",
+    "hour_start timestamp_ntz, word string, word_count bigint",
+    keys=("hour_start", "word"),
+)
+TOP_WORDS = KeyedStore(
+    "top_words",
+    "hour_start timestamp_ntz, place int, word string, word_count bigint",
+    keys=("hour_start",),
+)
+WORD_SKETCH = Store(
+    "word_sketch",
+    "total_words bigint, sketch struct<sketch: binary, maxItemsTracked: int, itemDataType: string,"
+    " itemDataTypeDDL: string>",
 )
 FREQUENT_WORDS = Store("frequent_words", "word string, estimated_count bigint, total_words bigint")
 
 # A frequent-items sketch of this size overestimates a count by at most 0.022% of all words.
 TRACKED_WORDS = 10_000
 
+# The sketches of a batch's tasks are merged in this many groups before one task merges those.
+SKETCH_GROUPS = 128
+
 # A word is reported from this estimated share of all words, which fewer than 800 words can reach.
 FREQUENT_SHARE = 0.0015
 MOST_FREQUENT_WORDS = 800
@@ -28,19 +44,26 @@ MOST_FREQUENT_WORDS = 800
 
 def start_top_words(
     spark: SparkSession, source: str, output: str, *, places: int = 10, every: str | None = None
-) -> StreamingQuery:
-    """Keep the most frequent words of each hour of arrival; ties go by code point order."""
+) -> Running:
+    """Keep the most frequent words of each hour of arrival; ties go by code point order.
+
+    Each hour's counts are stored, so a line counts in its hour however late its file lands.
+    """
 
     def ranked(counts: DataFrame) -> DataFrame:
         return top_per_group(counts, "hour_start", [F.desc("word_count"), F.asc("word")], places)
 
-    def revise(job: Job, changed: DataFrame) -> Writes:
+    def revise(job: Job, words: DataFrame) -> Writes:
+        hour = period_start(F.col("received_at"), HOUR).alias("hour_start")
+        ones = words.select(hour, "word", F.lit(1).alias("word_count"))
+        touched = union(job.look_up(HOURLY_COUNTS, ones), ones).groupBy(*HOURLY_COUNTS.keys)
+        changed = job.cache(touched.agg(F.sum("word_count").alias("word_count")))
         # Counts only grow, so only the standing leaders and the best of the changed words compete.
         risers = job.cache(ranked(changed))
-        return {TOP_WORDS: ranked(upsert(job.read(TOP_WORDS), risers, "hour_start", "word"))}
+        leaders = ranked(upsert(job.look_up(TOP_WORDS, risers), risers, "hour_start", "word"))
+        return {HOURLY_COUNTS: changed, TOP_WORDS: leaders}
 
-    counts = aggregate_hourly(_words(spark, source), ["word"], F.count("*").alias("word_count"))
-    return Job(spark, output).start(counts, revise, every, mode="update")
+    return _start_on_words(spark, source, output, revise, every)
 
 
 def top_words_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,19 +73,9 @@ def top_words_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def start_frequent_words(
     spark: SparkSession, source: str, output: str, *, every: str | None = None
-) -> StreamingQuery:
+) -> Running:
     """Keep the words that make up a notable share of the stream. The state is one small sketch."""
-
-    def report(job: Job, summary: DataFrame) -> Writes:
-        leader = F.inline("leaders").alias("word", "estimated_count")
-        is_frequent = F.col("estimated_count") >= FREQUENT_SHARE * F.col("total_words")
-        return {FREQUENT_WORDS: summary.select(leader, "total_words").where(is_frequent)}
-
-    summary = _words(spark, source).agg(
-        F.expr(f"approx_top_k(word, {MOST_FREQUENT_WORDS}, {TRACKED_WORDS})").alias("leaders"),
-        F.count("*").alias("total_words"),
-    )
-    return Job(spark, output).start(summary, report, every, mode="complete")
+    return _start_on_words(spark, source, output, _revise_sketch, every)
 
 
 def frequent_words_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,6 +83,31 @@ def frequent_words_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(spark, start_frequent_words, data_dir, TEXT_LINES).read(FREQUENT_WORDS)
 
 
-def _words(spark: SparkSession, source: str) -> DataFrame:
-    word = F.explode(solid_words(F.col("line"))).alias("word")
-    return stream_lines(spark, source, TEXT_LINES).select("received_at", word)
+def _revise_sketch(job: Job, words: DataFrame) -> Writes:
+    groups = words.withColumn("group", F.spark_partition_id() % SKETCH_GROUPS).groupBy("group")
+    added = groups.agg(
+        F.count("*").alias("total_words"),
+        F.expr(f"approx_top_k_accumulate(word, {TRACKED_WORDS})").alias("sketch"),
+    )
+    # Grouped by a constant, so that there is no row while there is no word.
+    sketches = union(job.read(WORD_SKETCH), added.drop("group")).groupBy(F.lit("all"))
+    merged = sketches.agg(
+        F.sum("total_words").alias("total_words"),
+        F.expr(f"approx_top_k_combine(sketch, {TRACKED_WORDS})").alias("sketch"),
+    )
+    merged = job.cache(merged)
+    leaders = F.inline(F.expr(f"approx_top_k_estimate(sketch, {MOST_FREQUENT_WORDS})"))
+    estimates = merged.select(leaders.alias("word", "estimated_count"), "total_words")
+    is_frequent = F.col("estimated_count") >= FREQUENT_SHARE * F.col("total_words")
+    return {WORD_SKETCH: merged, FREQUENT_WORDS: estimates.where(is_frequent)}
+
+
+def _start_on_words(
+    spark: SparkSession, source: str, output: str, step: Step, every: str | None
+) -> Running:
+    def start(stored: str) -> Running:
+        word = F.explode(solid_words(F.col("line"))).alias("word")
+        words = stream_lines(spark, stored, TEXT_LINES).select("received_at", word)
+        return Job(spark, output).start(words, step, every)
+
+    return start_after_landing(spark, source, output, every, start)

@@ -1,24 +1,56 @@
-"""Watching a table or a stream on the console, as ``label> (value,value)`` lines."""
+"""Printing tables, streams and the outputs of jobs as ``label> (value,value)`` lines.
 
-from pyspark.sql import DataFrame
+Every row is printed in full unless the caller sets a limit. Rows are fetched a partition at a time.
+A batch that runs again after a failure is printed again.
+"""
+
+from collections.abc import Mapping
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from frostline.functions.readings import tuple_text
+from frostline.sinks.datasets import REMOVED, Dataset
+
+# The datasets that streaming jobs print as they write them: ``name`` or ``name=label``, by commas.
+PRINT_SETTING = "spark.frostline.print"
+
+
+@dataclass(frozen=True)
+class Console:
+    """A sink that prints each row's ``line``, of every batch at most ``limit``."""
+
+    limit: int | None = None
+
+    def write(self, rows: DataFrame, output: str = "", batch: int = 0) -> None:
+        lines = rows.select("line")
+        for (line,) in (lines if self.limit is None else lines.limit(self.limit)).toLocalIterator():
+            print(line)
 
 
 def labelled(rows: DataFrame, label: str) -> DataFrame:
-    """Each row as one ``line`` of text. A single column is shown bare, several as a tuple."""
+    """Each row as its ``label`` and a ``line``. A single column is bare, several are a tuple."""
     columns = [F.coalesce(F.col(name).cast("string"), F.lit("null")) for name in rows.columns]
-    text = columns[0] if len(columns) == 1 else tuple_text(*columns)
-    return rows.select(F.concat(F.lit(f"{label}> "), text).alias("line"))
+    line = F.concat(F.lit(f"{label}> "), columns[0] if len(columns) == 1 else tuple_text(*columns))
+    return rows.select(F.lit(label).alias("label"), line.alias("line"))
 
 
-def show(rows: DataFrame, label: str, count: int = 20) -> StreamingQuery | None:
-    """Print the first ``count`` rows of a table, or start printing those of every micro-batch."""
-    lines = labelled(rows, label)
+def show(rows: DataFrame, label: str, limit: int | None = None) -> StreamingQuery | None:
+    """Print the rows of a table, or start printing those of every micro-batch."""
+    lines, console = labelled(rows, label), Console(limit)
     if not rows.isStreaming:
-        return lines.show(count, truncate=False)
-    return lines.writeStream.start(
-        format="console", outputMode="update", queryName=label, numRows=count, truncate=False
-    )
+        return console.write(lines)
+    writer = lines.writeStream.foreachBatch(lambda batch, _: console.write(batch))
+    return writer.start(outputMode="update", queryName=label)
+
+
+def print_chosen(spark: SparkSession, writes: Mapping[object, DataFrame]) -> None:
+    """Print those of a batch's writes that the session's setting names."""
+    choices = (choice.partition("=") for choice in spark.conf.get(PRINT_SETTING, "").split(","))
+    labels = {name.strip(): (label or name).strip() for name, _, label in choices}
+    for dataset, rows in writes.items():
+        if isinstance(dataset, Dataset) and dataset.name in labels:
+            present = rows.where(f"{REMOVED} IS NOT TRUE") if REMOVED in rows.columns else rows
+            show(present.select(dataset.columns), labels[dataset.name])

@@ -1,11 +1,12 @@
 """The datasets that jobs keep below their output folders, each with a name and a declared schema.
 
 A batch job replaces a :class:`Report` on every run. A streaming job adds to a :class:`Log` or
-revises a :class:`Store` with every micro-batch. Each micro-batch has a folder of its own, so one
-that runs again after a failure replaces its own rows and doubles nothing.
+revises a :class:`Store` or a :class:`KeyedStore` with every micro-batch. Each micro-batch has a
+folder of its own, which never changes once it is there.
 """
 
 from dataclasses import dataclass
+from functools import reduce
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,11 @@ from frostline.storage import SharedPath
 
 BATCH = "batch"
 
+# Marks a row that only says that its key is gone from a keyed store.
+REMOVED = "_removed"
+
+_FEWEST_MERGED = 4
+
 
 class Sink(Protocol):
     """Anything that a streaming job can send a micro-batch's rows to."""
@@ -80,12 +86,104 @@ class Log(BatchedDataset):
         return rows.where(F.col(BATCH) <= through).select(self.columns)
 
 
+class SlottedLog(Log):
+    """A log laid out by its one ``partition_by`` column first, so that a slot is read by itself."""
+
+    def write(self, rows: DataFrame, output: str, batch: int) -> None:
+        rows = rows.select(*self.columns, F.lit(batch).alias(BATCH))
+        gathered = rows.hint("rebalance", *self.partition_by)
+        gathered.write.save(self.folder(output), self.format, None, [*self.partition_by, BATCH])
+
+    def read_slots(self, output: str, wanted: DataFrame) -> DataFrame:
+        """All rows in the slots of the wanted rows. The slots must be few enough to list."""
+        spark, folder, (slot,) = wanted.sparkSession, self.folder(output), self.partition_by
+        if slots := set(SharedPath(spark, folder).numbered_entries(slot)):
+            slots &= {row[slot] for row in wanted.select(slot).distinct().collect()}
+        if not slots:
+            return self.empty(spark)
+        paths = [f"{folder}/{slot}={number}" for number in slots]
+        rows = spark.read.load(paths, self.format, self.schema, basePath=folder)
+        return rows.select(self.columns)
+
+
 class Store(BatchedDataset):
-    """A table that changes: each micro-batch writes a whole new version."""
+    """A small or short-lived table that changes: each micro-batch writes a whole new version."""
 
     def read(self, spark: SparkSession, output: str, through: int) -> DataFrame:
+        if folders := self.folders_in_use(spark, output, through):
+            return spark.read.load(folders, self.format, self.schema)
+        return self.empty(spark)
+
+    def folders_in_use(self, spark: SparkSession, output: str, through: int) -> list[str]:
         versions = SharedPath(spark, self.folder(output)).numbered_entries(BATCH)
-        current = max((version for version in versions if version <= through), default=None)
-        if current is None:
+        return [self.batch_folder(output, number) for number in versions if number <= through][-1:]
+
+
+@dataclass(frozen=True)
+class KeyedStore(Dataset):
+    """A table that grows with history, of which a micro-batch writes only the keys it changes.
+
+    The rows written replace all earlier rows with the same ``keys``, which are never null. Each
+    folder holds the changes of a range of batches. Small folders are merged into the next write,
+    and a large one only when as much has changed since, so a row is rewritten only a few times.
+    """
+
+    keys: tuple[str, ...] = ("sensor_id",)
+
+    def read(
+        self, spark: SparkSession, output: str, through: int, wanted: DataFrame | None = None
+    ) -> DataFrame:
+        """The table, or only its rows that agree with a ``wanted`` row on the keys that has."""
+        folders = self.folders_in_use(spark, output, through)
+        if not folders:
             return self.empty(spark)
-        return spark.read.load(self.batch_folder(output, current), self.format, self.schema)
+        changes = [self._load(spark, folder) for folder in folders]
+        if wanted is not None:
+            keys = wanted.select([key for key in self.keys if key in wanted.columns]).distinct()
+            changes = [rows.join(keys, keys.columns, "left_semi") for rows in changes]
+        return self._overlaid(changes).where(~F.col(REMOVED)).select(self.columns)
+
+    def revise(self, rows: DataFrame, output: str, staging: str, batch: int) -> None:
+        """Write a batch's changes to the table in ``output`` below ``staging``."""
+        spark, first = rows.sparkSession, batch
+        folders = self.folders_in_use(spark, output, batch - 1)
+        sizes = [SharedPath(spark, folder).size() for folder in folders]
+        outgrown = (n for n in range(_FEWEST_MERGED - 1, len(sizes)) if sizes[n] <= sum(sizes[:n]))
+        merged = folders[: max(outgrown, default=-1) + 1]
+        is_removed = F.col(REMOVED).eqNullSafe(True) if REMOVED in rows.columns else F.lit(False)
+        rows = rows.select(*self.columns, is_removed.alias(REMOVED))
+        if merged:
+            rows = self._overlaid([rows, *(self._load(spark, folder) for folder in merged)])
+            first = _batches_of(merged[-1])[0]
+        if merged == folders:
+            rows = rows.where(~F.col(REMOVED))
+        rows.write.save(f"{self.folder(staging)}/batches_{first}_{batch}", self.format)
+
+    def folders_in_use(self, spark: SparkSession, output: str, through: int) -> list[str]:
+        """The fewest folders that hold all changes up to a batch, the newest first."""
+        names, in_use = SharedPath(spark, self.folder(output)).entries(), []
+        for name in sorted(names, key=lambda name: -_batches_of(name)[1]):
+            first, last = _batches_of(name)
+            if last <= through:
+                in_use.append(f"{self.folder(output)}/{name}")
+                through = first - 1
+        return in_use
+
+    def _load(self, spark: SparkSession, folder: str) -> DataFrame:
+        return spark.read.load(folder, self.format, f"{self.schema}, {REMOVED} boolean")
+
+    def _overlaid(self, newest_first: list[DataFrame]) -> DataFrame:
+        """Each key's rows from the newest changes that have it. The bulk is only filtered."""
+        *recent, bulk = newest_first
+        if not recent:
+            return bulk
+        aged = (rows.withColumn("_age", F.lit(age)) for age, rows in enumerate(recent))
+        changes = reduce(DataFrame.unionByName, aged)
+        newest = changes.groupBy(*self.keys).agg(F.min("_age").alias("_age"))
+        current = changes.join(newest, newest.columns, "left_semi").drop("_age")
+        return bulk.join(newest, list(self.keys), "left_anti").unionByName(current)
+
+
+def _batches_of(folder: str) -> tuple[int, int]:
+    _, first, last = folder.rsplit("_", 2)
+    return int(first), int(last)

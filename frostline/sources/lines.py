@@ -1,10 +1,12 @@
 """Lines of text from a location, which is one of:
 
 * ``socket://host:port``, a live connection;
+* ``recorded:PATH``, Parquet files of lines that stand in for a connection: only the text and the
+  time of each line are taken, and they go the way of a socket's;
 * ``text:PATH``, plain text files, each of which counts as received when it was last modified;
 * any other path, Parquet files of lines that already have a ``line_id`` and a ``received_at``.
 
-Lines from the first two are raw: they get their ids from :func:`number_lines`.
+Lines from all but the last are raw: they get their ids from :func:`number_lines`.
 """
 
 from urllib.parse import urlsplit
@@ -12,13 +14,14 @@ from urllib.parse import urlsplit
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from frostline.functions.clocks import in_utc
+from frostline.functions.clocks import as_instant, in_utc
 from frostline.operators.scans import row_count
 from frostline.operators.timeline import Timeline
 from frostline.sources.tables import READING_LINES, Table, landing_files
 from frostline.storage import materialize
 
 SOCKET_PREFIX = "socket://"
+RECORDED_PREFIX = "recorded:"
 TEXT_PREFIX = "text:"
 
 
@@ -26,6 +29,11 @@ def is_socket(location: str) -> bool:
     return location.startswith(SOCKET_PREFIX)
 
 
+def is_connection(location: str) -> bool:
+    """Whether a location is a socket or stands in for one."""
+    return location.startswith((SOCKET_PREFIX, RECORDED_PREFIX))
+
+
 def read_lines(spark: SparkSession, location: str, table: Table = READING_LINES) -> DataFrame:
     """The lines that are stored at a location now."""
     if location.startswith(TEXT_PREFIX):
@@ -45,6 +53,10 @@ def stream_lines(spark: SparkSession, location: str, table: Table = READING_LINE
     if is_socket(location):
         received = spark.readStream.format("socket").options(**socket_options(location)).load()
         return from_socket(received, location)
+    if location.startswith(RECORDED_PREFIX):
+        recorded = table.stream(spark, location.removeprefix(RECORDED_PREFIX))
+        sent = {"value": F.col("line"), "timestamp": as_instant(F.col("received_at"))}
+        return from_socket(recorded.withColumns(sent), location)
     if location.startswith(TEXT_PREFIX):
         path = location.removeprefix(TEXT_PREFIX)
         return _from_files(landing_files(spark).text(path))
@@ -83,8 +95,8 @@ def number_lines(raw: DataFrame) -> DataFrame:
     # Storing the lines fixes the order in which they were read, whatever task runs again later.
     read = materialize(raw.withColumn("_read", F.monotonically_increasing_id()), "lines")
     order = ["received_at", "file_name", "block_start", "_read"]
-    numbered = Timeline.of(read, [], order).scan(line_id=row_count()).to_frame()
-    return numbered.select("line_id", "received_at", "file_name", "line")
+    numbered = Timeline.of(read, [], order, payload=["line"]).scan(line_id=row_count())
+    return numbered.to_frame().select("line_id", "received_at", "file_name", "line")
 
 
 def _from_files(text: DataFrame) -> DataFrame:

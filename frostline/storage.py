@@ -27,6 +27,7 @@ class SharedPath:
 
     def __init__(self, spark: SparkSession, location: str):
         self.location = location
+        self._spark = spark
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -38,9 +39,10 @@ class SharedPath:
         return self._files.getContentSummary(self._path).getLength()
 
     def entries(self) -> list[str]:
-        """The names of what the folder holds, and none if it does not exist."""
+        """The names of what the folder holds in view, and none if it does not exist."""
         found = self._files.listStatus(self._path) if self.exists() else []
-        return [entry.getPath().getName() for entry in found]
+        names = (entry.getPath().getName() for entry in found)
+        return [name for name in names if not name.startswith((".", "_"))]
 
     def numbered_entries(self, label: str) -> list[int]:
         """The numbers of the folder's entries named ``label=number``, ascending."""
@@ -58,13 +60,26 @@ class SharedPath:
         self._files.deleteOnExit(self._path)
 
     def move_to(self, target: "SharedPath") -> None:
-        if not self._files.rename(self._path, target._path):
+        self._files.mkdirs(target._path.getParent())
+        if target.exists() or not self._files.rename(self._path, target._path):
             raise OSError(f"could not move {self.location} to {target.location}")
 
+    def move_contents_to(self, target: "SharedPath") -> None:
+        """Move all entries, merging the folders that both have. It can go on after a failure."""
+        for name in self.entries():
+            entry, place = self._below(name), target._below(name)
+            if self._files.isDirectory(place._path):
+                entry.move_contents_to(place)
+            else:
+                entry.move_to(place)
+
     def remove(self) -> None:
         self._files.delete(self._path, True)
         self._files.cancelDeleteOnExit(self._path)
 
+    def _below(self, name: str) -> "SharedPath":
+        return SharedPath(self._spark, f"{self.location}/{name}")
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new folder under ``spark.checkpoint.dir`` that lasts as long as the application."""

@@ -1,26 +1,37 @@
 """The front half that streaming jobs share: from a feed to batches of typed readings."""
 
+from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from frostline.operators.parsing import accepted, parse_lines, rejected
 from frostline.operators.picking import greatest_value
-from frostline.sinks.datasets import Log, Store
-from frostline.sources.lines import is_raw, is_socket, number_lines, stream_lines
+from frostline.sinks.datasets import KeyedStore, Log, Store
+from frostline.sources.lines import is_connection, is_raw, is_socket, number_lines, stream_lines
 from frostline.sources.tables import READING_LINES, READINGS, TOPIC_RECORDS
 from frostline.sources.topics import stream_records
-from frostline.streaming.job import Job, Step, Writes
+from frostline.storage import SharedPath
+from frostline.streaming.job import Chain, Job, Running, Step, Writes
 
+LANDED_LINES = Log("lines", READING_LINES.schema)
 PARSED_READINGS = Log("readings", READINGS.schema)
 REJECTED_LINES = Log("rejected_lines", f"{READING_LINES.schema}, reason string")
 REJECTED_RECORDS = Log("rejected_records", f"{TOPIC_RECORDS.schema}, reason string")
 REFUSED_READINGS = Log("refused_readings", f"{READINGS.schema}, reason string")
 
 LINE_COUNTER = Store("line_counter", "line_id bigint")
-OFFSETS = Store("offsets", "partition_id bigint, last_offset bigint")
+# Where each partition stood when the consumer joined; nothing up to there is consumed.
+JOIN_OFFSETS = Store("offsets", "partition_id bigint, last_offset bigint")
+# A bit for each offset consumed, in blocks of 64. Files of a log may land in any order, so the
+# greatest offset alone cannot tell a redelivery from a record that is late.
+CONSUMED_OFFSETS = KeyedStore(
+    "consumed_offsets",
+    "partition_id bigint, block bigint, consumed bigint",
+    keys=("partition_id", "block"),
+)
 
 
 def start_on_readings(
@@ -49,6 +60,45 @@ def start_on_topic(
     return Job(spark, output).start(records, partial(_parse_records, step), every)
 
 
+def start_landing(
+    spark: SparkSession, source: str, output: str, every: str | None
+) -> StreamingQuery:
+    """Store lines untouched, with their arrival time and an id that gives their order."""
+
+    def land(job: Job, lines: DataFrame) -> Writes:
+        numbered, counter = with_line_ids(job, lines)
+        return {LANDED_LINES: numbered} | counter
+
+    lines = stream_lines(spark, source)
+    return Job(spark, output).start(lines, land, every, replayable=not is_socket(source))
+
+
+def start_after_landing(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    every: str | None,
+    start: Callable[[str], StreamingQuery],
+) -> Running:
+    """Start a job that needs a source it can replay, given that source's location.
+
+    A connection's lines are first landed in ``output/intake``, and the job reads them from there.
+    """
+    if not is_connection(source):
+        return start(source)
+    landed = LANDED_LINES.folder(f"{output}/intake")
+    SharedPath(spark, landed).make_folder()
+    intake = start_landing(spark, source, f"{output}/intake", every)
+    if not every:
+        intake.awaitTermination()
+        return start(landed)
+    try:
+        return Chain(intake, start(landed))
+    except Exception:
+        intake.stop()
+        raise
+
+
 def with_line_ids(job: Job, lines: DataFrame) -> tuple[DataFrame, Writes]:
     """The lines with ids. Raw lines are numbered on from the job's earlier ones."""
     if not is_raw(lines):
@@ -61,17 +111,29 @@ def with_line_ids(job: Job, lines: DataFrame) -> tuple[DataFrame, Writes]:
 
 
 def unseen_records(job: Job, records: DataFrame) -> DataFrame:
-    """The topic records past the job's saved offsets, without redeliveries."""
-    is_unseen = F.isnull("last_offset") | (F.col("record_offset") > F.col("last_offset"))
-    placed = records.join(job.read(OFFSETS), "partition_id", "left")
-    return placed.where(is_unseen).select(records.columns).distinct()
+    """The topic records that the job has not consumed yet, once each, however late they come."""
+    placed = records.withColumn("block", _offset_block())
+    known = placed.join(job.look_up(CONSUMED_OFFSETS, placed), list(CONSUMED_OFFSETS.keys), "left")
+    was_consumed = F.col("consumed").bitwiseAND(_offset_bit()) != 0
+    was_passed = F.col("record_offset") <= F.col("last_offset")
+    is_unseen = ~(was_consumed | was_passed).eqNullSafe(True)
+    unseen = known.join(job.read(JOIN_OFFSETS), "partition_id", "left").where(is_unseen)
+    return unseen.select(records.columns).distinct()
+
+
+def mark_consumed(job: Job, records: DataFrame) -> Writes:
+    """Add the offsets of these records to those that the job has consumed."""
+    bits = records.select("partition_id", _offset_block(), _offset_bit().alias("consumed"))
+    blocks = job.look_up(CONSUMED_OFFSETS, bits).unionByName(bits).groupBy(*CONSUMED_OFFSETS.keys)
+    return {CONSUMED_OFFSETS: blocks.agg(F.bit_or("consumed").alias("consumed"))}
+
+
+def _offset_block() -> Column:
+    return F.shiftright("record_offset", 6).alias("block")
 
 
-def advance_offsets(job: Job, records: DataFrame) -> Writes:
-    """Save the offsets as they stand once these records are consumed: one row per partition."""
-    reached = records.select("partition_id", F.col("record_offset").alias("last_offset"))
-    offsets = job.read(OFFSETS).unionByName(reached).groupBy("partition_id")
-    return {OFFSETS: offsets.agg(F.max("last_offset").alias("last_offset"))}
+def _offset_bit() -> Column:
+    return F.expr("shiftleft(1L, int(record_offset & 63))")
 
 
 def _parse_lines(step: Step, job: Job, lines: DataFrame) -> Writes:
@@ -84,4 +146,4 @@ def _parse_lines(step: Step, job: Job, lines: DataFrame) -> Writes:
 def _parse_records(step: Step, job: Job, records: DataFrame) -> Writes:
     parsed = job.cache(parse_lines(unseen_records(job, records), "payload"))
     readings = accepted(parsed, "payload")
-    return step(job, readings) | {REJECTED_RECORDS: rejected(parsed)} | advance_offsets(job, parsed)
+    return step(job, readings) | {REJECTED_RECORDS: rejected(parsed)} | mark_consumed(job, parsed)

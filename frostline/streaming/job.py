@@ -1,13 +1,14 @@
 """A streaming job whose outputs and state move forward together, exactly once.
 
-A job turns each micro-batch into a set of writes. Only when all of them have succeeded is the batch
-published, and readers, the next batch included, see published batches only. A job that stops
-between two writes therefore shows neither, and does both when it starts again.
+A job turns each micro-batch into a set of writes, which go to a hidden folder. When all of them
+have succeeded, one rename commits the batch, and its files are then moved into view. So whoever
+reads a job's folders, another job included, never sees a file that a retry could write again. A job
+that stops before the commit repeats the batch; one that stops after it finishes the moves.
 """
 
 import threading
 import uuid
-from collections import defaultdict, deque
+from collections import defaultdict
 from collections.abc import Callable
 from contextlib import ExitStack
 from functools import partial
@@ -16,11 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from frostline.session import overridden, run_together
-from frostline.sinks.datasets import BATCH, Log, Sink, Store
+from frostline.sinks.console import print_chosen
+from frostline.sinks.datasets import BATCH, KeyedStore, Log, Sink, Store
 from frostline.storage import SharedPath, cached, scratch_scope
 from frostline.streaming.state_store import state_store_settings
 
-Writes = dict[Sink, DataFrame]
+Writes = dict[Sink | KeyedStore, DataFrame]
 Step = Callable[["Job", DataFrame], Writes]
 
 # The batches that come before and after all of Spark's.
@@ -32,6 +34,9 @@ VERSIONS_KEPT = 3
 
 _STARTING = threading.Lock()
 
+# By dataset, the versions that this very run has written. No others are ever removed.
+_OWN_VERSIONS: dict[str, set[str]] = defaultdict(set)
+
 
 class Job:
     """The datasets and the checkpoint of one streaming job, all below its ``output`` folder."""
@@ -40,13 +45,11 @@ class Job:
         self.spark = spark
         self.output = output
         self._batch_resources = ExitStack()
-        self._own_versions: dict[str, deque[str]] = defaultdict(deque)
 
     @property
     def last_batch(self) -> int | None:
         """The number of the latest published batch."""
-        published = SharedPath(self.spark, f"{self.output}/_published").numbered_entries(BATCH)
-        return max(published, default=None)
+        return max(self._path("_published").numbered_entries(BATCH), default=None)
 
     @property
     def next_batch(self) -> int:
@@ -54,19 +57,24 @@ class Job:
         last = self.last_batch
         return 0 if last is None else last + 1
 
-    def read(self, dataset: Log | Store) -> DataFrame:
+    def read(self, dataset: Log | Store | KeyedStore) -> DataFrame:
         """A dataset as of the latest published batch."""
         through = self.last_batch
         if through is None:
             return dataset.empty(self.spark)
         return dataset.read(self.spark, self.output, through)
 
+    def look_up(self, store: KeyedStore, rows: DataFrame) -> DataFrame:
+        """What a store holds for the keys of these rows."""
+        return store.read(self.spark, self.output, self.next_batch - 1, rows)
+
     def cache(self, rows: DataFrame) -> DataFrame:
         """Keep rows that several writes depend on until the running batch ends."""
         return self._batch_resources.enter_context(cached(rows))
 
     def seed(self, contents: Callable[[], Writes]) -> None:
         """Give a new job's datasets their first contents. A job that has begun is left alone."""
+        self._release()
         if self.last_batch is None:
             self._publish(SEED_BATCH, contents())
 
@@ -90,6 +98,7 @@ class Job:
         """
         if not (replayable or every):
             raise ValueError("a live connection is never caught up with; pass an interval as every")
+        self._release()
         checkpoint, first_batch = self._checkpoint(replayable)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = (
@@ -105,10 +114,11 @@ class Job:
             with overridden(self.spark, settings):
                 return writer.start()
 
-    def finish(self, writes: Writes) -> None:
+    def finish(self, remainder: Callable[[], Writes]) -> None:
         """Publish what a stopped job still holds back, now that its input has ended for good."""
+        self._release()
         if self.last_batch != FINAL_BATCH:
-            self._publish(FINAL_BATCH, writes)
+            self._publish(FINAL_BATCH, remainder())
 
     def _checkpoint(self, replayable: bool) -> tuple[str, int]:
         """The checkpoint to run from, and the job's number for that checkpoint's first batch."""
@@ -133,24 +143,78 @@ class Job:
             raise ValueError(f"{self.output} awaits batch {expected}, not its checkpoint's {batch}")
 
     def _publish(self, batch: int, writes: Writes) -> None:
-        actions = [partial(sink.write, rows, self.output, batch) for sink, rows in writes.items()]
-        run_together(self.spark, actions)
-        marker = f"{self.output}/_published/{BATCH}={batch}"
-        SharedPath(self.spark, marker).make_folder()
-        self._supersede("_published", marker)
-        for sink in writes:
-            if isinstance(sink, Store):
-                self._supersede(sink.name, sink.batch_folder(self.output, batch))
-
-    def _supersede(self, name: str, newest: str) -> None:
-        """Drop an outdated version, but only ever one that this very run has written."""
-        versions = self._own_versions[name]
-        versions.append(newest)
-        if len(versions) > VERSIONS_KEPT:
-            SharedPath(self.spark, versions.popleft()).remove()
-
-
-def emit_and_carry(job: Job, results: DataFrame, emitted: Log, carried: Store) -> Writes:
+        staging = self._path(f"_staging-{uuid.uuid4().hex}")
+
+        def write(sink: Sink | KeyedStore, rows: DataFrame) -> None:
+            if isinstance(sink, KeyedStore):
+                sink.revise(rows, self.output, staging.location, batch)
+            else:
+                sink.write(rows, staging.location, batch)
+
+        staging.make_folder()
+        try:
+            run_together(self.spark, [partial(write, *pair) for pair in writes.items()])
+            print_chosen(self.spark, writes)
+        except Exception:
+            staging.remove()
+            raise
+        staging.move_to(self._path(f"_committed/{BATCH}={batch}"))
+        self._release()
+        self._prune(batch, [sink for sink in writes if isinstance(sink, Store | KeyedStore)])
+
+    def _release(self) -> None:
+        """Move a committed batch into view. Its emptied folder becomes the mark of publication."""
+        for name in self._path("_committed").entries():
+            committed = self._path(f"_committed/{name}")
+            committed.move_contents_to(SharedPath(self.spark, self.output))
+            committed.move_to(self._path(f"_published/{name}"))
+
+    def _prune(self, batch: int, stores: list[Store | KeyedStore]) -> None:
+        recent = range(batch, batch - VERSIONS_KEPT, -1)
+        self._supersede([f"{self.output}/_published/{BATCH}={number}" for number in recent])
+        for store in stores:
+            in_use = (store.folders_in_use(self.spark, self.output, number) for number in recent)
+            self._supersede([folder for folders in in_use for folder in folders])
+
+    def _supersede(self, in_use: list[str]) -> None:
+        """Note that the first of these versions was just written, and drop own ones not listed."""
+        own = _OWN_VERSIONS[in_use[0].rpartition("/")[0]]
+        own.add(in_use[0])
+        for outdated in own.difference(in_use):
+            SharedPath(self.spark, outdated).remove()
+            own.remove(outdated)
+
+    def _path(self, name: str) -> SharedPath:
+        return SharedPath(self.spark, f"{self.output}/{name}")
+
+
+class Chain:
+    """Running queries, each of which feeds the next, that are awaited and stopped as one query."""
+
+    def __init__(self, *queries: StreamingQuery):
+        self._queries = queries
+
+    def processAllAvailable(self) -> None:
+        for query in self._queries:
+            query.processAllAvailable()
+
+    def awaitTermination(self) -> None:
+        """Wait until any of the queries stops or fails, and then stop the others."""
+        try:
+            while not any(query.awaitTermination(1) for query in self._queries):
+                continue
+        finally:
+            self.stop()
+
+    def stop(self) -> None:
+        for query in self._queries:
+            query.stop()
+
+
+Running = StreamingQuery | Chain
+
+
+def emit_and_carry(job: Job, results: DataFrame, emitted: Log, carried: KeyedStore) -> Writes:
     """Emit a resumed timeline's new results, and keep each key's last to start the next batch."""
     results = job.cache(results.select(*emitted.columns, "is_new", "is_last"))
     return {emitted: results.where("is_new"), carried: results.where("is_last")}

@@ -1,47 +1,53 @@
 """Running a streaming job over stored feeds, as if their rows were arriving again.
 
-Feeds small enough for one micro-batch are streamed from where they lie. Larger ones are cut into
-slices in arrival order, and the job is started afresh from its checkpoint as each slice lands.
+The caller says into how many deliveries the feeds are cut, in arrival order; their size plays no
+part. The job is started afresh from its checkpoint for each delivery, which is one micro-batch.
 """
 
-import math
 from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from frostline.session import overridden, shuffle_partitions
 from frostline.sources.tables import MAX_BATCH_BYTES_SETTING, Table
 from frostline.storage import SharedPath, scratch_folder
-from frostline.streaming.job import Job
+from frostline.streaming.job import Job, Running
 
+# Overrides the number of deliveries for every replay of a session.
 BATCHES_SETTING = "spark.frostline.replayBatches"
 
-# Unless the setting says otherwise, a batch holds this many stored bytes per shuffle partition.
-BYTES_PER_PARTITION = 256 * 2**20
-
 
 def replay(
     spark: SparkSession,
-    start: Callable[..., StreamingQuery],
+    start: Callable[..., Running],
     data_dir: str,
     *feeds: Table,
+    batches: int = 1,
+    prefix: str = "",
     output: str | None = None,
+    after_each: Callable[[], object] = lambda: None,
     **options: object,
 ) -> Job:
-    """Feed whole tables to ``start(spark, *sources, output, **options)`` and wait for the end."""
+    """Feed whole tables to ``start(spark, *sources, output, **options)`` and wait for the end.
+
+    A source is a path with the ``prefix`` before it. ``after_each`` runs between the deliveries
+    and after the last.
+    """
     output = output or scratch_folder(spark, "job")
-    for sources in _deliveries(spark, data_dir, feeds):
+    count = int(spark.conf.get(BATCHES_SETTING, str(batches)))
+    for paths in _deliveries(spark, data_dir, feeds, count):
         # The files of one delivery are in no order, so they must go into the same batch.
         with overridden(spark, {MAX_BATCH_BYTES_SETTING: ""}):
-            query = start(spark, *sources, output, **options)
+            query = start(spark, *(prefix + path for path in paths), output, **options)
         query.awaitTermination()
+        after_each()
     return Job(spark, output)
 
 
-def _deliveries(spark: SparkSession, data_dir: str, feeds: Sequence[Table]) -> Iterator[list[str]]:
-    count = _batch_count(spark, data_dir, feeds)
+def _deliveries(
+    spark: SparkSession, data_dir: str, feeds: Sequence[Table], count: int
+) -> Iterator[list[str]]:
     if count <= 1:
         yield [feed.path(data_dir) for feed in feeds]
         return
@@ -54,13 +60,6 @@ def _deliveries(spark: SparkSession, data_dir: str, feeds: Sequence[Table]) -> I
         yield [f"{folder}/landed" for folder in folders]
 
 
-def _batch_count(spark: SparkSession, data_dir: str, feeds: Sequence[Table]) -> int:
-    if chosen := spark.conf.get(BATCHES_SETTING, None):
-        return int(chosen)
-    size = sum(SharedPath(spark, feed.path(data_dir)).size() for feed in feeds)
-    return math.ceil(size / (BYTES_PER_PARTITION * shuffle_partitions(spark)))
-
-
 def _slice(spark: SparkSession, data_dir: str, feed: Table, count: int) -> str:
     folder, files_per_slice = scratch_folder(spark, feed.name), shuffle_partitions(spark)
     (

@@ -1,11 +1,8 @@
-"""Windows over a stream: those that are emitted once, and those that are revised as rows arrive."""
-
-from collections.abc import Sequence
+"""Event-time windows over a stream, each emitted once when the watermark has passed it."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from frostline.functions.clocks import as_instant, in_utc
 from frostline.operators.picking import greatest_value
 from frostline.operators.routing import divert
 from frostline.operators.watermarks import has_closed
@@ -21,9 +18,6 @@ CLOSED_WINDOWS = Log("windows", _MINIMA)
 OPEN_WINDOWS = Store("open_windows", _MINIMA)
 WATERMARK = Store("watermark", "watermark bigint")
 
-# How long an hour's state is kept for files that land out of order.
-LANDING_GRACE = "1 day"
-
 
 def saved_watermark(job: Job) -> Column:
     """Where the watermark stood after the last batch; null before the first."""
@@ -48,17 +42,5 @@ def close_windows(job: Job, assigned: DataFrame, windows: Windows, watermark: Co
 def finish_windows(spark: SparkSession, output: str) -> DataFrame:
     """End a window job's input, which closes the windows still open, and return all windows."""
     job = Job(spark, output)
-    job.finish({CLOSED_WINDOWS: job.read(OPEN_WINDOWS)})
+    job.finish(lambda: {CLOSED_WINDOWS: job.read(OPEN_WINDOWS)})
     return job.read(CLOSED_WINDOWS)
-
-
-def aggregate_hourly(stream: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
-    """Aggregate a stream per key and ``hour_start`` of arrival; old hours' state is released."""
-    return (
-        stream.withColumn("_arrival", as_instant(F.col("received_at")))
-        .withWatermark("_arrival", LANDING_GRACE)
-        .groupBy(F.window("_arrival", "1 hour"), *keys)
-        .agg(*aggregates)
-        .withColumn("hour_start", in_utc(F.col("window.start")))
-        .drop("window")
-    )

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from frostline.session import build_session, overridden
-from frostline.sources.tables import READING_LINES, READINGS
+from frostline.sources.tables import READING_LINES, READINGS, TEXT_LINES, TOPIC_RECORDS
 from tests.tables import SPLITTING, Landing, odd_tables, write_table
 
 
@@ -78,3 +78,13 @@ def readings_in(spark: SparkSession, tmp_path) -> Landing:
 @pytest.fixture
 def lines_in(spark: SparkSession, tmp_path) -> Landing:
     return Landing(spark, tmp_path, READING_LINES)
+
+
+@pytest.fixture
+def text_in(spark: SparkSession, tmp_path) -> Landing:
+    return Landing(spark, tmp_path, TEXT_LINES)
+
+
+@pytest.fixture
+def topic_in(spark: SparkSession, tmp_path) -> Landing:
+    return Landing(spark, tmp_path, TOPIC_RECORDS)

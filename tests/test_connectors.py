@@ -1,6 +1,7 @@
 """Sources and sinks, as far as they can be tried without a server. All addresses are made up."""
 
 import os
+from collections import Counter
 from datetime import UTC
 
 import pytest
@@ -9,14 +10,22 @@ from pyspark.sql import functions as F
 
 from frostline.functions.elements import typed_element
 from frostline.functions.readings import record_text
-from frostline.plans.ingest.lines import LANDED_LINES, start_line_intake
+from frostline.operators.parsing import parse_lines
+from frostline.plans.alerts.jumps import start_line_jump_alerts
+from frostline.plans.catalog import entry_points
+from frostline.plans.ingest.export import export_readings
+from frostline.plans.ingest.lines import socket_line_intake, start_line_intake
 from frostline.plans.stores.upserts import start_table_upsert
+from frostline.plans.windows.live import finish_printed_minima, start_printed_minima
+from frostline.plans.words.counts import LINE_COUNT_UPDATES, start_socket_word_count
 from frostline.session import overridden
 from frostline.sinks import console
 from frostline.sinks.jdbc import JdbcUpsert, execute
 from frostline.sinks.topics import Topic, to_kafka
 from frostline.sources import lines, literals, topics
-from frostline.sources.tables import READINGS
+from frostline.sources.tables import MIXED_ELEMENTS, READING_LINES, READINGS, TOPIC_RECORDS
+from frostline.streaming.intake import LANDED_LINES
+from frostline.streaming.job import Job
 from tests.comparing import rows_of
 from tests.tables import at
 from tests.waiting import rows_taken, running
@@ -124,3 +133,83 @@ def test_tables_and_streams_print_under_their_label(spark, readings_in, capsys):
     with running(console.show(READINGS.stream(spark, str(readings_in.source)), "input")) as query:
         query.processAllAvailable()
         assert rows_taken(query) == 1
+    assert capsys.readouterr().out == "input> (1,2025-03-11 21:00:00,a,null,1.5)\n"
+
+
+def test_every_row_is_printed_unless_a_limit_is_asked_for(spark, capsys):
+    for limit, count in ((None, 500), (3, 3)):
+        console.show(spark.range(500), "n", limit)
+        assert len(capsys.readouterr().out.splitlines()) == count
+
+
+def test_any_job_prints_the_outputs_that_the_setting_names(spark, lines_in, capsys):
+    lines_in.land_lines("a, 5, 1", "a, 6, 20")
+    with overridden(spark, {console.PRINT_SETTING: "alerts=jump, last_temperatures"}):
+        lines_in.run(start_line_jump_alerts)
+    assert capsys.readouterr().out.splitlines() == [
+        "jump> (2,a,1.0,20.0,false)",
+        "last_temperatures> (a,2025-03-11 21:00:00,20.0)",
+    ]
+
+
+def test_readings_are_printed_as_they_arrive_and_minima_as_they_close(spark, readings_in, capsys):
+    readings_in.land((0, "a", 9, 0.0), (1, "a", 9, -0.0))
+    readings_in.run(start_printed_minima)
+    inputs = ["input data> SensorReading(a,9,0.0)", "input data> SensorReading(a,9,-0.0)"]
+    assert capsys.readouterr().out.splitlines() == inputs
+    readings_in.land((2, "b", 11, 2e23))
+    output = readings_in.run(start_printed_minima).output
+    assert capsys.readouterr().out == "input data> SensorReading(b,11,2.0E23)\nmin temp> (a,-0.0)\n"
+    finish_printed_minima(spark, output)
+    rest = Counter(capsys.readouterr().out.splitlines())
+    assert rest == {"min temp> (a,-0.0)": 2, "min temp> (b,2.0E23)": 3}
+
+
+def test_the_intake_numbers_recorded_lines_anew_in_arrival_order(spark, odd_dir, either_way):
+    numbers, times, texts = zip(*rows_of(socket_line_intake(spark, odd_dir)), strict=True)
+    assert numbers == tuple(range(1, len(numbers) + 1)) and list(times) == sorted(times)
+    sent = rows_of(READING_LINES.load(spark, odd_dir), "received_at", "line")
+    assert Counter(zip(times, texts, strict=True)) == Counter(sent)
+
+
+def test_words_from_a_connection_are_landed_and_their_counts_survive_a_restart(spark, text_in):
+    source, job = f"recorded:{text_in.source}", text_in.job
+    for delivery in (["a a b", "a a b"], ["a"]):
+        text_in.land(*((0, line) for line in delivery))
+        with running(start_socket_word_count(spark, source, job.output, every="1 second")) as both:
+            both.processAllAvailable()
+    assert rows_of(job.read(LINE_COUNT_UPDATES)) == [("a", 4, 2), ("a", 5, 3), ("b", 2, 2)]
+    landed = Job(spark, f"{job.output}/intake").read(LANDED_LINES)
+    assert rows_of(landed, "line_id", "line") == [(1, "a a b"), (2, "a a b"), (3, "a")]
+    assert not spark.streams.active
+
+
+@pytest.mark.parametrize(
+    ("job", "feeds"),
+    [
+        ("start_word_count", [None]),
+        ("start_top_words", [None]),
+        ("start_frequent_words", [None]),
+        ("start_source_fan_in", [READINGS, MIXED_ELEMENTS, None, TOPIC_RECORDS]),
+        ("start_feed_union", [READINGS, None, TOPIC_RECORDS]),
+    ],
+)
+def test_jobs_that_must_replay_land_a_connection_first(spark, odd_dir, tmp_path, job, feeds):
+    def start(connection):
+        sources = (feed.path(odd_dir) if feed else connection for feed in feeds)
+        return entry_points()[job](spark, *sources, str(tmp_path))
+
+    with pytest.raises(ValueError, match="live connection"):
+        start("socket://collector.invalid:7777")
+    start(f"recorded:{READING_LINES.path(odd_dir)}").awaitTermination()
+    landed = Job(spark, f"{tmp_path}/intake").read(LANDED_LINES)
+    assert landed.count() == READING_LINES.load(spark, odd_dir).count()
+    assert Job(spark, str(tmp_path)).last_batch == 0
+
+
+def test_an_exported_id_that_opens_a_file_keeps_its_byte_order_mark(spark, readings_in):
+    readings_in.land((0, "\ufeffs", 5, 1.0))
+    exported = export_readings(spark, str(readings_in.source), readings_in.job.output)
+    assert rows_of(exported, "line") == [("\ufeffs, 5, 1.0",)]
+    replayed = parse_lines(lines.read_lines(spark, f"text:{readings_in.job.output}/lines"))
+    assert rows_of(replayed, "sensor_id") == [("\ufeffs",)]

@@ -2,10 +2,12 @@
 
 import math
 from contextlib import contextmanager
+from dataclasses import replace
 
 import pytest
+from pyspark.errors import PythonException
 
-from frostline.operators.enrichment import map_with_resource
+from frostline.operators.enrichment import RichMap, map_with_resource
 from frostline.operators.fold import Fold
 from frostline.plans.transforms.custom import fold_output, fold_readings, start_fold
 from frostline.plans.transforms.running import smoothed_temperature, start_smoothing
@@ -45,6 +47,39 @@ def test_a_fold_gives_the_same_rows_on_a_table_and_on_a_stream(spark, tmp_path,
     assert rows_of(job.read(fold_output(fold))) == sorted(expected)
 
 
+def test_a_fold_sees_only_true_states_in_as_many_jobs_at_any_size(spark):
+    def step(reading, state):
+        if (state or (0,)) != (reading.reading_id,):
+            raise ValueError("a false state")
+        return [state] if reading.reading_id % 1000 == 999 else [], (reading.reading_id + 1,)
+
+    fold, jobs = Fold(step, ("reading_id",), "seen bigint", "seen bigint"), []
+    columns = "id reading_id", "id received_at", "'hot' sensor_id", "0 ts", "0d temperature"
+    for size in (1000, 200_000):
+        spark.sparkContext.setJobGroup(f"fold of {size}", "")
+        assert fold_readings(spark.range(size).selectExpr(*columns), fold).count() == size // 1000
+        jobs.append(spark.sparkContext.statusTracker().getJobIdsForGroup(f"fold of {size}"))
+    assert len(jobs[1]) <= len(jobs[0]) + 1 <= 4
+
+
+def test_a_mergeable_fold_splits_hot_keys_and_gives_the_same_rows(spark, odd_dir, splitting):
+    starts = spark.sparkContext.accumulator(0)
+
+    def count(reading, state):
+        starts.add(state is None and reading.sensor_id == "sensor_17")
+        number = (state[0] if state else 0) + 1
+        return [(reading.reading_id, number)], (number,)
+
+    plain = Fold(count, ("sensor_id", "reading_id"), "id bigint, number int", "number int")
+    mergeable = replace(plain, merge=lambda before, alone: (sum(before or ()) + alone[0],))
+    expected = sorted(map(tuple, fold_readings(READINGS.load(spark, odd_dir), plain).collect()))
+    assert starts.value == 1
+    assert rows_of(fold_readings(READINGS.load(spark, odd_dir), mergeable)) == expected
+    assert starts.value > 10
+    job = replay(spark, start_fold, odd_dir, READINGS, fold=mergeable)
+    assert rows_of(job.read(fold_output(mergeable))) == expected
+
+
 def test_smoothing_equals_the_recurrence(spark, odd_dir, either_way):
     readings = run_sql(
         "SELECT * FROM readings WHERE sensor_id IS NOT NULL AND ts IS NOT NULL"
@@ -71,12 +106,26 @@ def test_a_resource_is_opened_and_closed_once_per_task(spark):
     opened, closed = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
 
     @contextmanager
-    def calibration():
+    def calibration(task, shift):
         opened.add(1)
-        yield 1000
+        yield shift * (task.partitionId() + 1)
         closed.add(1)
 
-    numbers = spark.range(0, 200, numPartitions=2)
-    shifted = map_with_resource(numbers, calibration, lambda by, rows: rows + by, "id bigint")
-    assert sorted(row.id for row in shifted.collect()) == list(range(1000, 1200))
+    mapping = RichMap(calibration, lambda by, rows: rows + by, "id bigint", {"shift": 1000})
+    shifted = map_with_resource(spark.range(0, 200, numPartitions=2), mapping)
+    assert sorted(row.id for row in shifted.collect()) == [*range(1000, 1100), *range(2100, 2200)]
     assert (opened.value, closed.value) == (2, 2)
+
+
+def test_a_resource_is_closed_when_the_function_fails(spark, tmp_path):
+    @contextmanager
+    def connection(task, receipt):
+        try:
+            yield
+        finally:
+            receipt.touch()
+
+    mapping = RichMap(connection, lambda *_: 1 / 0, "id bigint", {"receipt": tmp_path / "closed"})
+    with pytest.raises(PythonException, match="ZeroDivisionError"):
+        map_with_resource(spark.range(1, numPartitions=1), mapping).collect()
+    assert (tmp_path / "closed").exists()

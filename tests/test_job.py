@@ -10,7 +10,7 @@ from frostline.plans.words.counts import COUNT_UPDATES, start_word_count
 from frostline.session import overridden
 from frostline.sinks.datasets import Log, Store
 from frostline.sources.tables import MAX_BATCH_BYTES_SETTING, READINGS, TEXT_LINES
-from frostline.storage import CHECKPOINT_DIR_SETTING, scratch_folder, scratch_scope
+from frostline.storage import CHECKPOINT_DIR_SETTING, SharedPath, scratch_folder, scratch_scope
 from frostline.streaming.intake import start_on_readings
 from frostline.streaming.job import VERSIONS_KEPT, Job
 from frostline.streaming.replay import replay
@@ -45,12 +45,52 @@ def test_a_batch_that_fails_between_writes_shows_nothing_and_then_everything_onc
     readings_in.land((1, "s", 1, 2.0))
     with pytest.raises(StreamingQueryException, match="the store is down"):
         readings_in.run(start, step=lambda job, rows: record(job, rows) | {BrokenSink(): rows})
-    assert Path(IDS.batch_folder(job.output, 1)).exists()
+    assert not Path(IDS.batch_folder(job.output, 1)).exists()
     assert contents(job) == ([(1,)], [(1,)])
     assert contents(readings_in.run(start)) == ([(1,), (2,)], [(1,), (2,)])
     assert contents(readings_in.run(start)) == ([(1,), (2,)], [(1,), (2,)])
 
 
+def test_a_downstream_job_gets_nothing_twice_after_a_crash(spark, tmp_path, readings_in):
+    def taken_downstream():
+        source, output = IDS.folder(readings_in.job.output), str(tmp_path / "downstream")
+        start(spark, source, output).awaitTermination()
+        return rows_of(Job(spark, output).read(IDS))
+
+    readings_in.land((0, "s", 0, 1.0))
+    readings_in.run(start)
+    readings_in.land((1, "s", 1, 2.0))
+    with pytest.raises(StreamingQueryException, match="the store is down"):
+        readings_in.run(start, step=lambda job, rows: record(job, rows) | {BrokenSink(): rows})
+    assert taken_downstream() == [(1,)]
+    readings_in.run(start)
+    assert taken_downstream() == [(1,), (2,)]
+
+
+def test_a_crash_between_the_moves_is_made_good_without_writing_again(readings_in, monkeypatch):
+    move = SharedPath.move_to
+
+    def move_all_but_the_store(path, target):
+        if SEEN.folder(job.output) in target.location:
+            raise OSError("the machine is gone")
+        move(path, target)
+
+    job = readings_in.job
+    readings_in.land((0, "s", 0, 1.0))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="is gone"):
+        patch.setattr(SharedPath, "move_to", move_all_but_the_store)
+        readings_in.run(start)
+    assert contents(job) == ([], [])
+    readings_in.run(start, step=lambda job, rows: {BrokenSink(): rows})
+    assert contents(job) == ([(1,)], [(1,)])
+
+
+def test_a_replay_of_many_batches_leaves_few_versions(spark, odd_dir):
+    job = replay(spark, start, odd_dir, READINGS, batches=6)
+    assert job.next_batch == 6
+    assert len(list(Path(SEEN.folder(job.output)).iterdir())) == VERSIONS_KEPT
+
+
 def test_a_batch_published_just_before_a_crash_is_not_counted_again(spark, tmp_path):
     text_in = Landing(spark, tmp_path, TEXT_LINES)
     text_in.land((0, "a b a"))
@@ -89,13 +129,15 @@ def test_a_running_job_drops_only_its_own_outdated_versions(spark, readings_in):
     readings_in.land((0, "s", 0, 1.0))
     job = readings_in.run(start)
     source = str(readings_in.source)
+    left_by_another_run = Path(SEEN.batch_folder(job.output, -1))
+    left_by_another_run.mkdir()
     with running(start(spark, source, job.output, every="50 milliseconds")) as query:
         for batch in range(1, VERSIONS_KEPT + 3):
             readings_in.land((batch, "s", 0, 1.0))
             wait_until(lambda batch=batch: job.last_batch == batch)
         query.processAllAvailable()
     versions = sorted(path.name for path in Path(SEEN.folder(job.output)).iterdir())
-    assert versions == ["batch=0", "batch=3", "batch=4", "batch=5"]
+    assert versions == [left_by_another_run.name, "batch=3", "batch=4", "batch=5"]
     assert job.read(SEEN).count() == 6
 
 
@@ -117,8 +159,8 @@ def test_seeding_happens_once_and_finishing_is_final(spark, readings_in):
     job.seed(lambda: {SEEN: extra})
     readings_in.land((0, "s", 0, 1.0))
     readings_in.run(start).seed(lambda: pytest.fail("seeded twice"))
-    job.finish({IDS: extra})
-    job.finish({IDS: extra.union(extra)})
+    job.finish(lambda: {IDS: extra})
+    job.finish(lambda: {IDS: extra.union(extra)})
     assert contents(job) == ([(1,), (7,)], [(1,), (7,)])
     with pytest.raises(ValueError, match="has finished"):
         readings_in.run(start)

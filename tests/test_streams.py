@@ -5,32 +5,24 @@ from datetime import UTC, datetime, timedelta
 
 import pytest
 
+from frostline.operators.pieces import MIN_PIECE_ROWS_SETTING
 from frostline.plans.alerts import faults, freezes, jumps, rises
 from frostline.plans.ingest import resends, topics
 from frostline.plans.stores import upserts
 from frostline.plans.windows import counted, live
 from frostline.plans.words import counts, trends
-from frostline.sources.tables import READING_LINES, TEMPERATURES, TEXT_LINES, TOPIC_RECORDS
+from frostline.session import overridden
+from frostline.sources.tables import READING_LINES, TEMPERATURES
 from frostline.streaming import intake
 from frostline.streaming.wall_clock import alarm_job
 from frostline.streaming.windows import CLOSED_WINDOWS, finish_windows
 from tests.comparing import rows_of
-from tests.tables import Landing, at, write_table
+from tests.tables import at, write_table
 from tests.waiting import rows_taken, running, wait_until
 
 WINDOW = ("window_start", "sensor_id", "min_temperature")
 
 
-@pytest.fixture
-def text_in(spark, tmp_path):
-    return Landing(spark, tmp_path, TEXT_LINES)
-
-
-@pytest.fixture
-def topic_in(spark, tmp_path):
-    return Landing(spark, tmp_path, TOPIC_RECORDS)
-
-
 def test_a_tumbling_window_closes_a_second_after_its_end_on_any_sensors_clock(readings_in):
     def emitted(*readings):
         readings_in.land(*((0, *reading) for reading in readings))
@@ -61,12 +53,12 @@ def test_sliding_windows_close_one_by_one_and_the_rest_at_the_end(spark, lines_i
     assert rows_of(job.read(intake.REJECTED_LINES), "line") == [("a, ERR",)]
 
 
-def test_a_file_that_lands_out_of_order_never_reopens_an_arrival_window(spark, readings_in):
+def test_a_file_that_lands_out_of_order_revises_its_own_arrival_window(readings_in):
     readings_in.land((1, "a", 0, 5.0), (12, "a", 0, 6.0))
     readings_in.run(live.start_processing_time_minima)
     readings_in.land((2, "a", 0, 1.0))
-    job = readings_in.run(live.start_processing_time_minima)
-    assert [row[2] for row in rows_of(finish_windows(spark, job.output), *WINDOW)] == [5.0, 1.0]
+    windows = readings_in.run(live.start_processing_time_minima).read(live.ARRIVAL_WINDOWS)
+    assert [row[2:] for row in rows_of(windows, *WINDOW, "reading_count")] == [(1.0, 2), (6.0, 1)]
 
 
 def test_a_late_reading_joins_two_sessions(readings_in):
@@ -98,18 +90,29 @@ def test_a_rise_fires_when_another_sensor_moves_the_clock(lines_in):
     assert alerts("other, 0, -5", 10) == [("sensor_1", at(10), "sensor_sensor_1温度连续上升")]
 
 
-def test_wall_clock_timers_fire_unless_a_fall_cancels_them(spark, tmp_path, either_way):
+@pytest.mark.parametrize("piece_rows", [16, 20_000])
+def test_wall_clock_timers_fire_unless_a_fall_cancels_them(spark, tmp_path, piece_rows):
     texts = ["up, 0, 1", "down, 0, 5", "again, 0, 5", "up, 0, 2", "again, 0, 4", "cold, 0, -1"]
     texts += ["up, 0, 2", "down, 0, 4", "again, 0, 6"]
     rows = [(n, at(n), "collector.txt", text) for n, text in enumerate(texts)]
     began = datetime.now(UTC).replace(tzinfo=None)
-    result = rises.rise_alert_wall_clock(spark, write_table(tmp_path, READING_LINES, rows), 2)
+    folder = write_table(tmp_path, READING_LINES, rows)
+    with overridden(spark, {MIN_PIECE_ROWS_SETTING: piece_rows}):
+        result = rises.rise_alert_wall_clock(spark, folder, 2, batches=1, pause_seconds=0.1)
     alerts = rows_of(result, "sensor_id", "alert_at")
     assert [sensor for sensor, _ in alerts] == ["again", "up"]
     ended = datetime.now(UTC).replace(tzinfo=None)
     assert all(began + timedelta(seconds=2) <= alert_at <= ended for _, alert_at in alerts)
 
 
+def test_a_rise_that_outlasts_its_timer_alerts_again_while_lines_arrive(spark, tmp_path):
+    rows = [(n, at(n), "collector.txt", f"up, 0, {n + 1}") for n in range(16)]
+    folder = write_table(tmp_path, READING_LINES, rows)
+    result = rises.rise_alert_wall_clock(spark, folder, 1, batches=2, pause_seconds=4)
+    (first,), (second,) = rows_of(result.where("sensor_id = 'up'"), "alert_at")
+    assert second - first >= timedelta(seconds=1)
+
+
 def test_a_live_timer_survives_a_restart_and_can_be_cancelled_by_a_later_batch(spark, lines_in):
     output = lines_in.job.output
     lines_in.land_lines("up, 0, 1", "down, 0, 5")
@@ -128,7 +131,7 @@ def test_a_live_timer_survives_a_restart_and_can_be_cancelled_by_a_later_batch(s
 
 
 def test_wall_clock_run_ends_when_there_are_no_lines(spark, empty_dir):
-    assert rises.rise_alert_wall_clock(spark, empty_dir, 1).collect() == []
+    assert rises.rise_alert_wall_clock(spark, empty_dir, 1, pause_seconds=0.1).collect() == []
 
 
 def test_a_silence_alerts_once_without_waiting_for_the_sensor(readings_in):
