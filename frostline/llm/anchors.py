@@ -30,7 +30,7 @@ def anchor_runs(symbols: np.ndarray, bounds: np.ndarray, window: int, gram: int)
     starts, anchors = [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
     for base in range(0, len(symbols) - window + 1, _STEP):
         part = symbols[base : base + _STEP + window - 1].astype(np.uint64)
-        least = sliding(sliding(part, gram, mixed), window - gram + 1, np.minimum)
+        least = _sliding(_sliding(part, gram, mixed), window - gram + 1, np.minimum)
         begins = np.concatenate([[True], least[1:] != least[:-1]])
         begins[bounds[slice(*np.searchsorted(bounds, [base, base + len(least)]))] - base] = True
         places = np.flatnonzero(begins)
@@ -44,7 +44,7 @@ def anchor_runs(symbols: np.ndarray, bounds: np.ndarray, window: int, gram: int)
     return AnchorRuns(row[inside], start[inside], count[inside].astype(np.uint16), anchor[inside])
 
 
-def sliding(values: np.ndarray, width: int, combine: Callable) -> np.ndarray:
+def _sliding(values: np.ndarray, width: int, combine: Callable) -> np.ndarray:
     """Combine every ``width`` consecutive values, by halves that may overlap."""
     reach = 1
     while reach < width:

@@ -5,8 +5,8 @@ rank at an offset after it) gives ranks for prefixes twice as long, until they r
 length. A position retires as soon as its prefix is unique (Dementiev, Kärkkäinen, Mehnert and
 Sanders, "Better external memory suffix array construction", 2008).
 
-Each step is a bucket sort in two shuffles. Strings lie in blocks of even size. A block sorts its
-pairs and sends each distinct one to a bucket, so a frequent pair arrives once per block at most.
+Each step is a bucket sort in two shuffles. Strings lie in blocks of bounded size. A block sorts its
+pairs and sends each distinct one to a bucket, so even a frequent pair arrives once per block.
 The bucket sorts what it received and answers with new ranks in the order it was asked, so no
 position has to travel. Buckets are chosen by hash, which keeps them even: the order of the ranks
 puts equal prefixes together but is not alphabetical.
@@ -22,15 +22,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from frostline.llm.arrays import binary, covered, flat, mixed, parcels, true_runs
-from frostline.llm.scratch import ScratchTable, part_of, parts_needed, store, total
+from frostline.llm.arrays import binary, covered, flat, mixed, parcels, portions, true_runs
+from frostline.llm.scratch import ScratchTable, parts_needed, store, total
 from frostline.llm.spans import SPANS
 
 # A prefix of at most so many bytes is its own rank.
 _LITERAL_BYTES = 8
 _RETIRED = 0
 
-_BLOCKS = "block long, names array<binary>, owners array<long>, bounds array<long>, ranks binary"
+_BLOCK_CONTENTS = "names array<binary>, owners array<long>, bounds array<long>, ranks binary"
+_BLOCKS = f"{_BLOCK_CONTENTS}, block long"
 _QUESTIONS = "bucket long, left binary, right binary, note binary, block long"
 _ANSWERS = "block long, bucket long, answer binary"
 _RESULT = f"name binary, owner long, spans {SPANS}"
@@ -65,14 +66,15 @@ class _Pairs(NamedTuple):
 def inherited_spans(strings: DataFrame, length: int, block_bytes: int) -> ScratchTable:
     """Find what each string shares with the strings of smaller owners.
 
-    Takes ``name``, ``owner`` and ``content``. Returns ``name``, ``owner`` and ``spans``, which
-    cover every substring of ``length`` bytes that also occurs under a smaller owner.
+    Takes ``name``, ``owner``, ``content`` and a ``likeness``, which changes only the cost: strings
+    with the same one share a block, which sends their common pairs once. Returns ``name``,
+    ``owner`` and ``spans``, which cover each ``length`` bytes that a smaller owner has too.
     """
     size = total(strings, F.octet_length("content"))
-    count = parts_needed(size, block_bytes)
-    dealt = strings.withColumn("block", part_of(count, "name")).groupBy("block")
-    table = store(dealt.applyInArrow(_as_block, _BLOCKS), "suffix-blocks")
-    for step in _steps(length, size, count):
+    ordered = strings.orderBy("likeness", "name")
+    filled = ordered.mapInArrow(partial(_as_blocks, block_bytes), _BLOCK_CONTENTS)
+    table = store(filled.withColumn("block", F.monotonically_increasing_id()), "suffix-blocks")
+    for step in _steps(length, size, parts_needed(size, block_bytes)):
         with table as blocks:
             table = _doubled(blocks, step)
     return table
@@ -97,17 +99,17 @@ def _steps(length: int, size: int, buckets: int) -> Iterator[_Step]:
         yield _Step(known, reach, length, width, rank_width, buckets, is_first=not number)
 
 
-def _as_block(strings: pa.Table) -> pa.Table:
-    content, bounds = flat(strings["content"])
-    return pa.table(
-        {
-            "block": strings["block"][:1],
-            "names": [strings["name"].to_pylist()],
-            "owners": [strings["owner"].to_numpy()],
-            "bounds": [bounds],
-            "ranks": binary(content, bounds[[0, -1]]),
-        }
-    )
+def _as_blocks(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for strings in (b[rows] for b in batches for rows in portions(b["content"], size)):
+        content, bounds = flat(strings["content"])
+        yield pa.record_batch(
+            {
+                "names": [strings["name"].to_pylist()],
+                "owners": [strings["owner"].to_numpy()],
+                "bounds": [bounds],
+                "ranks": binary(content, bounds[[0, -1]]),
+            }
+        )
 
 
 def _ask(step: _Step, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -152,7 +154,7 @@ def _report(step: _Step, block: pa.Table, answers: pa.Table) -> pa.Table:
     pairs, bounds = _pairs(step, block), _listed(block, "bounds")
     owners, smallest = _owners(block, pairs)
     elsewhere = flat(answers.sort_by("bucket")["answer"], bool)[0]
-    inherited = pairs.positions[elsewhere[pairs.codes] | (smallest[pairs.codes] < owners)]
+    inherited = np.sort(pairs.positions[elsewhere[pairs.codes] | (smallest[pairs.codes] < owners)])
     strings = np.searchsorted(bounds, inherited, "right") - 1
     # Adding the string's number leaves a gap between strings, so no run crosses into the next.
     opens = np.diff(inherited + strings, prepend=-2) > 1
@@ -176,15 +178,16 @@ def _pairs(step: _Step, block: pa.Table | pa.RecordBatch) -> _Pairs:
         ranked = ranks != _RETIRED
         live &= ranked & np.roll(ranked, -offset)
     positions = np.flatnonzero(live)
-    codes, distinct = _sorted_codes(ranks[positions], ranks[positions + offset])
-    examples = np.empty(distinct, np.int64)
-    examples[codes] = positions
-    left, right = ranks[examples], ranks[examples + offset]
-    bucket = ((mixed(left, right) >> 32) % step.buckets).astype(np.min_scalar_type(step.buckets))
-    order = np.argsort(bucket, kind="stable")
-    places = np.empty_like(order)
-    places[order] = np.arange(distinct)
-    return _Pairs(bucket[order], left[order], right[order], positions, places[codes])
+    # With the position below the hash, one plain sort orders the pairs by bucket and brings equal
+    # ones together. If another gets between them, a pair is merely sent twice.
+    bits = len(ranks).bit_length()
+    hashes = (mixed(ranks[positions], ranks[positions + offset]) >> bits + 1).view(np.int64)
+    keys = np.sort(hashes << bits | positions)
+    positions = keys & (1 << bits) - 1
+    left, right, is_new = ranks[positions], ranks[positions + offset], np.ones(len(keys), bool)
+    is_new[1:] = (left[1:] != left[:-1]) | (right[1:] != right[:-1])
+    bucket = (keys[is_new] >> 32) * step.buckets >> 31
+    return _Pairs(bucket, left[is_new], right[is_new], positions, np.cumsum(is_new) - 1)
 
 
 def _sorted_codes(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, int]:

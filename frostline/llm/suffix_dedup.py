@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from frostline.llm.anchors import anchor_runs, sliding
+from frostline.llm.anchors import anchor_runs
 from frostline.llm.arrays import covered, flat, mixed, parcels, portions, run_bounds, true_runs
 from frostline.llm.corpus import IDENTITY, identified, load, per_row, utf8, with_findings
 from frostline.llm.prefix_doubling import inherited_spans
@@ -23,23 +23,28 @@ from frostline.llm.scratch import parts_needed, store, total
 from frostline.llm.spans import SPANS, as_pairs, by_document, maximal, outside, size_of
 
 _PORTION_BYTES = 4 * 2**20
-_MEAN_PIECE_WINDOWS = 256
+_CUT_BYTES = 2**18
+_MEAN_PIECE_WINDOWS = 512
 _SHORTEST_PIECE_WINDOWS = 32
 _LONGEST_PIECE_WINDOWS = 2**16
-_CUT_CONTEXT_BYTES = 16
 # Stands in for the anchor of a run that its own task already knows to be shared.
 _KNOWN_SHARED = 0
 
 _RUN_COLUMNS = {"anchor": np.uint32, "doc": np.int64, "start": np.int32, "count": np.uint16}
 _RUNS = "bucket long, anchor binary, doc binary, start binary, count binary"
 _PIECES = pa.schema(
-    {"doc": pa.int64(), "version": pa.int64(), "offset": pa.int32(), "content": pa.binary()}
+    {
+        **dict.fromkeys(IDENTITY, pa.int64()),
+        "offset": pa.int32(),
+        "likeness": pa.int64(),
+        "content": pa.binary(),
+    }
 )
 _RESULT = f"n_bytes long, n_removed long, removed_spans {SPANS}, kept_bytes binary"
 
 
 def remove_repeated_bytes(
-    docs: DataFrame, length: int = 50, whole_characters: bool = False, block_bytes: int = 2**19
+    docs: DataFrame, length: int = 50, whole_characters: bool = False, block_bytes: int = 2**20
 ) -> DataFrame:
     """Remove each byte inside a string of ``length`` bytes that an earlier document also holds.
 
@@ -66,7 +71,9 @@ def remove_repeated_bytes(
 
 def _removals(pieces: DataFrame, length: int, block_bytes: int) -> DataFrame:
     """A piece's first holder loses what it inherited from other pieces; later holders lose all."""
-    distinct = pieces.groupBy("name", "content").agg(F.min("doc").alias("owner"))
+    distinct = pieces.groupBy("name", "content").agg(
+        F.min("doc").alias("owner"), F.min("likeness").alias("likeness")
+    )
     with store(distinct, "distinct-pieces") as strings:
         inherited = inherited_spans(strings, length, block_bytes).rows
     whole = F.array(F.struct(F.lit(0).alias("start"), F.octet_length("content").alias("stop")))
@@ -80,7 +87,7 @@ def _shared_runs(texts: DataFrame, length: int, bucket_size: int) -> DataFrame:
     """For each ``doc``, the ``runs`` of windows whose anchor another document has too."""
     gram = max(1, length * 2 // 3)
     anchors = total(texts, F.octet_length("text")) * 2 // (length - gram + 2)
-    deal = partial(_deal_runs, length, gram, parts_needed(anchors, 2 * bucket_size))
+    deal = partial(_deal_runs, length, gram, parts_needed(anchors, bucket_size))
     buckets = texts.select("doc", "text").mapInArrow(deal, _RUNS).groupBy("bucket")
     shared = buckets.applyInArrow(_keep_shared, "doc long, start binary, count binary")
     return shared.groupBy("doc").agg(F.collect_set(F.struct("start", "count")).alias("runs"))
@@ -129,34 +136,41 @@ def _in_several_documents(anchor: np.ndarray, doc: np.ndarray) -> np.ndarray:
 
 
 def _cut_pieces(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part in (b[rows] for b in batches for rows in portions(b["text"], _PORTION_BYTES)):
-        pieces = [
-            (row["doc"], row["version"], start, row["text"][start : stop + length - 1])
-            for row in part.to_pylist()
-            for stretch in _stretches(row["runs"], len(row["text"]) - length + 1)
-            for start, stop in _cut_by_content(row["text"], *stretch)
+    """Cut the shared windows into pieces. Those behind equal cuts get the same ``likeness``."""
+    for part in (b[rows] for b in batches for rows in portions(b["text"], _CUT_BYTES)):
+        data, bounds = flat(part["text"])
+        shared = _shared_windows(part["runs"], bounds, length)
+        cuts, likeness = _content_cuts(data, bounds)
+        edges = np.unique(np.concatenate([cuts, *true_runs(shared)]))
+        starts, stops = (ends[shared[edges[:-1]]] for ends in (edges[:-1], edges[1:] + length - 1))
+        rows, text = np.searchsorted(bounds, starts, "right") - 1, data.tobytes()
+        columns = [
+            (starts - bounds[rows]).astype(np.int32),
+            likeness[np.searchsorted(cuts, starts, "right") - 1].view(np.int64),
+            [text[start:stop] for start, stop in zip(starts.tolist(), stops.tolist())],
         ]
-        yield pa.RecordBatch.from_struct_array(pa.array(pieces, pa.struct(_PIECES)))
+        yield pa.record_batch([*part.select(IDENTITY).take(rows).columns, *columns], schema=_PIECES)
 
 
-def _stretches(runs: list[dict], windows: int) -> Iterator[tuple[int, int]]:
-    """Join runs into ranges of windows. Another text of the same id may have added longer ones."""
-    start, count = (
-        np.frombuffer(b"".join(run[name] for run in runs), _RUN_COLUMNS[name])
-        for name in ("start", "count")
-    )
-    stop = start + count
-    for first, end in zip(*true_runs(covered(start, stop, stop.max())[: max(windows, 0)])):
-        for base in range(first, end, _LONGEST_PIECE_WINDOWS):
-            yield base, min(base + _LONGEST_PIECE_WINDOWS, int(end))
+def _shared_windows(runs: pa.ListArray, bounds: np.ndarray, length: int) -> np.ndarray:
+    """Where the runs' windows start. Another text of the same id may have added runs too long."""
+    start, sizes = flat(runs.flatten().field("start"), np.int32)
+    count = flat(runs.flatten().field("count"), np.uint16)[0]
+    row = np.repeat(np.repeat(np.arange(len(runs)), runs.value_lengths()), np.diff(sizes))
+    start = start + bounds[row]
+    stop = np.minimum(start + count, bounds[row + 1] - length + 1)
+    return covered(start[start < stop], stop[start < stop], bounds[-1])
 
 
-def _cut_by_content(text: bytes, start: int, stop: int) -> Iterator[tuple[int, int]]:
-    symbols = np.frombuffer(text[start:stop], np.uint8).astype(np.uint64)
-    hashes = sliding(symbols, _CUT_CONTEXT_BYTES, mixed)
+def _content_cuts(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where texts start or the next 16 bytes have a small hash, and the hashes there."""
+    words = np.ndarray(len(data) + 8, "<u8", np.pad(data, (0, 16)), strides=1).copy()
+    hashes = mixed(words[:-8], words[8:])
     cuts = np.flatnonzero(hashes < 2**64 // _MEAN_PIECE_WINDOWS)
-    cuts = (cuts[np.diff(cuts, prepend=0) >= _SHORTEST_PIECE_WINDOWS] + start).tolist()
-    return zip([start, *cuts], [*cuts, stop])
+    spaced = cuts[np.diff(cuts, prepend=0) >= _SHORTEST_PIECE_WINDOWS]
+    forced = np.arange(0, len(data), _LONGEST_PIECE_WINDOWS)
+    cuts = np.unique(np.concatenate([spaced, forced, bounds[bounds < len(data)]]))
+    return cuts, hashes[cuts]
 
 
 def _remove(whole_characters: bool, text: bytes, found: list[dict] | None) -> tuple:

@@ -66,10 +66,11 @@ def test_split_characters_go_whole_on_request(spark):
 
 def test_prefix_doubling_alone_finds_every_repeat(spark):
     strings = [(n // 2, edited(prose(n % 3, 60), n, 2).encode()) for n in range(40)]
-    named = [(bytes([n]), *string) for n, string in enumerate(strings)]
-    frame = spark.createDataFrame(named, "name binary, owner long, content binary")
+    named = [(bytes([n]), n % 2, *string) for n, string in enumerate(strings)]
+    frame = spark.createDataFrame(named, "name binary, likeness long, owner long, content binary")
     with inherited_spans(frame, 50, block_bytes=2_000) as found:
-        covered = [{p for a, b in row.spans for p in range(a, b)} for row in sorted(found.collect())]
+        rows = sorted(found.collect())
+    covered = [{place for span in row.spans for place in range(*span)} for row in rows]
     assert covered == repeated_places(strings, 50)
 
 
@@ -77,7 +78,7 @@ def test_prefix_doubling_alone_finds_every_repeat(spark):
 def test_every_window_has_one_anchor_and_equal_windows_the_same(texts, gram, slack):
     window, data = gram + slack, np.frombuffer("".join(texts).encode(), np.uint8)
     runs = anchor_runs(data, bounds_of(list(map(len, texts))), window, gram)
-    found = [(row, start + n, anchor) for row, start, size, anchor in zip(*runs) for n in range(size)]
+    found = [(row, at + n, anchor) for row, at, size, anchor in zip(*runs) for n in range(size)]
     wanted = [(row, n) for row, text in enumerate(texts) for n in range(len(text) - window + 1)]
     assert [place[:2] for place in found] == wanted
     anchored = {(texts[row][start : start + window], anchor) for row, start, anchor in found}
