@@ -41,7 +41,8 @@ def digest(payload):
 
 def record(kind, name, *others, block=b"", more=""):
     """A made-up record as another crawler might write it."""
-    head = f"WARC/1.0\r\nwarc-type: {kind}\r\n" + (f"WARC-Record-ID:\r\n <{name}>\r\n" if name else "")
+    head = f"WARC/1.0\r\nwarc-type: {kind}\r\n"
+    head += f"WARC-Record-ID:\r\n <{name}>\r\n" if name else ""
     head += "".join(f"WARC-Concurrent-To: <{other}>\r\n" for other in others)
     return f"{head}{more}Content-Length: {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n"
 
@@ -51,7 +52,8 @@ def test_odd_pages_round_trip(spark, tmp_path):
     request = F.when(F.col("page_id") == 3, "GET /b HTTP/1.1\r\n\r\n")
     archive_pages(pages_of(spark, PAGES), folder, MOMENT, request)
     found = read_pages(spark, folder).collect()
-    assert Counter((p.page_id, p.html) for p in found) == Counter({(n, h or "") for n, _, h in PAGES})
+    distinct = {(page_id, html or "") for page_id, _, html in PAGES}
+    assert Counter((page.page_id, page.html) for page in found) == Counter(distinct)
     for page in found:
         payload = page.html.encode()
         assert (page.payload_bytes, page.payload_digest) == (len(payload), digest(payload))

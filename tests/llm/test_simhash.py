@@ -32,7 +32,8 @@ def groups_of(nodes, links):
 
 def near_groups(prints, distance):
     pairs = combinations(set(prints), 2)
-    return groups_of(prints, [(a, b) for a, b in pairs if ((a ^ b) % 2**64).bit_count() <= distance])
+    links = [(a, b) for a, b in pairs if ((a ^ b) % 2**64).bit_count() <= distance]
+    return groups_of(prints, links)
 
 
 def roots_of(groups):
