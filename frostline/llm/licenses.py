@@ -22,7 +22,8 @@ from frostline.llm.license_templates import BASE_PHRASES, NOTICES
 from frostline.llm.scratch import store
 from frostline.llm.words import ALPHANUMERIC
 
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# ASCII letters and digits, and all else beyond ASCII. Java is far slower with a list of ranges.
+_WORD = r"[\p{Alnum}\P{ASCII}]+"
 # The index is broadcast.
 _MOST_INDEX_BYTES = 16 * 2**20
 
