@@ -10,13 +10,15 @@ import os
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise
+from itertools import islice, pairwise
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from frostline.llm.arrays import portions
 from frostline.llm.corpus import load, utf8
@@ -26,10 +28,17 @@ from frostline.llm.tokens import TOKEN_ID, Encoder
 SEQUENCE_TOKENS = 2048
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-_PORTION_BYTES = 2**18
+_PORTION_BYTES = 16 * 2**20
+_PIECES_PER_BATCH = 512
 _MOST_TOKENIZER_BYTES = 256 * 2**20
-_PIECE = pa.struct(
-    {"piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids": pa.binary()}
+_PIECES = pa.schema(
+    {
+        "doc_id": pa.int64(),
+        "piece": pa.int32(),
+        "start": pa.int64(),
+        "length": pa.int64(),
+        "ids": pa.binary(),
+    }
 )
 _PLACE = pa.struct({"key": pa.int64(), "sequence_id": pa.int64(), "offset": pa.int64()})
 
@@ -55,9 +64,9 @@ def cut_into_pieces(
     if file.stat().st_size > _MOST_TOKENIZER_BYTES:
         raise ValueError(f"{file} is too large to send to every executor")
     definition = docs.sparkSession.sparkContext.broadcast(file.read_text("utf-8"))
-    texts = docs.select(F.col("doc_id").cast("long"), utf8().alias("text"))
-    schema = "doc_id long, piece int, start long, length long, ids binary"
-    return texts.mapInArrow(partial(_cut, definition, capacity, end_id), schema)
+    valid = F.make_valid_utf8(utf8().cast("string")).cast("binary")
+    texts = docs.select(F.col("doc_id").cast("long"), valid.alias("text"))
+    return texts.mapInArrow(partial(_cut, definition, capacity, end_id), from_arrow_schema(_PIECES))
 
 
 def pack_pieces(
@@ -137,18 +146,21 @@ def _cut(
 ) -> Iterator[pa.RecordBatch]:
     # Spark already runs a task on every core.
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    encoder, width = Encoder(definition.value), TOKEN_ID.itemsize
+    encoder, end = Encoder(definition.value), TOKEN_ID.type(end_id)
     for part in (b[rows] for b in batches for rows in portions(b["text"], _PORTION_BYTES)):
-        texts = [text.decode(errors="replace") for text in part["text"].to_pylist()]
-        rows, pieces = [], []
-        for row, ids in enumerate(encoder.encode(texts)):
-            ids += end_id.to_bytes(width, "little")
-            cuts = [0, *reversed(range(len(ids) // width, 0, -capacity))]
-            for number, (start, stop) in enumerate(pairwise(cuts)):
-                rows.append(row)
-                pieces.append((number, start, stop - start, ids[start * width : stop * width]))
-        cut = pa.RecordBatch.from_struct_array(pa.array(pieces, _PIECE))
-        yield cut.add_column(0, "doc_id", part["doc_id"].take(rows))
+        pieces = (
+            (doc_id, *piece)
+            for doc_id, ids in zip(part["doc_id"].to_pylist(), encoder.encode(part["text"]))
+            for piece in _pieces(np.append(ids, end), capacity)
+        )
+        while some := list(islice(pieces, _PIECES_PER_BATCH)):
+            yield pa.RecordBatch.from_struct_array(pa.array(some, pa.struct(_PIECES)))
+
+
+def _pieces(ids: np.ndarray, capacity: int) -> Iterator[tuple]:
+    cuts = [0, *reversed(range(len(ids), 0, -capacity))]
+    for number, (start, stop) in enumerate(pairwise(cuts)):
+        yield number, start, stop - start, ids[start:stop].tobytes()
 
 
 def _pack_pool(capacity: int, pools: int, pool: pa.Table) -> pa.Table:

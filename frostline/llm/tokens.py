@@ -1,79 +1,94 @@
-"""Turning texts into token ids with a tokenizer file, remembering the ids of recent words."""
+"""Turning texts into token ids with a tokenizer file, encoding each distinct word only once."""
 
-import re
-from collections.abc import Sequence
+from collections.abc import Iterator
 from itertools import chain, pairwise
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from frostline.llm.arrays import bounds_of
+from frostline.llm.arrays import binary, bounds_of, flat, portions
 
 TOKEN_ID = np.dtype("<u4")
 
-_MOST_REMEMBERED_BYTES = 128 * 2**20
-_BYTES_PER_ENTRY = 130
-_WORDS_PER_CALL = 256
-# Byte-level tokenizers always start a token at a space that has no white space after it.
-_WORD_START = re.compile(r" (?=\S)")
+_PORTION_BYTES = 2**18
+_WORDS_PER_LINE = 128
+# Every byte that can begin a white space character in UTF-8.
+_WHITE_SPACE_LEADS = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
 
 
 class Encoder:
-    """Gives exactly the tokenizer's ids without added special tokens, as packed ``TOKEN_ID``s."""
+    """Gives exactly the ids that the tokenizer gives without adding special tokens.
+
+    A byte-level tokenizer always starts a token at a space that has no white space after it, so
+    texts are cut into words there. With any other tokenizer, a whole text is one word.
+    """
 
     def __init__(self, definition: str):
         self._tokenizer = tokenizer = Tokenizer.from_str(definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        self._added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
         vocabulary = tokenizer.get_vocab()
-        self._by_words = _splits_at_words(tokenizer, vocabulary)
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-        self._remembered: dict[str, bytes] = {}
-        self._remembered_bytes = 0
+        self._opens_word = np.full(256, _splits_at_words(tokenizer, vocabulary))
+        self._opens_word[_WHITE_SPACE_LEADS] = False
+        for token in tokenizer.get_added_tokens_decoder().values():
+            self._opens_word[token.content.encode()[0]] = False
 
-    def encode(self, texts: Sequence[str]) -> list[bytes]:
-        if self._remembered_bytes > _MOST_REMEMBERED_BYTES:
-            self._remembered, self._remembered_bytes = {}, 0
-        parts = [self._split(text) for text in texts]
-        openings = self._ids([words.pop(0) for words in parts])
-        self._remember(list(set(chain.from_iterable(parts)).difference(self._remembered)))
-        return [
-            np.array(opening, TOKEN_ID).tobytes() + b"".join(map(self._remembered.get, words))
-            for opening, words in zip(openings, parts)
-        ]
+    def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """The ids of each of some texts in valid UTF-8. The more texts, the more words repeat."""
+        data, bounds = flat(texts)
+        is_cut = self._word_starts(data, bounds)
+        is_cut[bounds] = True
+        cuts = np.flatnonzero(is_cut)
+        words, firsts = binary(data, cuts).dictionary_encode(), np.searchsorted(cuts, bounds)
+        return self._by_text(words, firsts, portions(texts, _PORTION_BYTES))
 
-    def _split(self, text: str) -> list[str]:
-        """The text's opening and then its words, each without the space before it."""
-        is_plain = self._by_words and not any(token in text for token in self._added)
-        return _WORD_START.split(text) if is_plain else [text]
+    def _by_text(
+        self, words: pa.DictionaryArray, firsts: np.ndarray, groups: Iterator[slice]
+    ) -> Iterator[np.ndarray]:
+        distinct = (words.dictionary[some] for some in portions(words.dictionary, _PORTION_BYTES))
+        by_word = pa.concat_arrays([pa.array([], pa.binary()), *map(self._packed_ids, distinct)])
+        for texts in groups:
+            edges = firsts[texts.start : texts.stop + 1]
+            ids, bounds = flat(by_word.take(words.indices[edges[0] : edges[-1]]), TOKEN_ID)
+            yield from (ids[start:stop] for start, stop in pairwise(bounds[edges - edges[0]]))
 
-    def _ids(self, texts: list[str]) -> list[list[int]]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [encoding.ids for encoding in encodings]
+    def _word_starts(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Where a space is followed, in the same value, by a byte that lets it open a word."""
+        starts = np.zeros(len(data) + 1, bool)
+        starts[:-2] = self._opens_word[data[1:]]
+        starts[:-2] &= data[:-1] == ord(" ")
+        starts[bounds - 1] = False
+        return starts
 
-    def _remember(self, words: list[str]) -> None:
-        """Encode many words per call, and tell their ids apart by the bytes that tokens cover."""
-        calls = range(0, len(words), _WORDS_PER_CALL)
-        lines = [" " + " ".join(words[start : start + _WORDS_PER_CALL]) for start in calls]
-        ids = np.fromiter(chain.from_iterable(self._ids(lines)), TOKEN_ID)
-        word_bounds = bounds_of([len(word.encode()) + 1 for word in words])
-        cuts = np.searchsorted(bounds_of(self._token_bytes[ids]), word_bounds) * ids.itemsize
-        packed = ids.tobytes()
-        self._remembered.update(zip(words, (packed[a:b] for a, b in pairwise(cuts.tolist()))))
-        self._remembered_bytes += len(words) * _BYTES_PER_ENTRY + word_bounds[-1] + len(packed)
+    def _packed_ids(self, words: pa.Array) -> pa.Array:
+        """Encode words many to a line, and tell their ids apart by the bytes that tokens cover."""
+        data, bounds = flat(words)
+        breaks = ~self._word_starts(data, bounds)[bounds]
+        breaks[::_WORDS_PER_LINE] = True
+        lines = binary(data, bounds[breaks]).cast(pa.string()).to_pylist()
+        encodings = self._tokenizer.encode_batch_fast(lines, add_special_tokens=False)
+        by_line = [encoding.ids for encoding in encodings]
+        ids = np.fromiter(chain.from_iterable(by_line), TOKEN_ID)
+        if breaks.all():
+            return binary(ids, bounds_of(list(map(len, by_line))))
+        return binary(ids, np.searchsorted(bounds_of(self._token_bytes[ids]), bounds))
 
 
 def _splits_at_words(tokenizer: Tokenizer, vocabulary: dict[str, int]) -> bool:
     """Whether each token spells bytes of the unchanged text, and none spans the start of a word."""
-    splitter, marks = tokenizer.pre_tokenizer, ("continuing_subword_prefix", "end_of_word_suffix")
+    splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
     return (
         tokenizer.normalizer is None
         and isinstance(splitter, ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
-        and not any(getattr(tokenizer.model, mark, None) for mark in marks)
+        and not getattr(tokenizer.model, "continuing_subword_prefix", None)
+        and not getattr(tokenizer.model, "end_of_word_suffix", None)
         and all(byte in vocabulary for byte in ByteLevel.alphabet())
+        and all(token.content.isascii() and " " not in token.content for token in added)
+        and not any(token.lstrip or token.rstrip for token in added)
     )

@@ -8,6 +8,7 @@ from itertools import accumulate, combinations, groupby
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -61,7 +62,7 @@ def test_remembering_words_changes_no_id(name):
     @given(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join) | st.text(), max_size=4))
     def compare(texts):
         wanted = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
-        assert list(map(unpacked, encoder.encode(texts))) == wanted
+        assert [ids.tolist() for ids in encoder.encode(pa.array(texts, pa.binary()))] == wanted
 
     compare()
 
