@@ -20,7 +20,8 @@ from frostline.llm.arrays import bounds_of, portions
 from frostline.llm.corpus import utf8
 from frostline.llm.scratch import store
 
-_PORTION_BYTES = 2 * 2**20
+_PORTION_BYTES = 2**20
+_COUNTED_BYTES = 8 * 2**20
 _LONGEST_FREQUENT_EVENT = 32
 _SUMS = ("n_events", "n_known", "log10p")
 
@@ -42,8 +43,7 @@ def count_events(docs: DataFrame, read_events: EventReader, kind: str) -> DataFr
     """Count the events, of an SQL type, in all whole texts. Tasks count before they shuffle."""
 
     def count(batches):
-        for batch in batches:
-            texts = batch.column(0)
+        for texts in (b[0][rows] for b in batches for rows in portions(b[0], _COUNTED_BYTES)):
             parts = (read_events(texts[rows])[0] for rows in portions(texts, _PORTION_BYTES))
             counted = pa.Table.from_struct_array(pa.chunked_array(map(pc.value_counts, parts)))
             summed = counted.group_by("values", use_threads=False).aggregate([("counts", "sum")])
