@@ -8,6 +8,8 @@ for odd input:
 - A null text is an empty text. Texts of any length are processed whole.
 - Where the earlier document wins, a smaller ``doc_id`` is earlier, a null one is last, and rows
   with the same id are not earlier than each other.
+
+An operator may scan its input more than once, so store it first if it is costly or could change.
 """
 
 import uuid
