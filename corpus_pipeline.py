@@ -5,6 +5,8 @@ All but the last return the columns that they were given. ``run`` stores each re
 the cluster's shared folder, so a lost executor never costs more than a part of one stage.
 """
 
+import argparse
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from frostline.llm.packing import cut_into_pieces, pack_pieces
 from frostline.llm.scratch import store
 from frostline.llm.simhash import drop_near_duplicates
 from frostline.llm.suffix_dedup import remove_repeated_bytes
+from frostline.session import build_session
 
 MIN_LANGUAGE_SHARE = 0.5
 
@@ -86,6 +89,15 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     return docs
 
 
+def main() -> None:
+    """Run the pipeline over a folder with documents.parquet and benchmark.parquet."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir")
+    parser.add_argument("output", help="a new folder for the packed pieces, in Parquet")
+    arguments = parser.parse_args()
+    run(build_session("corpus pipeline"), arguments.data_dir).write.parquet(arguments.output)
+
+
 def _wrapped(docs: DataFrame) -> DataFrame:
     """Put the other columns aside in one ``row``, where no operator's result can replace them."""
     return docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("row"))
@@ -93,3 +105,7 @@ def _wrapped(docs: DataFrame) -> DataFrame:
 
 def _unwrapped(docs: DataFrame, text: Column) -> DataFrame:
     return docs.select(F.col("row").withField("text", text).alias("row")).select("row.*")
+
+
+if __name__ == "__main__":
+    main()
