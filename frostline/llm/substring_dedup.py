@@ -54,7 +54,7 @@ def remove_repeated_words(
     docs: DataFrame,
     window: int = 50,
     keep_spacing: bool = True,
-    shard_words: int = 100_000,
+    shard_words: int = 20_000,
     broadcast_words: int = 300_000,
 ) -> DataFrame:
     """Remove each word inside a run of ``window`` words that an earlier document also holds.
