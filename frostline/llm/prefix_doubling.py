@@ -13,7 +13,8 @@ puts equal prefixes together but is not alphabetical.
 """
 
 from collections.abc import Iterator
-from functools import partial
+from contextlib import ExitStack
+from functools import partial, reduce
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -29,6 +30,7 @@ from frostline.llm.spans import SPANS
 # A prefix of at most so many bytes is its own rank.
 _LITERAL_BYTES = 8
 _RETIRED = 0
+_FIRST_WAVES = 2
 
 _BLOCK_CONTENTS = "names array<binary>, owners array<long>, bounds array<long>, ranks binary"
 _BLOCKS = f"{_BLOCK_CONTENTS}, block long"
@@ -52,6 +54,11 @@ class _Step(NamedTuple):
     def is_last(self) -> bool:
         return self.reach == self.goal
 
+    @property
+    def waves(self) -> int:
+        """Before any position has retired, buckets take turns, so that fewer pairs lie on disk."""
+        return _FIRST_WAVES if self.is_first else 1
+
 
 class _Pairs(NamedTuple):
     """A block's distinct pairs in the order they are sent, and which one each position has."""
@@ -70,10 +77,10 @@ def inherited_spans(strings: DataFrame, length: int, block_bytes: int) -> Scratc
     with the same one share a block, which sends their common pairs once. Returns ``name``,
     ``owner`` and ``spans``, which cover each ``length`` bytes that a smaller owner has too.
     """
-    size = total(strings, F.octet_length("content"))
-    ordered = strings.orderBy("likeness", "name")
-    filled = ordered.mapInArrow(partial(_as_blocks, block_bytes), _BLOCK_CONTENTS)
-    table = store(filled.withColumn("block", F.monotonically_increasing_id()), "suffix-blocks")
+    with store(strings, "suffix-strings") as strings:
+        size, ordered = total(strings, F.octet_length("content")), strings.sort("likeness", "name")
+        filled = ordered.mapInArrow(partial(_as_blocks, block_bytes), _BLOCK_CONTENTS)
+        table = store(filled.withColumn("block", F.monotonically_increasing_id()), "suffix-blocks")
     for step in _steps(length, size, parts_needed(size, block_bytes)):
         with table as blocks:
             table = _doubled(blocks, step)
@@ -81,9 +88,12 @@ def inherited_spans(strings: DataFrame, length: int, block_bytes: int) -> Scratc
 
 
 def _doubled(blocks: DataFrame, step: _Step) -> ScratchTable:
-    buckets = blocks.mapInArrow(partial(_ask, step), _QUESTIONS).groupBy("bucket")
-    ranked = buckets.applyInArrow(lambda asked: _answer(step, asked), _ANSWERS)
-    with store(ranked, "ranks") as answers:
+    def ranked(wave: int) -> ScratchTable:
+        buckets = blocks.mapInArrow(partial(_ask, step, wave), _QUESTIONS).groupBy("bucket")
+        return store(buckets.applyInArrow(lambda asked: _answer(step, asked), _ANSWERS), "ranks")
+
+    with ExitStack() as tables:
+        answers = reduce(DataFrame.union, map(tables.enter_context, map(ranked, range(step.waves))))
         update, schema = (_report, _RESULT) if step.is_last else (_rerank, _BLOCKS)
         answered = blocks.groupBy("block").cogroup(answers.groupBy("block"))
         return store(answered.applyInArrow(partial(update, step), schema), "suffix-blocks")
@@ -112,13 +122,14 @@ def _as_blocks(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
         )
 
 
-def _ask(step: _Step, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _ask(step: _Step, wave: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Send each pair with a note: whether it repeats here or, in the end, its smallest owner."""
     for block in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
         pairs = _pairs(step, block)
         note = _owners(block, pairs)[1] if step.is_last else np.bincount(pairs.codes) > 1
         left, right = _narrowed(pairs.left, step.width), _narrowed(pairs.right, step.width)
         sent = parcels("bucket", pairs.bucket, left=left, right=right, note=note)
+        sent = sent.filter(sent["bucket"].to_numpy() % step.waves == wave)
         yield sent.append_column("block", pa.repeat(block["block"][0], len(sent)))
 
 
