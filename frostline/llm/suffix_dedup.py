@@ -30,8 +30,9 @@ _LONGEST_PIECE_WINDOWS = 2**16
 # Stands in for the anchor of a run that its own task already knows to be shared.
 _KNOWN_SHARED = 0
 
-_RUN_COLUMNS = {"anchor": np.uint32, "doc": np.int64, "start": np.int32, "count": np.uint16}
-_RUNS = "bucket long, anchor binary, doc binary, start binary, count binary"
+_RUN_COLUMNS = {"doc": np.int64, "start": np.int32, "count": np.uint16}
+_SHARED = "bucket long, doc binary, start binary, count binary"
+_RUNS = f"{_SHARED}, anchor binary"
 _PIECES = pa.schema(
     {
         **dict.fromkeys(IDENTITY, pa.int64()),
@@ -74,8 +75,7 @@ def _removals(pieces: DataFrame, length: int, block_bytes: int) -> DataFrame:
     distinct = pieces.groupBy("name", "content").agg(
         F.min("doc").alias("owner"), F.min("likeness").alias("likeness")
     )
-    with store(distinct, "distinct-pieces") as strings:
-        inherited = inherited_spans(strings, length, block_bytes).rows
+    inherited = inherited_spans(distinct, length, block_bytes).rows
     whole = F.array(F.struct(F.lit(0).alias("start"), F.octet_length("content").alias("stop")))
     holders = pieces.select(*IDENTITY, "offset", "name", whole.alias("whole"))
     lost = F.when(F.col("doc") > F.col("owner"), F.col("whole")).otherwise(F.col("spans"))
@@ -84,13 +84,13 @@ def _removals(pieces: DataFrame, length: int, block_bytes: int) -> DataFrame:
 
 
 def _shared_runs(texts: DataFrame, length: int, bucket_size: int) -> DataFrame:
-    """For each ``doc``, the ``runs`` of windows whose anchor another document has too."""
+    """For each ``doc``, the packed runs of windows whose anchor another document has too."""
     gram = max(1, length * 2 // 3)
     anchors = total(texts, F.octet_length("text")) * 2 // (length - gram + 2)
-    deal = partial(_deal_runs, length, gram, parts_needed(anchors, bucket_size))
-    buckets = texts.select("doc", "text").mapInArrow(deal, _RUNS).groupBy("bucket")
-    shared = buckets.applyInArrow(_keep_shared, "doc long, start binary, count binary")
-    return shared.groupBy("doc").agg(F.collect_set(F.struct("start", "count")).alias("runs"))
+    buckets = parts_needed(anchors, bucket_size)
+    runs = texts.select("doc", "text").mapInArrow(partial(_deal_runs, length, gram, buckets), _RUNS)
+    shared = runs.groupBy("bucket").applyInArrow(lambda got: _keep_shared(buckets, got), _SHARED)
+    return shared.groupBy("bucket").applyInArrow(_per_doc, "doc long, start binary, count binary")
 
 
 def _deal_runs(
@@ -102,28 +102,40 @@ def _deal_runs(
     """
     for part in (b[rows] for b in batches for rows in portions(b["text"], _PORTION_BYTES)):
         row, start, count, anchor = anchor_runs(*flat(part["text"]), length, gram)
-        doc, anchor = part["doc"].to_numpy()[row], mixed(anchor, anchor)
+        doc = part["doc"].to_numpy()[row]
         known = _in_several_documents(anchor, doc)
         witnesses = np.repeat(np.unique(anchor[known]), 2)
-        address = np.where(known, mixed(doc.view(np.uint64), np.uint64(0)), anchor)
-        bucket = (np.concatenate([address, witnesses]) >> 32) % buckets
-        columns = {
-            "anchor": np.concatenate([np.where(known, _KNOWN_SHARED, anchor), witnesses]),
-            "doc": np.concatenate([doc, np.arange(len(witnesses)) % 2]),
-            "start": np.pad(start, (0, len(witnesses))),
-            "count": np.pad(count, (0, len(witnesses))),
-        }
-        order = np.argsort(bucket.astype(np.min_scalar_type(buckets)), kind="stable")
-        ordered = {name: columns[name][order].astype(kind) for name, kind in _RUN_COLUMNS.items()}
-        yield parcels("bucket", bucket[order], **ordered)
-
-
-def _keep_shared(bucket: pa.Table) -> pa.Table:
-    anchor, doc, start, count = (flat(bucket[name], kind)[0] for name, kind in _RUN_COLUMNS.items())
-    shared = (anchor == _KNOWN_SHARED) | _in_several_documents(anchor, doc)
-    kept = np.flatnonzero(shared & (count > 0))
-    kept = kept[np.argsort(doc[kept])]
-    return pa.table(parcels("doc", doc[kept], start=start[kept], count=count[kept]))
+        yield _dealt(
+            buckets,
+            np.concatenate([np.where(known, doc.view(np.uint64), anchor), witnesses]),
+            doc=np.concatenate([doc, np.arange(len(witnesses)) % 2]),
+            start=np.pad(start, (0, len(witnesses))),
+            count=np.pad(count, (0, len(witnesses))),
+            anchor=np.append(np.where(known, _KNOWN_SHARED, anchor), witnesses).astype(np.uint32),
+        )
+
+
+def _keep_shared(buckets: int, runs: pa.Table) -> pa.Table:
+    """Pass a bucket's shared runs on to the buckets of their documents."""
+    (doc, start, count), anchor = _unpacked(runs), flat(runs["anchor"], np.uint32)[0]
+    kept = ((anchor == _KNOWN_SHARED) | _in_several_documents(anchor, doc)) & (count > 0)
+    return pa.table(_dealt(buckets, doc[kept], doc=doc[kept], start=start[kept], count=count[kept]))
+
+
+def _per_doc(runs: pa.Table) -> pa.Table:
+    doc, start, count = _unpacked(runs)
+    order = np.argsort(doc)
+    return pa.table(parcels("doc", doc[order], start=start[order], count=count[order]))
+
+
+def _dealt(buckets: int, keys: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
+    bucket = (mixed(keys.view(np.uint64), np.uint64(0)) >> 32) % buckets
+    order = np.argsort(bucket.astype(np.min_scalar_type(buckets)), kind="stable")
+    return parcels("bucket", bucket[order], **{name: at[order] for name, at in columns.items()})
+
+
+def _unpacked(runs: pa.Table) -> list[np.ndarray]:
+    return [flat(runs[name], kind)[0] for name, kind in _RUN_COLUMNS.items()]
 
 
 def _in_several_documents(anchor: np.ndarray, doc: np.ndarray) -> np.ndarray:
@@ -139,8 +151,8 @@ def _cut_pieces(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
     """Cut the shared windows into pieces. Those behind equal cuts get the same ``likeness``."""
     for part in (b[rows] for b in batches for rows in portions(b["text"], _CUT_BYTES)):
         data, bounds = flat(part["text"])
-        shared = _shared_windows(part["runs"], bounds, length)
-        cuts, likeness = _content_cuts(data, bounds)
+        shared = _shared_windows(part, bounds, length)
+        cuts, likeness = map(np.concatenate, zip(*_content_cuts(data, bounds)))
         edges = np.unique(np.concatenate([cuts, *true_runs(shared)]))
         starts, stops = (ends[shared[edges[:-1]]] for ends in (edges[:-1], edges[1:] + length - 1))
         rows, text = np.searchsorted(bounds, starts, "right") - 1, data.tobytes()
@@ -152,25 +164,25 @@ def _cut_pieces(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
         yield pa.record_batch([*part.select(IDENTITY).take(rows).columns, *columns], schema=_PIECES)
 
 
-def _shared_windows(runs: pa.ListArray, bounds: np.ndarray, length: int) -> np.ndarray:
+def _shared_windows(docs: pa.RecordBatch, bounds: np.ndarray, length: int) -> np.ndarray:
     """Where the runs' windows start. Another text of the same id may have added runs too long."""
-    start, sizes = flat(runs.flatten().field("start"), np.int32)
-    count = flat(runs.flatten().field("count"), np.uint16)[0]
-    row = np.repeat(np.repeat(np.arange(len(runs)), runs.value_lengths()), np.diff(sizes))
+    (start, run_ends), (count, _) = (flat(docs[n], _RUN_COLUMNS[n]) for n in ("start", "count"))
+    row = np.repeat(np.arange(len(docs)), np.diff(run_ends))
     start = start + bounds[row]
     stop = np.minimum(start + count, bounds[row + 1] - length + 1)
     return covered(start[start < stop], stop[start < stop], bounds[-1])
 
 
-def _content_cuts(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _content_cuts(data: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Where texts start or the next 16 bytes have a small hash, and the hashes there."""
-    words = np.ndarray(len(data) + 8, "<u8", np.pad(data, (0, 16)), strides=1).copy()
-    hashes = mixed(words[:-8], words[8:])
-    cuts = np.flatnonzero(hashes < 2**64 // _MEAN_PIECE_WINDOWS)
-    spaced = cuts[np.diff(cuts, prepend=0) >= _SHORTEST_PIECE_WINDOWS]
-    forced = np.arange(0, len(data), _LONGEST_PIECE_WINDOWS)
-    cuts = np.unique(np.concatenate([spaced, forced, bounds[bounds < len(data)]]))
-    return cuts, hashes[cuts]
+    words = np.ndarray(len(data) + 8, "<u8", np.pad(data, (0, 16)), strides=1)
+    for base in range(0, len(data) + 1, _LONGEST_PIECE_WINDOWS):
+        some = words[base : base + _LONGEST_PIECE_WINDOWS + 8].copy()
+        hashes, texts = mixed(some[:-8], some[8:]), np.maximum(bounds - base, 0)
+        cuts = np.flatnonzero(hashes < 2**64 // _MEAN_PIECE_WINDOWS)
+        spaced = cuts[np.diff(cuts, prepend=0) >= _SHORTEST_PIECE_WINDOWS]
+        cuts = np.union1d(spaced, texts[texts < len(hashes)])
+        yield cuts + base, hashes[cuts]
 
 
 def _remove(whole_characters: bool, text: bytes, found: list[dict] | None) -> tuple:
