@@ -5,10 +5,12 @@ happen to be cut. This one depends only on arrival order, so a replay drops exac
 run dropped.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from frostline.functions.clocks import to_epoch
+from frostline.functions.clocks import floor_to, to_epoch
 from frostline.operators.routing import connect, divert
 from frostline.operators.scans import earlier_max, running_max, running_min
 from frostline.operators.timeline import ARRIVAL, Timeline
@@ -18,7 +20,8 @@ from frostline.storage import materialize
 # Seconds of disorder that the event-time jobs tolerate by default.
 WATERMARK_DELAY = 1
 
-# About two months of windows five seconds apart. More are joined by a shuffle.
+# Windows count once for each slide that they last: about three weeks of the standing sliding ones.
+# More are joined by a shuffle.
 MAX_BROADCAST_WINDOWS = 1_000_000
 
 
@@ -61,21 +64,39 @@ def with_watermark(
 def assign_with_lateness(
     readings: DataFrame, windows: Windows, delay: int = WATERMARK_DELAY
 ) -> DataFrame:
-    """Assign readings to their windows; ``is_late`` says if the window had closed on arrival.
+    """Assign readings to their windows; ``is_late`` says if the window had closed on arrival."""
+    return Closings(readings, windows, delay).assigned()
+
 
-    All that this takes from the watermark is the arrival that closed each window. That is one row
-    per window, whatever the number of sensors, so the readings are never put in arrival order.
+class Closings:
+    """The arrival that closed each window of some readings, and the ``watermark`` after them all.
+
+    That is all that windows take from the watermark. It is one row per window, whatever the number
+    of sensors, so the readings are never put in arrival order.
     """
-    closers = materialize(_first_closers(readings, windows, delay), "closers")
-    # Whatever closes a window closes all earlier ones too.
-    backwards = Timeline.of(closers.withColumn("_age", -F.col("window_start")), [], ["_age"])
-    closings = backwards.scan(_closed_by=running_min("_closer")).rows
-    closings = closings.select("window_start", "_closed_by")
-    if closers.count() <= MAX_BROADCAST_WINDOWS:
-        closings = F.broadcast(closings)
-    is_late = F.coalesce(F.col("_closed_by") < F.struct(*ARRIVAL), F.lit(False))
-    assigned = windows.assign(readings, F.col("ts")).join(closings, "window_start", "left")
-    return assigned.withColumn("is_late", is_late).drop("_closed_by")
+
+    def __init__(self, readings: DataFrame, windows: Windows, delay: int):
+        self._readings, self._windows = readings, windows
+        self._closers = materialize(_first_closers(readings, windows, delay), "closers")
+        self._count, self.watermark = self._closers.agg(F.count("*"), F.max("_reached")).first()
+
+    def assigned(self) -> DataFrame:
+        """Each reading in each of its windows, with ``is_late``. One join finds them all."""
+        windows, pane = self._windows, F.col("_pane")
+        # Whatever closes a window closes all earlier ones too.
+        aged = self._closers.withColumn("_age", -F.col("window_start"))
+        closed = Timeline.of(aged, [], ["_age"]).scan(_closed_by=running_min("_closer")).rows
+        panes = F.sequence("window_start", windows.end - 1, F.lit(windows.slide))
+        by_pane = closed.withColumn("_pane", F.explode(panes)).groupBy(pane)
+        holders = by_pane.agg(F.collect_list(F.struct("window_start", "_closed_by")).alias("_held"))
+        if self._count * math.ceil(windows.size / windows.slide) <= MAX_BROADCAST_WINDOWS:
+            holders = F.broadcast(holders)
+        own_pane = floor_to(F.col("ts"), windows.slide, windows.offset)
+        met = self._readings.join(holders, own_pane == pane)
+        assigned = met.select(*self._readings.columns, F.inline("_held"))
+        is_late = F.coalesce(F.col("_closed_by") < F.struct(*ARRIVAL), F.lit(False))
+        inside = assigned.where(F.col("ts") < windows.end)
+        return inside.withColumn("is_late", is_late).drop("_closed_by")
 
 
 def has_closed(window_end: Column, watermark: Column) -> Column:
@@ -87,9 +108,10 @@ def _first_closers(readings: DataFrame, windows: Windows, delay: int) -> DataFra
     """Every window that matters, with the first arrival that closes it but no later one."""
     reaches = readings.groupBy(windows.last_ended(F.col("ts") - delay).alias("_closes")).agg(
         F.min(F.struct(*ARRIVAL)).alias("_first"),
+        (F.max("ts") - delay).alias("_reached"),
         windows.starts(F.min("ts"), F.max("ts")).alias("_enters"),
     )
     involved = F.explode(F.array_append("_enters", F.col("_closes")))
     closer = F.when(F.col("window_start") == F.col("_closes"), F.col("_first"))
     by_window = reaches.withColumn("window_start", involved).groupBy("window_start")
-    return by_window.agg(F.min(closer).alias("_closer"))
+    return by_window.agg(F.min(closer).alias("_closer"), F.max("_reached").alias("_reached"))

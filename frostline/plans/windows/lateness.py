@@ -22,7 +22,7 @@ from frostline.storage import materialize, scratch_folder
 from frostline.streaming.intake import start_on_readings
 from frostline.streaming.job import Job, Writes
 from frostline.streaming.replay import replay
-from frostline.streaming.windows import advance_watermark, saved_watermark
+from frostline.streaming.windows import WATERMARK, saved_watermark
 
 LATE_READINGS = Log("late_readings", f"{READINGS.schema}, watermark bigint, missed_windows int")
 STREAMED_MINIMA = Report(
@@ -57,8 +57,9 @@ def start_late_readings(
         missed = windows.count_ended(F.col("ts"), by=F.col("watermark"))
         marked = with_watermark(readings, delay, saved_watermark(job), matters=missed > 0)
         late = marked.withColumn("missed_windows", missed).where("missed_windows > 0")
-        _, saved = advance_watermark(job, readings, F.col("ts") - delay)
-        return {LATE_READINGS: late} | saved
+        reached = F.greatest(F.col("ts") - delay, saved_watermark(job)).alias("watermark")
+        latest = readings.agg(F.max("ts").alias("ts"))
+        return {LATE_READINGS: late, WATERMARK: latest.select(reached)}
 
     return start_on_readings(spark, source, output, divert_late, every)
 

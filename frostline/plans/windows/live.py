@@ -8,7 +8,7 @@ from frostline.functions.clocks import HOUR, MINUTE, from_epoch, to_epoch
 from frostline.functions.numbers import double_text
 from frostline.functions.readings import is_complete, is_measured, is_timed, record_text, tuple_text
 from frostline.operators.routing import connect, divert, union
-from frostline.operators.watermarks import WATERMARK_DELAY, assign_with_lateness, has_closed
+from frostline.operators.watermarks import WATERMARK_DELAY, Closings, has_closed
 from frostline.operators.windows import SLIDING, TUMBLING, Windows, sessions, window_minima
 from frostline.sinks.console import Console, labelled
 from frostline.sinks.datasets import REMOVED, KeyedStore, Log
@@ -24,7 +24,7 @@ from frostline.streaming.replay import replay
 from frostline.streaming.windows import (
     CLOSED_WINDOWS,
     OPEN_WINDOWS,
-    advance_watermark,
+    WATERMARK,
     close_windows,
     finish_windows,
     saved_watermark,
@@ -273,7 +273,8 @@ def _printing(lines: DataFrame, print_to: str, limit: int | None) -> Writes:
 
 
 def _event_time_minima(job: Job, readings: DataFrame, windows: Windows, delay: int) -> Writes:
-    assigned = assign_with_lateness(readings, windows, delay)
-    in_time = assigned.where(~F.col("is_late") & ~has_closed(windows.end, saved_watermark(job)))
-    watermark, saved = advance_watermark(job, readings, F.col("ts") - delay)
-    return close_windows(job, in_time, windows, watermark) | saved
+    closings, before = Closings(readings, windows, delay), saved_watermark(job)
+    in_time = closings.assigned().where(~F.col("is_late") & ~has_closed(windows.end, before))
+    after = F.greatest(before, F.lit(closings.watermark))
+    saved = job.spark.range(1, numPartitions=1).withColumn("watermark", after)
+    return close_windows(job, in_time, windows, after) | {WATERMARK: saved}

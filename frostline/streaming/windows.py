@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from frostline.operators.picking import greatest_value
 from frostline.operators.routing import divert
 from frostline.operators.watermarks import has_closed
 from frostline.operators.windows import Windows, window_minima
@@ -24,14 +23,6 @@ def saved_watermark(job: Job) -> Column:
     return job.read(WATERMARK).scalar()
 
 
-def advance_watermark(job: Job, readings: DataFrame, reached: Column) -> tuple[Column, Writes]:
-    """Move the watermark up to the greatest value of ``reached``, and say where it now stands."""
-    proposals = job.read(WATERMARK).unionByName(readings.select(reached.alias("watermark")))
-    watermark = greatest_value(proposals, "watermark")
-    saved = job.spark.range(0, 1, numPartitions=1).withColumn("watermark", watermark)
-    return watermark, {WATERMARK: saved}
-
-
 def close_windows(job: Job, assigned: DataFrame, windows: Windows, watermark: Column) -> Writes:
     """Add readings to their windows, emit those the watermark has passed, and keep the rest."""
     minima = job.cache(window_minima(assigned, windows, job.read(OPEN_WINDOWS)))
