@@ -8,47 +8,57 @@ different files, so they are joined by those identifiers and not by their place.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from frostline.llm.scratch import store
+from frostline.llm.scratch import part_of, store
 
 _CAPTURE_TYPES = ("response", "revisit", "resource")
 _COMPANION_TYPES = {"requests": "request", "metadata": "metadata"}
 _COMPANION_FIELDS = ("record_id", "warc_head", "http_head", "payload")
 
 
-def assemble_captures(records: DataFrame) -> DataFrame:
+def assemble_captures(records: DataFrame, records_per_row: int = 10_000) -> DataFrame:
     """Each response, revisit and resource of ``read_records``, with the records that go with it.
 
     Adds the lists ``requests`` and ``metadata``, ordered by record id. A record goes with a capture
-    if either names the other, or if it names a request or metadata record that does.
+    if either names the other, or if it names a request that does. So that no row outgrows a task, a
+    capture with over ``records_per_row`` of them has its lists shared out among several rows; every
+    other capture has one row. Rows are numbered by ``part``, from 0.
 
     A capture without such records has empty lists. Identifiers that lead nowhere are ignored, and
     so are records that go with no capture. Of records with one id, which must be copies, one
     counts; a capture without an id stays as it is. Other columns pass through, and clashing ones
     are replaced.
     """
-    records = store(records.drop(*_COMPANION_TYPES), "archive-records").rows
+    records = store(records.drop("part", *_COMPANION_TYPES), "archive-records").rows
     captures = records.where(F.col("record_type").isin(*_CAPTURE_TYPES))
     companions = records.where(F.col("record_type").isin(*_COMPANION_TYPES.values()))
-    members = _memberships(captures, companions).join(
-        companions.select("record_type", *_COMPANION_FIELDS), "record_id"
-    )
+    members = _in_parts(_memberships(captures, companions), records_per_row)
     lists = [_listed(kind).alias(name) for name, kind in _COMPANION_TYPES.items()]
-    nested = members.groupBy("capture").agg(*lists).withColumnRenamed("capture", "record_id")
+    nested = members.groupBy(F.col("capture").alias("record_id"), "part").agg(*lists)
     identified = captures.dropna(subset="record_id").dropDuplicates(["record_id"])
     assembled = identified.join(nested, "record_id", "left").unionByName(
         captures.where(F.col("record_id").isNull()), allowMissingColumns=True
     )
-    return assembled.withColumns({name: F.coalesce(name, F.array()) for name in _COMPANION_TYPES})
+    defaults = {"part": F.lit(0), **dict.fromkeys(_COMPANION_TYPES, F.array())}
+    return assembled.withColumns({name: F.coalesce(name, to) for name, to in defaults.items()})
 
 
 def _memberships(captures: DataFrame, companions: DataFrame) -> DataFrame:
-    """Pairs of a ``capture`` and a ``record_id`` that goes with it. Either may lead nowhere."""
+    """Each companion with the id of every ``capture`` that it goes with, should that exist."""
     named = F.explode("concurrent_to")
     pointers = companions.select(named.alias("target"), "record_id")
     direct = captures.select("record_id", named).union(pointers).toDF("capture", "target")
-    direct = store(direct.distinct(), "concurrent-records").rows
-    onward = direct.join(pointers, "target").select("capture", "record_id")
-    return onward.union(direct)
+    requests = companions.where("record_type = 'request'").select("record_id").toDF("target")
+    with store(pointers.join(requests, "target", "semi").distinct(), "via-requests") as indirect:
+        onward = direct.join(indirect, "target").select("capture", "record_id")
+        members = onward.union(direct).distinct()
+        fields = companions.select("record_type", *_COMPANION_FIELDS)
+        return store(members.join(fields, "record_id"), "memberships").rows
+
+
+def _in_parts(members: DataFrame, size: int) -> DataFrame:
+    needed = members.groupBy("capture").agg(F.ceil(F.count("*") / size).alias("parts"))
+    sized = members.join(store(needed.where("parts > 1"), "large-captures").rows, "capture", "left")
+    return sized.withColumn("part", part_of(F.coalesce("parts", F.lit(1)), "record_id"))
 
 
 def _listed(record_type: str) -> Column:

@@ -111,6 +111,17 @@ def test_links_in_both_directions_through_requests_and_across_files(spark, tmp_p
     ]
 
 
+def test_a_huge_capture_is_split_and_a_common_stray_id_links_nothing(spark, tmp_path):
+    records = [record("response", f"page-{n}", "crawl") for n in range(50)]
+    records += [record("metadata", f"note-{n}", "page-0", "crawl") for n in range(100)]
+    (tmp_path / "hot.warc").write_bytes(b"".join(records))
+    rows = assemble_captures(read_records(spark, str(tmp_path)), records_per_row=25).collect()
+    hot = {row.part: row.metadata for row in rows if row.record_id == "<page-0>"}
+    assert sorted(hot) == [0, 1, 2, 3] and len(rows) == 49 + 4
+    assert len({note.record_id for notes in hot.values() for note in notes}) == 100
+    assert sum(len(row.metadata) for row in rows) == 100
+
+
 def test_a_damaged_file_is_named(spark, tmp_path):
     # Made up for the test: a record that is cut off within its block.
     (tmp_path / "cut.warc").write_bytes(record("resource", "a", block=b"0123456789")[:-9])
