@@ -93,8 +93,8 @@ def pack_pieces(
 def join_sequences(packed: DataFrame) -> DataFrame:
     """One row per sequence: its ``ids`` end to end, and its pieces' ``doc_ids`` and ``lengths``."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
-    sequences = packed.groupBy("sequence_id").agg(pieces.alias("pieces"))
-    return sequences.select(
+    sequences = packed.dropna(subset="sequence_id").groupBy("sequence_id")
+    return sequences.agg(pieces.alias("pieces")).select(
         "sequence_id",
         F.col("pieces.doc_id").alias("doc_ids"),
         F.col("pieces.length").alias("lengths"),
