@@ -24,13 +24,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from frostline.llm.arrays import binary, covered, flat, mixed, parcels, portions, true_runs
-from frostline.llm.scratch import ScratchTable, parts_needed, store, total
+from frostline.llm.scratch import ScratchTable, grouped_evenly, part_of, parts_needed, store, total
 from frostline.llm.spans import SPANS
 
 # A prefix of at most so many bytes is its own rank.
 _LITERAL_BYTES = 8
 _RETIRED = 0
 _FIRST_WAVES = 2
+# Ranks have room for a bucket with so many times its even share of distinct pairs.
+_RANK_HEADROOM = 8
 
 _BLOCK_CONTENTS = "names array<binary>, owners array<long>, bounds array<long>, ranks binary"
 _BLOCKS = f"{_BLOCK_CONTENTS}, block long"
@@ -80,7 +82,9 @@ def inherited_spans(strings: DataFrame, length: int, block_bytes: int) -> Scratc
     with store(strings, "suffix-strings") as strings:
         size, ordered = total(strings, F.octet_length("content")), strings.sort("likeness", "name")
         filled = ordered.mapInArrow(partial(_as_blocks, block_bytes), _BLOCK_CONTENTS)
-        table = store(filled.withColumn("block", F.monotonically_increasing_id()), "suffix-blocks")
+        # Each task counts from a start of its own, or all first blocks would be dealt together.
+        number = F.monotonically_increasing_id() + part_of(2**30, F.spark_partition_id())
+        table = store(filled.withColumn("block", number), "suffix-blocks")
     for step in _steps(length, size, parts_needed(size, block_bytes)):
         with table as blocks:
             table = _doubled(blocks, step)
@@ -89,13 +93,15 @@ def inherited_spans(strings: DataFrame, length: int, block_bytes: int) -> Scratc
 
 def _doubled(blocks: DataFrame, step: _Step) -> ScratchTable:
     def ranked(wave: int) -> ScratchTable:
-        buckets = blocks.mapInArrow(partial(_ask, step, wave), _QUESTIONS).groupBy("bucket")
+        questions = blocks.mapInArrow(partial(_ask, step, wave), _QUESTIONS)
+        buckets = grouped_evenly(questions, "bucket", parts_needed(step.buckets, step.waves))
         return store(buckets.applyInArrow(lambda asked: _answer(step, asked), _ANSWERS), "ranks")
 
     with ExitStack() as tables:
         answers = reduce(DataFrame.union, map(tables.enter_context, map(ranked, range(step.waves))))
         update, schema = (_report, _RESULT) if step.is_last else (_rerank, _BLOCKS)
-        answered = blocks.groupBy("block").cogroup(answers.groupBy("block"))
+        asking, told = (grouped_evenly(rows, "block", step.buckets) for rows in (blocks, answers))
+        answered = asking.cogroup(told)
         return store(answered.applyInArrow(partial(update, step), schema), "suffix-blocks")
 
 
@@ -103,7 +109,7 @@ def _steps(length: int, size: int, buckets: int) -> Iterator[_Step]:
     reaches = [(length + 1) // 2, length]
     while reaches[0] > _LITERAL_BYTES:
         reaches.insert(0, (reaches[0] + 1) // 2)
-    rank_width = min(8, ((size + 1) * buckets).bit_length() // 8 + 1)
+    rank_width = ((size + 1) * _RANK_HEADROOM).bit_length() // 8 + 1
     for number, (known, reach) in enumerate(pairwise(reaches)):
         width = rank_width if number else known
         yield _Step(known, reach, length, width, rank_width, buckets, is_first=not number)
@@ -129,21 +135,25 @@ def _ask(step: _Step, wave: int, batches: Iterator[pa.RecordBatch]) -> Iterator[
         note = _owners(block, pairs)[1] if step.is_last else np.bincount(pairs.codes) > 1
         left, right = _narrowed(pairs.left, step.width), _narrowed(pairs.right, step.width)
         sent = parcels("bucket", pairs.bucket, left=left, right=right, note=note)
-        sent = sent.filter(sent["bucket"].to_numpy() % step.waves == wave)
+        sent = sent.filter(sent["bucket"].to_numpy() * step.waves // step.buckets == wave)
         yield sent.append_column("block", pa.repeat(block["block"][0], len(sent)))
 
 
 def _answer(step: _Step, asked: pa.Table) -> pa.Table:
     """Give each pair its new rank or, in the end, say whether a smaller owner has it."""
     left, right = (_widened(flat(asked[side])[0], step.width) for side in ("left", "right"))
-    codes, distinct = _sorted_codes(left, right)
+    order, is_new = _sort_pairs(left, right)
+    codes = np.empty_like(order)
+    codes[order] = np.cumsum(is_new) - 1
     note, bounds = flat(asked["note"], np.int64 if step.is_last else bool)
     if step.is_last:
-        answer = _smallest(note, codes, distinct)[codes] < note
+        answer = _smallest(note, codes, is_new.sum())[codes] < note
     else:
         repeats = np.bincount(codes) > 1
         repeats[codes[note]] = True
         ranks = np.cumsum(repeats) * step.buckets + asked["bucket"][0].as_py()
+        if int(ranks[-1]) >= 256**step.next_width:
+            raise OverflowError("the pairs do not spread over their buckets")
         answer = _narrowed(np.where(repeats, ranks, _RETIRED)[codes], step.next_width)
     return asked.select(["block", "bucket"]).append_column("answer", binary(answer, bounds))
 
@@ -158,7 +168,7 @@ def _rerank(step: _Step, block: pa.Table, answers: pa.Table) -> pa.Table:
     short = stops - starts <= step.goal - step.reach
     ranks[covered(starts[short], stops[short], len(ranks))] = _RETIRED
     packed = binary(_narrowed(ranks, step.next_width), [0, len(ranks)])
-    return block.drop_columns("ranks").append_column("ranks", packed)
+    return block.select(["block", "names", "owners", "bounds"]).append_column("ranks", packed)
 
 
 def _report(step: _Step, block: pa.Table, answers: pa.Table) -> pa.Table:
@@ -189,23 +199,31 @@ def _pairs(step: _Step, block: pa.Table | pa.RecordBatch) -> _Pairs:
         ranked = ranks != _RETIRED
         live &= ranked & np.roll(ranked, -offset)
     positions = np.flatnonzero(live)
-    # With the position below the hash, one plain sort orders the pairs by bucket and brings equal
-    # ones together. If another gets between them, a pair is merely sent twice.
-    bits = len(ranks).bit_length()
-    hashes = (mixed(ranks[positions], ranks[positions + offset]) >> bits + 1).view(np.int64)
-    keys = np.sort(hashes << bits | positions)
-    positions = keys & (1 << bits) - 1
-    left, right, is_new = ranks[positions], ranks[positions + offset], np.ones(len(keys), bool)
-    is_new[1:] = (left[1:] != left[:-1]) | (right[1:] != right[:-1])
-    bucket = (keys[is_new] >> 32) * step.buckets >> 31
-    return _Pairs(bucket, left[is_new], right[is_new], positions, np.cumsum(is_new) - 1)
-
-
-def _sorted_codes(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, int]:
-    """Each pair's place among the distinct pairs in sorted order, and how many these are."""
-    major, minor = (np.unique(side, return_inverse=True)[1] for side in (left, right))
-    distinct, codes = np.unique(major * len(minor) + minor, return_inverse=True)
-    return codes, len(distinct)
+    left, right = ranks[positions], ranks[positions + offset]
+    order, is_new = _sort_pairs(left, right)
+    firsts = order[is_new]
+    left, right = left[firsts], right[firsts]
+    bucket = ((mixed(left, right) >> 33) * step.buckets >> 31).view(np.int64)
+    return _Pairs(bucket, left, right, positions[order], np.cumsum(is_new) - 1)
+
+
+def _sort_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order of the pairs by hash and then by value, and where in it each new pair begins."""
+    # With each pair's number below its hash, a plain sort gives the order at little cost.
+    bits = len(left).bit_length()
+    keys = np.sort((mixed(left, right) >> bits + 1).view(np.int64) << bits | np.arange(len(left)))
+    order, hashes = keys & (1 << bits) - 1, keys >> bits
+    is_new = _changes(left[order]) | _changes(right[order])
+    tied = np.flatnonzero(np.isin(hashes, hashes[is_new & ~_changes(hashes)], kind="sort"))
+    order[tied] = order[tied][np.lexsort((right[order[tied]], left[order[tied]], hashes[tied]))]
+    is_new[tied] = _changes(left[order[tied]]) | _changes(right[order[tied]])
+    return order, is_new
+
+
+def _changes(values: np.ndarray) -> np.ndarray:
+    changes = np.ones(len(values), bool)
+    changes[1:] = values[1:] != values[:-1]
+    return changes
 
 
 def _owners(block: pa.Table | pa.RecordBatch, pairs: _Pairs) -> tuple[np.ndarray, np.ndarray]:

@@ -3,10 +3,10 @@
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from frostline.session import overridden
+from frostline.session import overridden, shuffle_partitions
 from frostline.storage import SharedPath, scratch_folder
 
 # Nothing can need the shuffle files behind a table once it is written.
@@ -60,6 +60,13 @@ def parts_needed(amount: int, part_size: int) -> int:
     return max(1, math.ceil(amount / part_size))
 
 
+def grouped_evenly(rows: DataFrame, number: str, groups: int) -> GroupedData:
+    """Group by a number. Hashing would deal a few large groups unevenly, so they take turns."""
+    tasks = min(groups, shuffle_partitions(rows.sparkSession))
+    placed = rows.withColumn("_task", F.pmod(number, F.lit(tasks)).cast("int"))
+    return placed.repartitionById(tasks, "_task").groupBy("_task", number)
+
+
 def part_of(parts: int | Column, *keys: Column | str) -> Column:
     """The number, from 0, of the part to which a row's keys are dealt by hash."""
     return F.pmod(F.xxhash64(*keys), F.lit(parts))

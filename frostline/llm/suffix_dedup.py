@@ -19,7 +19,7 @@ from frostline.llm.anchors import anchor_runs
 from frostline.llm.arrays import covered, flat, mixed, parcels, portions, run_bounds, true_runs
 from frostline.llm.corpus import IDENTITY, identified, load, per_row, utf8, with_findings
 from frostline.llm.prefix_doubling import inherited_spans
-from frostline.llm.scratch import parts_needed, store, total
+from frostline.llm.scratch import grouped_evenly, parts_needed, store, total
 from frostline.llm.spans import SPANS, as_pairs, by_document, maximal, outside, size_of
 
 _PORTION_BYTES = 4 * 2**20
@@ -89,8 +89,10 @@ def _shared_runs(texts: DataFrame, length: int, bucket_size: int) -> DataFrame:
     anchors = total(texts, F.octet_length("text")) * 2 // (length - gram + 2)
     buckets = parts_needed(anchors, bucket_size)
     runs = texts.select("doc", "text").mapInArrow(partial(_deal_runs, length, gram, buckets), _RUNS)
-    shared = runs.groupBy("bucket").applyInArrow(lambda got: _keep_shared(buckets, got), _SHARED)
-    return shared.groupBy("bucket").applyInArrow(_per_doc, "doc long, start binary, count binary")
+    by_anchor = grouped_evenly(runs, "bucket", buckets)
+    shared = by_anchor.applyInArrow(lambda bucket: _keep_shared(buckets, bucket), _SHARED)
+    by_doc = grouped_evenly(shared, "bucket", buckets)
+    return by_doc.applyInArrow(_per_doc, "doc long, start binary, count binary")
 
 
 def _deal_runs(

@@ -8,9 +8,9 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from frostline.llm import prefix_doubling
 from frostline.llm.anchors import anchor_runs
 from frostline.llm.arrays import bounds_of
-from frostline.llm.prefix_doubling import inherited_spans
 from frostline.llm.suffix_dedup import remove_repeated_bytes
 from tests.llm.samples import (
     ODD_ROWS,
@@ -68,12 +68,21 @@ def test_prefix_doubling_alone_finds_every_repeat(spark):
     strings = [(n // 2, edited(prose(n % 3, 60), n, 2).encode()) for n in range(40)]
     named = [(bytes([n]), n % 2, *string) for n, string in enumerate(strings)]
     frame = spark.createDataFrame(named, "name binary, likeness long, owner long, content binary")
-    with inherited_spans(frame, 50, block_bytes=2_000) as found:
+    with prefix_doubling.inherited_spans(frame, 50, block_bytes=2_000) as found:
         rows = sorted(found.collect())
     covered = [{place for span in row.spans for place in range(*span)} for row in rows]
     assert covered == repeated_places(strings, 50)
 
 
+def test_pairs_are_told_apart_even_when_their_hashes_collide(monkeypatch):
+    monkeypatch.setattr(prefix_doubling, "mixed", lambda left, right: (left + right) % 3 << 60)
+    left, right = np.random.default_rng(1).integers(0, 9, (2, 500), np.uint64)
+    order, is_new = prefix_doubling._sort_pairs(left, right)
+    firsts = order[is_new]
+    assert sorted(order) == list(range(500))
+    assert sorted(zip(left[firsts], right[firsts])) == sorted(set(zip(left, right)))
+
+
 @given(st.lists(st.text("ab", max_size=30)), st.integers(1, 6), st.integers(0, 6))
 def test_every_window_has_one_anchor_and_equal_windows_the_same(texts, gram, slack):
     window, data = gram + slack, np.frombuffer("".join(texts).encode(), np.uint8)
