@@ -4,6 +4,7 @@ It accepts every run of consecutive words of the sequences it was built from, an
 spans two of them. For n words it has at most 2n + 1 states and 3n edges.
 """
 
+import math
 from collections.abc import Iterable, Iterator, Sequence
 
 # By state: its edges, its suffix link, and the length of its longest string. State 0 is the root.
@@ -47,11 +48,12 @@ def build_automaton(sequences: Iterable[Sequence[bytes]]) -> Automaton:
 
 
 def matching_statistics(
-    automaton: Automaton, words: Iterable[bytes], shortest: int
+    automaton: Automaton, words: Iterable[bytes], shortest: int, longest: float = math.inf
 ) -> Iterator[tuple[int, int, int]]:
     """Stream words through the automaton, tracking the longest match that ends at each.
 
-    Yields ``(stop, length, state)`` wherever that match has at least ``shortest`` words.
+    Yields ``(stop, length, state)`` wherever that match has at least ``shortest`` words. Of a
+    match of more than ``longest`` words, only that many last ones count.
     """
     edges, links, lengths = automaton
     state = length = 0
@@ -63,12 +65,7 @@ def matching_statistics(
             state = edges[state][word]
             length += 1
             if length >= shortest:
+                if length > longest:
+                    length -= 1
+                    state = links[state] if lengths[links[state]] == length else state
                 yield stop, length, state
-
-
-def suffix_state(automaton: Automaton, state: int, length: int) -> int:
-    """The state that holds the last ``length`` words of a match that ended in ``state``."""
-    _, links, lengths = automaton
-    while lengths[links[state]] >= length:
-        state = links[state]
-    return state

@@ -14,7 +14,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from frostline.llm.automaton import build_automaton, matching_statistics, suffix_state
+from frostline.llm.automaton import build_automaton, matching_statistics
 from frostline.llm.corpus import (
     IDENTITY,
     identity,
@@ -109,8 +109,8 @@ def _index(parts: list[_Part]) -> tuple:
     automaton = _, links, lengths = build_automaton(words for _, _, words in parts)
     holders = defaultdict(lambda: defaultdict(set))
     for item_id, length, words in parts:
-        for _, _, state in matching_statistics(automaton, words, length):
-            holders[suffix_state(automaton, state, length)][length].add(item_id)
+        for _, _, state in matching_statistics(automaton, words, length, longest=length):
+            holders[state][length].add(item_id)
     windows = [()] * len(links)
     for state in sorted(range(1, len(links)), key=lengths.__getitem__):
         own = ((length, frozenset(ids - {None})) for length, ids in holders.pop(state, {}).items())

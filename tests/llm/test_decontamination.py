@@ -65,5 +65,10 @@ def test_passages_are_cut_and_mostly_leaked_documents_marked(spark):
     assert [row.discard for row in results] == [False, True]
 
 
+def test_a_very_long_item_of_one_word(spark):
+    rows = [(1, "a " * 9), (2, "b " + "a " * 100_000)]
+    assert [row.n_hit for row in scan(spark, rows, [(1, "a " * 150_000)])] == [0, 100_000]
+
+
 def test_an_empty_benchmark_hits_nothing(spark):
     assert_as_brute_force(spark, ODD_ROWS[:6], [])
