@@ -3,6 +3,7 @@
 from collections import Counter
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from corpus_pipeline import STAGES, run
@@ -62,6 +63,19 @@ def test_a_stage_takes_odd_rows_and_keeps_the_columns(
     assert sum(row.doc_id == 20 for row in rows) == rows_of_id_20
 
 
+@pytest.mark.parametrize(("name", "stage"), STAGES)
+def test_tasks_that_fail_halfway_change_no_result(spark, small_dir, name, stage):
+    def fail_first_attempts(batches):
+        for batch in batches:
+            yield batch
+            if TaskContext.get().attemptNumber() == 0:
+                raise OSError("executor lost")
+
+    docs = load(spark, small_dir)
+    shaky = docs.mapInArrow(fail_first_attempts, docs.schema)
+    assert rows_of(stage(spark, shaky, small_dir)) == rows_of(stage(spark, docs, small_dir))
+
+
 def test_packing_takes_odd_rows(spark, odd_corpus):
     firsts = STAGES[-1][1](spark, documents(spark, ODD_ROWS), odd_corpus).where("piece = 0")
     assert Counter(row.doc_id for row in firsts.collect()) == Counter(n for n, _ in ODD_ROWS)
