@@ -135,4 +135,5 @@ def rich_map_lifecycle(
     spark: SparkSession, data_dir: str, mapping: RichMap = TO_CELSIUS
 ) -> DataFrame:
     """Every complete reading through a mapping that is set up per task; by default, to Celsius."""
-    return map_with_resource(READINGS.load(spark, data_dir).where(is_complete()), mapping)
+    readings = READINGS.load(spark, data_dir).where(is_complete())
+    return map_with_resource(readings.drop("received_at"), mapping)

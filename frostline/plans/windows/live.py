@@ -219,7 +219,7 @@ def start_sessions(
             F.min("ts").alias("earliest"), (F.max("ts") + gap).alias("reach")
         )
         is_near = "sensor_id = sensor AND session_end >= earliest AND session_start <= reach"
-        nearby = job.read(SESSIONS).join(spans, F.expr(is_near), "left_semi")
+        nearby = job.cache(job.read(SESSIONS).join(spans, F.expr(is_near), "left_semi"))
         replaced = nearby.withColumn(REMOVED, F.lit(True))
         return {SESSIONS: connect(sessions(readings, gap, nearby), replaced)}
 

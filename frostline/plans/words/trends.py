@@ -55,8 +55,8 @@ def start_top_words(
 
     def revise(job: Job, words: DataFrame) -> Writes:
         hour = period_start(F.col("received_at"), HOUR).alias("hour_start")
-        ones = words.select(hour, "word", F.lit(1).alias("word_count"))
-        touched = union(job.look_up(HOURLY_COUNTS, ones), ones).groupBy(*HOURLY_COUNTS.keys)
+        added = job.cache(words.groupBy(hour, "word").agg(F.count("*").alias("word_count")))
+        touched = union(job.look_up(HOURLY_COUNTS, added), added).groupBy(*HOURLY_COUNTS.keys)
         changed = job.cache(touched.agg(F.sum("word_count").alias("word_count")))
         # Counts only grow, so only the standing leaders and the best of the changed words compete.
         risers = job.cache(ranked(changed))
