@@ -55,7 +55,7 @@ def remove_repeated_words(
     window: int = 50,
     keep_spacing: bool = True,
     shard_words: int = 20_000,
-    broadcast_words: int = 300_000,
+    broadcast_words: int = 200_000,
 ) -> DataFrame:
     """Remove each word inside a run of ``window`` words that an earlier document also holds.
 
