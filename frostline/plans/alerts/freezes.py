@@ -7,14 +7,14 @@ from pyspark.sql.streaming import StreamingQuery
 from frostline.functions.clocks import MINUTE, seconds
 from frostline.functions.readings import freeze_message, is_complete, is_measured
 from frostline.functions.temperatures import FREEZING_BELOW, is_freezing, is_jump
-from frostline.operators.picking import greatest_value
 from frostline.operators.rolling import value_where
-from frostline.operators.routing import connect, divert, divert_freezing, union
+from frostline.operators.routing import connect, divert_freezing, union
 from frostline.operators.scans import following, running_sum, total
 from frostline.operators.timeline import ARRIVAL, resumed
 from frostline.operators.timers import run_timers
-from frostline.sinks.datasets import KeyedStore, Log, Store
+from frostline.sinks.datasets import REMOVED, KeyedStore, Log
 from frostline.sources.tables import READING_LINES, READINGS
+from frostline.streaming.deadlines import affected_state, arrival_clock, carry_waiting
 from frostline.streaming.intake import start_on_lines, start_on_readings
 from frostline.streaming.job import Job, Writes
 from frostline.streaming.replay import replay
@@ -34,7 +34,7 @@ _EPISODE = (
     " recovered_at timestamp_ntz, reading_count bigint, min_temperature double"
 )
 ENDED_EPISODES = Log("ended_episodes", _EPISODE)
-OPEN_EPISODES = Store("open_episodes", _EPISODE)
+OPEN_EPISODES = KeyedStore("open_episodes", _EPISODE)
 
 JUMPS_THEN_FREEZES = Log(
     "matches",
@@ -42,7 +42,7 @@ JUMPS_THEN_FREEZES = Log(
     " freeze_temperature double",
 )
 # Each sensor's last reading, and its jumps that a freezing reading could still follow in time.
-WAITING_JUMPS = Store(
+WAITING_JUMPS = KeyedStore(
     "waiting_jumps",
     "sensor_id string, received_at timestamp_ntz, reading_id bigint, temperature double,"
     " is_waiting boolean",
@@ -144,7 +144,8 @@ def start_jump_then_freeze(
     """Match each jump with its sensor's next freezing reading, if that comes soon enough."""
 
     def step(job: Job, readings: DataFrame) -> Writes:
-        timeline = resumed(job.read(WAITING_JUMPS), readings.where(is_measured()).drop("ts"))
+        readings = readings.where(is_measured()).drop("ts")
+        timeline = resumed(affected_state(job, WAITING_JUMPS, readings), readings)
         freeze = F.when(F.col("is_new") & is_freezing(), F.struct(*ARRIVAL, "temperature"))
         marked = (
             timeline.with_previous(last_temperature="temperature")
@@ -153,9 +154,9 @@ def start_jump_then_freeze(
         )
         notable = job.cache(marked.to_frame().where("jumped OR is_last"))
 
-        deadline = F.col("received_at") + seconds(within_seconds)
-        has_time = deadline >= greatest_value(notable, "received_at")
-        waiting = notable.withColumn("is_waiting", F.col("jumped") & F.isnull("freeze") & has_time)
+        now, deadline = arrival_clock(job, notable), F.col("received_at") + seconds(within_seconds)
+        is_unmatched = F.col("jumped") & F.isnull("freeze")
+        waiting = notable.withColumn("is_waiting", is_unmatched & (deadline >= now))
         matches = notable.where(F.col("jumped") & (F.col("freeze.received_at") <= deadline)).select(
             F.col("reading_id").alias("jump_reading_id"),
             "sensor_id",
@@ -163,7 +164,8 @@ def start_jump_then_freeze(
             F.col("freeze.reading_id").alias("freeze_reading_id"),
             F.col("freeze.temperature").alias("freeze_temperature"),
         )
-        return {JUMPS_THEN_FREEZES: matches, WAITING_JUMPS: waiting.where("is_waiting OR is_last")}
+        carried = carry_waiting(WAITING_JUMPS, waiting, F.col("is_waiting"), now)
+        return {JUMPS_THEN_FREEZES: matches, **carried}
 
     return start_on_readings(spark, source, output, step, every)
 
@@ -174,15 +176,15 @@ def jump_then_freeze(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _track_episodes(job: Job, readings: DataFrame) -> Writes:
+    singles = readings.where(is_measured()).withColumn("reading_count", F.lit(1))
     # An open episode goes first as one freezing reading that counts for all of its readings.
-    ongoing = job.read(OPEN_EPISODES).withColumnsRenamed(
+    ongoing = job.look_up(OPEN_EPISODES, singles).withColumnsRenamed(
         {
             "first_reading_id": "reading_id",
             "started_at": "received_at",
             "min_temperature": "temperature",
         }
     )
-    singles = readings.where(is_measured()).withColumn("reading_count", F.lit(1))
     freezes, froze = is_freezing(), F.coalesce("froze", F.lit(False))
     opens, is_thawed = freezes & ~froze, (~freezes).cast("int")
     episodes = (
@@ -200,5 +202,10 @@ def _track_episodes(job: Job, readings: DataFrame) -> Writes:
             F.min("temperature").alias("min_temperature"),
         )
     )
-    ended, still_open = divert(job.cache(episodes), F.isnull("recovered_at"))
-    return {ENDED_EPISODES: ended, OPEN_EPISODES: still_open}
+    episodes, has_ended = job.cache(episodes), F.isnotnull("recovered_at")
+    # Only the episode before a sensor's first thaw can have been in the store.
+    changed = episodes.where(~has_ended | (F.col("thawed_before") == 0))
+    return {
+        ENDED_EPISODES: episodes.where(has_ended),
+        OPEN_EPISODES: changed.withColumn(REMOVED, has_ended),
+    }

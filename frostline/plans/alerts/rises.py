@@ -20,9 +20,10 @@ from frostline.operators.alerts import (
 )
 from frostline.operators.picking import greatest_value, latest_per_key
 from frostline.operators.timeline import ARRIVAL, Timeline, resumed
-from frostline.sinks.datasets import KeyedStore, Log, Store
+from frostline.sinks.datasets import KeyedStore, Log
 from frostline.sources.tables import READING_LINES, READINGS
 from frostline.storage import SharedPath, scratch_folder
+from frostline.streaming.deadlines import affected_state, arrival_clock, carry_waiting
 from frostline.streaming.intake import PARSED_READINGS, start_on_lines
 from frostline.streaming.job import Job, Writes
 from frostline.streaming.replay import replay
@@ -30,7 +31,7 @@ from frostline.streaming.wall_clock import COMMAND_SCHEMA, alarm_job, fired_time
 
 RISE_ALERTS = Log("alerts", "sensor_id string, alert_at timestamp_ntz, message string")
 # Each sensor's last reading, and the reading whose timer is still running, with its due time.
-RISE_STATE = Store(
+RISE_STATE = KeyedStore(
     "rise_state",
     "sensor_id string, received_at timestamp_ntz, reading_id bigint, temperature double,"
     " due timestamp_ntz",
@@ -53,15 +54,16 @@ def start_rise_alerts(
     """
 
     def step(job: Job, readings: DataFrame) -> Writes:
-        timeline = resumed(job.read(RISE_STATE), readings.drop("ts"))
+        timeline = resumed(affected_state(job, RISE_STATE, readings), readings.drop("ts"))
         timers = with_rise_timers(timeline, "received_at", hold_seconds)
         notable = job.cache(timers.where("due IS NOT NULL OR is_last"))
-        is_running = F.col("due") > greatest_value(notable, "received_at")
+        now = arrival_clock(job, notable)
+        is_running = F.col("due") > now
         carried = notable.withColumn("due", F.when(is_running, F.col("due")))
         return {
             RISE_ALERTS: _as_alerts(notable.where(~is_running)),
-            RISE_STATE: carried.where("due IS NOT NULL OR is_last"),
             PARSED_READINGS: readings,
+            **carry_waiting(RISE_STATE, carried, F.isnotnull("due"), now),
         }
 
     return start_on_lines(spark, source, output, step, every)

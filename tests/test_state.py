@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from frostline.functions.clocks import HOUR
-from frostline.plans.alerts import jumps
+from frostline.plans.alerts import freezes, jumps, rises
 from frostline.plans.ingest import resends
 from frostline.plans.stores import upserts
 from frostline.plans.windows import live
@@ -15,7 +15,7 @@ from frostline.plans.words import counts
 from frostline.sinks.datasets import REMOVED, KeyedStore
 from frostline.sources.tables import READING_LINES, READINGS, TEXT_LINES
 from tests.comparing import rows_of
-from tests.tables import Landing
+from tests.tables import Landing, at
 
 ROW_OF_KEY = {
     READINGS: lambda key: (0, key, 0, 1.0),
@@ -36,6 +36,8 @@ def rows_on_disk(folder) -> int:
         (upserts.start_hash_upsert, READING_LINES, upserts.HASH),
         (upserts.start_table_upsert, READING_LINES, upserts.TABLE),
         (jumps.start_line_jump_alerts, READING_LINES, jumps.LAST_TEMPERATURES),
+        (freezes.start_freeze_episodes, READINGS, freezes.OPEN_EPISODES),
+        (freezes.start_jump_then_freeze, READINGS, freezes.WAITING_JUMPS),
     ],
 )
 def test_one_row_after_a_large_batch_writes_only_a_few(spark, tmp_path, start, table, store):
@@ -48,6 +50,36 @@ def test_one_row_after_a_large_batch_writes_only_a_few(spark, tmp_path, start, t
     assert job.read(store).count() == 2000
 
 
+def test_a_batch_fires_the_timers_of_silent_sensors_and_leaves_idle_ones_alone(lines_in):
+    lines_in.land_lines(*(f"idle_{n}, 0, -1" for n in range(2000)), "rising, 0, 5")
+    job = lines_in.run(rises.start_rise_alerts)
+    before = rows_on_disk(rises.RISE_STATE.folder(job.output))
+    for seconds, alerts in [(9, []), (10, [("rising", at(10))]), (30, [("rising", at(10))])]:
+        lines_in.land_lines("idle_7, 0, -1", seconds=seconds)
+        lines_in.run(rises.start_rise_alerts)
+        assert rows_of(job.read(rises.RISE_ALERTS), "sensor_id", "alert_at") == alerts
+    assert rows_on_disk(rises.RISE_STATE.folder(job.output)) - before == 2 + 2 + 1
+    assert job.read(rises.RISE_STATE).count() == 2001
+
+
+def test_a_late_file_does_not_turn_the_arrival_clock_back(lines_in):
+    lines_in.land_lines("a, 0, -5", seconds=100)
+    lines_in.run(rises.start_rise_alerts)
+    lines_in.land_lines("a, 0, -4", seconds=20)
+    job = lines_in.run(rises.start_rise_alerts)
+    assert rows_of(job.read(rises.RISE_ALERTS), "sensor_id", "alert_at") == [("a", at(30))]
+
+
+def test_an_episode_that_ends_leaves_the_open_ones_unless_another_begins(readings_in):
+    readings_in.land((0, "thaws", 0, 1.0), (0, "again", 0, 2.0), (0, "silent", 0, 3.0))
+    readings_in.run(freezes.start_freeze_episodes)
+    readings_in.land((1, "thaws", 0, 40.0), (1, "again", 0, 40.0), (2, "again", 0, 5.0))
+    job = readings_in.run(freezes.start_freeze_episodes)
+    shown = "sensor_id", "min_temperature"
+    assert rows_of(job.read(freezes.OPEN_EPISODES), *shown) == [("again", 5.0), ("silent", 3.0)]
+    assert rows_of(job.read(freezes.ENDED_EPISODES), *shown) == [("again", 2.0), ("thaws", 1.0)]
+
+
 def test_a_keyed_store_follows_a_dictionary_and_leaves_its_bulk_alone(spark, tmp_path):
     store, output = KeyedStore("store", "key int, value int", keys=("key",)), str(tmp_path)
     chance, expected = random.Random(1), {}
