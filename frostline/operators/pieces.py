@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from frostline.session import shuffle_partitions
-from frostline.storage import cached
 
 # Many pieces per shuffle partition let hashing even out the load.
 MIN_PIECE_ROWS_SETTING = "spark.frostline.minPieceRows"
@@ -80,25 +79,29 @@ class Cuts:
 
 
 def find_cuts(rows: DataFrame, keys: tuple[str, ...], order: tuple[str, ...]) -> Cuts | None:
-    """Cuts for the keys too large for one task, or None if there is no such key. Takes one scan."""
+    """Cuts for the keys too large for one task, or None if there is no such key.
+
+    One scan of the keys and texts estimates the sizes and keeps nothing. Only if a key is hot does
+    a second one draw whole rows, ``SAMPLES_PER_PIECE`` for each of the bounded number of cuts.
+    """
     spark = rows.sparkSession
     smallest = int(spark.conf.get(MIN_PIECE_ROWS_SETTING, str(MIN_PIECE_ROWS)))
     smallest = max(smallest, SAMPLES_PER_PIECE)
     rate = SAMPLES_PER_PIECE / smallest
-    with cached(rows.sample(rate, seed=1)) as sample:
-        sizes = sample.groupBy(*keys).agg(
-            (F.count("*") / rate).alias("_rows"), (F.sum(_row_bytes(rows)) / rate).alias("_bytes")
-        )
-        total, heaviest, volume = sizes.agg(F.sum("_rows"), F.max("_rows"), F.sum("_bytes")).first()
-        if not total:
-            return None
-        even_piece = total / (shuffle_partitions(spark) * PIECES_PER_PARTITION)
-        within_bounds = max(total / MAX_CUTS, volume / MAX_CUT_BYTES)
-        piece_rows = max(smallest, min(even_piece, MAX_PIECE_ROWS), within_bounds)
-        per_core = total / max(spark.sparkContext.defaultParallelism, FEWEST_CORES)
-        if heaviest <= max(HOT_PIECES * piece_rows, min(per_core, HOT_PIECES * MAX_PIECE_ROWS)):
-            return None
-        return _cut(sample.sample(smallest / piece_rows, seed=2**40), keys, order)
+    weighed = rows.select(*keys, _row_bytes(rows).alias("_bytes")).sample(rate, seed=1)
+    sizes = weighed.groupBy(*keys).agg(
+        (F.count("*") / rate).alias("_rows"), (F.sum("_bytes") / rate).alias("_bytes")
+    )
+    total, heaviest, volume = sizes.agg(F.sum("_rows"), F.max("_rows"), F.sum("_bytes")).first()
+    if not total:
+        return None
+    even_piece = total / (shuffle_partitions(spark) * PIECES_PER_PARTITION)
+    within_bounds = max(total / MAX_CUTS, volume / MAX_CUT_BYTES)
+    piece_rows = max(smallest, min(even_piece, MAX_PIECE_ROWS), within_bounds)
+    per_core = total / max(spark.sparkContext.defaultParallelism, FEWEST_CORES)
+    if heaviest <= max(HOT_PIECES * piece_rows, min(per_core, HOT_PIECES * MAX_PIECE_ROWS)):
+        return None
+    return _cut(rows.sample(SAMPLES_PER_PIECE / piece_rows, seed=1), keys, order)
 
 
 def _row_bytes(rows: DataFrame) -> Column:

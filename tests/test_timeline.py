@@ -85,6 +85,12 @@ def test_cuts_are_bounded_in_bytes_and_leave_out_the_payload(rows, splitting, mo
     assert "line" not in lean.columns and lean.count() > 90
 
 
+def test_without_a_hot_key_the_values_are_not_read_for_the_sample(spark):
+    unreadable = F.raise_error("the value was read").cast("double").alias("value")
+    rows = spark.range(50_000).select("id", (F.col("id") % 100).alias("key"), unreadable)
+    assert not Timeline.of(rows, ["key"], ["id"]).is_split
+
+
 def test_a_rule_with_timers_takes_one_shuffle_and_one_sort(spark, small_dir, capsys):
     rise_alert_event_time(spark, small_dir).explain("formatted")
     tree, _, details = capsys.readouterr().out.partition("\n\n")
