@@ -19,17 +19,19 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from frostline.llm.arrays import binary, flat
 from frostline.llm.corpus import load
-from frostline.llm.scratch import part_of, parts_needed, store, total
+from frostline.llm.scratch import grouped_evenly, part_of, parts_needed, store, total
 
 # A window reaches so many times the radius to either side.
 _HALF_WIDTH = 1.2
 _FIRST_RADIUS = 1 / 8
 _RADIUS_GROWTH = 2
+# The queries that one task holds, with their projections and answers.
+_BLOCK_BYTES = 32 * 2**20
 
 _INDEX = "dimension int, shard long, ids binary, vectors binary, values binary, places binary"
 _FOUND = pa.struct({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
@@ -67,21 +69,29 @@ def search_neighbours(
     queries: DataFrame,
     count: int = 5,
     miss_rate: float = 0.05,
-    block_queries: int = 512,
+    block_queries: int | None = None,
 ) -> DataFrame:
     """The ``count`` nearest vectors found for each query, other than that with its own id.
 
     Each true neighbour is missed with a chance of at most ``miss_rate``. Returns ``query_id``,
     ``rank`` from 1, ``vec_id`` and the exact cosine as ``score``; ties go to the smaller id.
+    ``block_queries``, the queries that visit a shard together, changes only the cost.
 
     Queries are cleaned like indexed vectors, and meet only vectors of their own length. With fewer
     than ``count`` of those they get them all, so an empty side gives no rows.
     """
-    blocks = parts_needed(queries.count(), block_queries)
+    if block_queries:
+        blocks = parts_needed(queries.count(), block_queries)
+    else:
+        blocks = _fewest_blocks(index, queries, count)
     asked = _usable(queries).withColumn("block", part_of(blocks, "vec_id"))
-    tile = "dimension", "shard", "block"
-    visits = asked.withColumn("shard", _each_of(index.shards)).groupBy(*tile)
-    tiles = index.table.withColumn("block", _each_of(blocks)).groupBy(*tile).cogroup(visits)
+
+    def by_tile(rows: DataFrame) -> GroupedData:
+        numbered = rows.withColumn("tile", F.col("shard") * blocks + F.col("block"))
+        return grouped_evenly(numbered, "tile", index.shards * blocks, "dimension")
+
+    visits = by_tile(asked.withColumn("shard", _each_of(index.shards)))
+    tiles = by_tile(index.table.withColumn("block", _each_of(blocks))).cogroup(visits)
     threshold = _collision_threshold(index.projections, miss_rate)
     found = tiles.applyInArrow(
         partial(_search_tile, index.projections, index.seed, threshold, count),
@@ -92,6 +102,13 @@ def search_neighbours(
     return ranked.where(F.col("rank") <= count)
 
 
+def _fewest_blocks(index: CollisionIndex, queries: DataFrame, count: int) -> int:
+    """Each block costs a copy of the index, so take only as many as memory and idle cores need."""
+    query_bytes = (F.size("embedding") + index.projections + len(_FOUND) * count) * 8
+    spare = queries.sparkSession.sparkContext.defaultParallelism // index.shards
+    return max(parts_needed(total(queries, query_bytes), _BLOCK_BYTES), spare)
+
+
 def _usable(vectors: DataFrame) -> DataFrame:
     typed = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
     is_finite = F.forall("embedding", lambda component: F.abs(component) < math.inf)

@@ -60,11 +60,11 @@ def parts_needed(amount: int, part_size: int) -> int:
     return max(1, math.ceil(amount / part_size))
 
 
-def grouped_evenly(rows: DataFrame, number: str, groups: int) -> GroupedData:
-    """Group by a number. Hashing would deal a few large groups unevenly, so they take turns."""
+def grouped_evenly(rows: DataFrame, number: str, groups: int, *finer: str) -> GroupedData:
+    """Group by a number and any finer keys. Hashing deals few numbers unevenly; they take turns."""
     tasks = min(groups, shuffle_partitions(rows.sparkSession))
     placed = rows.withColumn("_task", F.pmod(number, F.lit(tasks)).cast("int"))
-    return placed.repartitionById(tasks, "_task").groupBy("_task", number)
+    return placed.repartitionById(tasks, "_task").groupBy("_task", number, *finer)
 
 
 def part_of(parts: int | Column, *keys: Column | str) -> Column:

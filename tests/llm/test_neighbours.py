@@ -45,6 +45,14 @@ def test_recall_on_even_and_clustered_vectors_of_any_length(spark, clusters, sha
     assert recall(found, range(3000), vectors, range(100)) >= 0.95
 
 
+def test_the_size_of_the_blocks_changes_no_result(spark):
+    vectors = np.random.default_rng(2).normal(size=(600, 16))
+    frame = spark.createDataFrame(enumerate(vectors.tolist()), SCHEMA)
+    index = build_collision_index(frame, shard_bytes=2**17)
+    found = [rows_of(search_neighbours(index, frame, block_queries=n)) for n in (None, 50, 600)]
+    assert found[0] == found[1] == found[2] and len(found[0]) == 5 * 600
+
+
 def test_ties_in_a_crowd_of_copies_go_to_the_smallest_ids(spark):
     rows = [(n, [0.3, 0.1, 0.7] if n % 3 == 0 else [1.0, n / 2, -n / 2]) for n in range(900)]
     frame = spark.createDataFrame(rows, SCHEMA)
