@@ -1,8 +1,9 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of tables.
-All but the last return the columns that they were given. ``run`` stores each result as Parquet in
-the cluster's shared folder, so a lost executor never costs more than a part of one stage.
+All but the last return the columns that they were given, with ``n_chars`` counted again where a
+text was cut. ``run`` stores each result as Parquet in the cluster's shared folder, so a lost
+executor never costs more than a part of one stage.
 """
 
 import argparse
@@ -29,7 +30,8 @@ def keep_identified(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
     Null texts and texts without a letter go. Each row is judged alone, so repeats stay or go alike.
     """
     identified = identify_languages(_wrapped(docs), train_languages(docs))
-    return _unwrapped(identified.where(F.col("score") >= MIN_LANGUAGE_SHARE), F.col("text"))
+    kept = identified.where(F.col("score") >= MIN_LANGUAGE_SHARE)
+    return _unwrapped(kept, F.lit(False), F.col("text"))
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -48,7 +50,7 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
     """
     cut = remove_repeated_bytes(_wrapped(docs), whole_characters=True)
     kept = cut.where("n_removed = 0 OR n_removed < n_bytes")
-    return _unwrapped(kept, F.when(F.col("text").isNotNull(), F.col("kept_bytes").cast("string")))
+    return _unwrapped(kept, F.col("n_removed") > 0, F.col("kept_bytes").cast("string"))
 
 
 def cut_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -57,8 +59,7 @@ def cut_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
     Each row is judged alone. One without a hit stays as it is, even if its text is null or empty.
     """
     scanned = decontaminate(_wrapped(docs), load(spark, data_dir, "benchmark"))
-    text = F.when(F.col("n_hit") > 0, F.col("kept_text")).otherwise(F.col("text"))
-    return _unwrapped(scanned.where(~F.col("discard")), text)
+    return _unwrapped(scanned.where(~F.col("discard")), F.col("n_hit") > 0, F.col("kept_text"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -103,8 +104,13 @@ def _wrapped(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("row"))
 
 
-def _unwrapped(docs: DataFrame, text: Column) -> DataFrame:
-    return docs.select(F.col("row").withField("text", text).alias("row")).select("row.*")
+def _unwrapped(docs: DataFrame, is_cut: Column, rest: Column) -> DataFrame:
+    """Bring the columns back, with the rest of each text that is cut, and its new length."""
+    row = F.col("row").withField("text", F.when(is_cut, rest).otherwise(F.col("text")))
+    if "n_chars" in (fields := docs.schema["row"].dataType).names:
+        length = F.length(rest).cast(fields["n_chars"].dataType)
+        row = row.withField("n_chars", F.when(is_cut, length).otherwise(F.col("row.n_chars")))
+    return docs.select(row.alias("row")).select("row.*")
 
 
 if __name__ == "__main__":
