@@ -41,6 +41,18 @@ def test_planted_cases_go_at_their_stage(spark, corpus_with):
     assert rows_of(run(spark, folder), *columns) == rows_of(cut_into_pieces(docs), *columns)
 
 
+@pytest.mark.parametrize(
+    ("name", "cut_id"), [("suffix_array_dedup", 6), ("benchmark_decontamination", 8)]
+)
+def test_only_a_text_that_is_cut_has_its_characters_counted_again(spark, corpus_with, name, cut_id):
+    rows = [(doc_id, TEXTS[doc_id], -1) for doc_id in (3, 5, 6, 8)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long")
+    kept = dict(STAGES)[name](spark, docs, corpus_with(benchmark=[(1, QUESTION)]))
+    found = kept.collect()
+    assert kept.dtypes == docs.dtypes and len(found) == len(rows)
+    assert all(row.n_chars == (len(row.text) if row.doc_id == cut_id else -1) for row in found)
+
+
 @pytest.mark.parametrize(
     ("name", "null_texts", "rows_of_id_20"),
     [
