@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from frostline.functions.clocks import HOUR, MINUTE, from_epoch, to_epoch
 from frostline.functions.numbers import double_text
 from frostline.functions.readings import is_complete, is_measured, is_timed, record_text, tuple_text
+from frostline.operators.ranges import covering_ranges, overlaps
 from frostline.operators.routing import connect, divert, union
 from frostline.operators.watermarks import WATERMARK_DELAY, Closings, has_closed
 from frostline.operators.windows import SLIDING, TUMBLING, Windows, sessions, window_minima
@@ -30,7 +31,9 @@ from frostline.streaming.windows import (
     saved_watermark,
 )
 
-ARRIVAL_WINDOWS = KeyedStore("windows", CLOSED_WINDOWS.schema, keys=("sensor_id", "window_start"))
+ARRIVAL_WINDOWS = KeyedStore(
+    "windows", CLOSED_WINDOWS.schema, keys=("sensor_id", "window_start"), sorted_by="window_start"
+)
 # Stands in for the console. It is JSON text, so that a line break within an id ends no record.
 PRINTED_RECORDS = Log("printed", "label string, line string", format="json")
 SESSIONS = KeyedStore(
@@ -38,6 +41,7 @@ SESSIONS = KeyedStore(
     "sensor_id string, session_start bigint, session_end bigint, reading_count bigint,"
     " min_temperature double",
     keys=("sensor_id", "session_start"),
+    sorted_by="session_start",
 )
 TOTALS = KeyedStore(
     "totals",
@@ -219,7 +223,10 @@ def start_sessions(
             F.min("ts").alias("earliest"), (F.max("ts") + gap).alias("reach")
         )
         is_near = "sensor_id = sensor AND session_end >= earliest AND session_start <= reach"
-        nearby = job.cache(job.read(SESSIONS).join(spans, F.expr(is_near), "left_semi"))
+        times = covering_ranges(readings, "ts") if job.next_batch else []
+        reaches = [(earliest, latest + gap) for earliest, latest in times]
+        stored = job.read(SESSIONS).where(overlaps("session_start", "session_end", reaches))
+        nearby = job.cache(stored.join(spans, F.expr(is_near), "left_semi"))
         replaced = nearby.withColumn(REMOVED, F.lit(True))
         return {SESSIONS: connect(sessions(readings, gap, nearby), replaced)}
 

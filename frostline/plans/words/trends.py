@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from frostline.functions.clocks import HOUR, period_start
+from frostline.functions.clocks import HOUR, floor_to, from_epoch, to_epoch
 from frostline.functions.words import solid_words
 from frostline.operators.picking import top_per_group, upsert
 from frostline.operators.routing import union
@@ -16,8 +16,9 @@ from frostline.streaming.replay import replay
 
 HOURLY_COUNTS = KeyedStore(
     "hourly_counts",
-    "hour_start timestamp_ntz, word string, word_count bigint",
-    keys=("hour_start", "word"),
+    "hour bigint, word string, word_count bigint",
+    keys=("hour", "word"),
+    sorted_by="hour",
 )
 TOP_WORDS = KeyedStore(
     "top_words",
@@ -54,12 +55,12 @@ def start_top_words(
         return top_per_group(counts, "hour_start", [F.desc("word_count"), F.asc("word")], places)
 
     def revise(job: Job, words: DataFrame) -> Writes:
-        hour = period_start(F.col("received_at"), HOUR).alias("hour_start")
+        hour = floor_to(to_epoch(F.col("received_at")), HOUR).alias("hour")
         added = job.cache(words.groupBy(hour, "word").agg(F.count("*").alias("word_count")))
         touched = union(job.look_up(HOURLY_COUNTS, added), added).groupBy(*HOURLY_COUNTS.keys)
         changed = job.cache(touched.agg(F.sum("word_count").alias("word_count")))
         # Counts only grow, so only the standing leaders and the best of the changed words compete.
-        risers = job.cache(ranked(changed))
+        risers = job.cache(ranked(changed.withColumn("hour_start", from_epoch(F.col("hour")))))
         leaders = ranked(upsert(job.look_up(TOP_WORDS, risers), risers, "hour_start", "word"))
         return {HOURLY_COUNTS: changed, TOP_WORDS: leaders}
 

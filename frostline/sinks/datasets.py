@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from frostline.operators.ranges import covering_ranges, overlaps
 from frostline.storage import SharedPath
 
 BATCH = "batch"
@@ -126,9 +127,13 @@ class KeyedStore(Dataset):
     The rows written replace all earlier rows with the same ``keys``, which are never null. Each
     folder holds the changes of a range of batches. Small folders are merged into the next write,
     and a large one only when as much has changed since, so a row is rewritten only a few times.
+
+    ``sorted_by`` names an integer key that advances with time. Files are written in its order, so
+    that a lookup skips the pages of all other times.
     """
 
     keys: tuple[str, ...] = ("sensor_id",)
+    sorted_by: str | None = None
 
     def read(
         self, spark: SparkSession, output: str, through: int, wanted: DataFrame | None = None
@@ -140,6 +145,10 @@ class KeyedStore(Dataset):
         changes = [self._load(spark, folder) for folder in folders]
         if wanted is not None:
             keys = wanted.select([key for key in self.keys if key in wanted.columns]).distinct()
+            if self.sorted_by in keys.columns:
+                ranges = covering_ranges(wanted, self.sorted_by)
+                is_near = overlaps(self.sorted_by, self.sorted_by, ranges)
+                changes = [rows.where(is_near) for rows in changes]
             changes = [rows.join(keys, keys.columns, "left_semi") for rows in changes]
         return self._overlaid(changes).where(~F.col(REMOVED)).select(self.columns)
 
@@ -157,6 +166,8 @@ class KeyedStore(Dataset):
             first = _batches_of(merged[-1])[0]
         if merged == folders:
             rows = rows.where(~F.col(REMOVED))
+        if self.sorted_by:
+            rows = rows.sortWithinPartitions(self.sorted_by)
         rows.write.save(f"{self.folder(staging)}/batches_{first}_{batch}", self.format)
 
     def folders_in_use(self, spark: SparkSession, output: str, through: int) -> list[str]:

@@ -31,6 +31,7 @@ CONSUMED_OFFSETS = KeyedStore(
     "consumed_offsets",
     "partition_id bigint, block bigint, consumed bigint",
     keys=("partition_id", "block"),
+    sorted_by="block",
 )
 
 

@@ -6,7 +6,8 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from frostline.functions.clocks import HOUR
+from frostline.functions.clocks import DAY, HOUR
+from frostline.operators.ranges import MOST_RANGES, covering_ranges
 from frostline.plans.alerts import freezes, jumps, rises
 from frostline.plans.ingest import resends
 from frostline.plans.stores import upserts
@@ -98,6 +99,34 @@ def test_a_keyed_store_follows_a_dictionary_and_leaves_its_bulk_alone(spark, tmp
     assert store.read(spark, output, 13).count() == sum(map(len, expected.values()))
 
 
+def test_a_lookup_tells_the_scan_of_a_sorted_store_which_times_it_needs(spark, tmp_path, capsys):
+    store, output = KeyedStore("store", "t bigint", keys=("t",), sorted_by="t"), str(tmp_path)
+    store.revise(spark.range(50_000, 0, -1, 1).toDF("t"), output, output, 0)
+    assert pq.read_table(tmp_path)["t"].to_pylist() == list(range(1, 50_001))
+    found = store.read(spark, output, 0, spark.range(3, 50_000, 40_000).toDF("t"))
+    found.explain("formatted")
+    assert "And(LessThanOrEqual(t,3),GreaterThanOrEqual(t,3))" in capsys.readouterr().out
+    assert rows_of(found) == [(3,), (40_003,)]
+
+
+@pytest.mark.parametrize("count", [0, 1, 40, 5000])
+def test_a_few_ranges_cover_any_numbers(spark, count):
+    chance = random.Random(count)
+    numbers = [chance.randrange(-(2**63), 2**63) for _ in range(count)]
+    ranges = covering_ranges(spark.createDataFrame(zip([*numbers, None]), "n bigint"), "n")
+    assert len(ranges) <= min(count, MOST_RANGES)
+    assert all(any(low <= number <= high for low, high in ranges) for number in numbers)
+
+
+def test_a_faulty_clock_does_not_rewrite_the_sessions_between_it_and_the_present(readings_in):
+    readings_in.land(*((0, "a", day * DAY, 1.0) for day in range(1, 200)))
+    before = rows_on_disk(readings_in.run(live.start_sessions).output)
+    readings_in.land((1, "a", 3, 1.0), (1, "a", 199 * DAY - 60, 1.0))
+    job = readings_in.run(live.start_sessions)
+    assert rows_on_disk(job.output) - before == 3
+    assert job.read(live.SESSIONS).count() == 200
+
+
 def test_the_resend_filter_opens_only_the_hours_that_it_needs(spark, readings_in):
     for sensor in "ab":
         readings_in.land(*((0, sensor, hour * HOUR, 1.0) for hour in range(3)))
